@@ -7,9 +7,8 @@ import html
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from careloom.functions.expressions import ColumnOrName, as_column, bind
+from careloom.functions.expressions import ColumnOrName, bind
 from careloom.functions.text import squeeze, strip
 
 # The element types that make up a document's running text.
@@ -84,15 +83,19 @@ def html_pieces(page: ColumnOrName) -> Column:
     return F.transform(F.split(visible, f"(?i)(?={_HTML_BLOCK_TAG})"), element)
 
 
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _unescape(lists: pa.Array) -> pa.Array:
+    texts = [text and html.unescape(text) for text in lists.values.to_pylist()]
+    return pa.ListArray.from_arrays(lists.offsets, pa.array(texts, pa.string()))
 
 
-def html_text(piece: ColumnOrName) -> Column:
-    """Decode character references once and collapse white space. Only text with an ``&`` goes to Python."""
-    raw = as_column(piece)
-    decoded = F.coalesce(F.arrow_udf(_unescape, StringType())(F.when(raw.contains("&"), raw)), raw)
-    return squeeze(decoded)
+def html_texts(pieces: Column) -> Column:
+    """An array of texts with character references decoded once and white space collapsed.
+
+    Spark has no HTML decoder, so the texts that hold an ``&``, and only those, are sent to Python's.
+    """
+    escaped = F.transform(pieces, lambda piece: F.when(piece.contains("&"), piece))
+    decoded = F.arrow_udf(_unescape, "array<string>")(escaped)
+    return F.zip_with(decoded, pieces, lambda plain, piece: squeeze(F.coalesce(plain, piece)))
 
 
 def contents_of(elements: ColumnOrName, *element_types: str) -> Column:

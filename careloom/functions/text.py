@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from careloom.functions.expressions import ColumnOrName, bind
 
 TOKEN = r"[\p{L}\p{N}]+"
-NON_TOKEN = r"[^\p{L}\p{N}]+"
 SENTENCE_BREAK = r"\n| (?<=[.!?] )"
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -58,24 +57,6 @@ def terms_key(terms: ColumnOrName) -> Column:
     return F.unhex(sha256(F.to_json(terms)))
 
 
-def term_counts(terms: ColumnOrName) -> Column:
-    """``array<struct<term, tf>>``: how often each term occurs in the list, in term order."""
-
-    def run_lengths(ordered: Column) -> Column:
-        def ends_run(position: Column) -> Column:
-            return ~F.get(ordered, position - 1).eqNullSafe(F.get(ordered, position))
-
-        def runs(borders: Column) -> Column:
-            return F.transform(
-                F.slice(borders, 2, F.array_size(borders)),
-                lambda end, run: F.struct(ordered[end - 1].alias("term"), (end - borders[run]).alias("tf")),
-            )
-
-        return bind(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), ends_run), runs)
-
-    return bind(F.sort_array(terms), run_lengths)
-
-
 def sentences(text: ColumnOrName) -> Column:
     """Pieces cut at line feeds and at spaces after ``.!?``, trimmed; those without a token are dropped."""
     pieces = F.filter(F.split(text, SENTENCE_BREAK), lambda piece: piece.rlike(TOKEN))

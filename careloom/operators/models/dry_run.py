@@ -1,0 +1,64 @@
+"""Backends that stand in for a model, to rehearse a job on all of its data at no cost.
+
+They reply in the right shape and understand nothing. Whatever they make up is marked ``[dry run]``, and their
+replies are stored under their own names, so a later run with a real model never reuses them.
+"""
+
+from __future__ import annotations
+
+import json
+
+from careloom.operators.models.backends import Backend
+
+MARK = "[dry run]"
+
+# The first bytes of the formats that document models read.
+DOCUMENT_SIGNATURES = {
+    b"%PDF": "PDF document",
+    b"\x89PNG": "PNG image",
+    b"\xff\xd8\xff": "JPEG image",
+    b"PK\x03\x04": "office document",
+    b"\xd0\xcf\x11\xe0": "office document",
+}
+
+
+def _echo_tail(prompt: str, max_length: int, tail: int) -> str:
+    if len(prompt) > max_length:
+        raise ValueError("too_long")
+    return prompt[-tail:]
+
+
+def _user_message(request: str) -> str:
+    (messages,) = json.loads(request).values()
+    return messages[-1]["content"]
+
+
+def _chat(request: str) -> dict:
+    return {"output_text": f"{MARK} A reply to a prompt of {len(_user_message(request).split())} words."}
+
+
+def _judge(request: str) -> dict:
+    rationale = f"{MARK} A verdict on a prompt of {len(_user_message(request).split())} words."
+    return {"output_text": json.dumps({"score": 3, "rationale": rationale})}
+
+
+def _speech(request: str) -> dict:
+    if '[""]' in request:
+        raise ValueError("empty_audio")
+    return {"predictions": [{"text": f"{MARK} A transcript for a request of {len(request)} bytes."}]}
+
+
+def _document(content: bytes) -> dict:
+    for signature, kind in DOCUMENT_SIGNATURES.items():
+        if content.startswith(signature):
+            title = {"type": "title", "content": f"{MARK} {kind} of {len(content)} bytes"}
+            return {"document": {"elements": [title]}, "error_status": None}
+    raise ValueError("unknown_format")
+
+
+# Replies with the end of the prompt, and refuses long prompts as a model with a small context would.
+ECHO = Backend.of("dry-run-echo", _echo_tail, max_length=2000, tail=40)
+CHAT = Backend.of("dry-run-chat", _chat).in_chat_shapes()
+JUDGE = Backend.of("dry-run-judge", _judge).in_chat_shapes()
+SPEECH = Backend.of("dry-run-speech", _speech).in_audio_shapes()
+DOCUMENT = Backend.of("dry-run-document", _document)

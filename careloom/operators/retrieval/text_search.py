@@ -1,0 +1,87 @@
+"""Search by words: BM25 over the knowledge index, and the most similar texts of another table.
+
+Texts with the same words are searched for once, and the hits are then handed to all of their rows.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careloom.functions.text import terms_key, token_set
+from careloom.operators.core.relational import compute_once, lookup, top_per_key
+from careloom.operators.retrieval.corpus import CHUNK_KEY
+from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
+from careloom.operators.retrieval.scorers import cosine_of_sets, sum_of_weights
+from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch
+
+WORDS_KEY = "words_key"
+
+# The usual BM25 constants (Robertson and Zaragoza, 2009).
+K1, B = 1.2, 0.75
+# A term in more than this percentage of the passages says too little to be searched for.
+MAX_DF_PERCENT = 5
+
+
+def with_words(rows: DataFrame, text: str) -> DataFrame:
+    """Add the text's sorted distinct tokens as ``features``, and ``words_key``, which stands for them."""
+    worded = compute_once(rows, **{FEATURES: F.sort_array(token_set(text))})
+    return compute_once(worded, **{WORDS_KEY: terms_key(FEATURES)})
+
+
+def _distinct_queries(worded: DataFrame) -> DataFrame:
+    return worded.where(F.array_size(FEATURES) > 0).select(WORDS_KEY, FEATURES).distinct()
+
+
+def bm25_hits(
+    worded: DataFrame,
+    index: KnowledgeIndex,
+    k: int,
+    max_df_percent: float = MAX_DF_PERCENT,
+    tile_values: int = TILE_VALUES,
+) -> DataFrame:
+    """The ``k`` best passages for each ``words_key`` of ``with_words`` rows.
+
+    Only the postings of terms that are asked for, and rare enough, leave the scan of the index.
+    """
+    queries = _distinct_queries(worded)
+    asked = worded.select(F.explode(FEATURES).alias("term")).distinct()
+    rare = index.terms().where(F.col("n_chunks") * 100 <= max_df_percent * index.n_chunks)
+    vocabulary = rare.join(asked, "term").select("term", "idf")
+
+    tf, relative_length = F.col("tf"), F.try_divide("n_tokens", F.lit(index.mean_tokens))
+    weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
+    passages = (
+        lookup(index.postings(), vocabulary, "term", "inner")
+        .groupBy(*CHUNK_KEY)
+        .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias(FEATURES))
+    )
+    return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(queries, passages)
+
+
+def search_keywords(rows: DataFrame, text: str, index: KnowledgeIndex, k: int = 5, **options: float) -> DataFrame:
+    """Each row once for each of its ``k`` best passages, with ``rank``, the passage's key and ``score``.
+
+    ``options`` are those of ``bm25_hits``.
+    """
+    worded = with_words(rows, text)
+    return lookup(worded.drop(FEATURES), bm25_hits(worded, index, k, **options), WORDS_KEY, "inner").drop(WORDS_KEY)
+
+
+def similar_texts(
+    rows: DataFrame, candidates: DataFrame, text: str, k: int, minimum: float, tile_values: int = TILE_VALUES
+) -> DataFrame:
+    """Each row once for each of the ``k`` candidates whose token set has the highest cosine, at least ``minimum``.
+
+    Both tables have the column ``text``; the other columns of ``candidates`` are their key. No pair is missed.
+    """
+    if minimum <= 0:
+        raise ValueError("The minimum similarity must be above 0.")
+    worded, candidate_key = with_words(rows, text), candidates.drop(text).columns
+    # Of candidates with the same words, only the first ``k`` can ever be among the best.
+    eligible = top_per_key(with_words(candidates, text).where(F.array_size(FEATURES) > 0), [WORDS_KEY], candidate_key, k)
+    search = TiledSearch(partial(cosine_of_sets, minimum=minimum), k, tile_values)
+    hits = search.in_all_shards(_distinct_queries(worded), eligible.select(*candidate_key, FEATURES))
+    return lookup(worded.drop(FEATURES), hits, WORDS_KEY, "inner").drop(WORDS_KEY)
