@@ -29,3 +29,17 @@ def floor_minutes(time: ColumnOrName, minutes: int) -> Column:
     """The start of the ``minutes``-long slot of its day that a time falls in."""
     slot = F.floor((F.hour(time) * 60 + F.minute(time)) / minutes)
     return F.timestamp_add("MINUTE", slot * minutes, day_of(time).cast("timestamp_ntz"))
+
+
+def as_utc_instant(time: ColumnOrName) -> Column:
+    """A zone-less time read as UTC, for watermarks, which take only instants."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), time))
+
+
+def as_utc_time(instant: ColumnOrName) -> Column:
+    """The reverse of ``as_utc_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -40,5 +40,5 @@ def is_true(condition: ColumnOrName) -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
-    """Null in place of the empty string."""
+    """Null in place of the empty string. Unlike ``nullif`` in a branch, this evaluates ``text`` once."""
     return F.get(F.array_remove(F.array(text), ""), 0)

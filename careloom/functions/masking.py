@@ -26,6 +26,8 @@ ENTITY_PATTERNS = {
     "ip": rf"(?=\d){_START}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}",
     "account": rf"(?i)(?=[CS]){_START}(?:CUS|SUB)-\d+{_END}",
 }
+# Text without this character cannot hold that kind, which is much quicker to check than the pattern.
+_TELLTALES = {"email": "@", "phone": "-", "account": "-"}
 
 
 def mask_with_counts(text: ColumnOrName, kinds: Sequence[str] = tuple(ENTITY_PATTERNS)) -> Column:
@@ -39,12 +41,15 @@ def mask_with_counts(text: ColumnOrName, kinds: Sequence[str] = tuple(ENTITY_PAT
             return F.struct(current.alias("masked"), *counts)
         kind = kinds[len(counts)]
         pattern = F.lit(ENTITY_PATTERNS[kind])
+        replaced = F.regexp_replace(current, pattern, F.lit(MASK))
+        if kind in _TELLTALES:
+            replaced = F.when(current.contains(_TELLTALES[kind]), replaced).otherwise(current)
 
         def count_and_continue(masked: Column) -> Column:
             count = F.when(masked == current, 0).otherwise(F.regexp_count(current, pattern))
             return mask_from(masked, [*counts, count.alias(f"n_{kind}")])
 
-        return bind(F.regexp_replace(current, pattern, F.lit(MASK)), count_and_continue)
+        return bind(replaced, count_and_continue)
 
     return bind(text, lambda original: mask_from(original, []))
 

@@ -8,24 +8,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName
+from careloom.sources import storage
+
+# A side of a join is broadcast only if it takes no more than this as Parquet.
+BROADCAST_BYTES = 16 * 2**20
 
 _KEY_HASH = "_key_hash"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", row_id: str | None = None
+) -> DataFrame:
     """Equi-join in which one key may hold any share of ``rows``.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle. A ``table``
     that was just aggregated on the key does not, so all rows of a hot key would go to one task. Joining on the
     key's hash as well makes Spark shuffle both sides, after which it broadcasts the table if its measured size
-    allows, and splits the hot partitions otherwise.
+    allows, and splits the hot partitions otherwise. Rows whose first key is null are dealt out by ``row_id``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
+    key_hash = row_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    if row_id is not None:
+        row_hash = F.when(F.col(keys[0]).isNull(), F.xxhash64(row_id)).otherwise(key_hash)
+    joined = rows.withColumn(_KEY_HASH, row_hash).join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
 
 
+def measured(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store the narrow side of a join in the shared folder, and choose the join by its size there.
+
+    Left to itself, Spark learns that size only while it is already shuffling the other side. This is for joins
+    whose other side is too large for that: a small table is broadcast, and any other is merged.
+    """
+    spark = table.sparkSession
+    path = storage.scratch_path(spark)
+    table.write.parquet(path)
+    strategy = "broadcast" if storage.size_in_bytes(spark, path) <= broadcast_bytes else "merge"
+    return spark.read.schema(table.schema).parquet(path).hint(strategy)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are costly to compute.
 

@@ -47,7 +47,7 @@ def describe_invoices(
     if extractor or summarizer:
         texts = materialize(texts)
 
-    described = texts.withColumn("fields", labelled_values("full_text", INVOICE_LABELS))
+    described = compute_once(texts, fields=labelled_values("full_text", INVOICE_LABELS))
     text, succeeded = null_if_empty("full_text"), F.col("error").isNull()
     if extractor:
         extracted = extract_fields(described, text, INVOICE_LABELS, extractor, output="extracted")
@@ -74,9 +74,9 @@ def _items(lines: Column) -> Column:
     return F.filter(lines, lambda cells: cells[0] != TOTAL_CELL)
 
 
-def line_items(invoices: DataFrame) -> DataFrame:
-    """One typed row per item in the pricing tables of described invoices."""
-    cells = F.col("cells")
+def line_items(parsed: DataFrame) -> DataFrame:
+    """One typed row per item in the pricing tables of parsed invoices."""
+    invoices, cells = parsed.withColumn("tables", contents_of("elements", "table")), F.col("cells")
     return invoices.select("path", F.posexplode(_items(_pricing_lines())).alias("position", "cells")).select(
         "path",
         (F.col("position") + 1).alias("line_no"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.scores import groundedness
 from careloom.functions.text import fold
-from careloom.operators.core.relational import top_per_key, without_repeats
+from careloom.operators.core.relational import measured, top_per_key, without_repeats
 from careloom.operators.evaluation.scoring import score_traces
 
 # In alphabetical order, which decides a tied vote.
@@ -71,7 +71,7 @@ def next_to_label(traces: DataFrame, feedback: DataFrame, per_version: int = 50)
     chosen = top_per_key(candidates.where(F.col("n_expert") == 0), ["app_version"], order, per_version)
     # Texts are fetched only for the chosen few.
     texts = traces.select("trace_id", "question", "answer", "retrieved")
-    return texts.join(chosen.drop("n_expert"), "trace_id").dropDuplicates(["trace_id"])
+    return texts.join(measured(chosen.drop("n_expert")), "trace_id").dropDuplicates(["trace_id"])
 
 
 def agreement_with_experts(traces: DataFrame, feedback: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:

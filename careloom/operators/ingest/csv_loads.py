@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
+from careloom.concurrency import map_concurrently
 from careloom.sources.catalog import quote_name, write_table
 from careloom.sources.csv_records import (
     INFERRED_TYPES,
@@ -23,7 +24,7 @@ from careloom.sources.csv_records import (
     with_header,
 )
 from careloom.sources.sinks import QUARANTINE, ROWS, Workspace
-from careloom.sources.versioned import VersionedFolder
+from careloom.sources.versioned import Version, VersionedFolder
 
 DEVICES_SCHEMA = """
     device_id string, device_name string, manufacturer string, device_type string,
@@ -38,19 +39,23 @@ _REJECT_COLUMNS = ["path", "record_no", "record", "reason"]
 _FILES = "files"
 
 
-def _screen(checked: DataFrame, *good_columns: str) -> tuple[DataFrame, Column, dict[str, list[str]]]:
-    """The arguments of ``write_split`` that part good records from bad ones, which keep their raw text."""
+def _write_checked(version: Version, checked: DataFrame, good: list[str], per_file: list[str] | None = None) -> None:
+    """Store the ``good`` columns of records without a ``reason``, and the raw text of the others in quarantine.
+
+    ``per_file`` columns are stored from each file's record 0.
+    """
+    tables = {ROWS: good, QUARANTINE: _REJECT_COLUMNS} | ({_FILES: per_file} if per_file else {})
     is_good = F.col("reason").isNull()
-    needed = dict.fromkeys([*_REJECT_COLUMNS, *good_columns])
+    needed = dict.fromkeys(column for columns in tables.values() for column in columns)
     rows = checked.withColumn("record", F.when(~is_good, F.col("record"))).select(*needed)
-    return rows, F.when(is_good, ROWS).otherwise(QUARANTINE), {ROWS: list(good_columns), QUARANTINE: _REJECT_COLUMNS}
+    version.write_split(rows, F.when(F.col("record_no") == 0, _FILES).when(is_good, ROWS).otherwise(QUARANTINE), tables)
 
 
 def read_declared(files: DataFrame, schema: str, folder: VersionedFolder) -> DataFrame:
     """The records that fit ``schema`` and have a value in its first column. The others go to quarantine."""
     columns = StructType.fromDDL(schema)
     with folder.replace() as version:
-        version.write_split(*_screen(typed_records(files, columns, required=columns.names[0]), "row"))
+        _write_checked(version, typed_records(files, columns, required=columns.names[0]), ["row"])
     return version.read(ROWS).select("row.*")
 
 
@@ -83,22 +88,20 @@ def load_inferred(files: DataFrame, namespace: str, workspace: Workspace) -> dic
     expected = F.create_map(*(F.lit(value) for entry in headers.items() for value in entry))
     header_fits = F.col("header") == expected[F.col("table_name")] if headers else F.lit(False)
     with workspace.folder("csv_records").replace() as version:
-        checked = records(described.withColumn("header_fits", header_fits))
-        version.write_split(
-            *_screen(checked.withColumn("reason", shape_problem(F.col("header_fits"))), "table_name", "fields")
-        )
+        cut = records(described.withColumn("header_fits", header_fits))
+        _write_checked(version, cut.withColumn("reason", shape_problem(F.col("header_fits"))), ["table_name", "fields"])
     good = version.read(ROWS)
     types = _infer_types(good)
 
-    tables = {}
-    for table, header in sorted(headers.items()):
+    def overwrite(table: str) -> DataFrame:
         columns = [
             typed_value(F.col("fields")[position], types.get((table, position), StringType())).alias(name)
-            for position, name in enumerate(column_names(header))
+            for position, name in enumerate(column_names(headers[table]))
         ]
         rows = good.where(F.col("table_name") == table).select(*columns)
-        tables[table] = write_table(rows, namespace, _catalog_name(table), folder=workspace.path("tables"))
-    return tables
+        return write_table(rows, namespace, _catalog_name(table), folder=workspace.path("tables"))
+
+    return dict(zip(headers, map_concurrently(workspace.spark, overwrite, headers), strict=True))
 
 
 def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -152,14 +155,9 @@ class AppendedCsvTable:
                 version.properties["header"] = described.agg(_first_header()).first()[0]
             header_fits = F.col("header") == F.lit(version.properties["header"])
 
-            checked = records(described).withColumn("reason", shape_problem(header_fits))
-            version.write_split(*_screen(checked, "path", "fields"))
-            statuses = described.select("path", F.when(header_fits, "loaded").otherwise("schema_mismatch").alias("status"))
-            loaded, rejected = (
-                version.read(table, start=-1).groupBy("path").agg(F.count("*").alias(count))
-                for table, count in ((ROWS, "n_loaded"), (QUARANTINE, "n_rejected"))
-            )
-            version.write(_FILES, statuses.join(loaded, "path", "left").join(rejected, "path", "left").fillna(0))
+            cut = records(described.withColumn("header_fits", header_fits), keep_header=True)
+            checked = cut.withColumn("reason", shape_problem(F.col("header_fits")))
+            _write_checked(version, checked, ["path", "fields"], per_file=["path", "header_fits"])
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -169,7 +167,17 @@ class AppendedCsvTable:
 
     def ledger(self) -> DataFrame:
         """One row per file ever offered, with its status and its numbers of loaded and rejected records."""
-        return self.folder.current().read(_FILES)
+        version = self.folder.current()
+        entries = (
+            version.read(_FILES)
+            .unionByName(version.read(ROWS).select("path", F.lit(1).alias("loaded")), allowMissingColumns=True)
+            .unionByName(version.read(QUARANTINE).select("path", "reason"), allowMissingColumns=True)
+        )
+        return entries.groupBy("path").agg(
+            F.when(F.bool_or("header_fits"), "loaded").otherwise("schema_mismatch").alias("status"),
+            F.count("loaded").alias("n_loaded"),
+            F.count("reason").alias("n_rejected"),
+        )
 
     def rejects(self) -> DataFrame:
         """The rejected records, each with its file and the reason."""

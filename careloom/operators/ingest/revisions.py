@@ -57,8 +57,10 @@ class DocumentKind:
         """The documents that merging ``files`` into ``rows`` would insert or update, in their new form."""
         parsed = compute_once(self.parse(files), parsed=F.struct("*")).select("parsed.*")
         revised = materialize(self.merge(self.from_files(parsed)))
-        contested = self.from_table(rows.join(revised, self.key, "left_semi"))
-        return self.merge(contested.unionByName(revised)).where(F.col("source_path").isNotNull())
+        # Only the winners among the files are wanted, so the table takes part with its key and time alone.
+        contested = self.from_table(rows.select(self.key, self.time).join(revised, self.key, "left_semi"))
+        winners = self.merge(revised.unionByName(contested, allowMissingColumns=True))
+        return winners.where(F.col("source_path").isNotNull())
 
 
 def _articles_as_table_rows(files: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def logged_replies(logs: DataFrame, endpoint: str) -> DataFrame:
 
 
 def with_reply(rows: DataFrame, value: Column, logged: DataFrame, model: Model | None = None) -> DataFrame:
-    """Add the reply to each row's ``value``: ``input_sha256``, ``call_id``, ``body`` and ``no_reply``.
+    """Add the reply to the ``value`` of each ``path``: ``input_sha256``, ``call_id``, ``body`` and ``no_reply``.
 
     Only values that ``logged`` lacks go to the model; its replies have no ``call_id``. ``no_reply`` is null for
     a row with a reply, and otherwise a struct with the model's ``error``, if it was asked.
@@ -50,7 +50,7 @@ def with_reply(rows: DataFrame, value: Column, logged: DataFrame, model: Model |
         replies = replies.unionByName(fresh.join(logged, "input_sha256", "left_anti"), allowMissingColumns=True)
     replies = replies.withColumn("_replied", F.col("_error").isNull())
     no_reply = F.when(F.col("_replied"), None).otherwise(F.struct(F.col("_error").alias("error")))
-    joined = lookup(rows.withColumn("input_sha256", sha256(value)), replies, "input_sha256")
+    joined = lookup(rows.withColumn("input_sha256", sha256(value)), replies, "input_sha256", row_id="path")
     return joined.select(*rows.columns, "input_sha256", "call_id", "body", no_reply.alias("no_reply"))
 
 

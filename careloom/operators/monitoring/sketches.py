@@ -1,11 +1,11 @@
-"""Daily summaries of a few kilobytes, from which figures for any longer period can be merged."""
+"""Daily summaries of bounded size, from which figures for any longer period can be merged."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.core.relational import without_repeats
+from careloom.operators.core.relational import latest_per_key, without_repeats
 from careloom.operators.monitoring.metrics import request_facts
 
 # 2 ** 14 HyperLogLog registers count users with a standard error of 0.8%.
@@ -25,6 +25,11 @@ def summarize_days(traces: DataFrame) -> DataFrame:
     )
 
 
+def fullest_summaries(days: DataFrame) -> DataFrame:
+    """Of several summaries of a day, the one that covers most requests."""
+    return latest_per_key(days, ["trace_date"], ["n_requests"])
+
+
 def merge_summaries(days: DataFrame, period: Column) -> DataFrame:
     """Requests, estimated users and estimated latency percentiles for each ``period`` of the daily summaries."""
     merged = days.groupBy(period).agg(

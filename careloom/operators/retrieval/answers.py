@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.text import shared_count, tokens
-from careloom.operators.core.relational import compute_once, lookup
+from careloom.operators.core.relational import compute_once, lookup, measured
 from careloom.operators.models.inference import Model
 from careloom.operators.models.language import generate
 from careloom.operators.retrieval.corpus import CHUNK_KEY
@@ -56,7 +56,7 @@ def answer_questions(requests: DataFrame, index: KnowledgeIndex, k: int = 3, mod
     where that fails. A question that finds no passage gets no answer and is never sent.
     """
     worded = with_words(requests, "question")
-    hits = lookup(bm25_hits(worded, index, k), index.chunks().select(*CHUNK_KEY, "text"), CHUNK_KEY, "inner")
+    hits = lookup(measured(bm25_hits(worded, index, k)), index.chunks().select(*CHUNK_KEY, "text"), CHUNK_KEY, "inner")
     ranked = F.sort_array(F.collect_list(F.struct("rank", *CHUNK_KEY, "score", "text")))
     found = lookup(worded, hits.groupBy(WORDS_KEY).agg(ranked.alias("retrieved")), WORDS_KEY)
 

@@ -59,9 +59,10 @@ class KnowledgeIndex:
     def refresh(cls, folder: VersionedFolder, changes: Mapping[str, KnowledgeSource]) -> KnowledgeIndex:
         """Index new and changed documents in place of their earlier forms. One without text is thus removed."""
         changed = materialize(combine_sources(changes))
-        removed = materialize(cls.open(folder).chunks().drop("text").join(changed, DOCUMENT_KEY, "left_semi"))
+        earlier = cls.open(folder).chunks().drop("text")
         with folder.extend() as version:
-            version.write(_REPLACED, changed.select(*DOCUMENT_KEY, F.lit(version.number).alias("replaced_in")))
+            notes = changed.select(*DOCUMENT_KEY, F.lit(version.number).alias("replaced_in"))
+            removed = materialize(earlier.join(version.write(_REPLACED, notes), DOCUMENT_KEY, "left_semi"))
             added = _add_chunks(version, changed).select(*removed.columns)
             _count(version, added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1))))
         return cls(version)

@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from careloom.functions.vectors import as_matrix, unit_rows
 from careloom.operators.retrieval.tiles import Matches, comparable
 
+# Covers both the error of single precision and the tolerance within which scores tie.
+SCREENING_SLACK = 1e-4
+
 # Queries are scored this many at a time, which bounds the matrix of scores.
 _STRIP = 64
-# Covers both the error of single precision and the tolerance within which scores tie.
-_SCREENING_SLACK = 1e-4
 # A term that this share of a tile's pairs have in common is counted faster by a matrix product.
 _COMMON_PAIR_SHARE = 0.004
 _MAX_DENSE_CELLS = 16_000_000
@@ -47,7 +48,7 @@ def _contenders(estimates: np.ndarray, k: int, minimum: float) -> np.ndarray:
     width = estimates.shape[1]
     peaks = np.maximum.reduceat(estimates, np.arange(0, width, max(1, width // (8 * k))), axis=1)
     floor = np.sort(peaks, axis=1)[:, -min(k, peaks.shape[1])]
-    floor = np.maximum(floor, minimum) - _SCREENING_SLACK
+    floor = np.maximum(floor, minimum) - SCREENING_SLACK
     return np.flatnonzero((estimates >= floor[:, None]).any(axis=0))
 
 
@@ -117,7 +118,7 @@ def sum_of_weights(queries: pa.ListArray, items: pa.ListArray, k: int) -> Iterat
         scores = totals[visited]
         # An item is visited once per term, so this many best visits cover at least ``k`` items.
         cut = max(len(scores) - k * len(terms), 0)
-        contenders = np.unique(visited[scores >= np.partition(scores, cut)[cut] - _SCREENING_SLACK])
+        contenders = np.unique(visited[scores >= np.partition(scores, cut)[cut] - SCREENING_SLACK])
         best = contenders[np.argsort(-comparable(totals[contenders]), kind="stable")[:k]]
         for row in rows:
             yield np.full(len(best), row), best, totals[best]

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.text import terms_key, token_set
-from careloom.operators.core.relational import compute_once, lookup, top_per_key
+from careloom.operators.core.relational import compute_once, lookup, measured, top_per_key
 from careloom.operators.retrieval.corpus import CHUNK_KEY
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.operators.retrieval.scorers import cosine_of_sets, sum_of_weights
-from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch
+from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch, store_sides
 
 WORDS_KEY = "words_key"
 
@@ -46,10 +46,9 @@ def bm25_hits(
 
     Only the postings of terms that are asked for, and rare enough, leave the scan of the index.
     """
-    queries = _distinct_queries(worded)
     asked = worded.select(F.explode(FEATURES).alias("term")).distinct()
     rare = index.terms().where(F.col("n_chunks") * 100 <= max_df_percent * index.n_chunks)
-    vocabulary = rare.join(asked, "term").select("term", "idf")
+    vocabulary = measured(rare.join(asked, "term").select("term", "idf"))
 
     tf, relative_length = F.col("tf"), F.try_divide("n_tokens", F.lit(index.mean_tokens))
     weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
@@ -58,7 +57,7 @@ def bm25_hits(
         .groupBy(*CHUNK_KEY)
         .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias(FEATURES))
     )
-    return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(queries, passages)
+    return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(*store_sides(_distinct_queries(worded), passages))
 
 
 def search_keywords(rows: DataFrame, text: str, index: KnowledgeIndex, k: int = 5, **options: float) -> DataFrame:
@@ -83,5 +82,5 @@ def similar_texts(
     # Of candidates with the same words, only the first ``k`` can ever be among the best.
     eligible = top_per_key(with_words(candidates, text).where(F.array_size(FEATURES) > 0), [WORDS_KEY], candidate_key, k)
     search = TiledSearch(partial(cosine_of_sets, minimum=minimum), k, tile_values)
-    hits = search.in_all_shards(_distinct_queries(worded), eligible.select(*candidate_key, FEATURES))
+    hits = search.in_all_shards(*store_sides(_distinct_queries(worded), eligible.select(*candidate_key, FEATURES)))
     return lookup(worded.drop(FEATURES), hits, WORDS_KEY, "inner").drop(WORDS_KEY)

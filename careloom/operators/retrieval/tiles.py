@@ -13,15 +13,17 @@ broken by the item's key.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from careloom.concurrency import map_concurrently
 from careloom.operators.core.relational import top_per_key
 from careloom.sources.storage import materialize
 
@@ -31,6 +33,9 @@ TILE_VALUES = 2_000_000
 # Scores are compared at six decimal places, so that the order of a sum cannot decide a rank.
 SCORE_SCALE = 1e6
 
+_LAYOUT = ("_cell", "_blocks", "_shards")
+_MAX_TASKS = 200_000
+
 # Query positions, item positions and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Takes the features of a tile's queries and of its items in key order, and ``k``.
@@ -42,82 +47,96 @@ def comparable(scores: np.ndarray | float) -> np.ndarray:
     return np.floor(scores * SCORE_SCALE + 0.5)
 
 
+class Side(NamedTuple):
+    """The stored queries or items of a search, with their numbers of rows and of feature values."""
+
+    rows: DataFrame
+    n_rows: int
+    n_values: int
+
+
+def store_sides(*sides: DataFrame) -> list[Side]:
+    """Compute each side once and measure it."""
+
+    def store(side: DataFrame) -> Side:
+        rows = materialize(side)
+        return Side(rows, *rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(FEATURES)))).first())
+
+    return map_concurrently(sides[0].sparkSession, store, sides)
+
+
 @dataclass(frozen=True)
 class TiledSearch:
-    """A search for the ``k`` best items of each query."""
+    """A search for the ``k`` best items of each query. Results have query key, ``rank``, item key and ``score``."""
 
     scorer: Scorer
     k: int
     tile_values: int = TILE_VALUES
 
-    def in_all_shards(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """The exact result: query key, ``rank``, item key and ``score``."""
-        queries, items = materialize(queries), materialize(items)
-        sizes = (side.agg(F.sum(F.array_size(FEATURES))).first()[0] or 0 for side in (queries, items))
-        blocks, shards = self._grid(*sizes, cores=queries.sparkSession.sparkContext.defaultParallelism)
-        layout = {"_cell": F.lit(0), "_blocks": F.lit(blocks), "_shards": F.lit(shards)}
-        return self._search(queries.withColumns(layout), items.withColumns(layout), tasks=blocks * shards)
+    def in_all_shards(self, queries: Side, items: Side) -> DataFrame:
+        """Search every shard for every query."""
+        cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+        blocks, shards = self._grid(queries.n_values, items.n_values, cores)
+        layout = dict(zip(_LAYOUT, map(F.lit, (0, blocks, shards)), strict=True))
+        return self._search(queries.rows.withColumns(layout), items.rows.withColumns(layout), tasks=blocks * shards)
 
-    def within_cells(self, queries: DataFrame, items: DataFrame, cell: str, item_values: dict[int, int]) -> DataFrame:
-        """Like ``in_all_shards``, but a query row meets only the items with the same ``cell`` number.
+    def within_cells(
+        self, queries: DataFrame, items: DataFrame, cell: str, item_values: Mapping[int, int]
+    ) -> DataFrame:
+        """Search only some cells for each query. A cell that is crowded on either side becomes several tiles.
 
-        A query may have several rows. ``item_values`` gives each cell's number of feature values, and so bounds
-        the number of cells. A cell that is crowded on either side is cut into several tiles.
+        ``cell`` is a number for an item, and an array of numbers for a query. The queries are read twice, so they
+        should be stored. ``item_values`` has each cell's number of feature values, and bounds what is broadcast.
         """
-        queries = materialize(queries)
-        query_values = queries.groupBy(cell).agg(F.sum(F.array_size(FEATURES))).collect()
-        cells = [(number, *self._grid(values, item_values[number], cores=1)) for number, values in query_values]
-        shuffled_values = sum(
-            values * shards + item_values[number] * blocks
-            for (number, values), (_, blocks, shards) in zip(query_values, cells, strict=True)
-        )
-        spark = queries.sparkSession
+        spark, probes = queries.sparkSession, queries.withColumn(cell, F.explode(cell))
+        layouts, shuffled_values = [], 0
+        for number, query_values in probes.groupBy(cell).agg(F.sum(F.array_size(FEATURES))).collect():
+            blocks, shards = self._grid(query_values, item_values[number], cores=1)
+            layouts.append((number, blocks, shards))
+            shuffled_values += query_values * shards + item_values[number] * blocks
+
+        columns = np.array(layouts, dtype=np.int32).reshape(-1, len(_LAYOUT)).T
+        layout = F.broadcast(spark.createDataFrame(pa.table(list(columns), list(_LAYOUT))))
         tasks = max(spark.sparkContext.defaultParallelism, shuffled_values // (2 * self.tile_values))
-        columns = np.array(cells, dtype=np.int32).reshape(-1, 3).T
-        layout = F.broadcast(spark.createDataFrame(pa.table(list(columns), ["_cell", "_blocks", "_shards"])))
-        laid_out = (side.withColumnRenamed(cell, "_cell").join(layout, "_cell") for side in (queries, items))
+        laid_out = (side.withColumnRenamed(cell, "_cell").join(layout, "_cell") for side in (probes, items))
         return self._search(*laid_out, tasks=tasks)
 
     def _grid(self, query_values: int, item_values: int, cores: int) -> tuple[int, int]:
-        """The fewest blocks and shards that bound the tiles and leave no core idle."""
+        """Blocks and shards that bound the tiles, with the larger side cut further to fill the last wave of tasks."""
         blocks, shards = (max(1, math.ceil(values / self.tile_values)) for values in (query_values, item_values))
-        while blocks * shards < cores:
-            if query_values / blocks >= item_values / shards:
-                blocks *= 2
-            else:
-                shards *= 2
-        return blocks, shards
+        slots = math.ceil(blocks * shards / cores) * cores
+        return (slots // shards, shards) if query_values > item_values else (blocks, slots // blocks)
 
     def _search(self, queries: DataFrame, items: DataFrame, tasks: int) -> DataFrame:
-        query_key, item_key = (side.drop(FEATURES, "_cell", "_blocks", "_shards").schema for side in (queries, items))
-        scorer, k = self.scorer, self.k
+        query_key, item_key = (side.drop(FEATURES, *_LAYOUT).columns for side in (queries, items))
+        scorer, k, tasks = self.scorer, self.k, min(tasks, _MAX_TASKS)
 
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             if len(block) and len(shard):
-                shard = shard.sort_by([(name, "ascending") for name in item_key.names])
+                shard = shard.sort_by([(name, "ascending") for name in item_key])
                 found += scorer(block[FEATURES].combine_chunks(), shard[FEATURES].combine_chunks(), k)
             query_rows, item_rows, scores = map(np.concatenate, zip(*found, strict=True))
-            keys = {name: block[name].take(query_rows) for name in query_key.names}
-            keys |= {name: shard[name].take(item_rows) for name in item_key.names}
+            keys = {name: block[name].take(query_rows) for name in query_key}
+            keys |= {name: shard[name].take(item_rows) for name in item_key}
             return pa.table({**keys, "score": scores})
 
-        def deal(side: DataFrame, key: StructType, own: str, other: str) -> DataFrame:
-            tile = F.col("_cell") + F.col("_block").cast("bigint") * F.col("_shards") + F.col("_shard")
-            return (
-                side.withColumn(own, F.pmod(F.xxhash64(*key.names), F.col(f"{own}s")).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .select(*key.names, FEATURES, "_cell", tile.alias("_tile"), F.pmod(tile, tasks).cast("int").alias("_task"))
-                .repartitionById(tasks, "_task")
-            )
-
-        blocks = deal(queries, query_key, own="_block", other="_shard").groupBy("_task", "_cell", "_tile")
-        shards = deal(items, item_key, own="_shard", other="_block").groupBy("_task", "_cell", "_tile")
-        schema = StructType([*query_key, *item_key]).add("score", "double").toNullable()
-        candidates = blocks.cogroup(shards).applyInArrow(search_tile, schema)
-        best = top_per_key(candidates, query_key.names, [_comparable(F.col("score")).desc(), *item_key.names], k)
-        return best.select(*query_key.names, "rank", *item_key.names, "score")
-
-
-def _comparable(score: Column) -> Column:
-    return F.floor(score * SCORE_SCALE + 0.5)
+        blocks = _deal(queries, query_key, tasks, own="_block", other="_shard")
+        shards = _deal(items, item_key, tasks, own="_shard", other="_block")
+        schema = StructType([*queries.select(*query_key).schema, *items.select(*item_key).schema])
+        candidates = blocks.cogroup(shards).applyInArrow(search_tile, schema.add("score", "double").toNullable())
+        order = [F.floor(F.col("score") * SCORE_SCALE + 0.5).desc(), *item_key]
+        return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "score")
+
+
+def _deal(side: DataFrame, key: list[str], tasks: int, own: str, other: str) -> GroupedData:
+    """Group a side by tile. A row's hash picks its ``own`` coordinate, and it is copied along the ``other``."""
+    tile = F.col("_block") * F.col("_shards") + F.col("_shard")
+    return (
+        side.withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .select(*key, FEATURES, "_cell", tile.alias("_tile"))
+        .withColumn("_task", F.pmod(F.col("_cell") + F.col("_tile"), tasks).cast("int"))
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", "_cell", "_tile")
+    )

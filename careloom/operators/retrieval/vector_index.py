@@ -1,43 +1,41 @@
-"""Approximate vector search through inverted lists (Jegou, Douze and Schmid, 2011).
+"""Vector search through inverted lists (Jegou, Douze and Schmid, 2011).
 
-Spherical k-means groups the vectors into about as many lists as the square root of their number. A query is
-then compared with the centres, and with the members of only the nearest lists.
+The vectors are clustered into lists. A query is compared with the lists' centres, and then with the members of
+only some lists: the nearest few for an approximate search, and all that could hold a better match for an exact one.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.functions.expressions import bind
-from careloom.functions.vectors import as_matrix, as_vectors, squared_length, unit_rows
-from careloom.operators.retrieval.scorers import cosine_of_vectors
-from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch
+from careloom.functions.vectors import as_matrix, as_vectors, unit_rows
+from careloom.operators.retrieval import kmeans
+from careloom.operators.retrieval.scorers import SCREENING_SLACK, cosine_of_vectors
+from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch, store_sides
 from careloom.sources.storage import materialize
 from careloom.sources.versioned import Version, VersionedFolder
 
 # The centres go to every task, so together they never hold more values than this (64 MB). Beyond the number
 # of vectors at which that is reached, the lists get longer instead of more.
 MAX_CENTRE_VALUES = 8_000_000
-# Training ends when at most this share of the vectors has a nearer centre than that of its own list.
-UNSETTLED_SHARE = 0.04
-MAX_PASSES = 100
-
-_STRIP_CELLS = 1_000_000
+# A query is copied once per list that it visits. Above this share of the lists, whole shards cost less.
+MAX_PROBED_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored index."""
+    """A stored index. Its searches take queries with a key and a usable ``embedding``."""
 
     version: Version
+    tile_values: int = TILE_VALUES
 
     @classmethod
     def open(cls, folder: VersionedFolder) -> VectorIndex:
@@ -45,19 +43,22 @@ class VectorIndex:
         return cls(folder.current())
 
     @classmethod
-    def build(cls, folder: VersionedFolder, items: DataFrame, dimensions: int) -> VectorIndex:
-        """Cluster items that have a key and a usable ``embedding``, and store them list by list."""
+    def build(cls, folder: VersionedFolder, items: DataFrame, dimensions: int, min_list_size: int = 1) -> VectorIndex:
+        """Cluster items that have a key and a usable ``embedding``, and store them list by list.
+
+        There are as many lists as the square root of the number of items, or fewer to reach ``min_list_size``.
+        """
         items = materialize(items)
-        n_lists = min(math.ceil(math.sqrt(items.count())), MAX_CENTRE_VALUES // dimensions)
-        anchors, sums, sizes = _train(items, _seeds(items, n_lists, dimensions))
-        means = sums / np.maximum(sizes, 1)[:, None]
+        n_items = items.count()
+        n_lists = math.ceil(min(math.sqrt(n_items), n_items / min_list_size, MAX_CENTRE_VALUES // dimensions))
+        clustering = kmeans.cluster(items, n_lists, dimensions)
 
-        used = np.flatnonzero(sizes)
-        centres = pa.table({"list_id": used.astype(np.int32), "n_items": sizes[used], "centre": as_vectors(means[used])})
+        used = np.flatnonzero(clustering.sizes).astype(np.int32)
+        centres = {"list_id": used, "n_items": clustering.sizes[used], "centre": as_vectors(clustering.means[used])}
         with folder.replace() as version:
-            version.write("centres", items.sparkSession.createDataFrame(centres).coalesce(1))
-            listed = items.withColumn("_place", _place(items, anchors, unit_rows(means)))
-            version.write("vectors", listed.select(*items.columns, "_place.*"), partition_by=["list_id"])
+            version.properties["dimensions"] = dimensions
+            version.write("centres", items.sparkSession.createDataFrame(pa.table(centres)).coalesce(1))
+            version.write("vectors", clustering.assign(items), partition_by=["list_id"])
         return cls(version)
 
     def centres(self) -> DataFrame:
@@ -66,106 +67,85 @@ class VectorIndex:
 
     def vectors(self) -> DataFrame:
         """The items with their ``list_id`` and ``centre_score``. A filter on ``list_id`` reads only that list."""
-        return self.version.read("vectors")
+        return self._vectors
 
-    def search(
-        self, queries: DataFrame, k: int = 5, n_probe: int | None = None, tile_values: int = TILE_VALUES
-    ) -> DataFrame:
-        """Like ``nearest``, among the members of each query's ``n_probe`` nearest lists.
+    def search(self, queries: DataFrame, k: int = 5, n_probe: int | None = None) -> DataFrame:
+        """The ``k`` most similar members of each query's ``n_probe`` nearest lists.
 
         More lists find more of the true neighbours. The default grows with the square root of their number.
         """
-        lists = self.centres().toArrow()
-        list_ids = lists["list_id"].to_numpy()
-        centres = unit_rows(as_matrix(lists["centre"])) if len(lists) else np.empty((0, 0))
-        n_probe = min(n_probe or max(8, math.ceil(1.5 * math.sqrt(len(lists)))), len(lists))
-        shared = queries.sparkSession.sparkContext.broadcast((list_ids, centres))
-
-        def nearest_lists(vectors: pa.Array) -> pa.Array:
-            ids, directions = shared.value
-            strips = _similarities(unit_rows(as_matrix(vectors)), directions)
-            return as_vectors(np.vstack([ids[np.argpartition(-strip, n_probe - 1)[:, :n_probe]] for strip in strips]))
-
-        probes = F.arrow_udf(nearest_lists, "array<int>")("embedding") if n_probe else F.array().cast("array<int>")
-        sides = (queries.withColumn("list_id", F.explode(probes)), self.vectors().drop("centre_score"))
-        list_values = (lists["n_items"].to_numpy() * centres.shape[1]).tolist()
-        return TiledSearch(cosine_of_vectors, k, tile_values).within_cells(
-            *(side.withColumnRenamed("embedding", FEATURES) for side in sides),
-            cell="list_id",
-            item_values=dict(zip(list_ids.tolist(), list_values, strict=True)),
-        )
-
-
-def _similarities(units: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    step = max(1, _STRIP_CELLS // len(centres))
-    for start in range(0, len(units), step):
-        yield units[start : start + step] @ centres.T
-
-
-def _nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([strip.argmax(axis=1) for strip in _similarities(units, centres)])
-
-
-def _seeds(items: DataFrame, n_lists: int, dimensions: int) -> np.ndarray:
-    """The distinct directions with the lowest hashes: random, repeatable, and blind to how often one is copied."""
-    direction = bind(
-        F.sqrt(squared_length("embedding")),
-        lambda length: F.transform("embedding", lambda value: F.rint(value / length * 10_000).cast("int")),
-    )
-    chosen = items.select(direction.alias("seed")).distinct().orderBy(F.xxhash64("seed"), "seed").limit(n_lists)
-    return unit_rows(as_matrix(chosen.toArrow()["seed"])) if n_lists else np.empty((0, dimensions))
-
-
-def _train(items: DataFrame, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lloyd's algorithm. Returns the anchors that define the lists, and each list's vector sum and size."""
-    sums, sizes, _ = _assignment_pass(items, anchors, anchors)
-    for _ in range(MAX_PASSES):
-        centres = np.where(sizes[:, None] > 0, unit_rows(sums), anchors)
-        next_sums, next_sizes, n_moved = _assignment_pass(items, centres, anchors)
-        if n_moved <= UNSETTLED_SHARE * sizes.sum():
-            break
-        anchors, sums, sizes = centres, next_sums, next_sizes
-    else:
-        warnings.warn(f"The vector lists did not settle in {MAX_PASSES} passes.", stacklevel=2)
-    return anchors, sums, sizes
-
-
-def _assignment_pass(items: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each list's vector sum and size under ``anchors``, and how many vectors were elsewhere under ``earlier``."""
-    shared = items.sparkSession.sparkContext.broadcast((anchors, earlier))
-    n_lists, dimensions = anchors.shape
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_lists, dimensions + 2))
-        for batch in batches:
-            units = unit_rows(as_matrix(batch["embedding"]))
-            now, before = (_nearest_centre(units, centres) for centres in shared.value)
-            np.add.at(totals, now, np.column_stack([units, np.ones(len(units)), now != before]))
-        seen = np.flatnonzero(totals[:, dimensions])
-        yield pa.record_batch({"list_id": seen, "totals": as_vectors(totals[seen])})
-
-    summed = (
-        items.select("embedding")
-        .mapInArrow(tally, "list_id bigint, totals array<double>")
-        .select("list_id", F.posexplode("totals").alias("position", "value"))
-        .groupBy("list_id", "position")
-        .agg(F.sum("value").alias("total"))
-        .toArrow()
-    )
-    shared.unpersist()
-    totals = np.zeros((n_lists, dimensions + 2))
-    totals[summed["list_id"].to_numpy(), summed["position"].to_numpy()] = summed["total"].to_numpy()
-    return totals[:, :dimensions], totals[:, dimensions].astype(np.int64), int(totals[:, -1].sum())
-
-
-def _place(items: DataFrame, anchors: np.ndarray, centres: np.ndarray) -> Column:
-    """``struct<list_id, centre_score>`` for each item."""
-    shared = items.sparkSession.sparkContext.broadcast((anchors, centres))
-
-    def place(vectors: pa.Array) -> pa.Array:
-        units = unit_rows(as_matrix(vectors))
-        list_ids = _nearest_centre(units, shared.value[0])
-        scores = (units * shared.value[1][list_ids]).sum(axis=1)
-        return pa.StructArray.from_arrays([list_ids.astype(np.int32), scores], ["list_id", "centre_score"])
-
-    return F.arrow_udf(place, "list_id int, centre_score double")("embedding")
+        n_lists = len(self._lists)
+        n_probe = min(n_probe or max(8, math.ceil(1.5 * math.sqrt(n_lists))), n_lists)
+        probes = self._nearest_lists(n_probe) if n_lists else F.array().cast("array<int>")
+        probing = materialize(queries.withColumn("list_id", probes))
+        return self._search_lists(TiledSearch(cosine_of_vectors, k, self.tile_values), probing)
+
+    def search_exactly(self, queries: DataFrame, k: int = 5, minimum: float = -1.0) -> DataFrame:
+        """Each query's ``k`` most similar items of all that score at least ``minimum``. The index must not be empty.
+
+        A look at the nearest lists gives a score that the ``k``-th best reaches at least. By the triangle
+        inequality on angles, a list can beat it only if the query is near enough to its centre.
+        """
+        key = queries.drop("embedding").columns
+        floors = self.search(queries, k, n_probe=2).where(F.col("rank") == k).select(*key, "score")
+        reachable = self._lists_in_reach(F.greatest("score", F.lit(minimum)))
+        probing = materialize(queries.join(floors, key, "left").select(*queries.columns, reachable.alias("list_id")))
+
+        search = TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, self.tile_values)
+        found = self._search_lists(search, probing)
+        unpruned = probing.where(F.col("list_id").isNull())
+        if unpruned.isEmpty():
+            return found
+        sides = (_as_side(side).drop("list_id") for side in (unpruned, self._vectors))
+        return found.unionByName(search.in_all_shards(*store_sides(*sides)))
+
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        return self.version.read("vectors")
+
+    @cached_property
+    def _lists(self) -> pa.Table:
+        return self.centres().toArrow().sort_by("list_id")
+
+    def _search_lists(self, search: TiledSearch, probing: DataFrame) -> DataFrame:
+        dimensions, lists = self.version.properties["dimensions"], self._lists.select(["list_id", "n_items"])
+        item_values = {entry["list_id"]: entry["n_items"] * dimensions for entry in lists.to_pylist()}
+        return search.within_cells(_as_side(probing), _as_side(self._vectors), "list_id", item_values)
+
+    def _share(self, *more: np.ndarray) -> Broadcast:
+        arrays = (self._lists["list_id"].to_numpy(), unit_rows(as_matrix(self._lists["centre"])), *more)
+        return self.version.spark.sparkContext.broadcast(arrays)
+
+    def _nearest_lists(self, n_probe: int) -> Column:
+        shared = self._share()
+
+        def nearest(vectors: pa.Array) -> pa.Array:
+            list_ids, centres = shared.value
+            strips = kmeans.similarities(unit_rows(as_matrix(vectors)), centres)
+            positions = np.vstack([np.argpartition(-strip, n_probe - 1)[:, :n_probe].copy() for _, strip in strips])
+            return as_vectors(list_ids[positions])
+
+        return F.arrow_udf(nearest, "array<int>")("embedding")
+
+    def _lists_in_reach(self, floor: Column) -> Column:
+        """The lists that may hold an item that scores ``floor``; null if they are too many."""
+        farthest = self._vectors.groupBy("list_id").agg(F.min("centre_score").alias("score")).toArrow()
+        shared = self._share(_angle(farthest.sort_by("list_id")["score"].to_numpy()))
+
+        def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            list_ids, centres, radii = shared.value
+            reaches, chosen = _angle(floors.to_numpy() - SCREENING_SLACK), []
+            for rows, strip in kmeans.similarities(unit_rows(as_matrix(vectors)), centres):
+                reached = _angle(strip) <= radii + reaches[rows, None]
+                chosen += [list_ids[row] if row.mean() <= MAX_PROBED_SHARE else None for row in reached]
+            return pa.array(chosen, pa.list_(pa.int32()))
+
+        return F.arrow_udf(in_reach, "array<int>")("embedding", floor)
+
+
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1.0, 1.0))
+
+
+def _as_side(rows: DataFrame) -> DataFrame:
+    return rows.drop("centre_score").withColumnRenamed("embedding", FEATURES)

@@ -1,10 +1,8 @@
-"""Embedding texts, and exact nearest-neighbour search by cosine similarity.
-
-Exact search does work in proportion to queries times items. Where both are very many, use ``vector_index``.
-"""
+"""Embedding texts, and exact nearest-neighbour search by cosine similarity."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +13,15 @@ from careloom.functions.vectors import hashed_embedding, is_usable, squared_leng
 from careloom.operators.core.relational import compute_once, lookup
 from careloom.operators.models.inference import Model
 from careloom.operators.retrieval.scorers import cosine_of_vectors
-from careloom.operators.retrieval.tiles import FEATURES, SCORE_SCALE, TILE_VALUES, TiledSearch
+from careloom.operators.retrieval.tiles import FEATURES, SCORE_SCALE, TILE_VALUES, TiledSearch, store_sides
+from careloom.operators.retrieval.vector_index import VectorIndex
+from careloom.sources.sinks import Workspace
 
 HASHED_DIMENSIONS = 64
+# Up to this many rows on one side, clustering the items costs more than it saves.
+SMALL_SIDE = 500_000
+
+_FEWEST_LISTS = 250
 
 
 def embed(rows: DataFrame, text: str, model: Model | None = None, dimensions: int = HASHED_DIMENSIONS) -> DataFrame:
@@ -40,14 +44,26 @@ def usable_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
 
 
 def nearest(
-    queries: DataFrame, items: DataFrame, k: int = 5, minimum: float = -1.0, tile_values: int = TILE_VALUES
+    queries: DataFrame,
+    items: DataFrame,
+    k: int = 5,
+    minimum: float = -1.0,
+    small_side: int = SMALL_SIDE,
+    tile_values: int = TILE_VALUES,
 ) -> DataFrame:
-    """Each query's ``k`` most similar items that score at least ``minimum``.
+    """Exactly each query's ``k`` most similar items that score at least ``minimum``.
 
-    Both tables have a usable ``embedding``, and their other columns are their keys.
+    Both tables have a usable ``embedding``, and their other columns are their keys. If either has at most
+    ``small_side`` rows it is copied to every part of the other, so the work is linear in the larger one. Otherwise
+    the items are clustered first, and a query skips the clusters that provably hold nothing for it.
     """
-    search = TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, tile_values)
-    return search.in_all_shards(*(side.withColumnRenamed("embedding", FEATURES) for side in (queries, items)))
+    asked, offered = store_sides(*(side.withColumnRenamed("embedding", FEATURES) for side in (queries, items)))
+    if min(asked.n_rows, offered.n_rows) <= small_side:
+        return TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, tile_values).in_all_shards(asked, offered)
+    queries, items = (side.rows.withColumnRenamed(FEATURES, "embedding") for side in (asked, offered))
+    folder, dimensions = Workspace(items.sparkSession).folder("vector_index"), offered.n_values // offered.n_rows
+    index = VectorIndex.build(folder, items, dimensions, min_list_size=max(1, small_side // _FEWEST_LISTS))
+    return replace(index, tile_values=tile_values).search_exactly(queries, k, minimum)
 
 
 def search_by_embedding(

@@ -102,7 +102,7 @@ def invoice_details(
 
 def invoice_line_items(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The pricing tables of all invoices as typed line items."""
-    return invoices.line_items(load_invoices(spark, data_dir, folder))
+    return invoices.line_items(load_parsed_invoices(spark, data_dir, folder))
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

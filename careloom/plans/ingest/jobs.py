@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.concurrency import map_concurrently
 from careloom.operators.ingest.csv_loads import (
     DEVICES_SCHEMA,
     PLANS_SCHEMA,
@@ -110,10 +111,10 @@ def csv_append_load(
     files = _csv_exports(spark, data_dir, table, folder)
     target = AppendedCsvTable(Workspace(spark, output_dir).folder(table))
     if target.folder.latest() is None:
-        first_path, halfway = files.agg(F.min("path"), F.percentile_approx("modified_at", 0.5)).first()
-        is_first = F.col("path") == first_path
-        target.append(files.where(is_first))
-        target.append(files.where(is_first | (F.col("modified_at") <= F.lit(str(halfway)).try_cast("timestamp_ntz"))))
+        modified = F.unix_seconds(F.col("modified_at").cast("timestamp"))
+        first_path, halfway = files.agg(F.min("path"), F.percentile_approx(modified, 0.5)).first()
+        target.append(files.where(F.col("path") == first_path))
+        target.append(files.where((F.col("path") == first_path) | (modified <= halfway)))
     target.append(files)
     return target.ledger()
 
@@ -130,12 +131,13 @@ def setup_stage_volumes(
     else:
         files = materialize(read_whole_folder(spark, folder, pattern))
     workspace = Workspace(spark, output_dir)
-    listings = []
-    for name in (ARTICLES, TICKETS, INVOICES, AUDIO):
+
+    def stage(name: str) -> DataFrame:
         volume = Volume(workspace.folder(f"volumes/{name}"))
         volume.stage(under(files, name).withColumn("path", F.substr("path", F.lit(len(name) + 2))))
-        listings.append(volume.read().select(F.lit(name).alias("volume"), "rel_path", "file_name", "n_bytes", "sha256"))
-    return reduce(DataFrame.unionByName, listings)
+        return volume.read().select(F.lit(name).alias("volume"), "rel_path", "file_name", "n_bytes", "sha256")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, stage, (ARTICLES, TICKETS, INVOICES, AUDIO)))
 
 
 def article_ingest(

@@ -87,12 +87,12 @@ def batch_inference(
 
     Each of the ``runs`` after the first sends only the prompts that have failed so far.
     """
-    messages = without_repeats(load_table(spark, data_dir, "cust_service_data"), "interaction_id", "issue_description")
+    messages = load_table(spark, data_dir, "cust_service_data").select("interaction_id", "issue_description")
     model, prompts = Model(backend, Workspace(spark, output_dir)), prompt(instruction, "issue_description")
     for _ in range(runs - 1):
         model.infer(messages, prompts)
-    answered = model.infer(messages, prompts)
-    return answered.select("interaction_id", F.col("input_sha256").alias("prompt_sha256"), "response", "error")
+    answered = model.infer(messages, prompts).withColumnRenamed("input_sha256", "prompt_sha256")
+    return without_repeats(answered, "interaction_id", "prompt_sha256", "response", "error")
 
 
 def model_text_rewrite(

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careloom.concurrency import map_concurrently
 from careloom.operators.enrichment.rules import with_specialists
-from careloom.operators.ingest.revisions import ARTICLE_KIND, TICKET_KIND
+from careloom.operators.ingest.revisions import ARTICLE_KIND, TICKET_KIND, DocumentKind
 from careloom.operators.models import dry_run
 from careloom.operators.models.inference import Backends, Model
 from careloom.operators.retrieval import supervisor
@@ -83,10 +84,11 @@ def knowledge_index_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """Index the documents that article and ticket files add or revise, and list the terms that this changes."""
     workspace = Workspace(spark, output_dir)
     before = open_or_build_index(data_dir, workspace)
-    changes = (
-        kind.changes(load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table))
-        for kind in (ARTICLE_KIND, TICKET_KIND)
-    )
+
+    def changed(kind: DocumentKind) -> DataFrame:
+        return kind.changes(load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table))
+
+    changes = map_concurrently(spark, changed, (ARTICLE_KIND, TICKET_KIND))
     return KnowledgeIndex.refresh(workspace.folder(KNOWLEDGE_INDEX), support_sources(*changes)).changes_since(before)
 
 
@@ -179,7 +181,7 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each request to the specialists whose keywords fit it best, and to the documents if none do."""
     term_rules = load_table(spark, data_dir, "term_rules")
     routed = with_specialists(_questions(spark, data_dir), "question", term_rules, default=supervisor.DOCUMENTS)
-    return routed.select("request_id", F.explode("specialists").alias("specialist"), "overlap")
+    return routed.select("request_id", F.explode_outer("specialists").alias("specialist"), "overlap")
 
 
 def supervisor_response(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from careloom.functions.clock import day_of
 from careloom.operators.core.relational import without_repeats
 from careloom.operators.service import customers, faults, returns, threads, tools
-from careloom.operators.service.policies import RETURN_POLICY, current_policy, with_policy_in_force
+from careloom.operators.service.policies import RETURN_POLICY, with_policy_in_force
 from careloom.plans.inputs import load_invoices
 from careloom.sources.catalog import attach_data_dir
 from careloom.sources.sinks import AppendOnlyTable, Workspace
@@ -27,8 +27,9 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent interaction in the queue. SQL users call it as ``get_latest_return()``."""
-    return customers.agent_view(customers.latest_interactions(_queue(spark, data_dir))).drop("interaction_id")
+    """Publish the SQL table function ``get_latest_return()``, the queue's most recent interaction, and call it."""
+    tools.register_tools(spark, attach_data_dir(spark, data_dir, ["cust_service_data"]), ["get_latest_return"])
+    return spark.sql("SELECT * FROM get_latest_return()")
 
 
 def latest_customer_history(spark: SparkSession, data_dir: str, today: date | None = REPORT_DATE) -> DataFrame:
@@ -62,9 +63,9 @@ def customer_context(spark: SparkSession, data_dir: str, policy: str = RETURN_PO
 
 
 def return_policy_lookup(spark: SparkSession, data_dir: str, policy: str = RETURN_POLICY) -> DataFrame:
-    """The current version of a policy. SQL users call it as ``get_return_policy()``."""
-    current = current_policy(load_table(spark, data_dir, "policies"), policy)
-    return current.select("policy_id", "policy", "policy_details", "last_updated")
+    """Publish the SQL table function ``get_return_policy()``, a policy's current version, and call it."""
+    tools.register_tools(spark, attach_data_dir(spark, data_dir, ["policies"]), ["get_return_policy"], policy=policy)
+    return spark.sql("SELECT * FROM get_return_policy()")
 
 
 def policy_as_of(spark: SparkSession, data_dir: str, policy: str = RETURN_POLICY) -> DataFrame:

@@ -13,15 +13,15 @@ from careloom.plans.inputs import load_replies
 from careloom.sources.files import INVOICES, TICKETS, load_collection, stream_folder
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import SCHEMAS, load_table, stream_table
-from careloom.streaming.monitors import LoadMonitor, QualityMonitor
+from careloom.streaming.monitors import LoadMonitor, QualityMonitor, live_metrics
 from careloom.streaming.runner import replay
 from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestInteractions
 
 
-def _arriving_rows(data_dir: str, table: str, workspace: Workspace, landing_dir: str | None) -> DataFrame:
+def _arriving_rows(data_dir: str, table: str, workspace: Workspace, landing_dir: str | None, batches: int = 3) -> DataFrame:
     if landing_dir is not None:
         return stream_table(workspace.spark, landing_dir, SCHEMAS[table])
-    return replay(load_table(workspace.spark, data_dir, table), table, workspace)
+    return replay(load_table(workspace.spark, data_dir, table), table, workspace, batches)
 
 
 def _arriving_files(data_dir: str, collection: str, workspace: Workspace, landing_dir: str | None) -> DataFrame:
@@ -82,3 +82,22 @@ def stream_trace_metrics(
     monitor = LoadMonitor(workspace)
     monitor.follow(_arriving_rows(data_dir, "traces", workspace, landing_dir)).awaitTermination()
     return monitor.table.read()
+
+
+def stream_closed_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+    lateness: str = "5 days",
+) -> DataFrame:
+    """Append each window's figures once and for good, when ``lateness`` has passed, for readers that take no updates.
+
+    Stored rows are replayed as one batch, since a watermark would drop those that are not in time order.
+    """
+    workspace = Workspace(spark, output_dir)
+    windows = live_metrics(_arriving_rows(data_dir, "traces", workspace, landing_dir, batches=1), lateness=lateness)
+    path, checkpoint = workspace.path("closed_windows"), workspace.path("checkpoints", "closed_windows")
+    query = windows.writeStream.trigger(availableNow=True).start(path, "parquet", checkpointLocation=checkpoint)
+    query.awaitTermination()
+    return spark.read.schema(windows.schema).parquet(path)

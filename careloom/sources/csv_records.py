@@ -55,15 +55,16 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", first_record).withColumn("header", _fields(F.col("header")))
 
 
-def records(files: DataFrame) -> DataFrame:
+def records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     """One row per record after the header: the file's other columns, ``record_no`` from 1 and ``fields``.
 
     Blank lines are no records, and empty fields are null. Files that are not UTF-8 are cut too, so that their
-    records can be kept as rejected.
+    records can be kept as rejected. With ``keep_header`` every file, even an empty one, has a record 0.
     """
     text = without_bom(F.make_valid_utf8(F.col("content").cast("string")))
-    cut = files.select("*", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record"))
-    return cut.where(F.col("record_no") > 0).withColumn("fields", _fields(F.col("record"))).drop("content")
+    cut = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
+    numbered = files.select("*", cut).drop("content").fillna(0, ["record_no"])
+    return numbered.where(F.col("record_no") >= (0 if keep_header else 1)).withColumn("fields", _fields(F.col("record")))
 
 
 def shape_problem(header_fits: Column) -> Column:

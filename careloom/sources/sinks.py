@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careloom.sources import storage
-from careloom.sources.versioned import Version, VersionedFolder
+from careloom.sources.versioned import Version, VersionedFolder, clustered
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
@@ -19,13 +19,15 @@ QUARANTINE = "quarantine"
 # Up to this share of an upserted table's size, its changes count as few.
 FEW_CHANGES = 0.1
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Workspace:
     """The folder in which a job keeps its tables; by default a fresh one under the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or storage.join_path(storage.shared_folder(spark), storage.unique_name("careloom"))
+        self.root = root or storage.scratch_path(spark)
 
     def path(self, *names: str) -> str:
         """The place of something that the job keeps."""
@@ -76,13 +78,14 @@ class AppendOnlyTable:
         return storage.exists(self.spark, self._schema_path)
 
     def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
-        """All rows, or only those of the given days."""
+        """All rows, or those of the given days, in which case no other day's files are even listed."""
         schema = StructType.fromDDL(storage.read_text(self.spark, self._schema_path))
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        if days is None:
-            return rows
-        day = F.col(self.day_column)
-        return rows.where(day.isin([known for known in days if known]) | (day.isNull() & F.lit(None in days)))
+        paths = [self.path]
+        if days is not None:
+            wanted = {f"{self.day_column}={day or _NULL_PARTITION}" for day in days}
+            present = wanted.intersection(storage.list_names(self.spark, self.path))
+            paths = [storage.join_path(self.path, name) for name in sorted(present)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that a delivery touches. The calendar bounds their number."""
@@ -104,9 +107,8 @@ class AppendOnlyTable:
         """Store rows that were derived from ``unseen`` ones."""
         if not self.exists():
             storage.create_text(self.spark, self._schema_path, new_rows.schema.toNullable().toDDL())
-        if self.day_column:
-            new_rows = new_rows.hint("rebalance", self.day_column)
-        new_rows.write.parquet(self.path, mode="append", partitionBy=self.day_column)
+        layout = [self.day_column] if self.day_column else []
+        clustered(new_rows, layout).write.parquet(self.path, mode="append", partitionBy=layout)
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new place under the shared folder."""
+    return join_path(shared_folder(spark), unique_name("careloom"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -107,7 +112,7 @@ def count_row_groups(spark: SparkSession, path: str, up_to: int) -> int:
     """The number of Parquet row groups under a path. Counting stops once it reaches ``up_to``."""
     file_system, location = _locate(spark, path)
     parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    files = file_system.listLocatedStatus(location)
+    files = file_system.listStatusIterator(location)
     count = 0
     while count < up_to and files.hasNext():
         status = files.next()

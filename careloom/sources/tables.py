@@ -46,6 +46,9 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A table with this many row groups is left as it is, however large the cluster.
+MAX_SPREAD = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table's Parquet file or folder lies in a data folder."""
@@ -59,9 +62,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     table with fewer row groups than there are cores is dealt out over them. Larger tables are not shuffled.
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and count_row_groups(spark, table_path(data_dir, name), up_to=cores) < cores:
-        return table.repartition(cores)
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+    if spread and count_row_groups(spark, table_path(data_dir, name), up_to=tasks) < tasks:
+        return table.repartition(tasks)
     return table
 
 

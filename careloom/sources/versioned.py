@@ -21,6 +21,11 @@ _MANIFESTS = "_versions"
 _TABLE_COLUMN = "stored_as"
 
 
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows arranged so that each partition is written as few files, and a very large one still by many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @dataclass
 class Version:
     """Named tables that belong together, each made of one or more folders, and a few small properties."""
@@ -43,12 +48,15 @@ class Version:
     def read(self, table: str, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of a table, or of a slice of its folders."""
         schema = StructType.fromJson(self.schemas[table])
-        return self.spark.read.schema(schema).parquet(*self.paths(table)[start:stop]).to(schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*self.paths(table)[start:stop]).select(*schema.names)
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), max_file_rows: int = 0
+    ) -> DataFrame:
         """Add rows to a table and return them as stored. A partitioned table takes only one write."""
         folder = storage.unique_name(f"{self.number:06d}-{table}")
-        self._save(rows, folder, partition_by, partition_by)
+        writer = clustered(rows, partition_by).write.option("maxRecordsPerFile", max_file_rows)
+        writer.parquet(storage.join_path(self.root, folder), partitionBy=list(partition_by))
         self._record(table, folder, rows.schema)
         return self.read(table, start=-1)
 
@@ -57,17 +65,13 @@ class Version:
     ) -> None:
         """In one pass, add each row to the table that ``table`` names; ``columns`` are each table's own."""
         folder = storage.unique_name(f"{self.number:06d}")
-        self._save(rows.withColumn(_TABLE_COLUMN, table), folder, [_TABLE_COLUMN, *partition_by], partition_by)
+        writer = clustered(rows.withColumn(_TABLE_COLUMN, table), partition_by).write
+        writer.parquet(storage.join_path(self.root, folder), partitionBy=[_TABLE_COLUMN, *partition_by])
         for name, own_columns in columns.items():
             subfolder = f"{folder}/{_TABLE_COLUMN}={name}"
             storage.make_folder(self.spark, storage.join_path(self.root, subfolder))
             self._record(name, subfolder, StructType([rows.schema[column] for column in own_columns]))
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str], cluster_by: Sequence[str]) -> None:
-        # Rebalancing gives each partition few files and still splits one that is much larger than the rest.
-        clustered = rows.hint("rebalance", *cluster_by) if cluster_by else rows
-        clustered.write.partitionBy(*partition_by).parquet(storage.join_path(self.root, folder))
-
     def _record(self, table: str, folder: str, schema: StructType) -> None:
         self.folders.setdefault(table, []).append(folder)
         self.schemas[table] = schema.jsonValue()

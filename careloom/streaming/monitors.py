@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from careloom.functions.clock import day_of
+from careloom.functions.clock import as_utc_instant, as_utc_time, day_of
 from careloom.operators.core.relational import latest_per_key
 from careloom.operators.evaluation.datasets import newest_expectations, with_record
 from careloom.operators.evaluation.scoring import Scorers
@@ -78,13 +78,13 @@ def live_metrics(
 ) -> DataFrame:
     """The figures of ``LoadMonitor`` as a stream for any sink, kept in Spark's state instead of in tables.
 
-    State is bounded by a watermark, so a trace that is more than ``lateness`` behind the newest may be left
-    out. Watermarks need instants; zone-less times are read in the session's zone.
+    State is bounded by a watermark, so a trace that is more than ``lateness`` behind the newest may be left out.
+    In append mode a window is emitted once, when the watermark has passed its end.
     """
-    requests = request_facts(traces).withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", lateness)
+    requests = request_facts(traces).withColumn("ts", as_utc_instant("ts")).withWatermark("ts", lateness)
     windows = (
         requests.dropDuplicates(["trace_id", "ts"])
         .groupBy(F.window("ts", length, slide), "app_version")
         .agg(*request_counts(), *latency_figures())
     )
-    return windows.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), *windows.columns[1:])
+    return windows.select(as_utc_time("window.start").alias("window_start"), *windows.columns[1:])

@@ -8,9 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from careloom.sources import storage
 from careloom.sources.sinks import ROWS, Workspace
 from careloom.sources.tables import stream_table
 
+_MIN_FILE_ROWS = 2_500
+
 
 def start(
     stream: DataFrame, checkpoint: str, handle_batch: Callable[[DataFrame, int], None], interval: str | None = None
@@ -25,14 +28,17 @@ def start(
 
 
 def replay(rows: DataFrame, name: str, workspace: Workspace, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of about ``batches`` batches with the same schema, for a backfill.
+    """Stored rows as a stream of about ``batches`` batches, for a backfill.
 
-    The rows are copied to the workspace on the first run only, so a stopped backfill resumes on the same files.
+    A stream consumes whole files, so the rows are first copied, without a shuffle, into enough files to keep the
+    cores busy in every batch. That happens on the first run only, so a stopped backfill resumes on the same files.
     """
     folder = workspace.folder(f"{name}_backfill")
     if folder.latest() is None:
+        per_batch = math.ceil(rows.count() / batches)
+        n_files = min(workspace.spark.sparkContext.defaultParallelism, per_batch // _MIN_FILE_ROWS + 1)
         with folder.replace() as version:
-            version.write(ROWS, rows.repartition(batches) if len(rows.inputFiles()) < batches else rows)
-    version = folder.current()
-    n_files = len(version.read(ROWS).inputFiles())
-    return stream_table(workspace.spark, version.paths(ROWS)[0], rows.schema, max(1, math.ceil(n_files / batches)))
+            version.write(ROWS, rows, max_file_rows=math.ceil(per_batch / n_files))
+    (path,) = folder.current().paths(ROWS)
+    n_files = sum(name.endswith(".parquet") for name in storage.list_names(workspace.spark, path))
+    return stream_table(workspace.spark, path, rows.schema, max(1, math.ceil(n_files / batches)))
