@@ -11,6 +11,11 @@ TOKEN = r"[\p{L}\p{N}]+"
 SENTENCE_BREAK = r"\n| (?<=[.!?] )"
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
+# A run of white space other than one plain space.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
+# What ``tidy`` replaces, in order: odd spacing, spaces at the ends or before a mark, and repeated marks.
+TIDY_RULES = ((_ODD_SPACING, " "), (r" (?:(?<=\A )|\z|(?=[,.!?;:]))", ""), (r"([,!?])\1++", "$1"))
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove ASCII white space from both ends."""
@@ -19,7 +24,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def squeeze(text: ColumnOrName) -> Column:
     """Turn every run of ASCII white space into one space, and drop it at both ends."""
-    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(text, _ODD_SPACING, " "))
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -94,12 +99,12 @@ def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """Fix spacing, repeated ``,!?`` and the first capital. Wording is left alone."""
-    attached = F.regexp_replace(squeeze(text), r" (?=[,.!?;:])", "")
-    single = F.regexp_replace(attached, r"([,!?])\1++", "$1")
+    for pattern, replacement in TIDY_RULES:
+        text = F.regexp_replace(text, pattern, replacement)
 
     def capitalise(fixed: Column) -> Column:
         first = F.substring(fixed, 1, 1)
         capitalised = F.concat(F.upper(first), F.substr(fixed, F.lit(2)))
         return F.when(first.between("a", "z"), capitalised).otherwise(fixed)
 
-    return bind(single, capitalise)
+    return bind(text, capitalise)

@@ -12,6 +12,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careloom.functions.prompts import AUDIO_SHAPES, CHAT_SHAPES, audio_request, chat_request
 
@@ -79,6 +80,38 @@ def _call_all(connect: Callable[[], Client], requests: list, concurrency: int) -
         return list(pool.map(call, requests))
 
 
+class FallbackChain:
+    """Backends as a task uses them: each gets only the rows for which all before it have failed."""
+
+    OUTCOME_SCHEMA = "attempt int, response string, error string"
+
+    def __init__(self, backends: Sequence[Backend]) -> None:
+        self.connections = [(backend.connect, backend.concurrency) for backend in backends]
+        self.prefixes = [f"{backend.name}=" if len(backends) > 1 else "" for backend in backends]
+
+    def open(self) -> Callable[[Sequence[pa.Array]], pa.RecordBatch]:
+        """A function from one array of requests per backend to the outcomes. It connects on first use."""
+        return partial(self._try_in_order, [(cache(connect), concurrency) for connect, concurrency in self.connections])
+
+    def _try_in_order(self, connections: list, requests: Sequence[pa.Array]) -> pa.RecordBatch:
+        has_input = requests[0].is_valid().to_pylist()
+        attempts, responses = [None] * len(has_input), [None] * len(has_input)
+        errors = [None if present else "no_input" for present in has_input]
+        open_rows = [row for row, present in enumerate(has_input) if present]
+        for position, (connect, concurrency) in enumerate(connections):
+            if not open_rows:
+                break
+            results = _call_all(connect, requests[position].take(open_rows).to_pylist(), concurrency)
+            for row, (response, error) in zip(open_rows, results, strict=True):
+                if error is None:
+                    attempts[row], responses[row], errors[row] = position + 1, response, None
+                else:
+                    errors[row] = "; ".join(filter(None, [errors[row], self.prefixes[position] + error]))
+            open_rows = [row for row in open_rows if attempts[row] is None]
+        schema = pa.schema({"attempt": pa.int32(), "response": pa.string(), "error": pa.string()})
+        return pa.record_batch([attempts, responses, errors], schema=schema)
+
+
 def call_backends(rows: DataFrame, input_column: str, backends: Sequence[Backend]) -> DataFrame:
     """Replace ``input_column`` by ``attempt``, ``response`` and ``error``, trying the backends in order.
 
@@ -86,36 +119,18 @@ def call_backends(rows: DataFrame, input_column: str, backends: Sequence[Backend
     An exception fails only its row. The result is lazy and calls the backends whenever it is evaluated;
     ``Model`` evaluates it once and keeps the replies.
     """
-    kept = rows.drop(input_column).schema
-    request_columns = [f"_request_{position}" for position in range(len(backends))]
-    prefixes = [f"{backend.name}=" if len(backends) > 1 else "" for backend in backends]
-    connections = [(backend.connect, backend.concurrency) for backend in backends]
-
-    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clients = [(cache(connect), concurrency) for connect, concurrency in connections]
+    kept, chain, value = rows.drop(input_column).schema, FallbackChain(backends), F.col(input_column)
+    requests = {
+        f"_request_{position}": backend.request(value) if backend.request else value
+        for position, backend in enumerate(backends)
+    }
+    kept_names, request_names = kept.names, list(requests)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        call = chain.open()
         for batch in batches:
-            attempts, responses = [None] * len(batch), [None] * len(batch)
-            failures: dict[int, list[str]] = {row: [] for row in range(len(batch))}
-            for position, (connect, concurrency) in enumerate(clients):
-                if not failures:
-                    break
-                open_rows = list(failures)
-                requests = batch[request_columns[position]].take(open_rows).to_pylist()
-                for row, (response, error) in zip(open_rows, _call_all(connect, requests, concurrency), strict=True):
-                    if error is None:
-                        attempts[row], responses[row] = position + 1, response
-                        del failures[row]
-                    else:
-                        failures[row].append(prefixes[position] + error)
-            errors = ["; ".join(failures[row]) if row in failures else None for row in range(len(batch))]
-            yield (
-                batch.select(kept.names)
-                .append_column("attempt", pa.array(attempts, pa.int32()))
-                .append_column("response", pa.array(responses, pa.string()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
-
-    value = F.col(input_column)
-    requests = [backend.request(value) if backend.request else value for backend in backends]
-    prepared = rows.withColumns(dict(zip(request_columns, requests, strict=True))).drop(input_column)
-    return prepared.mapInArrow(call, ", ".join(filter(None, [kept.toDDL(), "attempt int, response string, error string"])))
+            outcomes = call(batch.select(request_names).columns)
+            yield pa.record_batch(batch.select(kept_names).columns + outcomes.columns, kept_names + outcomes.column_names)
+
+    schema = StructType([*kept, *StructType.fromDDL(FallbackChain.OUTCOME_SCHEMA)]).toNullable()
+    return rows.withColumns(requests).drop(input_column).mapInArrow(ask, schema)

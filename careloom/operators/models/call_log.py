@@ -9,7 +9,7 @@ from careloom.functions.expressions import ColumnOrName
 from careloom.functions.prompts import AUDIO_SHAPES, CHAT_SHAPES
 from careloom.functions.text import sha256
 from careloom.operators.core.relational import latest_per_key, lookup, without_repeats
-from careloom.operators.models.inference import Model
+from careloom.operators.models.inference import Model, model_inputs
 
 PRIORITY, PARSER, SPEECH, ASSISTANT = "priority", "parser", "speech", "assistant"
 
@@ -44,8 +44,7 @@ def with_reply(rows: DataFrame, value: Column, logged: DataFrame, model: Model |
     """
     replies = logged.withColumn("_error", F.lit(None).cast("string"))
     if model is not None:
-        inputs = rows.select(value.alias("input")).withColumn("input_sha256", sha256("input"))
-        outcomes = model.ask(lookup(inputs, logged, "input_sha256", "left_anti"))
+        outcomes = model.ask(lookup(model_inputs(rows, value), logged, "input_sha256", "left_anti"))
         fresh = outcomes.select("input_sha256", F.col("response").alias("body"), F.col("error").alias("_error"))
         replies = replies.unionByName(fresh.join(logged, "input_sha256", "left_anti"), allowMissingColumns=True)
     replies = replies.withColumn("_replied", F.col("_error").isNull())

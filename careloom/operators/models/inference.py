@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,25 +12,34 @@ from pyspark.sql import functions as F
 
 from careloom.functions.text import sha256
 from careloom.operators.core.relational import lookup
-from careloom.operators.models.backends import Backend, call_backends
+from careloom.operators.models.backends import Backend, FallbackChain, call_backends
+from careloom.sources import storage
 from careloom.sources.sinks import AppendOnlyTable, Workspace
-from careloom.sources.storage import materialize
 
 Backends = Backend | Sequence[Backend]
 
+CALLS_PER_TASK = 250_000
+
+_OUTCOME_SCHEMA = f"input_sha256 string, {FallbackChain.OUTCOME_SCHEMA}"
+
 
 class Model:
     """Backends to try in order, and the table in a workspace that keeps their replies.
 
     Replies are stored by backend names, parameters and the SHA-256 of the input. Failures are not stored, so
-    the next run tries those inputs again. Spark repeats a task whose executor is lost, which makes calls
-    at-least-once.
+    the next run tries those inputs again.
+
+    Calls are made in waves of ``tasks`` tasks, by default one per core, with about ``calls_per_task`` calls each.
+    A wave's replies are stored before the next begins. Calls are at-least-once: a lost executor repeats those of
+    its running tasks, and a stopped run those of its last wave.
     """
 
-    def __init__(self, backends: Backends, workspace: Workspace, tasks: int | None = None) -> None:
-        """``tasks`` is the number of tasks among which the calls are divided, by default one per core."""
+    def __init__(
+        self, backends: Backends, workspace: Workspace, tasks: int | None = None, calls_per_task: int = CALLS_PER_TASK
+    ) -> None:
         self.backends = [backends] if isinstance(backends, Backend) else list(backends)
         self.tasks = tasks or workspace.spark.sparkContext.defaultParallelism
+        self.calls_per_task = calls_per_task
         identity = json.dumps([[backend.name, dict(backend.parameters)] for backend in self.backends], sort_keys=True)
         path = workspace.path("model_replies", hashlib.sha256(identity.encode()).hexdigest()[:32])
         self.stored = AppendOnlyTable(workspace.spark, path, keys=["input_sha256"])
@@ -40,19 +50,33 @@ class Model:
         return None if backends is None else cls(backends, workspace)
 
     def ask(self, inputs: DataFrame) -> DataFrame:
-        """Send those of ``inputs(input_sha256, input)`` that have no stored reply, and store the new replies.
+        """Send those of ``model_inputs`` that have no stored reply, and store the new replies.
 
         Returns ``(input_sha256, attempt, response, error)`` for every stored reply and this run's failures.
         """
-        pending = self.stored.unseen(inputs.where(F.col("input").isNotNull()).select("input_sha256", "input"))
-        outcomes = materialize(call_backends(pending.repartition(self.tasks), "input", self.backends))
-        failed = F.col("error").isNotNull()
-        self.stored.write(outcomes.where(~failed).drop("error"))
-        return self.stored.read().unionByName(outcomes.where(failed), allowMissingColumns=True)
+        spark, failed = inputs.sparkSession, F.col("error").isNotNull()
+        failures = AppendOnlyTable(spark, storage.scratch_path(spark), self.stored.keys)
+        for table in (self.stored, failures):
+            table.create_if_absent(_OUTCOME_SCHEMA)
+
+        pending = storage.materialize(lookup(inputs, self.stored.read(), "input_sha256", "left_anti").distinct())
+        waves = math.ceil(pending.count() / (self.tasks * self.calls_per_task))
+        for wave in range(waves):
+            due = pending.where(F.pmod(F.xxhash64("input_sha256"), waves) == wave)
+            dealt = due.repartition(self.tasks, "input_sha256")
+            outcomes = storage.materialize(call_backends(dealt, "input", self.backends))
+            self.stored.write(outcomes.where(~failed))
+            failures.write(outcomes.where(failed))
+        return self.stored.read().unionByName(failures.read())
 
     def infer(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``input_sha256``, ``response`` and ``error``. A null ``value`` is not sent and gives ``no_input``."""
-        outcomes = self.ask(rows.select(value.alias("input")).withColumn("input_sha256", sha256("input")))
+        outcomes = self.ask(model_inputs(rows, value))
         answered = lookup(rows.withColumn("input_sha256", sha256(value)), outcomes, "input_sha256")
         error = F.when(F.col("input_sha256").isNull(), "no_input").otherwise(F.col("error"))
         return answered.select(*rows.columns, "input_sha256", "response", error.alias("error"))
+
+
+def model_inputs(rows: DataFrame, value: Column) -> DataFrame:
+    """``(input_sha256, input)`` for the rows that have a ``value``."""
+    return rows.select(value.alias("input")).dropna().select(sha256("input").alias("input_sha256"), "input")

@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.operators.evaluation.scoring import Scorers, quality_scorers
 from careloom.operators.models.call_log import PARSER
 from careloom.plans.inputs import load_replies
-from careloom.sources.files import INVOICES, TICKETS, load_collection, stream_folder
+from careloom.sources.files import INVOICES, TICKETS, is_under, stream_folder
 from careloom.sources.sinks import Workspace
-from careloom.sources.tables import SCHEMAS, load_table, stream_table
+from careloom.sources.tables import SCHEMAS, TRACE_FIGURES_SCHEMA, load_table, stream_table, table_path
 from careloom.streaming.monitors import LoadMonitor, QualityMonitor, live_metrics
 from careloom.streaming.runner import replay
 from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestInteractions
 
 
-def _arriving_rows(data_dir: str, table: str, workspace: Workspace, landing_dir: str | None, batches: int = 3) -> DataFrame:
+def _arriving_rows(
+    data_dir: str, table: str, workspace: Workspace, landing_dir: str | None, figures_only: bool = False, batches: int = 3
+) -> DataFrame:
+    name, schema = (f"{table}_figures", TRACE_FIGURES_SCHEMA) if figures_only else (table, SCHEMAS[table])
     if landing_dir is not None:
-        return stream_table(workspace.spark, landing_dir, SCHEMAS[table])
-    return replay(load_table(workspace.spark, data_dir, table), table, workspace, batches)
+        return stream_table(workspace.spark, landing_dir, schema)
+    return replay(workspace, name, table_path(data_dir, table), schema, batches=batches)
 
 
 def _arriving_files(data_dir: str, collection: str, workspace: Workspace, landing_dir: str | None) -> DataFrame:
     if landing_dir is not None:
         return stream_folder(workspace.spark, landing_dir, prefix=f"{collection}/")
-    return replay(load_collection(workspace.spark, data_dir, collection, spread=False), f"{collection}_files", workspace)
+    path, schema = table_path(data_dir, "data_files"), SCHEMAS["data_files"]
+    return replay(workspace, f"{collection}_files", path, schema, where=is_under(collection))
 
 
 def stream_latest_interaction(
@@ -80,7 +84,7 @@ def stream_trace_metrics(
     """Keep requests, errors, tokens and response times current, in sliding windows per app version."""
     workspace = Workspace(spark, output_dir)
     monitor = LoadMonitor(workspace)
-    monitor.follow(_arriving_rows(data_dir, "traces", workspace, landing_dir)).awaitTermination()
+    monitor.follow(_arriving_rows(data_dir, "traces", workspace, landing_dir, figures_only=True)).awaitTermination()
     return monitor.table.read()
 
 
@@ -96,7 +100,8 @@ def stream_closed_windows(
     Stored rows are replayed as one batch, since a watermark would drop those that are not in time order.
     """
     workspace = Workspace(spark, output_dir)
-    windows = live_metrics(_arriving_rows(data_dir, "traces", workspace, landing_dir, batches=1), lateness=lateness)
+    traces = _arriving_rows(data_dir, "traces", workspace, landing_dir, figures_only=True, batches=1)
+    windows = live_metrics(traces, lateness=lateness)
     path, checkpoint = workspace.path("closed_windows"), workspace.path("checkpoints", "closed_windows")
     query = windows.writeStream.trigger(availableNow=True).start(path, "parquet", checkpointLocation=checkpoint)
     query.awaitTermination()

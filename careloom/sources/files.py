@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,9 +43,14 @@ def unix_text(content: ColumnOrName) -> Column:
     return F.replace(without_bom(utf8_text(content)), F.lit("\r\n"), F.lit("\n"))
 
 
+def is_under(collection: str) -> Column:
+    """Whether a file lies at any depth under one top folder."""
+    return F.col("path").startswith(f"{collection}/")
+
+
 def under(files: DataFrame, collection: str) -> DataFrame:
-    """The files at any depth under one top folder."""
-    return files.where(F.col("path").startswith(f"{collection}/"))
+    """The files of one top folder."""
+    return files.where(is_under(collection))
 
 
 def _as_collection(scanned: DataFrame, root: str, prefix: str) -> DataFrame:
@@ -84,9 +91,10 @@ def read_whole_folder(spark: SparkSession, root: str, pattern: str = "*") -> Dat
 
     Executors list the tree level by level and then read the files. ``root`` is a path or URI that PyArrow opens.
     """
+    uri = root.rstrip("/") if urlparse(root).scheme else Path(root).absolute().as_uri()
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(root.rstrip("/"))
+        file_system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 children = [
@@ -101,7 +109,7 @@ def read_whole_folder(spark: SparkSession, root: str, pattern: str = "*") -> Dat
                 yield pa.RecordBatch.from_pylist(children, _LISTING)
 
     def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(root.rstrip("/"))
+        file_system, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for index, path in enumerate(batch["path"].to_pylist()):
                 with file_system.open_input_file(f"{base}/{path}") as source:

@@ -74,9 +74,14 @@ class AppendOnlyTable:
         return storage.join_path(self.path, "_schema.ddl")
 
     def exists(self) -> bool:
-        """Whether anything, be it no rows, was ever appended."""
+        """Whether the table has been created."""
         return storage.exists(self.spark, self._schema_path)
 
+    def create_if_absent(self, schema: str) -> None:
+        """Note the table's columns, so that it can be read even while it has no rows."""
+        if not self.exists():
+            storage.create_text(self.spark, self._schema_path, schema)
+
     def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
         """All rows, or those of the given days, in which case no other day's files are even listed."""
         schema = StructType.fromDDL(storage.read_text(self.spark, self._schema_path))
@@ -105,8 +110,7 @@ class AppendOnlyTable:
 
     def write(self, new_rows: DataFrame) -> None:
         """Store rows that were derived from ``unseen`` ones."""
-        if not self.exists():
-            storage.create_text(self.spark, self._schema_path, new_rows.schema.toNullable().toDDL())
+        self.create_if_absent(new_rows.schema.toNullable().toDDL())
         layout = [self.day_column] if self.day_column else []
         clustered(new_rows, layout).write.parquet(self.path, mode="append", partitionBy=layout)
 

@@ -45,6 +45,9 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# The columns of ``traces`` that load and latency figures need.
+TRACE_FIGURES_SCHEMA = """
+    trace_id bigint, ts timestamp_ntz, user_id bigint, app_version string, latency_ms int, tokens int, error string"""
 
 # A table with this many row groups is left as it is, however large the cluster.
 MAX_SPREAD = 64

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from careloom.sources import storage
@@ -27,18 +27,22 @@ def start(
     return stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def replay(rows: DataFrame, name: str, workspace: Workspace, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of about ``batches`` batches, for a backfill.
+def replay(
+    workspace: Workspace, name: str, path: str, schema: str, where: Column | str = "true", batches: int = 3
+) -> DataFrame:
+    """The rows of a stored table that meet a condition, as a stream of about ``batches`` batches, for a backfill.
 
-    A stream consumes whole files, so the rows are first copied, without a shuffle, into enough files to keep the
-    cores busy in every batch. That happens on the first run only, so a stopped backfill resumes on the same files.
+    A stream consumes whole files. A table that has too few to keep the cores busy in every batch is first copied
+    into more, without a shuffle, and on the first run only, so that a stopped backfill resumes on the same files.
     """
-    folder = workspace.folder(f"{name}_backfill")
-    if folder.latest() is None:
+    spark, copy = workspace.spark, workspace.folder(f"{name}_backfill")
+    cores = spark.sparkContext.defaultParallelism
+    if copy.latest() is None and storage.count_files(spark, path) < batches * cores:
+        rows = spark.read.schema(schema).parquet(path).where(where)
         per_batch = math.ceil(rows.count() / batches)
-        n_files = min(workspace.spark.sparkContext.defaultParallelism, per_batch // _MIN_FILE_ROWS + 1)
-        with folder.replace() as version:
-            version.write(ROWS, rows, max_file_rows=math.ceil(per_batch / n_files))
-    (path,) = folder.current().paths(ROWS)
-    n_files = sum(name.endswith(".parquet") for name in storage.list_names(workspace.spark, path))
-    return stream_table(workspace.spark, path, rows.schema, max(1, math.ceil(n_files / batches)))
+        with copy.replace() as version:
+            version.write(ROWS, rows, max_file_rows=math.ceil(per_batch / min(cores, per_batch // _MIN_FILE_ROWS + 1)))
+    if (version := copy.latest()) is not None:
+        (path,) = version.paths(ROWS)
+    files_per_batch = max(1, storage.count_files(spark, path) // batches)
+    return stream_table(spark, path, schema, files_per_batch).where(where)

@@ -1,14 +1,17 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import regex
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -136,3 +139,16 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before_commit():
+    """Make the block's job stop after it has written its data but before that takes effect."""
+    with patch("careloom.sources.storage.create_text", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
+def plan_of(frame, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
