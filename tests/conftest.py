@@ -7,6 +7,7 @@ import pytest
 
 from careloom.session import get_session
 from careloom.sources.sinks import Workspace
+from tests.fake_models import CallLog
 from tests.helpers import DataFolder
 
 
@@ -42,3 +43,8 @@ def data(spark, tmp_path):
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def calls(tmp_path):
+    return CallLog(tmp_path / "calls")

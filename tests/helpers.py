@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results."""
 
+import hashlib
 import io
+import json
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -34,6 +36,16 @@ def file_row(path, content, modified_at="2025-01-01"):
     return {"path": path, "modified_at": at(modified_at), "content": data}
 
 
+def sha(value):
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
+
+
+def logged_call(call_id, endpoint, sent, shape, reply):
+    """A row of the call log for a call that succeeded."""
+    row = {"call_id": call_id, "endpoint": endpoint, "input_sha256": sha(sent), "shape": shape}
+    return row | {"http_status": 200, "body": json.dumps(reply)}
+
+
 @cache
 def arrow_schema(table):
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -3,13 +3,13 @@
 All names, messages, identifiers and corrupted texts here are made up for the tests.
 """
 
-import hashlib
 import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from careloom.operators.service.policies import RETURN_POLICY
+from tests.helpers import sha
 
 NAMES = ["Quorvane Fleet Desk", "Quorvane Fleet Desk", "Ana O'Neil", "ana o'neil", " Ana O'Neil", "Zoë", "", None]
 CATEGORIES = ["Returns", "Returns", " RETURNS ", "Device Issue", "technical support", "(none)", "Billing", "", None]
@@ -35,10 +35,6 @@ ITEM_LINES = [
 ]
 
 
-def sha(value):
-    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
-
-
 class OddTables:
     def __init__(self, seed):
         self.random = random.Random(seed)
