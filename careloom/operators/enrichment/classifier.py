@@ -69,7 +69,8 @@ class TextClassifier:
             math.log(prior) + F.coalesce(F.sum(F.col("weights")[index]), F.lit(0)) * WEIGHT_UNIT
             for index, prior in enumerate(priors.values())
         ]
-        scored = lookup(terms, self.version.read("weights"), "term").groupBy(*kept).agg(F.array(*log_odds).alias("odds"))
+        weighted = lookup(terms, self.version.read("weights"), "term")
+        scored = weighted.groupBy(*kept).agg(F.array(*log_odds).alias("odds"))
 
         best = F.array_max("odds")
         relative_mass = F.aggregate("odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - best))

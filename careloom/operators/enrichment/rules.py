@@ -108,7 +108,9 @@ def with_specialists(rows: DataFrame, text: ColumnOrName, term_rules: DataFrame,
     )
 
 
-def with_translation(rows: DataFrame, text: ColumnOrName, term_rules: DataFrame, min_coverage: float = 0.5) -> DataFrame:
+def with_translation(
+    rows: DataFrame, text: ColumnOrName, term_rules: DataFrame, min_coverage: float = 0.5
+) -> DataFrame:
     """Add ``coverage``, the share of words in the glossary, and ``translated``, where these are replaced.
 
     A text below ``min_coverage`` is taken to be in another language and left alone.

@@ -38,8 +38,8 @@ def with_expectations(records: DataFrame) -> DataFrame:
 def newest_expectations(records: DataFrame) -> DataFrame:
     """What the newest record of each question, in any data set, expects."""
     valid = with_question(records).dropna(subset="question_key")
-    newest = latest_per_key(valid.select("question_key", *_NEWEST, "expectations", "guidelines"), ["question_key"], _NEWEST)
-    return with_expectations(newest).drop("updated_at", "expectations")
+    needed = valid.select("question_key", *_NEWEST, "expectations", "guidelines")
+    return with_expectations(latest_per_key(needed, ["question_key"], _NEWEST)).drop("updated_at", "expectations")
 
 
 def with_record(traces: DataFrame, expectations: DataFrame, how: str = "left") -> DataFrame:
@@ -84,25 +84,33 @@ class EvalDatasets:
         """Every version of every data set, as ``load`` gives it."""
         saves = self.saves.read()
         payload = saves.drop("dataset", "version", "question_key", *_NEWEST).columns
-        versions = saves.select("dataset", "version").distinct().withColumns(
-            {
-                "step": F.row_number().over(Window.partitionBy("dataset").orderBy("version")),
-                "n_steps": F.count("*").over(Window.partitionBy("dataset")).cast("int"),
-            }
-        )
+        versions = _numbered_versions(saves)
         upserts = saves.groupBy("dataset", "version", "question_key").agg(
             F.max(F.struct(*_NEWEST, *payload)).alias("record")
         )
         # A question's winner stays in every version up to the next one that saves the question again.
         history = Window.partitionBy("dataset", "question_key").orderBy("step")
-        last_step = F.coalesce(F.lead("step").over(history) - 1, F.col("n_steps"))
         standing = lookup(upserts, versions, ["dataset", "version"], "inner").select(
-            "dataset", "question_key", F.max("record").over(history).alias("record"), "step", last_step.alias("last_step")
+            "dataset",
+            "question_key",
+            F.max("record").over(history).alias("record"),
+            "step",
+            F.coalesce(F.lead("step").over(history) - 1, F.col("n_steps")).alias("last_step"),
         )
         repeated = standing.withColumn("step", F.explode(F.sequence("step", "last_step")))
-        return lookup(repeated, versions, ["dataset", "step"], "inner").select(
-            "dataset", "version", "question_key", "record.*"
-        )
+        snapshots = lookup(repeated, versions, ["dataset", "step"], "inner")
+        return snapshots.select("dataset", "version", "question_key", "record.*")
+
+
+def _numbered_versions(saves: DataFrame) -> DataFrame:
+    """Each data set's versions, numbered without gaps as ``step`` from 1 to ``n_steps``."""
+    dataset = Window.partitionBy("dataset")
+    return (
+        saves.select("dataset", "version")
+        .distinct()
+        .withColumn("step", F.row_number().over(dataset.orderBy("version")))
+        .withColumn("n_steps", F.max("step").over(dataset))
+    )
 
 
 def highest_versions(records: DataFrame) -> DataFrame:

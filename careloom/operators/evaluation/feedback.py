@@ -90,16 +90,16 @@ def agreement_with_experts(traces: DataFrame, feedback: DataFrame, pass_mark: fl
     pass_good, pass_bad, fail_good, fail_bad = (F.col(name).cast("double") for name in cells)
     total = pass_good + pass_bad + fail_good + fail_bad
     observed = (pass_good + fail_bad) / total
-    by_chance = ((pass_good + pass_bad) * (pass_good + fail_good) + (fail_good + fail_bad) * (pass_bad + fail_bad)) / (
-        total * total
-    )
+    pass_share, good_share = (pass_good + pass_bad) / total, (pass_good + fail_good) / total
+    by_chance = pass_share * good_share + (1 - pass_share) * (1 - good_share)
     return table.withColumns({"agreement": observed, "kappa": F.try_divide(observed - by_chance, 1 - by_chance)})
 
 
 def article_usage(articles: DataFrame, traces: DataFrame, feedback: DataFrame) -> DataFrame:
     """For every article, how often it was retrieved, how often first, and how those answers were rated."""
     sources = without_repeats(traces, "trace_id", "ts", F.array_distinct("retrieved.doc_id").alias("doc_ids"))
-    uses = with_consensus(sources, feedback).select("ts", "label", F.posexplode("doc_ids").alias("position", "article_id"))
+    rated = with_consensus(sources, feedback)
+    uses = rated.select("ts", "label", F.posexplode("doc_ids").alias("position", "article_id"))
     usage = uses.groupBy("article_id").agg(
         F.count("*").alias("n_traces"),
         F.count_if(F.col("position") == 0).alias("n_first"),

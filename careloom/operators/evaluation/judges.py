@@ -52,7 +52,8 @@ class LearnedJudge:
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], is_good: Column) -> LearnedJudge:
         """Learn from rows with the feature columns. Without examples of both kinds there is nothing to learn."""
-        training = examples.select(array_to_vector(F.array(*features)).alias("features"), is_good.cast("double").alias("label"))
+        vector = array_to_vector(F.array(*features))
+        training = examples.select(vector.alias("features"), is_good.cast("double").alias("label"))
         if training.select("label").distinct().count() < 2:
             return cls(0.0, dict.fromkeys(features, 0.0))
         fitted = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)

@@ -17,7 +17,8 @@ from careloom.functions.text import fold, shared_count
 from careloom.operators.core.relational import compute_once, lookup, without_repeats
 from careloom.operators.evaluation.datasets import with_expectations, with_question
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, with_words
+from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, distinct_queries, with_words
+from careloom.operators.retrieval.tiles import store_side
 from careloom.sources.storage import materialize
 
 Scorers = Mapping[str, Column]
@@ -46,9 +47,14 @@ def house_scorers() -> dict[str, Column]:
     }
 
 
+def score_columns(scorers: Scorers) -> list[Column]:
+    """Each scorer as a double column under its name."""
+    return [scorer.cast("double").alias(name) for name, scorer in scorers.items()]
+
+
 def score_traces(traces: DataFrame, scorers: Scorers, keep: Sequence[str] = ()) -> DataFrame:
     """``trace_id``, the ``keep`` columns and one column per scorer, with repeats removed after the texts are gone."""
-    scored = compute_once(traces, _scores=F.struct(*(value.cast("double").alias(name) for name, value in scorers.items())))
+    scored = compute_once(traces, _scores=F.struct(*score_columns(scorers)))
     return without_repeats(scored, "trace_id", *keep, "_scores.*")
 
 
@@ -67,7 +73,8 @@ def summarize_scores(pair_scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def compare_versions(traces: DataFrame, scorers: Scorers, base: str, candidate: str) -> DataFrame:
     """One row per metric that compares two app versions on the questions scored in both, each weighing the same."""
     compared = traces.where(F.col("app_version").isin(base, candidate) & F.col("question").isNotNull())
-    scored = score_traces(compared.withColumn("question_key", fold("question")), scorers, ["question_key", "app_version"])
+    keyed = compared.withColumn("question_key", fold("question"))
+    scored = score_traces(keyed, scorers, keep=["question_key", "app_version"])
     per_question = (
         one_row_per_metric(scored, list(scorers))
         .groupBy("metric", "question_key")
@@ -103,7 +110,8 @@ def evaluate_retrieval(records: DataFrame, index: KnowledgeIndex, k: int = 5) ->
     cases = without_repeats(judged, "record_id", "question_key", F.array_distinct("expected_docs").alias("expected"))
     worded = materialize(with_words(cases, "question_key"))
     ranked_docs = F.sort_array(F.collect_list(F.struct("rank", "doc_id")))["doc_id"]
-    retrieved = bm25_hits(worded, index, k).groupBy(WORDS_KEY).agg(ranked_docs.alias("doc_ids"))
+    hits = bm25_hits(store_side(distinct_queries(worded)), index, k)
+    retrieved = hits.groupBy(WORDS_KEY).agg(ranked_docs.alias("doc_ids"))
 
     n_found = F.coalesce(shared_count("expected", "doc_ids"), F.lit(0))
     is_expected = F.transform("doc_ids", lambda doc_id: F.array_contains("expected", doc_id))

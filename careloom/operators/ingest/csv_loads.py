@@ -163,7 +163,8 @@ class AppendedCsvTable:
         """The table's rows."""
         version = self.folder.current()
         names = column_names(version.properties["header"] or [])
-        return version.read(ROWS).select(*(F.col("fields")[position].alias(name) for position, name in enumerate(names)))
+        columns = [F.col("fields")[position].alias(name) for position, name in enumerate(names)]
+        return version.read(ROWS).select(*columns)
 
     def ledger(self) -> DataFrame:
         """One row per file ever offered, with its status and its numbers of loaded and rejected records."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.core.relational import compute_once, latest_per_key
+from careloom.operators.core.relational import latest_per_key
 from careloom.sources.sinks import AppendOnlyTable, UpsertTable, Workspace
 from careloom.sources.storage import materialize
 from careloom.sources.text_records import parse_articles, parse_tickets
@@ -55,11 +55,10 @@ class DocumentKind:
 
     def changes(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         """The documents that merging ``files`` into ``rows`` would insert or update, in their new form."""
-        parsed = compute_once(self.parse(files), parsed=F.struct("*")).select("parsed.*")
-        revised = materialize(self.merge(self.from_files(parsed)))
+        revised = self.from_files(materialize(self.parse(files)))
         # Only the winners among the files are wanted, so the table takes part with its key and time alone.
-        contested = self.from_table(rows.select(self.key, self.time).join(revised, self.key, "left_semi"))
-        winners = self.merge(revised.unionByName(contested, allowMissingColumns=True))
+        contested = rows.select(self.key, self.time).join(revised.select(self.key).distinct(), self.key)
+        winners = self.merge(revised.unionByName(self.from_table(contested), allowMissingColumns=True))
         return winners.where(F.col("source_path").isNotNull())
 
 

@@ -130,7 +130,8 @@ def call_backends(rows: DataFrame, input_column: str, backends: Sequence[Backend
         call = chain.open()
         for batch in batches:
             outcomes = call(batch.select(request_names).columns)
-            yield pa.record_batch(batch.select(kept_names).columns + outcomes.columns, kept_names + outcomes.column_names)
+            columns = batch.select(kept_names).columns + outcomes.columns
+            yield pa.record_batch(columns, kept_names + outcomes.column_names)
 
     schema = StructType([*kept, *StructType.fromDDL(FallbackChain.OUTCOME_SCHEMA)]).toNullable()
     return rows.withColumns(requests).drop(input_column).mapInArrow(ask, schema)

@@ -33,7 +33,8 @@ def logged_replies(logs: DataFrame, endpoint: str) -> DataFrame:
     if shapes := SHAPE_ORDER.get(endpoint):
         calls = calls.where(F.col("shape").isin(shapes))
         order.insert(0, -F.array_position(F.lit(shapes), F.col("shape")))
-    return latest_per_key(calls.select("input_sha256", "call_id", "body", "shape"), ["input_sha256"], order).drop("shape")
+    candidates = calls.select("input_sha256", "call_id", "body", "shape")
+    return latest_per_key(candidates, ["input_sha256"], order).drop("shape")
 
 
 def with_reply(rows: DataFrame, value: Column, logged: DataFrame, model: Model | None = None) -> DataFrame:

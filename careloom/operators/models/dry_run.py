@@ -34,12 +34,17 @@ def _user_message(request: str) -> str:
 
 
 def _chat(request: str) -> dict:
-    return {"output_text": f"{MARK} A reply to a prompt of {len(_user_message(request).split())} words."}
+    """Quotes the first sentence of what follows the prompt's instruction."""
+    material = _user_message(request).split("\n\n", 1)[-1]
+    return {"output_text": f"{MARK} {material.strip().partition('. ')[0]}"}
 
 
 def _judge(request: str) -> dict:
-    rationale = f"{MARK} A verdict on a prompt of {len(_user_message(request).split())} words."
-    return {"output_text": json.dumps({"score": 3, "rationale": rationale})}
+    """Scores by how many of the question's words the answer repeats."""
+    question, _, answer = _user_message(request).lower().partition("question: ")[2].partition("answer: ")
+    shared = len(set(question.split()) & set(answer.split()))
+    verdict = {"score": min(1 + shared, 5), "rationale": f"{MARK} The answer repeats {shared} words of the question."}
+    return {"output_text": json.dumps(verdict)}
 
 
 def _speech(request: str) -> dict:

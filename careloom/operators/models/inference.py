@@ -59,7 +59,7 @@ class Model:
         for table in (self.stored, failures):
             table.create_if_absent(_OUTCOME_SCHEMA)
 
-        pending = storage.materialize(lookup(inputs, self.stored.read(), "input_sha256", "left_anti").distinct())
+        pending = storage.materialize(self.stored.unseen(inputs))
         waves = math.ceil(pending.count() / (self.tasks * self.calls_per_task))
         for wave in range(waves):
             due = pending.where(F.pmod(F.xxhash64("input_sha256"), waves) == wave)

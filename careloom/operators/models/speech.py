@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from careloom.functions.frequencies import summarize
 from careloom.functions.masking import mask
 from careloom.functions.replies import answer_of, transcript_of
-from careloom.functions.text import has_text
 from careloom.operators.core.relational import top_per_key
 from careloom.operators.enrichment.priority import with_rule_priority
 from careloom.operators.enrichment.rules import with_label, with_sentiment

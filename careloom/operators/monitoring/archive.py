@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.clock import day_of
-from careloom.sources.catalog import attach_table, ensure_namespace
+from careloom.sources.catalog import attach_table, ensure_namespace, table_location
 from careloom.sources.sinks import AppendOnlyTable, Workspace
+from careloom.sources.storage import qualified_path
 
 ARCHIVE_TABLE = "trace_archive"
 
@@ -27,4 +28,8 @@ class TraceArchive:
         """Make the archive and all its days known as ``trace_archive`` in a namespace, and return that table."""
         spark, schema = self.workspace.spark, self.table.read().schema.toDDL()
         ensure_namespace(spark, namespace, self.workspace.path("tables"))
-        return attach_table(spark, namespace, ARCHIVE_TABLE, self.table.path, schema, self.table.day_column)
+        table = attach_table(spark, namespace, ARCHIVE_TABLE, self.table.path, schema, self.table.day_column)
+        location = table_location(spark, namespace, ARCHIVE_TABLE)
+        if location != qualified_path(spark, self.table.path):
+            raise ValueError(f"{namespace} already has another trace archive, at {location}.")
+        return table

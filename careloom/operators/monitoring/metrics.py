@@ -9,8 +9,6 @@ from careloom.functions.clock import day_of, floor_minutes
 from careloom.functions.text import fold, has_text
 from careloom.operators.core.relational import without_repeats
 
-_GRAINS = ["day_version", "day", None, "total"]
-
 
 def request_counts() -> list[Column]:
     """The aggregates ``n_requests``, ``n_errors`` and ``n_tokens``."""
@@ -38,7 +36,9 @@ def daily_metrics(traces: DataFrame) -> DataFrame:
     """
     requests = request_facts(traces).drop("ts").distinct()
     day, version = F.col("trace_date"), F.col("app_version")
-    group = F.struct(F.lit(_GRAINS)[F.grouping(day) * 2 + F.grouping(version)].alias("grain"), day, version)
+    grain = F.when(F.grouping(day) == 1, "total").when(F.grouping(version) == 1, "day").otherwise("day_version")
+    # As one struct, groups also join where their day or version is null.
+    group = F.struct(grain.alias("grain"), day, version)
 
     def at_each_grain(detail: str, *measures: Column) -> DataFrame:
         sets = [[day, version, detail], [day, detail], [detail]]

@@ -11,8 +11,8 @@ from careloom.operators.models.inference import Model
 from careloom.operators.models.language import generate
 from careloom.operators.retrieval.corpus import CHUNK_KEY
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, with_words
-from careloom.operators.retrieval.tiles import FEATURES
+from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, distinct_queries, with_words
+from careloom.operators.retrieval.tiles import FEATURES, Side, store_side
 from careloom.sources.storage import materialize
 
 ANSWER_INSTRUCTION = (
@@ -43,9 +43,21 @@ def _best_sentence(question_tokens: Column, passages: Column) -> Column:
     return F.array_min(F.flatten(F.transform(passages, candidates)))
 
 
-def _answer_prompt(question: Column, passages: Column) -> Column:
-    labelled = F.transform(passages, lambda passage: F.format_string("[%s] %s", _citation(passage), passage["text"]))
-    return F.concat(F.lit(f"{ANSWER_INSTRUCTION}\n\n"), F.array_join(labelled, "\n"), F.lit("\n\nQuestion: "), question)
+def _labelled(passages: Column) -> Column:
+    def line(passage: Column) -> Column:
+        return F.concat(F.lit("["), _citation(passage), F.lit("] "), passage["text"])
+
+    return F.array_join(F.transform(passages, line), "\n")
+
+
+def _quote_passages(queries: Side, index: KnowledgeIndex, k: int) -> DataFrame:
+    """For each query with hits: the ``retrieved`` passages, and the ``answer`` quoted from ``answer_doc_id``."""
+    hits = lookup(measured(bm25_hits(queries, index, k)), index.chunks().select(*CHUNK_KEY, "text"), CHUNK_KEY, "inner")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", *CHUNK_KEY, "score", "text")))
+    found = hits.groupBy(WORDS_KEY).agg(ranked.alias("retrieved")).join(queries.rows, WORDS_KEY)
+    return compute_once(found, best=_best_sentence(F.col(FEATURES), F.col("retrieved"))).select(
+        WORDS_KEY, "retrieved", F.col("best.sentence").alias("answer"), F.col("best.doc_id").alias("answer_doc_id")
+    )
 
 
 def answer_questions(requests: DataFrame, index: KnowledgeIndex, k: int = 3, model: Model | None = None) -> DataFrame:
@@ -56,18 +68,15 @@ def answer_questions(requests: DataFrame, index: KnowledgeIndex, k: int = 3, mod
     where that fails. A question that finds no passage gets no answer and is never sent.
     """
     worded = with_words(requests, "question")
-    hits = lookup(measured(bm25_hits(worded, index, k)), index.chunks().select(*CHUNK_KEY, "text"), CHUNK_KEY, "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", *CHUNK_KEY, "score", "text")))
-    found = lookup(worded, hits.groupBy(WORDS_KEY).agg(ranked.alias("retrieved")), WORDS_KEY)
-
-    retrieved = F.col("retrieved")
-    quoted = compute_once(found, _best=_best_sentence(F.col(FEATURES), retrieved)).select(
+    quotations = _quote_passages(store_side(distinct_queries(worded)), index, k)
+    passages = _labelled(F.col("retrieved"))
+    quoted = lookup(worded, quotations, WORDS_KEY).select(
         *requests.columns,
-        retrieved,
-        _answer_prompt(F.col("question"), retrieved).alias("prompt"),
-        F.col("_best.sentence").alias("answer"),
-        F.col("_best.doc_id").alias("answer_doc_id"),
-        F.concat_ws(",", F.transform(retrieved, _citation)).alias("citations"),
+        "retrieved",
+        F.concat(F.lit(f"{ANSWER_INSTRUCTION}\n\n"), passages, F.lit("\n\nQuestion: "), "question").alias("prompt"),
+        "answer",
+        "answer_doc_id",
+        F.concat_ws(",", F.transform("retrieved", _citation)).alias("citations"),
     )
     if model is None:
         return quoted.withColumn("error", F.lit(None).cast("string"))

@@ -101,7 +101,8 @@ class KnowledgeIndex:
 
     def changes_since(self, earlier: KnowledgeIndex) -> DataFrame:
         """The terms whose numbers of passages or occurrences differ from those in an earlier version."""
-        both = earlier.terms().withColumn("side", F.lit("before")).unionByName(self.terms().withColumn("side", F.lit("after")))
+        before = earlier.terms().withColumn("side", F.lit("before"))
+        both = before.unionByName(self.terms().withColumn("side", F.lit("after")))
         counts = (
             F.sum(F.when(F.col("side") == side, F.col(name)).otherwise(0)).alias(f"{name}_{side}")
             for name in ("n_chunks", "n_occurrences")

@@ -20,7 +20,11 @@ DOCUMENTS, LOOKUP = "documents", "lookup"
 # Takes the requests routed to it. Returns one row for each: ``request_id``, a ``reply`` and any details.
 Specialist = Callable[[DataFrame], DataFrame]
 
+# The wording of the replies.
+CITED_ANSWER = "%s (Sources: %s) Next step: try this, and reply if it does not help."
 NO_ARTICLE = "No help article covers this question. Next step: open a ticket so that an agent can look into it."
+HISTORY = "Interactions on record: %d (%s)."
+NO_HISTORY = "No interactions are on record under this name."
 NO_SPECIALIST = "No specialist is available for this request. Next step: pass it on to an agent."
 
 
@@ -28,7 +32,7 @@ def document_specialist(index: KnowledgeIndex, model: Model | None = None) -> Sp
     """Answers policy, how-to and troubleshooting questions from the knowledge index."""
 
     def answer(requests: DataFrame) -> DataFrame:
-        cited = F.format_string("%s (Sources: %s) Next step: try this, and reply if it does not help.", "answer", "citations")
+        cited = F.format_string(CITED_ANSWER, "answer", "citations")
         reply = F.when(F.col("answer").isNull(), NO_ARTICLE).otherwise(cited)
         answers = answer_questions(requests.select("request_id", "question"), index, model=model)
         return answers.select("request_id", "answer", "citations", reply.alias("reply"))
@@ -53,8 +57,8 @@ def history_specialist(interactions: DataFrame) -> Specialist:
             F.sum("count").alias("n_interactions"), F.array_join(entries, "; ").alias("history")
         )
         found = lookup(requests, histories, "name").fillna({"n_interactions": 0, "history": ""})
-        listed = F.format_string("Interactions on record: %d (%s).", "n_interactions", "history")
-        reply = F.when(F.col("n_interactions") > 0, listed).otherwise("No interactions are on record under this name.")
+        listed = F.format_string(HISTORY, "n_interactions", "history")
+        reply = F.when(F.col("n_interactions") > 0, listed).otherwise(NO_HISTORY)
         return found.select("request_id", "n_interactions", "history", reply.alias("reply"))
 
     return look_up

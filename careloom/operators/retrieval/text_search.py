@@ -15,7 +15,7 @@ from careloom.operators.core.relational import compute_once, lookup, measured, t
 from careloom.operators.retrieval.corpus import CHUNK_KEY
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.operators.retrieval.scorers import cosine_of_sets, sum_of_weights
-from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch, store_sides
+from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, Side, TiledSearch, store_side, store_sides
 
 WORDS_KEY = "words_key"
 
@@ -31,22 +31,23 @@ def with_words(rows: DataFrame, text: str) -> DataFrame:
     return compute_once(worded, **{WORDS_KEY: terms_key(FEATURES)})
 
 
-def _distinct_queries(worded: DataFrame) -> DataFrame:
+def distinct_queries(worded: DataFrame) -> DataFrame:
+    """Each non-empty set of words among ``with_words`` rows, once."""
     return worded.where(F.array_size(FEATURES) > 0).select(WORDS_KEY, FEATURES).distinct()
 
 
 def bm25_hits(
-    worded: DataFrame,
+    queries: Side,
     index: KnowledgeIndex,
     k: int,
     max_df_percent: float = MAX_DF_PERCENT,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
-    """The ``k`` best passages for each ``words_key`` of ``with_words`` rows.
+    """The ``k`` best passages for each of the stored ``distinct_queries``.
 
     Only the postings of terms that are asked for, and rare enough, leave the scan of the index.
     """
-    asked = worded.select(F.explode(FEATURES).alias("term")).distinct()
+    asked = queries.rows.select(F.explode(FEATURES).alias("term")).distinct()
     rare = index.terms().where(F.col("n_chunks") * 100 <= max_df_percent * index.n_chunks)
     vocabulary = measured(rare.join(asked, "term").select("term", "idf"))
 
@@ -57,7 +58,7 @@ def bm25_hits(
         .groupBy(*CHUNK_KEY)
         .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias(FEATURES))
     )
-    return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(*store_sides(_distinct_queries(worded), passages))
+    return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(queries, store_side(passages))
 
 
 def search_keywords(rows: DataFrame, text: str, index: KnowledgeIndex, k: int = 5, **options: float) -> DataFrame:
@@ -66,7 +67,7 @@ def search_keywords(rows: DataFrame, text: str, index: KnowledgeIndex, k: int =
     ``options`` are those of ``bm25_hits``.
     """
     worded = with_words(rows, text)
-    return lookup(worded.drop(FEATURES), bm25_hits(worded, index, k, **options), WORDS_KEY, "inner").drop(WORDS_KEY)
+    return _hand_out(worded, bm25_hits(store_side(distinct_queries(worded)), index, k, **options))
 
 
 def similar_texts(
@@ -75,12 +76,18 @@ def similar_texts(
     """Each row once for each of the ``k`` candidates whose token set has the highest cosine, at least ``minimum``.
 
     Both tables have the column ``text``; the other columns of ``candidates`` are their key. No pair is missed.
+    Support texts share so many stock phrases that a join on their rarest words, the usual prefix filter, would
+    still make a row for most pairs. Shared words are therefore counted inside tiles, which emit only the best.
     """
     if minimum <= 0:
         raise ValueError("The minimum similarity must be above 0.")
-    worded, candidate_key = with_words(rows, text), candidates.drop(text).columns
+    worded, key = with_words(rows, text), candidates.drop(text).columns
+    offered = with_words(candidates, text).where(F.array_size(FEATURES) > 0)
     # Of candidates with the same words, only the first ``k`` can ever be among the best.
-    eligible = top_per_key(with_words(candidates, text).where(F.array_size(FEATURES) > 0), [WORDS_KEY], candidate_key, k)
+    eligible = top_per_key(offered, [WORDS_KEY], key, k).select(*key, FEATURES)
     search = TiledSearch(partial(cosine_of_sets, minimum=minimum), k, tile_values)
-    hits = search.in_all_shards(*store_sides(_distinct_queries(worded), eligible.select(*candidate_key, FEATURES)))
+    return _hand_out(worded, search.in_all_shards(*store_sides(distinct_queries(worded), eligible)))
+
+
+def _hand_out(worded: DataFrame, hits: DataFrame) -> DataFrame:
     return lookup(worded.drop(FEATURES), hits, WORDS_KEY, "inner").drop(WORDS_KEY)

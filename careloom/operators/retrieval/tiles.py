@@ -55,14 +55,15 @@ class Side(NamedTuple):
     n_values: int
 
 
-def store_sides(*sides: DataFrame) -> list[Side]:
-    """Compute each side once and measure it."""
+def store_side(side: DataFrame) -> Side:
+    """Compute a side once and measure it."""
+    rows = materialize(side)
+    return Side(rows, *rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(FEATURES)))).first())
 
-    def store(side: DataFrame) -> Side:
-        rows = materialize(side)
-        return Side(rows, *rows.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size(FEATURES)))).first())
 
-    return map_concurrently(sides[0].sparkSession, store, sides)
+def store_sides(queries: DataFrame, items: DataFrame) -> list[Side]:
+    """``store_side`` for both sides at the same time."""
+    return map_concurrently(queries.sparkSession, store_side, (queries, items))
 
 
 @dataclass(frozen=True)
@@ -132,10 +133,12 @@ class TiledSearch:
 def _deal(side: DataFrame, key: list[str], tasks: int, own: str, other: str) -> GroupedData:
     """Group a side by tile. A row's hash picks its ``own`` coordinate, and it is copied along the ``other``."""
     tile = F.col("_block") * F.col("_shards") + F.col("_shard")
+    # If both sides of a cogroup share a column's identity, Spark prunes it from one of them. Aliases are new columns.
+    payload = [F.col(name).alias(name) for name in (*key, FEATURES)]
     return (
         side.withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        .select(*key, FEATURES, "_cell", tile.alias("_tile"))
+        .select(*payload, "_cell", tile.alias("_tile"))
         .withColumn("_task", F.pmod(F.col("_cell") + F.col("_tile"), tasks).cast("int"))
         .repartitionById(tasks, "_task")
         .groupBy("_task", "_cell", "_tile")

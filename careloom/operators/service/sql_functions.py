@@ -38,7 +38,8 @@ def _definitions(term_rules: str) -> dict[str, str]:
         "fix_grammar(text STRING) RETURNS STRING": f"""
             transform(
                 array({_replacing("text", TIDY_RULES)}),
-                fixed -> if(left(fixed, 1) BETWEEN 'a' AND 'z', upper(left(fixed, 1)) || substr(fixed, 2), fixed))[0]""",
+                fixed -> if(left(fixed, 1) BETWEEN 'a' AND 'z', upper(left(fixed, 1)) || substr(fixed, 2), fixed)
+            )[0]""",
         "text_similarity(first_text STRING, second_text STRING) RETURNS DOUBLE": f"""
             array_size(array_intersect({first}, {second}))
             / sqrt(greatest(double(array_size({first})) * array_size({second}), 1))""",

@@ -6,7 +6,8 @@ in_table AS (
 ),
 in_text AS (
     SELECT path,
-           try_cast(translate(regexp_extract(total_amount, '^-?\$\d[\d,]*\.\d\d$'), '$,', '') AS DECIMAL(14, 2)) AS text_total
+           try_cast(translate(regexp_extract(total_amount, '^-?\$\d[\d,]*\.\d\d$'), '$,', '') AS DECIMAL(14, 2))
+               AS text_total
     FROM invoice_details
 )
 SELECT path, coalesce(n_items, 0)::INT AS n_items, items_total::DECIMAL(14, 2) AS items_total,

@@ -96,7 +96,9 @@ def invoice_details(
     """Store every invoice's fields, one-sentence summary, full text and tables, with failures visible."""
     workspace = Workspace(spark, output_dir)
     parsed = load_parsed_invoices(spark, data_dir, folder, Model.if_given(decoder, workspace))
-    described = invoices.describe_invoices(parsed, Model.if_given(extractor, workspace), Model.if_given(summarizer, workspace))
+    described = invoices.describe_invoices(
+        parsed, extractor=Model.if_given(extractor, workspace), summarizer=Model.if_given(summarizer, workspace)
+    )
     return workspace.publish("invoices", described)
 
 

@@ -20,7 +20,8 @@ marked AS (
 elements AS (
     SELECT path, element_no, element_type,
            string_agg(regexp_replace(line, '^#{1,6} ', ''), chr(10) ORDER BY line_no) AS content
-    FROM (SELECT *, count_if(opens) OVER (PARTITION BY path ORDER BY line_no) AS element_no FROM marked WHERE line <> '')
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY path ORDER BY line_no) AS element_no
+        FROM marked WHERE line <> '')
     GROUP BY path, element_no, element_type
     UNION ALL
     SELECT path, element_no, element_type, content FROM invoice_files JOIN document_elements USING (call_id)

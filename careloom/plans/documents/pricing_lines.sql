@@ -9,8 +9,11 @@ WITH grids AS (
     FROM parse_documents
     WHERE element_type = 'table'
 )
-SELECT *, [try_cast(translate(regexp_extract(cell, '^-?\$\d[\d,]*\.\d\d$'), '$,', '') AS DECIMAL(14, 2)) FOR cell IN cells]
-              AS money
+SELECT *,
+       [
+           try_cast(translate(regexp_extract(cell, '^-?\$\d[\d,]*\.\d\d$'), '$,', '') AS DECIMAL(14, 2))
+           FOR cell IN cells
+       ] AS money
 FROM (
     SELECT path, element_no, generate_subscripts(grid, 1) AS row_no, unnest(grid) AS cells
     FROM grids WHERE grid[1] = ['Item', 'Qty', 'Unit price', 'Amount'])

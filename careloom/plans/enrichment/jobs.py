@@ -62,7 +62,8 @@ def mask_entities(spark: SparkSession, data_dir: str, kinds: Sequence[str] = tup
 def fix_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy the spacing, punctuation and first capital of customer messages."""
     fixed = compute_once(_messages(spark, data_dir), fixed_text=tidy(_MESSAGE))
-    return without_repeats(fixed, "interaction_id", "fixed_text", (F.col("fixed_text") != F.col(_MESSAGE)).alias("changed"))
+    changed = F.col("fixed_text") != F.col(_MESSAGE)
+    return without_repeats(fixed, "interaction_id", "fixed_text", changed.alias("changed"))
 
 
 def extract_ticket_fields(spark: SparkSession, data_dir: str, labels: Sequence[str] = TICKET_LABELS) -> DataFrame:
@@ -90,7 +91,8 @@ def _learn(tickets: DataFrame, column: str, labels: Sequence[str], test_from: da
     )
     folder = workspace.folder(f"{column}_model")
     TextClassifier.train(examples.where(F.col("split") == "train"), "description", "actual", labels, folder)
-    predictions = workspace.publish(f"{column}_predictions", TextClassifier.load(folder).predict(examples, "description"))
+    classifier = TextClassifier.load(folder)
+    predictions = workspace.publish(f"{column}_predictions", classifier.predict(examples, "description"))
     workspace.publish(f"{column}_accuracy", accuracy_per_label(predictions))
     return predictions
 

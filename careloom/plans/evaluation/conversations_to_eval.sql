@@ -6,7 +6,8 @@ pairs AS (
     SELECT conv_id, turn, text AS question, lead(text) OVER chat AS answer, md5(lower(trim(text, ' '))) AS question_md5
     FROM turns
     WINDOW chat AS (PARTITION BY conv_id ORDER BY turn)
-    QUALIFY role = 'user' AND lead(role) OVER chat = 'assistant' AND trim(question, ' ') <> '' AND trim(answer, ' ') <> ''
+    QUALIFY role = 'user' AND lead(role) OVER chat = 'assistant' AND trim(question, ' ') <> ''
+        AND trim(answer, ' ') <> ''
 )
 SELECT * FROM pairs
 QUALIFY row_number() OVER (PARTITION BY question_md5 ORDER BY conv_id, turn) = 1

@@ -4,7 +4,8 @@ WITH sentences AS (
     FROM (SELECT *, unnest(regexp_split_to_array(answer, '\n|[.!?] ')) AS sentence FROM distinct_traces)
 ),
 checked AS (
-    SELECT trace_id, list_max([len(list_intersect(claim, held)) FOR held IN passage_tokens]) * 5 >= len(claim) * 3 AS supported
+    SELECT trace_id, list_max([len(list_intersect(claim, held)) FOR held IN passage_tokens]) * 5 >= len(claim) * 3
+        AS supported
     FROM sentences
     WHERE len(claim) > 0
 )

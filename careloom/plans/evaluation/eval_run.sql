@@ -1,5 +1,7 @@
 -- uses: eval_dataset_merge, trace_record_pairs, eval_groundedness, eval_relevance
-WITH highest AS (SELECT dataset, record_id FROM eval_dataset_merge QUALIFY version = max(version) OVER (PARTITION BY dataset)),
+WITH highest AS (
+    SELECT dataset, record_id FROM eval_dataset_merge QUALIFY version = max(version) OVER (PARTITION BY dataset)
+),
 scores AS (
     SELECT dataset, app_version, unnest(['precision', 'groundedness', 'relevance', 'chunk_relevance']) AS metric,
            unnest([fact_precision, groundedness, relevance, precision_at_k]) AS score

@@ -11,5 +11,6 @@ winners AS (
     GROUP BY trace_id, reviewer_role, vote
     QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY reviewer_role, n DESC, vote) = 1
 )
-SELECT trace_id, reviewer_role AS decided_by, vote AS label, coalesce(total, 0)::BIGINT AS n_votes, n / total AS agreement
+SELECT trace_id, reviewer_role AS decided_by, vote AS label, coalesce(total, 0)::BIGINT AS n_votes,
+       n / total AS agreement
 FROM (SELECT DISTINCT trace_id FROM traces) LEFT JOIN winners USING (trace_id)

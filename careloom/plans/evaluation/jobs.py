@@ -17,7 +17,7 @@ from careloom.operators.models.inference import Backends, Model
 from careloom.plans.inputs import open_or_build_index
 from careloom.sources.sinks import Workspace
 from careloom.sources.storage import materialize
-from careloom.sources.tables import load_table
+from careloom.sources.tables import load_table, load_tables
 
 # Traces before this date train the learned judge, and later ones test it.
 TEST_FROM = date(2025, 5, 22)
@@ -85,7 +85,8 @@ def eval_chunk_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_custom_scorers(spark: SparkSession, data_dir: str, scorers: scoring.Scorers | None = None) -> DataFrame:
     """One row per trace and metric, for the team's own metrics and any further named ``scorers``."""
     metrics = {**scoring.house_scorers(), **(scorers or {})}
-    return scoring.one_row_per_metric(scoring.score_traces(_traces_with_record(spark, data_dir), metrics), list(metrics))
+    scored = scoring.score_traces(_traces_with_record(spark, data_dir), metrics)
+    return scoring.one_row_per_metric(scored, list(metrics))
 
 
 def eval_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +128,9 @@ def feedback_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.with_consensus(traces, load_table(spark, data_dir, "trace_feedback"))
 
 
-def labeling_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None, per_version: int = 50) -> DataFrame:
+def labeling_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, per_version: int = 50
+) -> DataFrame:
     """Store the traces that experts should label next, with their passages: the disliked and the ungrounded."""
     queue = feedback.next_to_label(_traces(spark, data_dir), load_table(spark, data_dir, "trace_feedback"), per_version)
     stored = Workspace(spark, output_dir).publish("labeling_queue", queue)
@@ -160,8 +163,7 @@ def learned_answer_judge(
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which articles the assistant relies on, which it never finds, and which lead to badly rated answers."""
-    tables = (load_table(spark, data_dir, name) for name in ("knowledge_base", "traces", "trace_feedback"))
-    return feedback.article_usage(*tables)
+    return feedback.article_usage(*load_tables(spark, data_dir, "knowledge_base", "traces", "trace_feedback"))
 
 
 def policy_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,7 @@ def policy_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_policy_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each retrieved policy article was the version in force when the question was asked."""
-    return policy_articles.check_citations(*(load_table(spark, data_dir, name) for name in ("traces", "knowledge_base")))
+    return policy_articles.check_citations(*load_tables(spark, data_dir, "traces", "knowledge_base"))
 
 
 def conversations_to_eval(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -184,7 +186,7 @@ def traces_to_eval(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str = "production_traces"
 ) -> DataFrame:
     """Save well-rated answers to questions that no data set covers as the next version of ``dataset``."""
-    traces, votes, records = (load_table(spark, data_dir, name) for name in ("traces", "trace_feedback", "eval_records"))
+    traces, votes, records = load_tables(spark, data_dir, "traces", "trace_feedback", "eval_records")
     answers = materialize(curation.uncovered_good_answers(traces, votes, records))
     stored = datasets.EvalDatasets(Workspace(spark, output_dir))
     stored.save(curation.as_records(answers, dataset, stored.next_version(dataset, unsaved=records)))

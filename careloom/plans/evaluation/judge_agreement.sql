@@ -7,7 +7,8 @@ WITH rated AS (
 counted AS (
     SELECT app_version,
            count(*) FILTER (passed AND good) AS n_pass_good, count(*) FILTER (passed AND NOT good) AS n_pass_bad,
-           count(*) FILTER (NOT passed AND good) AS n_fail_good, count(*) FILTER (NOT passed AND NOT good) AS n_fail_bad,
+           count(*) FILTER (NOT passed AND good) AS n_fail_good,
+           count(*) FILTER (NOT passed AND NOT good) AS n_fail_bad,
            avg((passed = good)::INT) AS agreement,
            avg(passed::INT) * avg(good::INT) + avg((NOT passed)::INT) * avg((NOT good)::INT) AS chance
     FROM rated

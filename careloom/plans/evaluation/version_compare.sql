@@ -1,6 +1,7 @@
 -- uses: distinct_traces, eval_groundedness, eval_relevance
 WITH scores AS (
-    SELECT question_key, app_version, unnest(['groundedness', 'relevance']) AS metric, unnest([groundedness, relevance]) AS score
+    SELECT question_key, app_version, unnest(['groundedness', 'relevance']) AS metric,
+           unnest([groundedness, relevance]) AS score
     FROM distinct_traces JOIN eval_groundedness USING (trace_id) JOIN eval_relevance USING (trace_id)
     WHERE question IS NOT NULL
 ),

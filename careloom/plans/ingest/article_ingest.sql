@@ -11,13 +11,15 @@ headers AS (
                nullif(regexp_replace(
                    substr([line FOR line IN lines[:separator] IF starts_with(line, name)][1], length(name) + 1),
                    '^[[:space:]]+|[[:space:]]+$', '', 'g'), '')
-               FOR name IN ['ID:', 'Type:', 'Category:', 'Subcategory:', 'Title:', 'Tags:', 'Last Updated:', 'Generated:']
+               FOR name IN ['ID:', 'Type:', 'Category:', 'Subcategory:', 'Title:', 'Tags:',
+                            'Last Updated:', 'Generated:']
            ] AS header,
            [
                try_cast(regexp_extract(value, '^\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?$') AS TIMESTAMP)
                FOR value IN header[7:8]
            ] AS times,
-           [regexp_replace(tag, '^[[:space:]]+|[[:space:]]+$', '', 'g') FOR tag IN string_split(header[6], ',')] AS listed
+           [regexp_replace(tag, '^[[:space:]]+|[[:space:]]+$', '', 'g') FOR tag IN string_split(header[6], ',')]
+               AS listed
     FROM cut
     WHERE separator IS NOT NULL
 )

@@ -84,7 +84,8 @@ def devices_csv_ingest(
     """Overwrite the ``devices`` table from CSV files with a declared schema, setting bad records aside."""
     workspace = Workspace(spark, output_dir)
     files = _csv_exports(spark, data_dir, "devices", folder)
-    return _overwrite(read_declared(files, DEVICES_SCHEMA, workspace.folder("devices")), "devices", namespace, workspace)
+    devices = read_declared(files, DEVICES_SCHEMA, workspace.folder("devices"))
+    return _overwrite(devices, "devices", namespace, workspace)
 
 
 def plans_csv_ingest(

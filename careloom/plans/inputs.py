@@ -12,7 +12,7 @@ from careloom.operators.retrieval.corpus import KnowledgeSource, support_sources
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.sources.files import INVOICES, load_collection
 from careloom.sources.sinks import Workspace
-from careloom.sources.tables import load_table
+from careloom.sources.tables import load_table, load_tables
 
 KNOWLEDGE_INDEX = "knowledge_index"
 
@@ -37,8 +37,7 @@ def load_invoices(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def load_knowledge(spark: SparkSession, data_dir: str) -> dict[str, KnowledgeSource]:
     """The help articles and the tickets as knowledge sources."""
-    tables = (load_table(spark, data_dir, name, spread=True) for name in ("knowledge_base", "support_tickets"))
-    return support_sources(*tables)
+    return support_sources(*load_tables(spark, data_dir, "knowledge_base", "support_tickets", spread=True))
 
 
 def open_or_build_index(data_dir: str, workspace: Workspace) -> KnowledgeIndex:

@@ -24,7 +24,7 @@ from careloom.sources.catalog import attach_data_dir, scan_table
 from careloom.sources.files import AUDIO, load_collection
 from careloom.sources.sinks import AppendOnlyTable, Workspace
 from careloom.sources.storage import materialize
-from careloom.sources.tables import load_table
+from careloom.sources.tables import load_table, load_tables, spread_over_cores, table_path
 
 REPLY_TEMPLATE = "reply_draft"
 TEMPLATE_COLUMNS = ("name", "issue_category", "issue_description")
@@ -60,6 +60,8 @@ def ticket_priority(
     """
     workspace = Workspace(spark, output_dir)
     tickets = scan_table(spark, namespace or attach_data_dir(spark, data_dir, [table]), table)
+    if namespace is None:
+        tickets = spread_over_cores(tickets, table_path(data_dir, table))
     logged, term_rules = load_replies(spark, data_dir, PRIORITY), load_table(spark, data_dir, "term_rules")
     priorities = assign_priorities(tickets, logged, term_rules, Model.if_given(backend, workspace))
     return workspace.publish("ticket_priorities", priorities)
@@ -69,8 +71,8 @@ def template_generate(
     spark: SparkSession, data_dir: str, prompt_name: str = REPLY_TEMPLATE, version: int | None = None
 ) -> DataFrame:
     """Fill a registered prompt template for every interaction: its newest version, or a pinned one."""
-    interactions = without_repeats(load_table(spark, data_dir, "cust_service_data"), "interaction_id", *TEMPLATE_COLUMNS)
-    templates = load_table(spark, data_dir, "prompt_templates")
+    queue, templates = load_tables(spark, data_dir, "cust_service_data", "prompt_templates")
+    interactions = without_repeats(queue, "interaction_id", *TEMPLATE_COLUMNS)
     filled = language.with_registered_prompt(interactions, templates, prompt_name, TEMPLATE_COLUMNS, version)
     return filled.drop(*TEMPLATE_COLUMNS)
 
@@ -105,9 +107,7 @@ def model_text_rewrite(
 ) -> DataFrame:
     """Have a language model summarise resolutions and translate, correct or answer messages; a dry run without one."""
     workspace = Workspace(spark, output_dir)
-    tickets, queue, templates = (
-        load_table(spark, data_dir, name) for name in ("support_tickets", "cust_service_data", "prompt_templates")
-    )
+    tickets, queue, templates = load_tables(spark, data_dir, "support_tickets", "cust_service_data", "prompt_templates")
     messages = without_repeats(queue, "interaction_id", *TEMPLATE_COLUMNS)
     drafted = language.with_registered_prompt(messages, templates, REPLY_TEMPLATE, TEMPLATE_COLUMNS)
     on_tickets = {task: language.task_prompt(task, "resolution") for task in tasks if task == "summarize"}

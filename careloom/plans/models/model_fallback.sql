@@ -5,7 +5,8 @@ WITH last_calls AS (
     GROUP BY ALL
 ),
 statuses AS (
-    SELECT endpoint, input_sha256, string_agg(shape || '=' || coalesce(status, 'untried'), '; ' ORDER BY attempt) AS listed
+    SELECT endpoint, input_sha256,
+           string_agg(shape || '=' || coalesce(status, 'untried'), '; ' ORDER BY attempt) AS listed
     FROM (SELECT DISTINCT endpoint, input_sha256 FROM last_calls)
     JOIN request_shapes USING (endpoint)
     LEFT JOIN last_calls USING (endpoint, input_sha256, shape)

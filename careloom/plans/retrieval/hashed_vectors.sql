@@ -9,6 +9,8 @@ summed AS (
 SELECT text, sqrt(list_dot_product(sums, sums)) AS norm, if(norm > 0, [value / norm FOR value IN sums], NULL) AS vector
 FROM (
     SELECT text,
-           [(len([h FOR h IN hashes IF h % 128 = i]) - len([h FOR h IN hashes IF h % 128 = i + 64]))::DOUBLE FOR i IN range(64)]
-               AS sums
+           [
+               (len([h FOR h IN hashes IF h % 128 = i]) - len([h FOR h IN hashes IF h % 128 = i + 64]))::DOUBLE
+               FOR i IN range(64)
+           ] AS sums
     FROM summed)

@@ -14,7 +14,9 @@ from careloom.concurrency import map_concurrently
 from careloom.operators.enrichment.rules import with_specialists
 from careloom.operators.ingest.revisions import ARTICLE_KIND, TICKET_KIND, DocumentKind
 from careloom.operators.models import dry_run
+from careloom.operators.models.call_log import SPEECH
 from careloom.operators.models.inference import Backends, Model
+from careloom.operators.models.speech import transcribe
 from careloom.operators.retrieval import supervisor
 from careloom.operators.retrieval.answers import answer_questions
 from careloom.operators.retrieval.corpus import (
@@ -36,10 +38,11 @@ from careloom.operators.retrieval.vector_search import (
     search_by_embedding,
     usable_vectors,
 )
-from careloom.plans.inputs import KNOWLEDGE_INDEX, load_knowledge, open_or_build_index
-from careloom.sources.files import load_collection
+from careloom.plans.inputs import KNOWLEDGE_INDEX, load_knowledge, load_replies, open_or_build_index
+from careloom.sources.files import AUDIO, load_collection
 from careloom.sources.sinks import Workspace
-from careloom.sources.tables import load_table
+from careloom.sources.storage import materialize
+from careloom.sources.tables import load_table, load_tables
 
 # The length of the embeddings that are stored with articles and requests.
 STORED_DIMENSIONS = 32
@@ -60,11 +63,12 @@ def _request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knowledge_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and tickets as one corpus of whole documents."""
-    tables = (load_table(spark, data_dir, name) for name in ("knowledge_base", "support_tickets"))
-    return combine_sources(support_sources(*tables))
+    return combine_sources(support_sources(*load_tables(spark, data_dir, "knowledge_base", "support_tickets")))
 
 
-def chunk_documents(spark: SparkSession, data_dir: str, size: int = CHUNK_WORDS, overlap: int = CHUNK_OVERLAP) -> DataFrame:
+def chunk_documents(
+    spark: SparkSession, data_dir: str, size: int = CHUNK_WORDS, overlap: int = CHUNK_OVERLAP
+) -> DataFrame:
     """Articles and tickets cut into overlapping passages."""
     return cut_into_chunks(combine_sources(load_knowledge(spark, data_dir)), size, overlap)
 
@@ -150,8 +154,9 @@ def vector_index_search(
 def similar_resolved_tickets(spark: SparkSession, data_dir: str, k: int = 3, minimum: float = 0.5) -> DataFrame:
     """For every unresolved ticket, the resolved tickets whose descriptions are most like its own."""
     tickets = load_table(spark, data_dir, "support_tickets", spread=True)
-    unresolved = tickets.where(F.col("resolution").isNull()).select("ticket_id", "description")
-    resolved = tickets.where(F.col("resolution").isNotNull()).select(F.col("ticket_id").alias("match_ticket_id"), "description")
+    is_open = F.col("resolution").isNull()
+    unresolved = tickets.where(is_open).select("ticket_id", "description")
+    resolved = tickets.where(~is_open).select(F.col("ticket_id").alias("match_ticket_id"), "description")
     matches = similar_texts(unresolved, resolved, "description", k, minimum)
     return matches.select("ticket_id", "rank", "match_ticket_id", F.col("score").alias("similarity"))
 
@@ -166,7 +171,8 @@ def cited_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends | None = None
 ) -> DataFrame:
     """Answer every question with a cited sentence, or in a backend's words. Traces go to ``answer_traces``."""
-    return _traced_answers(spark, data_dir, output_dir, backend).select("request_id", "answer", "answer_doc_id", "citations")
+    traces = _traced_answers(spark, data_dir, output_dir, backend)
+    return traces.select("request_id", "answer", "answer_doc_id", "citations")
 
 
 def generated_answers(
@@ -177,6 +183,17 @@ def generated_answers(
     return traces.select("request_id", "question", "answer", "citations", "error")
 
 
+def call_cited_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Answer every transcribed call with a cited sentence from the knowledge index, without a hosted assistant."""
+    clips = load_collection(spark, data_dir, AUDIO, folder, spread=False)
+    transcripts = transcribe(clips, load_replies(spark, data_dir, SPEECH))
+    questions = materialize(transcripts.select("path", F.col("transcript").alias("question")))
+    answers = answer_questions(questions, open_or_build_index(data_dir, Workspace(spark, output_dir)))
+    return answers.select("path", F.col("question").alias("transcript"), "answer", "answer_doc_id", "citations")
+
+
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each request to the specialists whose keywords fit it best, and to the documents if none do."""
     term_rules = load_table(spark, data_dir, "term_rules")

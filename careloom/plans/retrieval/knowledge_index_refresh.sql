@@ -20,6 +20,7 @@ rebuilt AS (
 )
 SELECT term,
        coalesce(built.n_chunks, 0) AS n_chunks_before, coalesce(rebuilt.n_chunks, 0) AS n_chunks_after,
-       coalesce(built.n_occurrences, 0) AS n_occurrences_before, coalesce(rebuilt.n_occurrences, 0) AS n_occurrences_after
+       coalesce(built.n_occurrences, 0) AS n_occurrences_before,
+       coalesce(rebuilt.n_occurrences, 0) AS n_occurrences_after
 FROM knowledge_index_build AS built FULL JOIN rebuilt USING (term)
 WHERE n_chunks_before <> n_chunks_after OR n_occurrences_before <> n_occurrences_after

@@ -1,8 +1,11 @@
--- The five best passages by BM25 for every question of the requests and the evaluation records.
--- uses: chunk_documents, chunk_terms, knowledge_index_build, valid_records
+-- The five best passages by BM25 for every question of the requests, the evaluation records and the calls.
+-- uses: chunk_documents, chunk_terms, knowledge_index_build, valid_records, transcript_extract
 WITH asked AS (
     SELECT DISTINCT question, unnest(regexp_extract_all(lower(question), '[\p{L}\p{N}]+')) AS term
-    FROM (SELECT question FROM support_requests UNION SELECT question FROM valid_records)
+    FROM (
+        SELECT question FROM support_requests
+        UNION SELECT question FROM valid_records
+        UNION SELECT transcript FROM transcript_extract)
 ),
 postings AS (
     SELECT *, sum(tf) OVER (PARTITION BY source, doc_id, chunk_no)
@@ -10,7 +13,8 @@ postings AS (
     FROM chunk_terms
 ),
 scored AS (
-    SELECT question, source, doc_id, chunk_no, sum(idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length))) AS score
+    SELECT question, source, doc_id, chunk_no,
+           sum(idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length))) AS score
     FROM asked JOIN knowledge_index_build USING (term) JOIN postings USING (term)
     WHERE n_chunks * 20 <= (SELECT count(*) FROM chunk_documents)
     GROUP BY ALL

@@ -1,8 +1,11 @@
 -- uses: route_requests, cited_answers
-WITH routes AS (SELECT request_id, list(specialist ORDER BY specialist) AS chosen FROM route_requests GROUP BY request_id),
+WITH routes AS (
+    SELECT request_id, list(specialist ORDER BY specialist) AS chosen FROM route_requests GROUP BY request_id
+),
 histories AS (
     SELECT name, sum(n) AS total, string_agg(category || '=' || n, '; ' ORDER BY category) AS listed
-    FROM (SELECT name, coalesce(issue_category, '(none)') AS category, count(*) AS n FROM cust_service_data GROUP BY ALL)
+    FROM (SELECT name, coalesce(issue_category, '(none)') AS category, count(*) AS n
+        FROM cust_service_data GROUP BY ALL)
     GROUP BY name
 ),
 handled AS (

@@ -1,7 +1,8 @@
 WITH usable AS (
     SELECT request_id, article_id, embedding::DOUBLE[] AS vector
     FROM (FROM support_requests UNION ALL BY NAME FROM knowledge_base)
-    WHERE len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32 AND len([x FOR x IN embedding IF x <> 0]) > 0
+    WHERE len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
 ),
 scored AS (
     SELECT request.request_id, article.article_id, list_cosine_similarity(request.vector, article.vector) AS score

@@ -14,7 +14,7 @@ from careloom.operators.service.policies import RETURN_POLICY, with_policy_in_fo
 from careloom.plans.inputs import load_invoices
 from careloom.sources.catalog import attach_data_dir
 from careloom.sources.sinks import AppendOnlyTable, Workspace
-from careloom.sources.tables import load_table
+from careloom.sources.tables import load_table, load_tables
 
 # The reporting dates and the customer that the jobs use unless they are given others. ``None`` means today.
 REPORT_DATE = date(2025, 6, 1)
@@ -95,7 +95,7 @@ def error_code_lookup(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
 
 def issue_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add a tracker issue to the outbox for each reported fault that nobody has filed, and return the outbox."""
-    reports, tickets = (load_table(spark, data_dir, name, spread=True) for name in ("cust_service_data", "support_tickets"))
+    reports, tickets = load_tables(spark, data_dir, "cust_service_data", "support_tickets", spread=True)
     outbox = AppendOnlyTable(spark, Workspace(spark, output_dir).path("issue_outbox"), keys=["issue_key"])
     outbox.append(faults.unfiled_issues(reports, tickets))
     return outbox.read()

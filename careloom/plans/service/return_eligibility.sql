@@ -6,7 +6,8 @@ WITH decided AS (
                 WHEN day - purchased_on > if(defective, defective_window_days, window_days) THEN 'outside_window'
                 WHEN prior_returns >= max_returns THEN 'too_many_returns'
                 ELSE 'eligible' END AS reason,
-           if(defective, 0, round(coalesce(fee_flat, 0) + coalesce(fee_pct, 0) * price::DECIMAL(20, 2) * 0.01, 2)) AS charge
+           if(defective, 0, round(coalesce(fee_flat, 0) + coalesce(fee_pct, 0) * price::DECIMAL(20, 2) * 0.01, 2))
+               AS charge
     FROM counted_returns
     LEFT JOIN return_policy_versions
         ON purchased_on >= last_updated AND purchased_on < coalesce(valid_to, DATE 'infinity')

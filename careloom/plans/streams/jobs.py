@@ -19,7 +19,12 @@ from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestIn
 
 
 def _arriving_rows(
-    data_dir: str, table: str, workspace: Workspace, landing_dir: str | None, figures_only: bool = False, batches: int = 3
+    data_dir: str,
+    table: str,
+    workspace: Workspace,
+    landing_dir: str | None,
+    figures_only: bool = False,
+    batches: int = 3,
 ) -> DataFrame:
     name, schema = (f"{table}_figures", TRACE_FIGURES_SCHEMA) if figures_only else (table, SCHEMAS[table])
     if landing_dir is not None:

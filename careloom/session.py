@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression makes large plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and micro-batches repeat more generated code than the default of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

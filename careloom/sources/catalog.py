@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,12 @@ def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(qualified_name(namespace, table))
 
 
+def table_location(spark: SparkSession, namespace: str, table: str) -> str:
+    """Where a catalog table's files lie."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(namespace, table)} AS JSON").first()[0]
+    return storage.qualified_path(spark, json.loads(details)["location"])
+
+
 def write_table(
     rows: DataFrame,
     namespace: str,

@@ -64,7 +64,8 @@ def records(files: DataFrame, keep_header: bool = False) -> DataFrame:
     text = without_bom(F.make_valid_utf8(F.col("content").cast("string")))
     cut = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
     numbered = files.select("*", cut).drop("content").fillna(0, ["record_no"])
-    return numbered.where(F.col("record_no") >= (0 if keep_header else 1)).withColumn("fields", _fields(F.col("record")))
+    kept = numbered if keep_header else numbered.where(F.col("record_no") > 0)
+    return kept.withColumn("fields", _fields(F.col("record")))
 
 
 def shape_problem(header_fits: Column) -> Column:

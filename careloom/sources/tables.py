@@ -58,19 +58,31 @@ def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table.
+def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
+    """Prepare the Parquet table at ``path`` for much work per row.
 
-    A row group is read by one task. With ``spread``, which is meant for jobs that do much work per row, a
-    table with fewer row groups than there are cores is dealt out over them. Larger tables are not shuffled.
+    A row group is read by one task, so a table with fewer of them than there are cores is dealt out over the
+    cores. Larger tables are not shuffled.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    spark = table.sparkSession
     tasks = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
-    if spread and count_row_groups(spark, table_path(data_dir, name), up_to=tasks) < tasks:
-        return table.repartition(tasks)
-    return table
+    return table.repartition(tasks) if count_row_groups(spark, path, up_to=tasks) < tasks else table
+
+
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table, with ``spread_over_cores`` if asked."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_over_cores(table, path) if spread else table
+
+
+def load_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = False) -> list[DataFrame]:
+    """``load_table`` for each of several names."""
+    return [load_table(spark, data_dir, name, spread) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
+) -> DataFrame:
     """Read the Parquet files that land in ``folder`` as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from careloom.functions.clock import as_utc_instant, as_utc_time, day_of
 from careloom.operators.core.relational import latest_per_key
 from careloom.operators.evaluation.datasets import newest_expectations, with_record
-from careloom.operators.evaluation.scoring import Scorers
+from careloom.operators.evaluation.scoring import Scorers, score_columns
 from careloom.operators.monitoring.metrics import latency_figures, request_counts, request_facts, window_metrics
 from careloom.sources.sinks import AppendOnlyTable, UpsertTable, Workspace
 from careloom.sources.storage import materialize
@@ -37,7 +37,7 @@ class QualityMonitor:
     ) -> StreamingQuery:
         """Score each trace of a stream that has no scores yet, against the evaluation records as they are now."""
         expectations = materialize(newest_expectations(records))
-        scores = [value.cast("double").alias(name) for name, value in scorers.items()]
+        scores = score_columns(scorers)
 
         def score(batch: DataFrame, _: int) -> None:
             unseen = with_record(self.table.unseen(batch), expectations)

@@ -24,7 +24,7 @@ def start(
     ``"1 minute"`` it keeps running. A batch that was under way at a stop is handed over again.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(handle_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def replay(

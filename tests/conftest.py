@@ -42,7 +42,7 @@ def data(spark, tmp_path):
 
 @pytest.fixture
 def workspace(spark, tmp_path):
-    return Workspace(spark, str(tmp_path / "output"))
+    return Workspace(spark, str(tmp_path / "output 100%"))
 
 
 @pytest.fixture

@@ -46,6 +46,10 @@ def logged_call(call_id, endpoint, sent, shape, reply):
     return row | {"http_status": 200, "body": json.dumps(reply)}
 
 
+def reply_template(template_id, version, template):
+    return {"template_id": template_id, "prompt_name": "reply_draft", "version": version, "template": template}
+
+
 @cache
 def arrow_schema(table):
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from careloom.operators.service.policies import RETURN_POLICY
-from tests.helpers import sha
+from tests.helpers import reply_template, sha
 
 NAMES = ["Quorvane Fleet Desk", "Quorvane Fleet Desk", "Ana O'Neil", "ana o'neil", " Ana O'Neil", "Zoë", "", None]
 CATEGORIES = ["Returns", "Returns", " RETURNS ", "Device Issue", "technical support", "(none)", "Billing", "", None]
@@ -19,7 +19,7 @@ FRAGMENTS = [
     *("ERR-7150", "err7150", "e-123", "BIL-123456", "xE-555", "_E-555_", "éE999é", "TICK-1", "TICK-12", "tick-3"),
     *("a.b@example.com", "x@example.org+y@example.org", "IMEI 123456789", "imei 1234567890123456", "192.0.2.1"),
     *("0000-1111 2222-3333", "(555) 555-0100", "é555-555-0101", "cus-12", "SUB-7x", "[MASKED]"),
-    *(".", "!!", " ,,", "?", "...", " ;", "\n", "\t", "  ", " ", " ", "\r\n", "画面", "🙂", "￮"),
+    *(".", "!!", " ,,", "?", "...", " ;", "\n", "\t", "  ", "\u00a0", "\u2028", "\r\n", "画面", "🙂", "\uffee"),
     *("\nDevice: X1 ", "\ndevice:", "\nLOCATION:  Mill Lane", "{{name}}", "%s", "$1", "\\", '"', "KB-1"),
 ]
 RARE_WORDS = [f"w{number}" for number in range(150)]
@@ -246,7 +246,9 @@ class OddTables:
         for number in range(40):
             question = self.pick([*self.questions[:8], f" {self.questions[0]}".upper(), " ", 7])
             expected = {"expected_facts": self.some([self.text(), self.text(), 1], 2), "expected_docs": self.doc_ids()}
-            rules = [{"kind": kind, "phrase": self.pick(["ROUTER", ".", "", None])} for kind in ("include", "avoid", "tone")]
+            rules = [
+                {"kind": kind, "phrase": self.pick(["ROUTER", ".", "", None])} for kind in ("include", "avoid", "tone")
+            ]
             yield {
                 "record_id": number,
                 "dataset": self.pick(["main", "main", "a/b", ""]),
@@ -268,7 +270,8 @@ class OddTables:
         }
         for number, rule_set in enumerate(list(labels) * 10):
             term, label = self.pick(FRAGMENTS[:12]), self.pick(labels[rule_set])
-            yield {"rule_id": number, "rule_set": rule_set, "term": term, "label": label, "weight": self.pick([-1, 0, 1, 1, 2])}
+            weight = self.pick([-1, 0, 1, 1, 2])
+            yield {"rule_id": number, "rule_set": rule_set, "term": term, "label": label, "weight": weight}
 
     def tables(self):
         files, tickets = list(self.files()), list(self.tickets())
@@ -281,7 +284,12 @@ class OddTables:
             "data_files": [{"path": path, "modified_at": self.time(), "content": content} for path, content in files],
             "endpoint_logs": self.with_repeats(list(self.logs(files, tickets))),
             "support_requests": [
-                {"request_id": number, "name": self.pick(NAMES), "question": self.question(), "embedding": self.vector()}
+                {
+                    "request_id": number,
+                    "name": self.pick(NAMES),
+                    "question": self.question(),
+                    "embedding": self.vector(),
+                }
                 for number in range(40)
             ],
             "traces": self.with_repeats(list(self.traces())),
@@ -289,7 +297,7 @@ class OddTables:
             "eval_records": self.with_repeats(list(self.records())),
             "term_rules": self.term_rules(),
             "prompt_templates": [
-                {"template_id": number, "prompt_name": "reply_draft", "version": version, "template": f"{number}{template}"}
+                reply_template(number, version, f"{number}{template}")
                 for number, version in enumerate([10, 10, 9])
             ],
             "pages": [{"page_id": number, "html": self.text()} for number in range(10)],

@@ -29,7 +29,9 @@ def test_run_reads_parameters_by_their_types(spark, data, workspace, tmp_path):
     assert rows_of(inferred, "response") == [("Summarize: x",)]
 
 
-@pytest.mark.parametrize(("setting", "message"), [("colour=red", "does not take colour"), ("today=soon", "cannot be read")])
+@pytest.mark.parametrize(
+    ("setting", "message"), [("colour=red", "does not take colour"), ("today=soon", "cannot be read")]
+)
 def test_bad_parameters_are_refused_before_spark_starts(capsys, setting, message):
     with pytest.raises(SystemExit):
         main(["run", "order_history", "--data-dir", "unused", "--set", setting])

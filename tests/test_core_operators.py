@@ -37,7 +37,9 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_gives_to_one_task(spark):
 def test_lookup_deals_out_rows_without_a_key(spark):
     rows = spark.range(0, 9_000, 1, 1).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     with settings(spark, TINY_PARTITIONS):
-        joined = lookup(rows, spark.range(5).select(F.col("id").alias("key"), F.lit(1).alias("hit")), "key", row_id="id")
+        joined = lookup(
+            rows, spark.range(5).select(F.col("id").alias("key"), F.lit(1).alias("hit")), "key", row_id="id"
+        )
         assert largest_share(joined) < 1 / 4
         assert rows_of(joined.groupBy("hit").count()) == [(None, 8_995), (1, 5)]
 

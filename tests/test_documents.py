@@ -67,7 +67,7 @@ def test_untidy_markup(spark, data):
     pages = [{"page_id": 1, "html": page}, {"page_id": 2, "html": None}, {"page_id": 3, "html": ""}]
     assert [row[2:] for row in rows_of(jobs.parse_html_pages(spark, data.put(pages=pages)))] == [
         ("text", "top"),
-        ("title", "A &lt;B"),
+        ("title", "A\u00a0&lt;B"),
         ("section_header", "open"),
         ("text", "1 < 2 <p> x"),
         ("table", "k v!"),

@@ -8,7 +8,7 @@ from careloom.functions.text import tokens
 from careloom.operators.enrichment import rules
 from careloom.operators.enrichment.classifier import TextClassifier
 from careloom.plans.enrichment import jobs
-from tests.helpers import at, keyed, plan_of, rows_of, settings
+from tests.helpers import at, plan_of, rows_of, settings
 from tests.odd_tables import OddTables
 
 
@@ -55,7 +55,8 @@ def test_classifiers_beat_the_commonest_label_on_later_tickets(spark, sample_roo
 
 def test_only_earlier_tickets_are_learned_from_and_all_are_labelled(spark, data, workspace):
     early, late = at("2025-02-28 23:59:59"), at("2025-03-01")
-    examples = [("Billing", early, "fee")] * 3 + [(" TECHNICAL", early, "router")] * 2 + [("Account", late, "router")] * 9
+    examples = [("Billing", early, "fee")] * 3 + [(" TECHNICAL", early, "router")] * 2
+    examples += [("Account", late, "router")] * 9
     examples += [("Billing", None, "unseen"), ("other", early, None)]
     tickets = [
         {"ticket_id": str(number), "category": category, "created_at": created_at, "description": description}
@@ -70,4 +71,5 @@ def test_only_earlier_tickets_are_learned_from_and_all_are_labelled(spark, data,
         ("unlabelled", None, "billing"),
     }
     saved = TextClassifier.load(workspace.folder("category_model"))
-    assert saved.predict(spark.createDataFrame([(1, "Router?")], "id int, text string"), "text").first()[1] == "technical"
+    new_ticket = spark.createDataFrame([(1, "Router?")], "id int, text string")
+    assert saved.predict(new_ticket, "text").first().predicted == "technical"

@@ -18,14 +18,18 @@ from tests.helpers import at, keyed, plan_of, rows_of, settings
 
 def record(record_id, version, question, day, **columns):
     inputs, updated_at = json.dumps({"question": question}), at(f"2025-05-{day:02d}")
-    return {"record_id": record_id, "dataset": "d", "version": version, "inputs": inputs, "updated_at": updated_at} | columns
+    return dict(record_id=record_id, dataset="d", version=version, inputs=inputs, updated_at=updated_at) | columns
 
 
 def test_each_version_builds_on_the_one_before_and_never_changes_it(data, workspace):
     datasets = EvalDatasets(workspace)
-    first = [record(1, 1, "a", 5, tags=["x"]), record(2, 1, "b", 5), record(3, 1, 7, 5), record(4, 1, "c", 5, inputs="{")]
+    first = [
+        record(1, 1, "a", 5, tags=["x"]), record(2, 1, "b", 5), record(3, 1, 7, 5), record(4, 1, "c", 5, inputs="{")
+    ]
     datasets.save(data.table("eval_records", first))
-    datasets.save(data.table("eval_records", [*first, record(5, 3, " A", 6), record(6, 3, "b", 4), record(7, 3, "c", 1)]))
+    datasets.save(
+        data.table("eval_records", [*first, record(5, 3, " A", 6), record(6, 3, "b", 4), record(7, 3, "c", 1)])
+    )
 
     assert keyed(datasets.load("d", 1), "question_key", "record_id", "tags") == {"a": (1, ["x"]), "b": (2, None)}
     assert keyed(datasets.load("d", 3), "question_key", "record_id") == {"a": 5, "b": 2, "c": 7}
@@ -50,7 +54,9 @@ def test_good_traces_become_a_new_version_that_names_its_sources(spark, data, wo
 
 def test_an_evaluation_stores_its_pairs_and_the_versions_it_compared(spark, data, workspace):
     traces = [{"trace_id": 1, "app_version": "v1", "question": "a b", "answer": "a"}] * 2
-    jobs.eval_run(spark, data.put(traces=traces, eval_records=[record(1, 1, "a b", 1), record(2, 6, "c", 1)]), workspace.root)
+    jobs.eval_run(
+        spark, data.put(traces=traces, eval_records=[record(1, 1, "a b", 1), record(2, 6, "c", 1)]), workspace.root
+    )
     assert rows_of(workspace.read("eval_pair_scores"), "trace_id", "record_id", "relevance") == [(1, 1, 0.5)]
     assert set(rows_of(workspace.read("eval_summary"), "dataset_version", "app_version", "n_pairs")) == {(6, "v1", 1)}
 
@@ -69,7 +75,9 @@ def test_the_labeling_queue_is_stored_with_its_passages(spark, data, workspace):
 
 def test_a_judge_model_sees_the_guidelines_and_its_verdicts_are_checked(spark, data, calls):
     verdicts = {"fine": {"score": 5, "rationale": "Calm."}, "wild": {"score": 9}, "prose": "Looks good."}
-    traces = [{"trace_id": number, "question": "q", "answer": answer} for number, answer in enumerate([*verdicts, None])]
+    traces = [
+        {"trace_id": number, "question": "q", "answer": answer} for number, answer in enumerate([*verdicts, None])
+    ]
     data.put(traces=traces * 2, eval_records=[record(1, 1, "q", 1, guidelines=[{"kind": "tone", "phrase": "calm"}])])
     judge = calls.backend("judge", lambda prompt: verdicts[prompt.split()[-1]])
     assert rows_of(jobs.model_judge_scores(spark, data.dir, backend=judge)) == [
@@ -114,11 +122,15 @@ def test_late_and_repeated_traces_are_archived_once(spark, data, workspace):
     one_day = table.where(F.col("trace_date") == date(2025, 5, 1))
     assert rows_of(one_day, "trace_id") == [(1,), (3,)]
     assert "PartitionFilters: [isnotnull(trace_date" in plan_of(one_day, "formatted")
+    with pytest.raises(ValueError, match="another trace archive"):
+        monitoring.trace_archive(spark, data.dir, namespace="observability")
 
 
 def test_weekly_estimates_are_close_to_the_exact_figures(spark, sample_root):
     data_dir, weeks = f"{sample_root}/sf0.1", {}
-    for _, ts, user, latency in set(rows_of(load_table(spark, data_dir, "traces"), "trace_id", "ts", "user_id", "latency_ms")):
+    for _, ts, user, latency in set(
+        rows_of(load_table(spark, data_dir, "traces"), "trace_id", "ts", "user_id", "latency_ms")
+    ):
         if ts is not None:
             weeks.setdefault(ts.date() - timedelta(ts.weekday()), []).append((user, latency))
 

@@ -44,7 +44,9 @@ def test_similarity_is_the_cosine_of_token_sets(spark):
 
 
 def test_tidy_fixes_only_spacing_marks_and_the_first_capital(spark):
-    check(spark, text.tidy, [("\t hi ,, there ! !...\n", "Hi, there!..."), ("élan\u00a0 ?!", "élan\u00a0?!"), (" ", "")])
+    check(
+        spark, text.tidy, [("\t hi ,, there ! !...\n", "Hi, there!..."), ("élan\u00a0 ?!", "élan\u00a0?!"), (" ", "")]
+    )
 
 
 @few_examples

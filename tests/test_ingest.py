@@ -208,7 +208,9 @@ def test_plain_csv_goes_into_a_table_that_appends_cannot_reshape(spark, tmp_path
 
 
 def test_staging_a_real_tree_keeps_every_name_and_byte(spark, data, workspace, tmp_path):
-    tree = {"audio/2025/a 100%é.mp3": b"\xff\x00", "audio/_index.txt": b"x", "invoice/.d/empty.txt": b"", "other/x": b"1"}
+    tree = {
+        "audio/2025/a 100%é.mp3": b"\xff\x00", "audio/_index.txt": b"x", "invoice/.d/empty.txt": b"", "other/x": b"1"
+    }
     root = write_files(tmp_path / "raw files", tree)
 
     def staged(**options):
@@ -228,11 +230,14 @@ def test_staging_a_real_tree_keeps_every_name_and_byte(spark, data, workspace, t
 
 def test_folders_are_read_with_relative_unescaped_paths(spark, tmp_path):
     root = write_files(tmp_path / "in 1%", {"a b/ü%20.txt": "x", "c.md": "y"})
-    assert keyed(files.read_folder(spark, root, "*.txt", prefix="top/"), "path", "content") == {"top/a b/ü%20.txt": b"x"}
+    assert keyed(files.read_folder(spark, root, "*.txt", prefix="top/"), "path", "content") == {
+        "top/a b/ü%20.txt": b"x"
+    }
 
 
 def test_article_folder_is_laid_out_by_type_and_category(spark, data, workspace, tmp_path):
-    article = "\ufeffID: KB-1\r\nType: FAQ\r\nCategory: Billing\r\nTitle: A: b\r\nTags: x, ,y,x\r\n---\r\nBody\r\n---\r\n"
+    lines = ["\ufeffID: KB-1", "Type: FAQ", "Category: Billing", "Title: A: b", "Tags: x, ,y,x", "---", "Body", "---"]
+    article = "\r\n".join(lines) + "\r\n"
     tree = {"faq/1.txt": article, "2.txt": "ID: KB-2", "3.txt": "ID:\nID: KB-3\n---", "4.txt": b"ID: \xff\n---"}
     articles = jobs.article_ingest(spark, data.dir, workspace.root, write_files(tmp_path / "in", tree))
 
@@ -245,7 +250,8 @@ def test_article_folder_is_laid_out_by_type_and_category(spark, data, workspace,
 
 
 def test_ticket_folder_is_laid_out_by_month(spark, data, workspace, tmp_path):
-    ticket = "Ticket ID: T-1\nCreated: 2024-06-01 10:00:00\n---\nDESCRIPTION:\n---\nStatus: x\n---\nRESOLUTION:\n---\n ok "
+    header = "Ticket ID: T-1\nCreated: 2024-06-01 10:00:00"
+    ticket = f"{header}\n---\nDESCRIPTION:\n---\nStatus: x\n---\nRESOLUTION:\n---\n ok "
     tickets = jobs.ticket_ingest(spark, data.dir, workspace.root, write_files(tmp_path / "in", {"1": ticket, "2": "x"}))
     assert rows_of(tickets, "ticket_id", "status", "description", "resolution") == [("T-1", None, "Status: x", "ok")]
     assert all("/year=2024/month=6/" in path for path in tickets.inputFiles())

@@ -12,9 +12,8 @@ from careloom.operators.models.inference import Model
 from careloom.operators.service.sql_functions import register_model_function
 from careloom.plans.models import jobs
 from careloom.sources.catalog import write_table
-from careloom.sources.tables import load_table
 from tests.fake_models import refusing
-from tests.helpers import file_row, keyed, logged_call, rows_of, write_files
+from tests.helpers import file_row, keyed, logged_call, reply_template, rows_of, write_files
 
 
 def messages(*texts):
@@ -38,7 +37,9 @@ def test_the_first_backend_that_succeeds_wins_and_all_errors_are_kept(spark, cal
 
 
 def test_unreachable_backends_and_unusable_replies_fail_only_rows(spark):
-    backends = [Backend("down", lambda: 1 / 0), Backend.of("mute", lambda _: None), Backend.of("odd", lambda _: "\ud800")]
+    backends = [
+        Backend("down", lambda: 1 / 0), Backend.of("mute", lambda _: None), Backend.of("odd", lambda _: "\ud800")
+    ]
     ((error,),) = rows_of(call_backends(spark.createDataFrame([("a",)], "text string"), "text", backends), "error")
     assert error.startswith("down=division by zero; mute=empty_reply; odd=")
 
@@ -94,7 +95,9 @@ def test_priorities_come_from_the_log_and_only_then_from_the_backend(spark, data
     descriptions = {"logged": "a", "fresh": "b", "wordy": "c", "failing": "d", "empty": None}
     tickets = [{"ticket_id": name, "description": text} for name, text in descriptions.items()]
     write_table(data.table("support_tickets", tickets), "triage", "cases")
-    data.put(endpoint_logs=[logged_call(1, "priority", "a", "messages", {"choices": [{"message": {"content": "Low"}}]})])
+    data.put(
+        endpoint_logs=[logged_call(1, "priority", "a", "messages", {"choices": [{"message": {"content": "Low"}}]})]
+    )
     backend = calls.backend("model", lambda prompt: {"b": " HIGH\n", "c": "rather high"}[prompt[-1]])
 
     result = jobs.ticket_priority(spark, data.dir, workspace.root, "spark_catalog.triage", "cases", backend)
@@ -110,17 +113,14 @@ def test_priorities_come_from_the_log_and_only_then_from_the_backend(spark, data
 
 
 def test_a_template_version_can_be_pinned(spark, data):
-    templates = [
-        {"template_id": number, "prompt_name": "reply_draft", "version": version, "template": f"v{version} {{{{name}}}}"}
-        for number, version in enumerate([10, 9])
-    ]
+    templates = [reply_template(1, 10, "v10 {{name}}"), reply_template(2, 9, "v9 {{name}}")]
     data.put(prompt_templates=templates, cust_service_data=[{"interaction_id": 1, "name": "Kim"}])
     for version, expected in ((None, "v10 Kim"), (9, "v9 Kim"), (3, None)):
         assert rows_of(jobs.template_generate(spark, data.dir, version=version), "prompt") == [(expected,)]
 
 
 def test_every_rewriting_task_sends_its_own_prompt(spark, data):
-    template = {"template_id": 1, "prompt_name": "reply_draft", "version": 1, "template": "Reply to {{issue_description}}"}
+    template = reply_template(1, 1, "Reply to {{issue_description}}")
     tickets = [{"ticket_id": "T1", "resolution": "fixed"}, {"ticket_id": "T2"}]
     data.put(cust_service_data=messages("hola") * 2, support_tickets=tickets, prompt_templates=[template])
     outline = Backend.of("outline", lambda prompt: f"{prompt.split()[0]} {prompt.split()[-1]}")
@@ -131,11 +131,14 @@ def test_every_rewriting_task_sends_its_own_prompt(spark, data):
         ("T1", "summarize", "Sum fixed", None),
         ("T2", "summarize", None, "no_input"),
     ]
-    assert rows_of(jobs.model_text_rewrite(spark, data.dir, backend=outline, tasks=["mask"]), "text") == [("Replace hola",)]
+    masked = jobs.model_text_rewrite(spark, data.dir, backend=outline, tasks=["mask"])
+    assert rows_of(masked, "text") == [("Replace hola",)]
 
 
 def test_calls_are_answered_through_the_shapes_in_order_and_never_twice(spark, data, workspace, calls, tmp_path):
-    folder = write_files(tmp_path / "calls_in", {"old.mp3": "old", "new.WAV": "new", "bad.m4a": "bad", "notes.txt": "x"})
+    folder = write_files(
+        tmp_path / "calls_in", {"old.mp3": "old", "new.WAV": "new", "bad.m4a": "bad", "notes.txt": "x"}
+    )
     data.put(
         endpoint_logs=[
             logged_call(1, "speech", "old", "inputs", spoken("logged words")),
@@ -192,4 +195,6 @@ def test_drafts_are_masked_and_made_once_per_recording(spark, data, workspace):
     for files in (clips, [*clips, file_row("audio/a.mp3", "one")]):
         drafts = jobs.call_ticket_drafts(spark, data.put(data_files=files, endpoint_logs=logs), workspace.root)
         assert rows_of(drafts, "path", "description", "summary") == [("audio/b.mp3", "Mail [MASKED]", "Mail [MASKED]")]
-    assert rows_of(workspace.read("clips_to_review")) == [("audio/c.mp3", "empty_transcript"), ("audio/d.mp3", "no_reply")]
+    assert rows_of(workspace.read("clips_to_review")) == [
+        ("audio/c.mp3", "empty_transcript"), ("audio/d.mp3", "no_reply")
+    ]

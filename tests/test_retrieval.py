@@ -123,9 +123,12 @@ def test_similar_texts_miss_no_pair(spark, tile_values):
 
 def test_no_tile_outgrows_its_bound_even_if_all_rows_are_copies(spark):
     def tile_size(queries, items, k):
-        yield np.arange(len(queries)), np.zeros(len(queries), int), np.full(len(queries), max(len(queries), len(items)), float)
+        yield np.arange(len(queries)), np.zeros(len(queries), int), np.full(
+            len(queries), max(len(queries), len(items)), float
+        )
 
-    queries, items = (spark.range(n).select(F.col("id").alias(key), F.lit([1, 2]).alias("features")) for key, n in (("q", 900), ("i", 3000)))
+    copies = spark.range(3000).withColumn("features", F.lit([1, 2]))
+    queries, items = copies.where("id < 900").withColumnRenamed("id", "query"), copies
     found = TiledSearch(tile_size, k=1, tile_values=600).in_all_shards(*store_sides(queries, items))
     assert found.count() == 900 and found.agg(F.max("score")).first()[0] < 1.25 * 300
 
@@ -142,7 +145,8 @@ def test_exact_vector_search_with_and_without_clustering(spark, clustered_vector
 def test_clustering_spares_most_queries_a_search_of_all_shards(spark, workspace, clustered_vectors):
     queries, items = clustered_vectors
     index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items[:, :3]), dimensions=3)
-    with patch.object(TiledSearch, "in_all_shards", autospec=True, side_effect=TiledSearch.in_all_shards) as full_search:
+    spy = patch.object(TiledSearch, "in_all_shards", autospec=True, side_effect=TiledSearch.in_all_shards)
+    with spy as full_search:
         found = replace(index, tile_values=100).search_exactly(vector_table(spark, "query", queries[:, :3]))
     assert sum(call.args[1].n_rows for call in full_search.call_args_list) < len(queries) / 10
     assert_same_rows(rows_of(found), best_pairs(units(queries[:, :3]) @ units(items[:, :3]).T, 5))
@@ -172,7 +176,9 @@ def test_the_vector_index_is_settled_repeatable_and_finds_most_neighbours(spark,
         return {(request, article): score for request, _, article, score in rows_of(found)}
 
     exact = pairs(jobs.vector_search(spark, data_dir))
-    default, thorough = (pairs(jobs.vector_index_search(spark, data_dir, workspace.root, n_probe=n)) for n in (None, 999))
+    default, thorough = (
+        pairs(jobs.vector_index_search(spark, data_dir, workspace.root, n_probe=n)) for n in (None, 999)
+    )
     assert len(default.keys() & exact.keys()) >= 0.9 * len(exact)
     assert {request for request, _ in default} == {request for request, _ in exact}
     assert thorough == pytest.approx(exact)
@@ -184,13 +190,16 @@ def test_an_embedding_backend_takes_the_place_of_hashing(spark, data, workspace)
     options = {"backend": Backend.of("embedder", lambda text: vectors[text.split()[0]]), "dimensions": 2}
     embedded = keyed(jobs.embed_chunks(spark, data.dir, workspace.root, **options), "doc_id", "embedding")
     assert embedded == {"KB-1": [0.6, 0.8], "KB-2": [-1.0, 0.0], "KB-90": None}
-    assert rows_of(jobs.chunk_vector_search(spark, data.dir, workspace.root, **options), "doc_id", "score") == [("KB-1", 0.6)]
+    found = jobs.chunk_vector_search(spark, data.dir, workspace.root, **options)
+    assert rows_of(found, "doc_id", "score") == [("KB-1", 0.6)]
 
 
 def test_a_model_words_answers_from_the_retrieved_passages(spark, data, workspace, calls):
     questions = [{"request_id": number, "question": text} for number, text in enumerate(["router?", "bill?", "zzz"])]
     data.put(knowledge_base=ARTICLES, support_requests=questions)
-    answers = jobs.generated_answers(spark, data.dir, workspace.root, calls.backend("writer", refusing("bill?", "Worded.")))
+    answers = jobs.generated_answers(
+        spark, data.dir, workspace.root, calls.backend("writer", refusing("bill?", "Worded."))
+    )
     assert keyed(answers, "question", "answer", "citations", "error") == {
         "router?": ("Worded.", "KB-1#0", None),
         "bill?": ("Pay the bill online.", "KB-2#0", "refused"),
@@ -210,6 +219,8 @@ def test_a_specialist_gets_only_the_requests_routed_to_it(spark, data):
         received.extend(rows_of(requests, "request_id"))
         return requests.select("request_id", F.lit("On its way.").alias("reply"))
 
-    responses = keyed(jobs.supervisor_response(spark, data.dir, specialists={"billing": billing}), "specialists", "response")
+    responses = keyed(
+        jobs.supervisor_response(spark, data.dir, specialists={"billing": billing}), "specialists", "response"
+    )
     assert received == [(1,)]
     assert responses["billing"] == "On its way." and "pass it on" in responses["documents"]

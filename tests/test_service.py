@@ -3,8 +3,6 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from careloom.functions import fields, masking, text
 from careloom.operators.enrichment import rules
 from careloom.operators.service import customers, tools
@@ -67,18 +65,22 @@ def test_policies_apply_in_years_far_from_ours(spark, data):
     policies = [POLICY | {"policy_id": year, "last_updated": date(year, 6, 1)} for year in (1700, 1800, 2500)]
     moments = [{"interaction_id": year, "date_time": at(f"{year}-01-01")} for year in (1650, 1750, 2024, 2400, 9000)]
     governed = jobs.policy_as_of(spark, data.put(cust_service_data=moments, policies=policies))
-    assert keyed(governed, "interaction_id", "policy_id") == {1650: None, 1750: 1700, 2024: 1800, 2400: 1800, 9000: 2500}
+    assert keyed(governed, "interaction_id", "policy_id") == {
+        1650: None, 1750: 1700, 2024: 1800, 2400: 1800, 9000: 2500
+    }
 
 
 def test_a_rerun_adds_only_new_issues_to_the_outbox(spark, data, workspace):
     def report(number, message):
-        return {"interaction_id": number, "customer_id": "C", "issue_category": "Device Issue", "issue_description": message}
+        return {
+            "interaction_id": number, "customer_id": "C", "issue_category": "Device Issue", "issue_description": message
+        }
 
     tickets = [{"ticket_id": "T", "customer_id": "C", "description": "bil222"}]
     data.put(cust_service_data=[report(1, "e111 E-111 BIL-222")], support_tickets=tickets)
     assert keyed(jobs.issue_outbox(spark, data.dir, workspace.root), "issue_key", "n_reports") == {"C:E-111": 1}
     data.put(cust_service_data=[report(1, "e111"), report(2, "e111 e333")])
-    assert list(keyed(jobs.issue_outbox(spark, data.dir, workspace.root), "issue_key", "title")) == ["C:E-111", "C:E-333"]
+    assert rows_of(jobs.issue_outbox(spark, data.dir, workspace.root), "issue_key") == [("C:E-111",), ("C:E-333",)]
 
 
 def test_the_customer_filter_reaches_the_scan(spark, sample_dir):
@@ -130,7 +132,8 @@ def test_sql_text_functions_give_the_same_values_as_the_operators(spark, data):
         "classify(resolution, 'category')",
         "analyze_sentiment(resolution)",
     )
-    from_code = rules.with_sentiment(rules.with_label(tickets, "resolution", term_rules), "resolution", term_rules).select(
+    labelled = rules.with_label(tickets, "resolution", term_rules)
+    from_code = rules.with_sentiment(labelled, "resolution", term_rules).select(
         "ticket_id",
         masking.mask("description"),
         text.tidy("description"),

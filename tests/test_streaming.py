@@ -30,7 +30,9 @@ def stopping_after_a_batch():
 
         return start(stream, checkpoint, handle_and_stop, interval)
 
-    with patch.object(runner, "start", start_and_stop), pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with patch.object(runner, "start", start_and_stop), pytest.raises(
+        StreamingQueryException, match="InterruptedError"
+    ):
         yield
 
 
@@ -73,7 +75,8 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, workspace, t
     spark.range(0, 1000, 1, n_files).write.parquet(f"{tmp_path}/table")
     batches = []
     stream = runner.replay(workspace, "numbers", f"{tmp_path}/table", "id bigint", where=F.col("id") >= 100)
-    runner.start(stream, workspace.path("checkpoint"), lambda batch, _: batches.append(rows_of(batch))).awaitTermination()
+    query = runner.start(stream, workspace.path("checkpoint"), lambda batch, _: batches.append(rows_of(batch)))
+    query.awaitTermination()
 
     assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(100, 1000)]
     assert len(batches) == 3
@@ -86,7 +89,9 @@ def test_ticket_files_that_land_revise_all_columns_unless_they_are_stale(spark,
 
     landing = tmp_path / "landing"
     data.put(support_tickets=[{"ticket_id": "T", "status": "New"}])
-    for tree in ({"2025/1.txt": ticket("Closed", "2025-01-01 00:00:00")}, {"2.txt": ticket("Open", ""), "3.txt": "junk"}):
+    for tree in (
+        {"2025/1.txt": ticket("Closed", "2025-01-01 00:00:00")}, {"2.txt": ticket("Open", ""), "3.txt": "junk"}
+    ):
         current = jobs.stream_ticket_upsert(spark, data.dir, workspace.root, write_files(landing, tree))
         assert rows_of(current, "status", "source_path") == [("Closed", "support_tickets/2025/1.txt")]
 
@@ -106,7 +111,9 @@ def test_invoice_files_that_land_are_counted_once(spark, data, workspace, tmp_pa
 def test_a_trace_keeps_the_scores_of_the_run_that_first_saw_it(spark, data, workspace, tmp_path):
     for run in (1, 2):
         write_rows(tmp_path / f"landing/{run}.parquet", "traces", [{"trace_id": 1}, {"trace_id": run}])
-        scores = jobs.stream_quality_monitor(spark, data.dir, workspace.root, f"{tmp_path}/landing", {"run": F.lit(run)})
+        scores = jobs.stream_quality_monitor(
+            spark, data.dir, workspace.root, f"{tmp_path}/landing", {"run": F.lit(run)}
+        )
     assert keyed(scores, "trace_id", "run") == {1: 1, 2: 2}
 
 
