@@ -59,5 +59,7 @@ def cut_into_chunks(corpus: DataFrame, size: int = CHUNK_WORDS, overlap: int = C
         starts = F.when(F.array_size(all_words) > 0, F.sequence(F.lit(1), last_start, F.lit(step)))
         return F.transform(starts, lambda start: F.slice(all_words, start, size))
 
-    cut = corpus.select(*DOCUMENT_KEY, F.posexplode(bind(words("text"), windows)).alias("chunk_no", "words"))
-    return cut.select(*CHUNK_KEY, F.array_size("words").alias("n_words"), F.array_join("words", " ").alias("text"))
+    kept = corpus.drop("text").columns
+    cut = corpus.select(*kept, F.posexplode(bind(words("text"), windows)).alias("chunk_no", "words"))
+    n_words, text = F.array_size("words"), F.array_join("words", " ")
+    return cut.select(*kept, "chunk_no", n_words.alias("n_words"), text.alias("text"))

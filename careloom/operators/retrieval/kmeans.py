@@ -17,20 +17,16 @@ from pyspark.sql import functions as F
 
 from careloom.functions.expressions import bind
 from careloom.functions.vectors import as_matrix, as_vectors, squared_length, unit_rows
+from careloom.operators.retrieval.scorers import strips
 
 # Training ends when at most this share of the vectors has a nearer centre than that of its own cluster.
 UNSETTLED_SHARE = 0.04
 MAX_PASSES = 100
 
-_STRIP_CELLS = 1_000_000
-
 
 def similarities(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """The cosines between unit vectors and centres, for a bounded slice of the vectors at a time."""
-    step = max(1, _STRIP_CELLS // len(centres))
-    for start in range(0, len(units), step):
-        rows = slice(start, start + step)
-        yield rows, units[rows] @ centres.T
+    return ((rows, units[rows] @ centres.T) for rows in strips(len(units), len(centres)))
 
 
 def _nearest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -74,13 +70,15 @@ def cluster(items: DataFrame, k: int, dimensions: int) -> Clustering:
 
 
 def _seeds(items: DataFrame, k: int) -> np.ndarray:
-    """The distinct directions with the lowest hashes: random, repeatable, and blind to how often one is copied."""
+    """Distinct directions chosen by their hashes: random, repeatable, and blind to how often one is copied."""
     direction = bind(
         F.sqrt(squared_length("embedding")),
         lambda length: F.transform("embedding", lambda value: F.rint(value / length * 10_000).cast("int")),
     )
-    chosen = items.select(direction.alias("seed")).distinct().orderBy(F.xxhash64("seed"), "seed").limit(k)
-    return unit_rows(as_matrix(chosen.toArrow()["seed"]))
+    directions = items.select(direction.alias("seed")).distinct()
+    # Drawing about twice as many as needed first keeps every task from handing in ``k`` candidates of its own.
+    drawn = directions.where(F.pmod(F.xxhash64("seed"), directions.agg(F.count("*")).scalar()) < 2 * k + 50)
+    return unit_rows(as_matrix(drawn.orderBy(F.xxhash64("seed"), "seed").limit(k).toArrow()["seed"]))
 
 
 def _assignment_pass(items: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[Clustering, int]:

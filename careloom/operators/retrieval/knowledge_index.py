@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.frequencies import term_counts
 from careloom.functions.text import tokens
+from careloom.operators.core.relational import measured
 from careloom.operators.retrieval.corpus import (
     CHUNK_KEY,
     CHUNK_OVERLAP,
@@ -52,17 +53,23 @@ class KnowledgeIndex:
         """Index all documents of the sources, in place of any earlier index."""
         with folder.replace() as version:
             version.properties.update(size=size, overlap=overlap, n_chunks=0, n_tokens=0)
-            _count(version, _add_chunks(version, combine_sources(sources)).withColumn("sign", F.lit(1)))
+            _count(version, _add_chunks(version, _documents(sources)).withColumn("sign", F.lit(1)))
         return cls(version)
 
     @classmethod
     def refresh(cls, folder: VersionedFolder, changes: Mapping[str, KnowledgeSource]) -> KnowledgeIndex:
-        """Index new and changed documents in place of their earlier forms. One without text is thus removed."""
-        changed = materialize(combine_sources(changes))
-        earlier = cls.open(folder).chunks().drop("text")
+        """Index documents in place of their earlier forms, skipping those that are indexed just as they are.
+
+        A document without text is thus removed.
+        """
+        offered = materialize(_documents(changes))
+        indexed = cls.open(folder).chunks().drop("text")
+        earlier = materialize(indexed.join(measured(offered.select(*DOCUMENT_KEY)), DOCUMENT_KEY, "left_semi"))
+        same_text = [*DOCUMENT_KEY, "digest"]
+        changed, removed = offered.join(earlier, same_text, "left_anti"), earlier.join(offered, same_text, "left_anti")
         with folder.extend() as version:
-            notes = changed.select(*DOCUMENT_KEY, F.lit(version.number).alias("replaced_in"))
-            removed = materialize(earlier.join(version.write(_REPLACED, notes), DOCUMENT_KEY, "left_semi"))
+            replaced = removed.select(*DOCUMENT_KEY, F.lit(version.number).alias("replaced_in"))
+            version.write(_REPLACED, replaced.distinct())
             added = _add_chunks(version, changed).select(*removed.columns)
             _count(version, added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1))))
         return cls(version)
@@ -112,6 +119,10 @@ class KnowledgeIndex:
         return both.groupBy("term").agg(*counts).where(changed)
 
 
+def _documents(sources: Mapping[str, KnowledgeSource]) -> DataFrame:
+    return combine_sources(sources).withColumn("digest", F.xxhash64("text"))
+
+
 def _add_chunks(version: Version, corpus: DataFrame) -> DataFrame:
     chunks = cut_into_chunks(corpus, version.properties["size"], version.properties["overlap"])
     counted = chunks.withColumn("tokens", tokens("text")).select(

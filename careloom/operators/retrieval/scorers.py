@@ -14,10 +14,10 @@ from careloom.operators.retrieval.tiles import Matches, comparable
 # Covers both the error of single precision and the tolerance within which scores tie.
 SCREENING_SLACK = 1e-4
 
-# Queries are scored this many at a time, which bounds the matrix of scores.
-_STRIP = 64
+# Queries are scored a strip at a time, with at most this many rows and this many scores.
+_STRIP_ROWS, _STRIP_CELLS = 128, 4_000_000
 # A term that this share of a tile's pairs have in common is counted faster by a matrix product.
-_COMMON_PAIR_SHARE = 0.004
+_COMMON_PAIR_SHARE = 0.01
 _MAX_DENSE_CELLS = 16_000_000
 
 
@@ -43,6 +43,12 @@ class _Postings:
         return [own[own >= 0].tolist() for own in np.split(ids, borders)]
 
 
+def strips(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Slices of rows for which a matrix of scores has a bounded size."""
+    step = max(1, min(_STRIP_ROWS, _STRIP_CELLS // n_columns))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def _contenders(estimates: np.ndarray, k: int, minimum: float) -> np.ndarray:
     """The columns that can be among any row's best ``k``, judging by single-precision scores."""
     width = estimates.shape[1]
@@ -65,10 +71,9 @@ def cosine_of_vectors(queries: pa.ListArray, items: pa.ListArray, k: int, minimu
     """Features are vectors. Pairs are screened in single precision, and the contenders scored in double."""
     left, right = unit_rows(as_matrix(queries)), unit_rows(as_matrix(items))
     screen = np.ascontiguousarray(right.T, dtype=np.float32)
-    for start in range(0, len(left), _STRIP):
-        strip = left[start : start + _STRIP]
-        columns = _contenders(strip.astype(np.float32) @ screen, k, minimum)
-        yield from _best(strip @ right[columns].T, start, columns, k, minimum)
+    for rows in strips(len(left), len(right)):
+        columns = _contenders(left[rows].astype(np.float32) @ screen, k, minimum)
+        yield from _best(left[rows] @ right[columns].T, rows.start, columns, k, minimum)
 
 
 def cosine_of_sets(queries: pa.ListArray, items: pa.ListArray, k: int, minimum: float) -> Iterator[Matches]:
@@ -85,8 +90,7 @@ def cosine_of_sets(queries: pa.ListArray, items: pa.ListArray, k: int, minimum:
         holders[slot, postings.items[term]] = 1
 
     query_scale, item_scale = (sizes.astype(np.float32) ** -0.5 for sizes in (query_sizes, item_sizes))
-    for start in range(0, len(queries), _STRIP):
-        rows = slice(start, start + _STRIP)
+    for rows in strips(len(queries), len(items)):
         wanted = np.zeros((len(asked[rows]), len(common)), np.float32)
         for row, terms in zip(wanted, asked[rows], strict=True):
             row[[common[term] for term in terms if term in common]] = 1
@@ -98,7 +102,7 @@ def cosine_of_sets(queries: pa.ListArray, items: pa.ListArray, k: int, minimum:
         estimates *= query_scale[rows, None]
         columns = _contenders(estimates, k, minimum)
         scores = shared[:, columns] / np.sqrt(np.outer(query_sizes[rows], item_sizes[columns]))
-        yield from _best(scores, start, columns, k, minimum)
+        yield from _best(scores, rows.start, columns, k, minimum)
 
 
 def sum_of_weights(queries: pa.ListArray, items: pa.ListArray, k: int) -> Iterator[Matches]:

@@ -53,10 +53,12 @@ def bm25_hits(
 
     tf, relative_length = F.col("tf"), F.try_divide("n_tokens", F.lit(index.mean_tokens))
     weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
+    # Collecting sorts by key. Passage keys all begin alike, so a leading hash makes that sort several times faster.
     passages = (
         lookup(index.postings(), vocabulary, "term", "inner")
-        .groupBy(*CHUNK_KEY)
+        .groupBy(F.xxhash64(*CHUNK_KEY), *CHUNK_KEY)
         .agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias(FEATURES))
+        .select(*CHUNK_KEY, FEATURES)
     )
     return TiledSearch(sum_of_weights, k, tile_values).in_all_shards(queries, store_side(passages))
 

@@ -7,16 +7,17 @@ only some lists: the nearest few for an approximate search, and all that could h
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.vectors import as_matrix, as_vectors, unit_rows
+from careloom.operators.core.relational import top_per_key
 from careloom.operators.retrieval import kmeans
 from careloom.operators.retrieval.scorers import SCREENING_SLACK, cosine_of_vectors
 from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch, store_sides
@@ -28,6 +29,9 @@ from careloom.sources.versioned import Version, VersionedFolder
 MAX_CENTRE_VALUES = 8_000_000
 # A query is copied once per list that it visits. Above this share of the lists, whole shards cost less.
 MAX_PROBED_SHARE = 0.25
+# The share of the true neighbours that a search aims to find, and the number of queries that it is measured on.
+TARGET_RECALL = 0.98
+RECALL_SAMPLE = 400
 
 
 @dataclass(frozen=True)
@@ -72,14 +76,41 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int = 5, n_probe: int | None = None) -> DataFrame:
         """The ``k`` most similar members of each query's ``n_probe`` nearest lists.
 
-        More lists find more of the true neighbours. The default grows with the square root of their number.
+        More lists find more of the true neighbours. By default ``probes_for_recall`` decides how many.
         """
-        n_lists = len(self._lists)
-        n_probe = min(n_probe or max(8, math.ceil(1.5 * math.sqrt(n_lists))), n_lists)
-        probes = self._nearest_lists(n_probe) if n_lists else F.array().cast("array<int>")
+        probes = F.array().cast("array<int>")
+        if n_lists := len(self._lists):
+            probes = self._nearest_lists(min(n_probe or self.probes_for_recall(queries, k), n_lists))
         probing = materialize(queries.withColumn("list_id", probes))
         return self._search_lists(TiledSearch(cosine_of_vectors, k, self.tile_values), probing)
 
+    def probes_for_recall(self, queries: DataFrame, k: int = 5, recall: float = TARGET_RECALL) -> int:
+        """How many lists these queries must visit to find that share of their ``k`` true neighbours.
+
+        That depends on how clustered the vectors are, so it is measured: a bounded sample of the queries is searched
+        exactly, in one scan of the index.
+        """
+        key = queries.drop("embedding").columns
+        sample = queries.orderBy(F.xxhash64(*key)).limit(RECALL_SAMPLE).toArrow()["embedding"].combine_chunks()
+        if not len(sample):
+            return 1
+
+        def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matches = cosine_of_vectors(sample, batch["embedding"], k)
+                asked, items, scores = map(np.concatenate, zip(*matches, strict=True))
+                yield pa.record_batch({"query": asked, "list_id": batch["list_id"].take(items), "score": scores})
+
+        scanned = self._vectors.select("embedding", "list_id")
+        scored = scanned.mapInArrow(candidates, "query bigint, list_id int, score double")
+        neighbours = top_per_key(scored, ["query"], [F.desc("score"), "list_id"], k).toArrow()
+
+        list_ids, centres = self._centres
+        closeness = unit_rows(as_matrix(sample)) @ centres.T
+        holders = zip(neighbours["query"].to_numpy(), np.searchsorted(list_ids, neighbours["list_id"]), strict=True)
+        visits_needed = [np.sum(closeness[query] >= closeness[query, holder]) for query, holder in holders]
+        return int(np.quantile(visits_needed, recall, method="higher"))
+
     def search_exactly(self, queries: DataFrame, k: int = 5, minimum: float = -1.0) -> DataFrame:
         """Each query's ``k`` most similar items of all that score at least ``minimum``. The index must not be empty.
 
@@ -107,17 +138,17 @@ class VectorIndex:
     def _lists(self) -> pa.Table:
         return self.centres().toArrow().sort_by("list_id")
 
+    @cached_property
+    def _centres(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._lists["list_id"].to_numpy(), unit_rows(as_matrix(self._lists["centre"]))
+
     def _search_lists(self, search: TiledSearch, probing: DataFrame) -> DataFrame:
         dimensions, lists = self.version.properties["dimensions"], self._lists.select(["list_id", "n_items"])
         item_values = {entry["list_id"]: entry["n_items"] * dimensions for entry in lists.to_pylist()}
         return search.within_cells(_as_side(probing), _as_side(self._vectors), "list_id", item_values)
 
-    def _share(self, *more: np.ndarray) -> Broadcast:
-        arrays = (self._lists["list_id"].to_numpy(), unit_rows(as_matrix(self._lists["centre"])), *more)
-        return self.version.spark.sparkContext.broadcast(arrays)
-
     def _nearest_lists(self, n_probe: int) -> Column:
-        shared = self._share()
+        shared = self.version.spark.sparkContext.broadcast(self._centres)
 
         def nearest(vectors: pa.Array) -> pa.Array:
             list_ids, centres = shared.value
@@ -130,7 +161,8 @@ class VectorIndex:
     def _lists_in_reach(self, floor: Column) -> Column:
         """The lists that may hold an item that scores ``floor``; null if they are too many."""
         farthest = self._vectors.groupBy("list_id").agg(F.min("centre_score").alias("score")).toArrow()
-        shared = self._share(_angle(farthest.sort_by("list_id")["score"].to_numpy()))
+        list_radii = _angle(farthest.sort_by("list_id")["score"].to_numpy())
+        shared = self.version.spark.sparkContext.broadcast((*self._centres, list_radii))
 
         def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             list_ids, centres, radii = shared.value

@@ -1,6 +1,6 @@
 """Streaming jobs. Each run handles what has arrived since the last one in ``output_dir``, then returns the table.
 
-They follow the files that land in ``landing_dir``. Without one they replay the data folder's stored rows.
+They follow the files that land in ``landing_dir``. Without one they backfill from the data folder, once.
 """
 
 from __future__ import annotations

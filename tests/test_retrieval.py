@@ -88,6 +88,7 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, workspace):
     rebuilt = contents(KnowledgeIndex.build(workspace.folder("anew"), notes(spark, **original | changes), 4, 1))
     for _ in range(2):
         assert contents(KnowledgeIndex.refresh(folder, notes(spark, **changes))) == rebuilt
+    assert folder.current().read("chunks", start=-1).isEmpty()
     assert contents(KnowledgeIndex.build(folder, notes(spark, **original), size=4, overlap=1)) == before
 
 
@@ -184,6 +185,17 @@ def test_the_vector_index_is_settled_repeatable_and_finds_most_neighbours(spark,
     assert thorough == pytest.approx(exact)
 
 
+def test_search_effort_adapts_to_vectors_that_form_no_clusters(spark, workspace):
+    queries, items = np.split(np.random.default_rng(3).normal(size=(3500, 32)), [1000])
+    index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=32)
+    exact = {(query, item) for query, _, item, _ in best_pairs(units(queries) @ units(items).T, 5)}
+    default, hasty = (
+        set(rows_of(index.search(vector_table(spark, "query", queries), n_probe=n_probe), "query", "item"))
+        for n_probe in (None, 8)
+    )
+    assert len(hasty & exact) < 0.9 * len(exact) <= len(default & exact)
+
+
 def test_an_embedding_backend_takes_the_place_of_hashing(spark, data, workspace):
     data.put(knowledge_base=ARTICLES[:3], support_requests=[{"request_id": 1, "question": "modem"}])
     vectors = {"Intro.": [3, 4], "Pay": [-1, 0], "modem": [2, 0], "the": [1, 2, 3]}
