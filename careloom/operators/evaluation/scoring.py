@@ -16,9 +16,10 @@ from careloom.functions.expressions import size_or_zero
 from careloom.functions.text import fold, shared_count
 from careloom.operators.core.relational import compute_once, lookup, without_repeats
 from careloom.operators.evaluation.datasets import with_expectations, with_question
+from careloom.operators.retrieval.keyword_search import bm25_hits
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, distinct_queries, with_words
 from careloom.operators.retrieval.tiles import store_side
+from careloom.operators.retrieval.word_sets import WORDS_KEY, distinct_queries, with_words
 from careloom.sources.storage import materialize
 
 Scorers = Mapping[str, Column]

@@ -10,9 +10,10 @@ from careloom.operators.core.relational import compute_once, lookup, measured
 from careloom.operators.models.inference import Model
 from careloom.operators.models.language import generate
 from careloom.operators.retrieval.corpus import CHUNK_KEY
+from careloom.operators.retrieval.keyword_search import bm25_hits
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import WORDS_KEY, bm25_hits, distinct_queries, with_words
 from careloom.operators.retrieval.tiles import FEATURES, Side, store_side
+from careloom.operators.retrieval.word_sets import WORDS_KEY, distinct_queries, with_words
 from careloom.sources.storage import materialize
 
 ANSWER_INSTRUCTION = (

@@ -47,6 +47,18 @@ def comparable(scores: np.ndarray | float) -> np.ndarray:
     return np.floor(scores * SCORE_SCALE + 0.5)
 
 
+def comparable_score() -> Column:
+    """``comparable`` for the ``score`` column."""
+    return F.floor(F.col("score") * SCORE_SCALE + 0.5)
+
+
+def best_per_query(scored: DataFrame, query_key: list[str], item_key: list[str], k: int) -> DataFrame:
+    """Query key, ``rank``, item key and ``score`` of the ``k`` best scored pairs of each query."""
+    pairs = scored.select(*query_key, *item_key, "score")
+    best = top_per_key(pairs, query_key, [comparable_score().desc(), *item_key], k)
+    return best.select(*query_key, "rank", *item_key, "score")
+
+
 class Side(NamedTuple):
     """The stored queries or items of a search, with their numbers of rows and of feature values."""
 
@@ -126,8 +138,7 @@ class TiledSearch:
         shards = _deal(items, item_key, tasks, own="_shard", other="_block")
         schema = StructType([*queries.select(*query_key).schema, *items.select(*item_key).schema])
         candidates = blocks.cogroup(shards).applyInArrow(search_tile, schema.add("score", "double").toNullable())
-        order = [F.floor(F.col("score") * SCORE_SCALE + 0.5).desc(), *item_key]
-        return top_per_key(candidates, query_key, order, k).select(*query_key, "rank", *item_key, "score")
+        return best_per_query(candidates, query_key, item_key, k)
 
 
 def _deal(side: DataFrame, key: list[str], tasks: int, own: str, other: str) -> GroupedData:

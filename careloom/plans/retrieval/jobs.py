@@ -28,8 +28,9 @@ from careloom.operators.retrieval.corpus import (
     cut_into_chunks,
     support_sources,
 )
+from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import search_keywords, similar_texts
+from careloom.operators.retrieval.similar_texts import similar_texts
 from careloom.operators.retrieval.vector_index import VectorIndex
 from careloom.operators.retrieval.vector_search import (
     HASHED_DIMENSIONS,

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from careloom.operators.models.backends import Backend
 from careloom.operators.retrieval import vector_search
 from careloom.operators.retrieval.corpus import KnowledgeSource, cut_into_chunks
+from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.text_search import search_keywords, similar_texts
+from careloom.operators.retrieval.similar_texts import similar_texts
 from careloom.operators.retrieval.tiles import TiledSearch, store_sides
 from careloom.operators.retrieval.vector_index import VectorIndex
 from careloom.plans.inputs import KNOWLEDGE_INDEX, open_or_build_index
@@ -20,7 +21,15 @@ from careloom.plans.retrieval import jobs
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import load_table
 from tests.fake_models import refusing
-from tests.helpers import assert_matches_sql, assert_same_rows, keyed, rows_of, settings, stopping_before_commit
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    keyed,
+    plan_of,
+    rows_of,
+    settings,
+    stopping_before_commit,
+)
 
 # Enough other articles for a word of the first two to count as rare.
 ARTICLES = [
@@ -106,8 +115,12 @@ def test_keyword_search_is_the_same_in_many_small_tiles(spark, sample_dir, works
     assert_matches_sql(hits.drop("question"), "keyword_search", sample_dir)
 
 
-@pytest.mark.parametrize("tile_values", [400, 1_000_000])
-def test_similar_texts_miss_no_pair(spark, tile_values):
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"tile_values": 400}, *({"small_side": 0, "max_candidate_share": share} for share in (1, 99))],
+    ids=["large tiles", "small tiles", "joins and tiles", "joins"],
+)
+def test_similar_texts_miss_no_pair(spark, options):
     chance = np.random.default_rng(2)
     holds = chance.random((400, 150)) < 0.9 / np.arange(1, 151) ** 0.8
     holds[chance.choice(400, 130, replace=False)] = holds[7]
@@ -118,10 +131,20 @@ def test_similar_texts_miss_no_pair(spark, tile_values):
     )
     sizes = np.maximum(holds.sum(axis=1), 1)
     scores = holds[:100].astype(int) @ holds[100:].T / np.sqrt(np.outer(sizes[:100], sizes[100:]))
-    found = similar_texts(rows, candidates, "text", k=3, minimum=0.5, tile_values=tile_values)
+    found = similar_texts(rows, candidates, "text", k=3, minimum=0.5, **options)
     assert_same_rows(rows_of(found.drop("text")), best_pairs(scores, 3, minimum=0.5))
 
 
+def test_texts_with_words_of_their_own_meet_only_their_candidates(spark):
+    def texts(key, extra):
+        text = F.format_string(f"the a%d b%d c%d {extra}", "id", "id", "id")
+        return spark.range(2000).select(F.col("id").alias(key), text.alias("text"))
+
+    found = similar_texts(texts("id", ""), texts("other", "again"), "text", k=3, minimum=0.6, small_side=0)
+    assert "CoGroups" not in plan_of(found)
+    assert rows_of(found, "id", "other") == [(number, number) for number in range(2000)]
+
+
 def test_no_tile_outgrows_its_bound_even_if_all_rows_are_copies(spark):
     def tile_size(queries, items, k):
         yield np.arange(len(queries)), np.zeros(len(queries), int), np.full(
