@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions import scores
-from careloom.functions.expressions import is_true, size_or_zero
+from careloom.functions.expressions import count_where, is_true
 from careloom.functions.json_values import int_at, parse_json, string_at
-from careloom.functions.text import has_text
+from careloom.functions.text import has_text, share_found, token_set
 from careloom.operators.core.relational import compute_once
+from careloom.operators.evaluation.scoring import score_traces
 from careloom.operators.models.inference import Model
 from careloom.operators.models.language import generate
 from careloom.sources.storage import materialize
@@ -27,24 +28,37 @@ JUDGE_INSTRUCTION = (
 )
 
 
-def answer_features() -> dict[str, Column]:
-    """What the learned judge sees of a trace. Each feature lies between 0 and 1, and is 0 where undefined."""
-    no_expectation = F.lit(None).cast("array<string>")
+def describe_answers(traces: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each trace once, with the ``keep`` columns and what the learned judge sees of it. Undefined features are 0."""
+    support = F.col("support")
+    prepared = compute_once(
+        traces,
+        support=scores.sentence_support("answer", "retrieved"),
+        source_tokens=token_set(F.concat_ws(" ", "retrieved.text")),
+        question_tokens=token_set("question"),
+        answer_tokens=token_set("answer"),
+    )
     features = {
-        "groundedness": scores.groundedness("answer", "retrieved"),
-        "relevance": scores.relevance("question", "answer"),
-        "passage_relevance": scores.share_true(scores.passage_relevance("question", "retrieved", no_expectation)),
+        "groundedness": scores.share_true(support),
+        "opens_supported": F.get(support, 0),
+        "log_sentences": F.log1p(F.array_size(support)),
+        "log_unsupported": F.log1p(count_where(support, lambda supported: ~supported)),
+        "answer_in_sources": share_found("answer_tokens", "source_tokens"),
+        "question_in_sources": share_found("question_tokens", "source_tokens"),
+        "question_in_answer": share_found("question_tokens", "answer_tokens"),
         "cites_source": scores.cites_source("answer", "retrieved"),
         "has_answer": has_text("answer"),
-        "has_passages": size_or_zero("retrieved") > 0,
+        "has_passages": F.array_size("retrieved") > 0,
+        "log_passages": F.log1p(F.array_size("retrieved")),
+        "best_passage_score": F.nanvl(F.tanh(F.array_max("retrieved.score")), F.lit(0.0)),
         "failed": F.col("error").isNotNull(),
     }
-    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+    return score_traces(prepared, {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}, keep)
 
 
 @dataclass(frozen=True)
 class LearnedJudge:
-    """A logistic regression over ``answer_features``."""
+    """A logistic regression over the features of ``describe_answers``."""
 
     intercept: float
     weights: dict[str, float]

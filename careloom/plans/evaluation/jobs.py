@@ -146,15 +146,16 @@ def learned_answer_judge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Learn from feedback which answers are good and score every trace. Test quality goes to ``judge_quality``."""
-    workspace, features = Workspace(spark, output_dir), judges.answer_features()
-    described = scoring.score_traces(_traces(spark, data_dir), features, keep=["ts"])
+    workspace = Workspace(spark, output_dir)
+    described = judges.describe_answers(_traces(spark, data_dir), keep=["ts"])
+    features = described.drop("trace_id", "ts").columns
     examples = materialize(
         feedback.with_consensus(described, load_table(spark, data_dir, "trace_feedback"))
         .withColumn("actual", F.when(F.col("label").isin("good", "bad"), F.col("label")))
         .select("trace_id", time_split("actual", "ts", test_from).alias("split"), "actual", *features)
     )
     folder, training = workspace.folder("answer_judge"), examples.where(F.col("split") == "train")
-    judges.LearnedJudge.fit(training, list(features), is_good=F.col("actual") == "good").save(folder)
+    judges.LearnedJudge.fit(training, features, is_good=F.col("actual") == "good").save(folder)
 
     judged = examples.select("trace_id", "split", "actual", judges.LearnedJudge.load(folder).p_good().alias("p_good"))
     workspace.publish("judge_quality", judges.judge_quality(judged.where(F.col("split") == "test")))
