@@ -11,6 +11,8 @@ from careloom.functions.text import SENTENCE_BREAK, share_found, shared_count, t
 SUPPORTED_PERCENT = 60
 RELEVANT_PERCENT = 50
 
+_BLOCK_SENTENCES = 100
+
 
 def _holds(passage: Column, needles: Column, percent: int) -> Column:
     return shared_count(passage, needles).cast("long") * 100 >= F.array_size(needles).cast("long") * percent
@@ -29,14 +31,28 @@ def fact_precision(answer: ColumnOrName, facts: ColumnOrName) -> Column:
 def sentence_support(answer: ColumnOrName, passages: ColumnOrName) -> Column:
     """For each sentence of the answer, whether one single passage holds 60% of its distinct tokens."""
     pieces = F.transform(F.split(answer, SENTENCE_BREAK), lambda piece: token_set(piece))
-    claims = F.filter(pieces, lambda claim: F.array_size(claim) > 0)
+    all_claims = F.filter(pieces, lambda claim: F.array_size(claim) > 0)
+    all_sources = F.transform(as_column(passages)["text"], lambda text: token_set(text))
+    return bind(all_claims, lambda claims: bind(all_sources, lambda sources: _supported_in_blocks(claims, sources)))
 
-    def check(sources: Column) -> Column:
-        return F.transform(
-            claims, lambda claim: is_true(F.exists(sources, lambda source: _holds(source, claim, SUPPORTED_PERCENT)))
-        )
 
-    return bind(F.transform(as_column(passages)["text"], lambda text: tokens(text)), check)
+def _supported(claims: Column, sources: Column) -> Column:
+    return F.transform(
+        claims, lambda claim: is_true(F.exists(sources, lambda source: _holds(source, claim, SUPPORTED_PERCENT)))
+    )
+
+
+def _supported_in_blocks(claims: Column, sources: Column) -> Column:
+    """Cutting the sources down to a block's own tokens spares a long answer one pass over them per sentence."""
+
+    def check(block: Column) -> Column:
+        relevant = F.transform(sources, lambda source: F.array_intersect(source, F.flatten(block)))
+        return bind(relevant, lambda reduced: _supported(block, reduced))
+
+    starts = F.sequence(F.lit(1), F.array_size(claims), F.lit(_BLOCK_SENTENCES))
+    blocks = F.transform(starts, lambda start: F.slice(claims, start, _BLOCK_SENTENCES))
+    is_long = F.array_size(claims) > _BLOCK_SENTENCES
+    return F.when(is_long, F.flatten(F.transform(blocks, check))).otherwise(_supported(claims, sources))
 
 
 def share_true(flags: ColumnOrName) -> Column:

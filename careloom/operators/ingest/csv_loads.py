@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +35,25 @@ PLANS_SCHEMA = """
     unlimited_calls boolean, unlimited_texts boolean, contract_required boolean, description string,
     is_active boolean"""
 
-_REJECT_COLUMNS = ["path", "record_no", "record", "reason"]
-_FILES = "files"
+FILES = "files"
 
+_RAW_COLUMNS = ["path", "record_no", "record", "reason"]
 
-def _write_checked(version: Version, checked: DataFrame, good: list[str], per_file: list[str] | None = None) -> None:
+
+def _write_checked(version: Version, checked: DataFrame, good: list[str]) -> None:
     """Store the ``good`` columns of records without a ``reason``, and the raw text of the others in quarantine.
 
-    ``per_file`` columns are stored from each file's record 0.
+    Each file's record 0 goes to the table ``files``, which thus also shows rejected files that have no records.
     """
-    tables = {ROWS: good, QUARANTINE: _REJECT_COLUMNS} | ({_FILES: per_file} if per_file else {})
-    is_good = F.col("reason").isNull()
-    needed = dict.fromkeys(column for columns in tables.values() for column in columns)
-    rows = checked.withColumn("record", F.when(~is_good, F.col("record"))).select(*needed)
-    version.write_split(rows, F.when(F.col("record_no") == 0, _FILES).when(is_good, ROWS).otherwise(QUARANTINE), tables)
+    tables = {ROWS: good, QUARANTINE: _RAW_COLUMNS, FILES: _RAW_COLUMNS}
+    table = F.when(F.col("record_no") == 0, FILES).when(F.col("reason").isNull(), ROWS).otherwise(QUARANTINE)
+    rows = checked.withColumn("record", F.when(table != ROWS, F.col("record")))
+    version.write_split(rows.select(*dict.fromkeys(good + _RAW_COLUMNS)), table, tables)
+
+
+def _check_shapes(described: DataFrame, header_fits: Column) -> DataFrame:
+    cut = records(described.withColumn("header_fits", header_fits))
+    return cut.withColumn("reason", shape_problem(F.col("header_fits")))
 
 
 def read_declared(files: DataFrame, schema: str, folder: VersionedFolder) -> DataFrame:
@@ -88,8 +93,7 @@ def load_inferred(files: DataFrame, namespace: str, workspace: Workspace) -> dic
     expected = F.create_map(*(F.lit(value) for entry in headers.items() for value in entry))
     header_fits = F.col("header") == expected[F.col("table_name")] if headers else F.lit(False)
     with workspace.folder("csv_records").replace() as version:
-        cut = records(described.withColumn("header_fits", header_fits))
-        _write_checked(version, cut.withColumn("reason", shape_problem(F.col("header_fits"))), ["table_name", "fields"])
+        _write_checked(version, _check_shapes(described, header_fits), ["table_name", "fields"])
     good = version.read(ROWS)
     types = _infer_types(good)
 
@@ -148,16 +152,13 @@ class AppendedCsvTable:
     def append(self, files: DataFrame) -> None:
         """Load the files that are not in the ledger. The first run's lowest path fixes the table's columns."""
         with self.folder.extend() as version:
-            if _FILES in version.folders:
-                files = files.join(version.read(_FILES), "path", "left_anti")
+            if FILES in version.folders:
+                files = files.join(version.read(FILES), "path", "left_anti")
             described = with_header(files.select("path", "content"))
             if version.properties.get("header") is None:
                 version.properties["header"] = described.agg(_first_header()).first()[0]
             header_fits = F.col("header") == F.lit(version.properties["header"])
-
-            cut = records(described.withColumn("header_fits", header_fits), keep_header=True)
-            checked = cut.withColumn("reason", shape_problem(F.col("header_fits")))
-            _write_checked(version, checked, ["path", "fields"], per_file=["path", "header_fits"])
+            _write_checked(version, _check_shapes(described, header_fits), ["path", "fields"])
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -169,15 +170,17 @@ class AppendedCsvTable:
     def ledger(self) -> DataFrame:
         """One row per file ever offered, with its status and its numbers of loaded and rejected records."""
         version = self.folder.current()
+        is_accepted = F.col("reason").isNull().alias("is_accepted")
         entries = (
-            version.read(_FILES)
-            .unionByName(version.read(ROWS).select("path", F.lit(1).alias("loaded")), allowMissingColumns=True)
-            .unionByName(version.read(QUARANTINE).select("path", "reason"), allowMissingColumns=True)
+            version.read(FILES).select("path", is_accepted),
+            version.read(ROWS).select("path", F.lit(1).alias("loaded")),
+            version.read(QUARANTINE).select("path", F.lit(1).alias("rejected")),
         )
-        return entries.groupBy("path").agg(
-            F.when(F.bool_or("header_fits"), "loaded").otherwise("schema_mismatch").alias("status"),
+        combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        return combined.groupBy("path").agg(
+            F.when(F.bool_or("is_accepted"), "loaded").otherwise("schema_mismatch").alias("status"),
             F.count("loaded").alias("n_loaded"),
-            F.count("reason").alias("n_rejected"),
+            F.count("rejected").alias("n_rejected"),
         )
 
     def rejects(self) -> DataFrame:

@@ -87,7 +87,7 @@ class RevisedTable:
     def merge_files(self, files: DataFrame) -> None:
         """Upsert the usable files and quarantine the rest. Merging a file again changes nothing."""
         parsed = materialize(self.kind.parse(files))
-        self.quarantine.append(parsed.where(F.col("reason").isNotNull()).select("path", "modified_at", "reason"))
+        self.quarantine.append_if_any(parsed.select("path", "modified_at", "reason").dropna(subset="reason"))
         self.table.upsert(self.kind.from_files(parsed))
 
     def read(self) -> DataFrame:

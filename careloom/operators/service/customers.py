@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.clock import day_of, run_date
@@ -81,18 +81,19 @@ def trailing_returns(interactions: DataFrame, as_of: date | None = None, months:
 
 def customer_contexts(interactions: DataFrame, policies: DataFrame, policy: str = RETURN_POLICY) -> DataFrame:
     """One row per customer: the latest interaction, history counts and the policy now in force."""
-    customer = Window.partitionBy("customer")
-    per_category = (
-        without_repeats(with_name(interactions), "interaction_id", "name", "issue_category")
-        .groupBy(F.col("name").alias("customer"), F.col("issue_category").alias("category"))
-        .agg(F.count("*").alias("n_same_category"), F.count_if(is_return()).alias("n_returns"))
-        .withColumn("n_interactions", F.sum("n_same_category").over(customer))
-        .withColumn("n_returns", F.sum("n_returns").over(customer))
+    history = without_repeats(with_name(interactions), "interaction_id", "name", "issue_category", "date_time")
+    per_category = history.groupBy("name", "issue_category").agg(
+        F.count("*").alias("n"), F.max(F.struct("date_time", "interaction_id")).alias("newest")
     )
+    counts = per_category.groupBy("name").agg(
+        F.sum("n").alias("n_interactions"),
+        F.sum(F.when(is_return(), F.col("n")).otherwise(0)).alias("n_returns"),
+        F.max_by("n", "newest").alias("n_same_category"),
+    )
+    # Descriptions take their own way, so that they are shuffled once and not with each level of counting.
     latest = latest_per_customer(interactions)
-    same_category = (F.col("name") == F.col("customer")) & F.col("issue_category").eqNullSafe(F.col("category"))
     return (
-        latest.join(per_category, same_category)
+        latest.join(counts, "name")
         .withColumn("terms", current_policy_terms(policies, policy))
         .select(
             *latest.columns,

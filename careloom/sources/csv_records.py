@@ -55,23 +55,23 @@ def with_header(files: DataFrame) -> DataFrame:
     return files.withColumn("header", first_record).withColumn("header", _fields(F.col("header")))
 
 
-def records(files: DataFrame, keep_header: bool = False) -> DataFrame:
-    """One row per record after the header: the file's other columns, ``record_no`` from 1 and ``fields``.
+def records(files: DataFrame) -> DataFrame:
+    """One row per record: the file's other columns, ``record_no``, the raw ``record`` and its ``fields``.
 
-    Blank lines are no records, and empty fields are null. Files that are not UTF-8 are cut too, so that their
-    records can be kept as rejected. With ``keep_header`` every file, even an empty one, has a record 0.
+    Record 0 is the header, and even an empty file has that row. Blank lines are no records, and empty fields are
+    null. Files that are not UTF-8 are cut too, so that their records can be kept as rejected.
     """
     text = without_bom(F.make_valid_utf8(F.col("content").cast("string")))
     cut = F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record")
     numbered = files.select("*", cut).drop("content").fillna(0, ["record_no"])
-    kept = numbered if keep_header else numbered.where(F.col("record_no") > 0)
-    return kept.withColumn("fields", _fields(F.col("record")))
+    return numbered.withColumn("fields", _fields(F.col("record")))
 
 
 def shape_problem(header_fits: Column) -> Column:
     """Why a row of ``records(with_header(...))`` does not have the table's shape; null if it does."""
     return (
-        F.when(F.col("header").isNull(), "bad_encoding")
+        F.when(F.col("record").isNull(), "empty_file")
+        .when(F.col("header").isNull(), "bad_encoding")
         .when(~header_fits, "schema_mismatch")
         .when(F.array_size("fields") != F.array_size("header"), "field_count")
     )
@@ -122,11 +122,11 @@ def typed_records(files: DataFrame, schema: T.StructType, required: str) -> Data
     )
     texts = {name: F.col("texts")[index] for index, name in enumerate(schema.names)}
     row = F.struct(*(typed_value(texts[column.name], column.dataType).alias(column.name) for column in schema))
-    reason = F.coalesce(
-        shape_problem(F.col("header_fits")),
+    value_problem = F.coalesce(
         F.when(texts[required].isNull(), f"no_{required}"),
         *(F.when(text.isNotNull() & F.col("row")[name].isNull(), f"bad_{name}") for name, text in texts.items()),
     )
+    reason = F.coalesce(shape_problem(F.col("header_fits")), F.when(F.col("record_no") > 0, value_problem))
     return (
         records(described)
         .withColumn("texts", F.transform("positions", lambda position: F.get("fields", position)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName, as_column
 from careloom.sources import storage
-from careloom.sources.tables import SCHEMAS, load_table
+from careloom.sources.tables import SCHEMAS, file_stream, load_table
 
 ARTICLES = "knowledge_base"
 TICKETS = "support_tickets"
@@ -74,15 +74,8 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*", prefix: str
 
 def stream_folder(spark: SparkSession, root: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
     """``read_folder`` as a stream of the files that land."""
-    scanned = spark.readStream.load(
-        root,
-        "binaryFile",
-        "path string, modificationTime timestamp, length long, content binary",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        # A file that is moved in keeps its time, and by default Spark ignores one that is a week behind.
-        maxFileAge="36500d",
-    )
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    scanned = file_stream(spark, files_per_batch).load(root, "binaryFile", schema, recursiveFileLookup=True)
     return _as_collection(scanned, root, prefix)
 
 

@@ -108,6 +108,12 @@ class AppendOnlyTable:
         """Store the unseen rows of a delivery."""
         self.write(self.unseen(rows))
 
+    def append_if_any(self, rows: DataFrame) -> None:
+        """``append`` for rows that are cheap to read and often none, so that no empty files pile up."""
+        self.create_if_absent(rows.schema.toNullable().toDDL())
+        if not rows.isEmpty():
+            self.append(rows)
+
     def write(self, new_rows: DataFrame) -> None:
         """Store rows that were derived from ``unseen`` ones."""
         self.create_if_absent(new_rows.schema.toNullable().toDDL())

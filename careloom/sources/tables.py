@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from careloom.sources.storage import count_row_groups, join_path
 
@@ -81,8 +81,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool =
     return [load_table(spark, data_dir, name, spread) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
-) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would ignore one whose time is a week behind the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read the Parquet files that land in ``folder`` as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)

@@ -7,6 +7,7 @@ that stops midway therefore leaves the earlier version readable, and nothing is
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -86,12 +87,10 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        manifests = storage.join_path(self.root, _MANIFESTS)
-        names = [name for name in storage.list_names(self.spark, manifests) if name.endswith(".json")]
-        if not names:
+        number = self._count_versions()
+        if number == 0:
             return None
-        manifest = json.loads(storage.read_text(self.spark, storage.join_path(manifests, max(names))))
-        return Version(self.spark, self.root, **manifest)
+        return Version(self.spark, self.root, **json.loads(storage.read_text(self.spark, self._manifest(number))))
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
@@ -114,11 +113,24 @@ class VersionedFolder:
         version.number += 1
         yield version
         manifest = {name: getattr(version, name) for name in ("number", "folders", "schemas", "properties")}
-        path = storage.join_path(self.root, _MANIFESTS, f"{version.number:010d}.json")
-        storage.create_text(self.spark, path, json.dumps(manifest))
+        storage.create_text(self.spark, self._manifest(version.number), json.dumps(manifest))
 
     def unused_paths(self) -> list[str]:
-        """The subfolders that the current version does not need, for a retention job to remove."""
+        """The subfolders that the current version does not need, for a retention job to remove between runs."""
         used = {folder.split("/")[0] for folders in self.current().folders.values() for folder in folders}
         unused = set(storage.list_names(self.spark, self.root)) - used - {_MANIFESTS}
         return [storage.join_path(self.root, name) for name in sorted(unused)]
+
+    def _manifest(self, number: int) -> str:
+        return storage.join_path(self.root, _MANIFESTS, f"{number:010d}.json")
+
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing a stream's whole history."""
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._manifest(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)

@@ -63,7 +63,7 @@ class InvoiceRegister:
             invoices = materialize(described.drop("customer_address", "summary", "full_text", "tables"))
             unnumbered = F.col("invoice_number").isNull()
             reason = F.coalesce("parse_error", F.lit("no_invoice_number"))
-            self.quarantine.append(invoices.where(unnumbered).select("path", reason.alias("reason")))
+            self.quarantine.append_if_any(invoices.where(unnumbered).select("path", reason.alias("reason")))
             self.table.upsert(register_entries(invoices.where(~unnumbered)), batch_id)
 
         return runner.start(files, self.checkpoint, register, interval)

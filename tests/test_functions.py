@@ -189,3 +189,10 @@ def test_a_sentence_needs_sixty_percent_of_its_tokens_in_one_passage(spark):
         (("a.", None), [False]),
     ]
     check(spark, scores.sentence_support, cases, f"answer string, passages {PASSAGES}")
+
+
+def test_every_sentence_of_a_very_long_answer_is_checked_against_a_very_long_passage(spark):
+    answer = " ".join(f"w{number} v{number}." for number in range(20_001))
+    passage = " ".join(f"w{number} v{number}" for number in range(0, 20_001, 3))
+    cases = [((answer, [("1", None), ("2", passage)]), [number % 3 == 0 for number in range(20_001)])]
+    check(spark, scores.sentence_support, cases, f"answer string, passages {PASSAGES}")

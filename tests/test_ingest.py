@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from careloom.operators.ingest.csv_loads import AppendedCsvTable
+from careloom.operators.ingest.csv_loads import FILES, AppendedCsvTable
 from careloom.operators.ingest.revisions import ARTICLE_KIND, RevisedTable
 from careloom.operators.ingest.staging import Volume
 from careloom.plans.ingest import jobs
@@ -77,7 +77,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, table, line_end):
     file = spark.createDataFrame([(buffer.getvalue().encode(),)], "content binary")
     header, *body = [[field or None for field in record] for record in table]
     read = keyed(csv_records.records(csv_records.with_header(file)), "record_no", "header", "fields")
-    assert read == {number: (header, record) for number, record in enumerate(body, start=1)}
+    assert read == {number: (header, record) for number, record in enumerate([header, *body])}
 
 
 @pytest.mark.parametrize(
@@ -141,6 +141,7 @@ def test_bad_records_are_quarantined_with_their_reasons(spark, data, workspace):
         file_row("csv/plans/a.csv", "\r\n".join([PLANS_HEADER, *records])),
         file_row("csv/plans/b.csv", "plan_id,other\nP7,x"),
         file_row("csv/plans/c.csv", PLANS_HEADER.encode() + b"\nP8\xff"),
+        file_row("csv/plans/d.csv", "\n"),
         file_row("csv/plans/old/d.csv", f"{PLANS_HEADER}\n{records[0]}"),
     ]
     plans = jobs.plans_csv_ingest(spark, data.put(data_files=exports), workspace.root)
@@ -149,6 +150,8 @@ def test_bad_records_are_quarantined_with_their_reasons(spark, data, workspace):
         *("no_plan_id", "bad_monthly_price", "bad_data_limit_gb", "bad_unlimited_calls", "field_count"),
         *("schema_mismatch", "bad_encoding"),
     ]
+    per_file = [reason for *_, reason in rows_of(workspace.read("plans", FILES))]
+    assert per_file == [None, "schema_mismatch", "bad_encoding", "empty_file"]
 
 
 def test_manifest_load_infers_types_and_replaces_columns(spark, data, workspace, tmp_path):

@@ -50,6 +50,15 @@ def test_publishing_replaces_a_table_without_disturbing_its_readers(spark, works
     assert len(workspace.folder("numbers").unused_paths()) == 2
 
 
+def test_the_newest_version_is_found_however_long_the_history(workspace):
+    folder = workspace.folder("history")
+    assert folder.latest() is None
+    for number in range(1, 20):
+        with folder.extend() as version:
+            version.properties["step"] = number
+        assert (folder.current().number, folder.current().properties) == (number, {"step": number})
+
+
 def test_of_two_concurrent_writers_the_later_one_fails(spark, workspace):
     with pytest.raises(FileExistsError), workspace.folder("numbers").replace() as slow:
         slow.write(ROWS, spark.range(1))
