@@ -64,7 +64,7 @@ def failed_document(error: Column) -> Column:
 
 
 def html_pieces(page: ColumnOrName) -> Column:
-    """The visible parts of a page as elements, cut at block tags and still holding character references.
+    """The visible parts of a page as elements, cut at block tags and still holding HTML entities.
 
     Every opening or closing block tag cuts, so an element that is never closed ends at the next one.
     """
@@ -89,7 +89,7 @@ def _unescape(lists: pa.Array) -> pa.Array:
 
 
 def html_texts(pieces: Column) -> Column:
-    """An array of texts with character references decoded once and white space collapsed.
+    """An array of texts with HTML entities decoded once and white space collapsed.
 
     Spark has no HTML decoder, so the texts that hold an ``&``, and only those, are sent to Python's.
     """

@@ -14,9 +14,11 @@ from careloom.operators.models.inference import Model
 from careloom.operators.models.language import extract_fields, generate
 from careloom.sources.storage import materialize
 
+# The labels of the fields that are read from an invoice, and the cells that mark its pricing table.
 INVOICE_LABELS = ("Customer name", "Customer address", "Invoice number", "Invoice date", "Total amount")
 PRICING_HEADER = ["Item", "Qty", "Unit price", "Amount"]
 TOTAL_CELL = "Total"
+
 SUMMARY_INSTRUCTION = "Say in one sentence who was billed for what, when and how much.\n\n"
 
 

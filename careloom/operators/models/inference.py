@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careloom.functions.text import sha256
 from careloom.operators.core.relational import lookup
@@ -57,7 +58,7 @@ class Model:
         spark, failed = inputs.sparkSession, F.col("error").isNotNull()
         failures = AppendOnlyTable(spark, storage.scratch_path(spark), self.stored.keys)
         for table in (self.stored, failures):
-            table.create_if_absent(_OUTCOME_SCHEMA)
+            table.declare(StructType.fromDDL(_OUTCOME_SCHEMA))
 
         pending = storage.materialize(self.stored.unseen(inputs))
         waves = math.ceil(pending.count() / (self.tasks * self.calls_per_task))

@@ -64,24 +64,6 @@ def daily_metrics(traces: DataFrame) -> DataFrame:
     )
 
 
-def window_metrics(requests: DataFrame, length_minutes: int, slide_minutes: int) -> DataFrame:
-    """Load and latency of distinct ``request_facts`` per sliding window and app version."""
-    if length_minutes % slide_minutes or 24 * 60 % slide_minutes:
-        raise ValueError("The slide must divide both the window length and a day.")
-    offsets = F.lit([-minutes for minutes in range(0, length_minutes, slide_minutes)])
-    window_start = F.timestamp_add("MINUTE", "offset", floor_minutes("ts", slide_minutes))
-    return (
-        requests.withColumn("offset", F.explode(offsets))
-        .groupBy(window_start.alias("window_start"), "app_version")
-        .agg(*request_counts(), *latency_figures())
-    )
-
-
-def latency_figures() -> list[Column]:
-    """The aggregates ``mean_latency_ms`` and ``max_latency_ms``."""
-    return [F.avg("latency_ms").alias("mean_latency_ms"), F.max("latency_ms").alias("max_latency_ms")]
-
-
 def most_asked(traces: DataFrame, min_percent: float = 0.5) -> DataFrame:
     """The questions that make up at least ``min_percent`` of all that were asked, with exact counts."""
     asked = without_repeats(traces.where(has_text("question")), "trace_id", fold("question").alias("question_key"))

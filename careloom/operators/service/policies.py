@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.core.relational import latest_per_key
 
+# The name that all versions of the policy on returned devices share.
 RETURN_POLICY = "Device Return and Exchange Policy"
 
 # Periods are matched year by year. Years outside this span share the bucket at its nearer end.

@@ -90,7 +90,7 @@ def stream_trace_metrics(
     workspace = Workspace(spark, output_dir)
     monitor = LoadMonitor(workspace)
     monitor.follow(_arriving_rows(data_dir, "traces", workspace, landing_dir, figures_only=True)).awaitTermination()
-    return monitor.table.read()
+    return monitor.read()
 
 
 def stream_closed_windows(

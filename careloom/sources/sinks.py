@@ -15,6 +15,7 @@ from careloom.sources.versioned import Version, VersionedFolder, clustered
 
 ROWS = "rows"
 QUARANTINE = "quarantine"
+UPSERTS = "upserts"
 
 # Up to this share of an upserted table's size, its changes count as few.
 FEW_CHANGES = 0.1
@@ -39,7 +40,10 @@ class Workspace:
 
     def read(self, name: str, table: str = ROWS) -> DataFrame:
         """What was last published under a name; ``QUARANTINE`` gives the rows that were set aside."""
-        return self.folder(name).current().read(table)
+        version = self.folder(name).current()
+        if UPSERTS in version.folders:
+            raise ValueError(f"{name} holds unmerged changes; read it through the UpsertTable that writes it.")
+        return version.read(table)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -77,15 +81,20 @@ class AppendOnlyTable:
         """Whether the table has been created."""
         return storage.exists(self.spark, self._schema_path)
 
-    def create_if_absent(self, schema: str) -> None:
-        """Note the table's columns, so that it can be read even while it has no rows."""
+    def declare(self, schema: StructType) -> None:
+        """Note the table's columns if it is new, so that it can be read even while it has no rows."""
         if not self.exists():
-            storage.create_text(self.spark, self._schema_path, schema)
+            storage.create_text(self.spark, self._schema_path, schema.toNullable().toDDL())
+
+    def schema(self) -> StructType:
+        """The columns that the table was created with."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+        return StructType.fromDDL(storage.read_text(self.spark, self._schema_path))
 
     def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
         """All rows, or those of the given days, in which case no other day's files are even listed."""
-        schema = StructType.fromDDL(storage.read_text(self.spark, self._schema_path))
-        paths = [self.path]
+        schema, paths = self.schema(), [self.path]
         if days is not None:
             wanted = {f"{self.day_column}={day or _NULL_PARTITION}" for day in days}
             present = wanted.intersection(storage.list_names(self.spark, self.path))
@@ -110,13 +119,15 @@ class AppendOnlyTable:
 
     def append_if_any(self, rows: DataFrame) -> None:
         """``append`` for rows that are cheap to read and often none, so that no empty files pile up."""
-        self.create_if_absent(rows.schema.toNullable().toDDL())
+        self.declare(rows.schema)
         if not rows.isEmpty():
             self.append(rows)
 
     def write(self, new_rows: DataFrame) -> None:
         """Store rows that were derived from ``unseen`` ones."""
-        self.create_if_absent(new_rows.schema.toNullable().toDDL())
+        self.declare(new_rows.schema)
+        if set(new_rows.columns) != set(self.schema().names):
+            raise ValueError(f"{self.path} has the columns {self.schema().names}, not {new_rows.columns}.")
         layout = [self.day_column] if self.day_column else []
         clustered(new_rows, layout).write.parquet(self.path, mode="append", partitionBy=layout)
 
@@ -139,7 +150,13 @@ class UpsertTable:
         """Start the table from rows that already have one row per key."""
         if self.folder.latest() is None:
             with self.folder.replace() as version:
-                version.write(ROWS, rows)
+                version.write(UPSERTS, rows)
+
+    def declare(self, schema: StructType) -> None:
+        """Note the table's columns if it is new, so that it can be read before the first upsert."""
+        if self.folder.latest() is None:
+            with self.folder.replace() as version:
+                version.declare(UPSERTS, schema)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows in. A stream passes its ``batch_id``, so that a replayed batch is not applied twice."""
@@ -147,21 +164,21 @@ class UpsertTable:
         if batch_id is not None and applied is not None and applied.properties.get("batch_id") == batch_id:
             return
         with self.folder.extend() as version:
-            version.write(ROWS, self.merge(rows))
+            version.write(UPSERTS, self.merge(rows))
             if batch_id is not None:
                 version.properties["batch_id"] = batch_id
-            if len(version.folders[ROWS]) > self.max_folders:
+            if len(version.folders[UPSERTS]) > self.max_folders:
                 self._merge_folders(version, self._first_small_folder(version))
 
     def read(self) -> DataFrame:
         """One row per key. While the changes are few, only the rows that they touch are merged."""
         version = self.folder.current()
-        base_size, *change_sizes = version.sizes(ROWS)
-        if not change_sizes:
-            return version.read(ROWS)
+        if len(version.folders[UPSERTS]) <= 1:
+            return version.read(UPSERTS)
+        base_size, *change_sizes = version.sizes(UPSERTS)
         if sum(change_sizes) > base_size * FEW_CHANGES:
-            return self.merge(version.read(ROWS))
-        base, changes = version.read(ROWS, stop=1), version.read(ROWS, start=1)
+            return self.merge(version.read(UPSERTS))
+        base, changes = version.read(UPSERTS, stop=1), version.read(UPSERTS, start=1)
         untouched, touched = (base.join(changes, self.key, how) for how in ("left_anti", "left_semi"))
         return untouched.unionByName(self.merge(touched.unionByName(changes))).select(*base.columns)
 
@@ -172,11 +189,11 @@ class UpsertTable:
 
     def _first_small_folder(self, version: Version) -> int:
         """The oldest folder that the later ones outweigh. Larger ones are not worth rewriting yet."""
-        sizes = version.sizes(ROWS)
+        sizes = version.sizes(UPSERTS)
         small = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
         return next(small, len(sizes) - 2)
 
     def _merge_folders(self, version: Version, start: int) -> None:
-        merged = self.merge(version.read(ROWS, start))
-        version.folders[ROWS] = version.folders[ROWS][:start]
-        version.write(ROWS, merged)
+        merged = self.merge(version.read(UPSERTS, start))
+        version.folders[UPSERTS] = version.folders[UPSERTS][:start]
+        version.write(UPSERTS, merged)

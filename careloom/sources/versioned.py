@@ -51,6 +51,11 @@ class Version:
         schema = StructType.fromJson(self.schemas[table])
         return self.spark.read.schema(schema).parquet(*self.paths(table)[start:stop]).select(*schema.names)
 
+    def declare(self, table: str, schema: StructType) -> None:
+        """Set a table's columns, creating it without rows if need be."""
+        self.folders.setdefault(table, [])
+        self.schemas[table] = schema.jsonValue()
+
     def write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), max_file_rows: int = 0
     ) -> DataFrame:
@@ -74,8 +79,8 @@ class Version:
             self._record(name, subfolder, StructType([rows.schema[column] for column in own_columns]))
 
     def _record(self, table: str, folder: str, schema: StructType) -> None:
-        self.folders.setdefault(table, []).append(folder)
-        self.schemas[table] = schema.jsonValue()
+        self.declare(table, schema)
+        self.folders[table].append(folder)
 
 
 @dataclass(frozen=True)

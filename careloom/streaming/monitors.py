@@ -6,24 +6,19 @@ instead check arrivals against a table laid out by day, of which a batch reads o
 
 from __future__ import annotations
 
-import math
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from careloom.functions.clock import as_utc_instant, as_utc_time, day_of
-from careloom.operators.core.relational import latest_per_key
+from careloom.functions.clock import day_of
 from careloom.operators.evaluation.datasets import newest_expectations, with_record
 from careloom.operators.evaluation.scoring import Scorers, score_columns
-from careloom.operators.monitoring.metrics import latency_figures, request_counts, request_facts, window_metrics
+from careloom.operators.monitoring import windows
+from careloom.operators.monitoring.metrics import request_facts
 from careloom.sources.sinks import AppendOnlyTable, UpsertTable, Workspace
 from careloom.sources.storage import materialize
 from careloom.streaming import runner
 
-_WINDOW_KEY = ["window_start", "app_version"]
-
 
 class QualityMonitor:
     """One row of scores per trace."""
@@ -37,40 +32,49 @@ class QualityMonitor:
     ) -> StreamingQuery:
         """Score each trace of a stream that has no scores yet, against the evaluation records as they are now."""
         expectations = materialize(newest_expectations(records))
-        scores = score_columns(scorers)
-
-        def score(batch: DataFrame, _: int) -> None:
-            unseen = with_record(self.table.unseen(batch), expectations)
-            self.table.write(unseen.select("trace_id", "ts", "app_version", *scores, "trace_date"))
+        dated = traces.withColumn("trace_date", day_of("ts"))
+        columns = ["trace_id", "ts", "app_version", *score_columns(scorers), "trace_date"]
 
-        return runner.start(traces.withColumn("trace_date", day_of("ts")), self.checkpoint, score, interval)
+        def scored(rows: DataFrame) -> DataFrame:
+            return with_record(rows, expectations).select(*columns)
 
+        def store_scores(batch: DataFrame, _: int) -> None:
+            self.table.write(scored(self.table.unseen(batch)))
 
-def _most_complete(metrics: DataFrame) -> DataFrame:
-    return latest_per_key(metrics, _WINDOW_KEY, ["n_requests"])
+        self.table.declare(scored(dated).schema)
+        return runner.start(dated, self.checkpoint, store_scores, interval)
 
 
 class LoadMonitor:
     """Requests, errors, tokens and latency per sliding window and app version, late traces included."""
 
-    def __init__(self, workspace: Workspace, length_minutes: int = 60, slide_minutes: int = 30) -> None:
-        self.length_minutes, self.slide_minutes = length_minutes, slide_minutes
+    def __init__(self, workspace: Workspace, length: str = "1 hour", slide: str = "30 minutes") -> None:
+        self.length, self.slide = length, slide
         self.checkpoint = workspace.path("checkpoints", "window_metrics")
         self.requests = AppendOnlyTable(workspace.spark, workspace.path("request_facts"), ["trace_id"], "trace_date")
-        self.table = UpsertTable(workspace.folder("window_metrics"), "window_start", _most_complete)
+        self.sums = UpsertTable(workspace.folder("window_metrics"), "window_start", windows.add_sums)
 
     def follow(self, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of traces."""
-        return runner.start(request_facts(traces).drop("user_id"), self.checkpoint, self._update, interval)
+        requests = request_facts(traces).drop("user_id")
+        self.sums.declare(self._window_sums(requests).schema)
+        return runner.start(requests, self.checkpoint, self._update, interval)
+
+    def read(self) -> DataFrame:
+        """One row per window and app version."""
+        return windows.figures(self.sums.read())
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the requests that are new to their windows.
+
+        Each is stored with the batch that brought it, so a batch that is handed over again still knows its own.
+        """
+        self.requests.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        own = self.requests.read(self.requests.days_of(batch)).where(F.col("batch_id") == batch_id)
+        self.sums.upsert(self._window_sums(own), batch_id)
 
-    def _update(self, batch: DataFrame, _: int) -> None:
-        """Store the new requests, then recount the windows that they fall in. Both steps can be repeated."""
-        self.requests.append(batch)
-        reach = math.ceil(self.length_minutes / (24 * 60))
-        days = {day + timedelta(shift) for day in self.requests.days_of(batch) for shift in range(-reach, reach + 1)}
-        recounted = window_metrics(self.requests.read(sorted(days)), self.length_minutes, self.slide_minutes)
-        touched = window_metrics(batch, self.length_minutes, self.slide_minutes).select("window_start").distinct()
-        self.table.upsert(recounted.join(touched, "window_start"))
+    def _window_sums(self, requests: DataFrame) -> DataFrame:
+        return windows.window_sums(windows.with_instant(requests), self.length, self.slide)
 
 
 def live_metrics(
@@ -81,10 +85,5 @@ def live_metrics(
     State is bounded by a watermark, so a trace that is more than ``lateness`` behind the newest may be left out.
     In append mode a window is emitted once, when the watermark has passed its end.
     """
-    requests = request_facts(traces).withColumn("ts", as_utc_instant("ts")).withWatermark("ts", lateness)
-    windows = (
-        requests.dropDuplicates(["trace_id", "ts"])
-        .groupBy(F.window("ts", length, slide), "app_version")
-        .agg(*request_counts(), *latency_figures())
-    )
-    return windows.select(as_utc_time("window.start").alias("window_start"), *windows.columns[1:])
+    requests = windows.with_instant(request_facts(traces)).withWatermark("instant", lateness)
+    return windows.figures(windows.window_sums(requests.dropDuplicates(["trace_id", "instant"]), length, slide))

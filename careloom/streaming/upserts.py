@@ -29,6 +29,7 @@ class LatestInteractions:
 
     def follow(self, interactions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of the service queue."""
+        self.table.declare(latest_per_customer(interactions).schema)
         return runner.start(interactions, self.checkpoint, self.table.upsert, interval)
 
 
@@ -57,6 +58,7 @@ class InvoiceRegister:
     ) -> StreamingQuery:
         """Follow a stream of invoice files. ``logged`` and ``decoder`` are those of ``parse_files``."""
         replies = materialize(logged)
+        self.table.declare(register_entries(describe_invoices(parse_files(files, replies))).schema)
 
         def register(batch: DataFrame, batch_id: int) -> None:
             described = describe_invoices(parse_files(batch, replies, decoder))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from careloom.operators.core.relational import latest_per_key
 from careloom.sources import storage
-from careloom.sources.sinks import ROWS, AppendOnlyTable, UpsertTable
+from careloom.sources.sinks import ROWS, UPSERTS, AppendOnlyTable, UpsertTable
 from careloom.sources.tables import MAX_SPREAD, load_table
 from tests.helpers import keyed, plan_of, rows_of, settings, stopping_before_commit, write_rows
 
@@ -75,6 +75,8 @@ def test_appends_take_each_key_once_and_days_read_alone(spark, workspace):
     assert rows_of(table.read([second, None]), "id") == [(2,), (4,)]
     assert {Path(path).parent.name for path in table.read([second]).inputFiles()} == {"day=2025-05-02"}
     assert table.read([date(2000, 1, 1)]).count() == 0
+    with pytest.raises(ValueError, match="has the columns"):
+        table.append(table.read().withColumn("extra", F.lit(1)))
 
 
 def test_upserts_survive_replays_and_merging_of_folders(spark, workspace):
@@ -86,14 +88,16 @@ def test_upserts_survive_replays_and_merging_of_folders(spark, workspace):
 
     table = UpsertTable(workspace.folder("counts"), "id", merge, max_folders=3)
     table.create_if_absent(rows(50_000, 0))
-    (base,) = table.folder.current().folders[ROWS]
+    (base,) = table.folder.current().folders[UPSERTS]
     for step in (1, 2, 2, 3, 4):
         table.upsert(rows(step, step), batch_id=step)
 
-    folders = table.folder.current().folders[ROWS]
+    folders = table.folder.current().folders[UPSERTS]
     assert len(folders) <= 3 and folders[0] == base
     expected = {0: (4, 5), 1: (4, 4), 2: (4, 3), 3: (4, 2), 4: (0, 1)}
     assert keyed(table.read().where("id < 5"), "id", "step", "total") == expected
+    with pytest.raises(ValueError, match="unmerged changes"):
+        workspace.read("counts")
 
     table.compact()
     assert "Exchange" not in plan_of(table.read())

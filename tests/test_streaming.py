@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from careloom.operators.service.customers import latest_per_customer
 from careloom.plans.directory import all_jobs
 from careloom.plans.streams import jobs
+from careloom.sources.sinks import UpsertTable
 from careloom.sources.tables import SCHEMAS, load_table, stream_table
 from careloom.streaming import runner
-from careloom.streaming.upserts import CurrentTickets, InvoiceRegister
+from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestInteractions
 from tests.helpers import assert_matches_sql, at, keyed, rows_of, settings, write_files, write_rows
 from tests.odd_tables import OddTables
 
@@ -59,6 +60,39 @@ def test_overlapping_deliveries_and_a_crash_give_the_batch_result(spark, data, w
     assert_matches_sql(run(rows[:80], 3), name, data.dir)
 
 
+def test_traces_stored_just_before_a_crash_are_still_counted_once(spark, data, workspace):
+    data.put(traces=OddTables(seed=8).tables()["traces"])
+    with patch.object(UpsertTable, "upsert", side_effect=InterruptedError), pytest.raises(StreamingQueryException):
+        jobs.stream_trace_metrics(spark, data.dir, workspace.root)
+    assert_matches_sql(jobs.stream_trace_metrics(spark, data.dir, workspace.root), "stream_trace_metrics", data.dir)
+
+
+def test_a_stream_can_keep_running(spark, workspace, tmp_path):
+    def deliver(number):
+        row = {"interaction_id": number, "name": "Kim"}
+        write_rows(tmp_path / f"outgoing/{number}.parquet", "cust_service_data", [row])
+        (tmp_path / f"landing/{number}.parquet").hardlink_to(tmp_path / f"outgoing/{number}.parquet")
+
+    (tmp_path / "landing").mkdir()
+    latest = LatestInteractions(workspace)
+    query = latest.follow(stream_table(spark, f"{tmp_path}/landing", SCHEMAS["cust_service_data"]), "1 second")
+    try:
+        for number in (1, 2):
+            deliver(number)
+            # The first wait may end on a look at the folder from just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(latest.table.read(), "interaction_id") == [(number,)]
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_first_run_with_nothing_landed_gives_an_empty_table(spark, data, tmp_path, name):
+    (tmp_path / "landing").mkdir()
+    assert all_jobs()[name](spark, data.dir, landing_dir=f"{tmp_path}/landing").collect() == []
+
+
 @pytest.mark.parametrize("name", ["stream_ticket_upsert", "stream_invoice_register"])
 def test_a_backfill_that_crashes_resumes_to_the_batch_result(spark, data, workspace, name):
     job = all_jobs()[name]
