@@ -15,7 +15,7 @@ from careloom.operators.models import dry_run
 from careloom.operators.models.call_log import PARSER, successful_calls
 from careloom.operators.models.inference import Backends, Model
 from careloom.plans.inputs import load_invoices, load_parsed_invoices
-from careloom.sources.files import read_folder
+from careloom.sources.folders import read_folder
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import load_table
 

@@ -24,16 +24,8 @@ from careloom.operators.ingest.revisions import ARTICLE_KIND, RevisedTable
 from careloom.operators.ingest.staging import Volume
 from careloom.sources.catalog import namespace_for, write_table
 from careloom.sources.csv_records import csv_files
-from careloom.sources.files import (
-    ARTICLES,
-    AUDIO,
-    INVOICES,
-    TICKETS,
-    load_collection,
-    read_folder,
-    read_whole_folder,
-    under,
-)
+from careloom.sources.files import ARTICLES, AUDIO, INVOICES, TICKETS, load_collection, under
+from careloom.sources.folders import read_folder
 from careloom.sources.sinks import Workspace
 from careloom.sources.storage import materialize
 from careloom.sources.tables import load_table
@@ -43,7 +35,7 @@ from careloom.sources.text_records import parse_articles, parse_tickets
 def _csv_exports(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
     if folder is None:
         return csv_files(load_table(spark, data_dir, "data_files", spread=True), table)
-    return read_folder(spark, folder, "*.csv").withColumn("table_name", F.lit(table))
+    return read_folder(spark, folder, "*.csv", prefix=f"csv/{table}/").withColumn("table_name", F.lit(table))
 
 
 def _overwrite(rows: DataFrame, table: str, namespace: str | None, workspace: Workspace) -> DataFrame:
@@ -130,7 +122,7 @@ def setup_stage_volumes(
     if folder is None:
         files = load_table(spark, data_dir, "data_files")
     else:
-        files = materialize(read_whole_folder(spark, folder, pattern))
+        files = materialize(read_folder(spark, folder, pattern, hidden=True))
     workspace = Workspace(spark, output_dir)
 
     def stage(name: str) -> DataFrame:

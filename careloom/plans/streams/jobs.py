@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.operators.evaluation.scoring import Scorers, quality_scorers
 from careloom.operators.models.call_log import PARSER
 from careloom.plans.inputs import load_replies
-from careloom.sources.files import INVOICES, TICKETS, is_under, stream_folder
+from careloom.sources.files import INVOICES, TICKETS, is_under
+from careloom.sources.folders import stream_folder
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import SCHEMAS, TRACE_FIGURES_SCHEMA, load_table, stream_table, table_path
 from careloom.streaming.monitors import LoadMonitor, QualityMonitor, live_metrics

@@ -6,27 +6,18 @@ far fewer files. The jobs take either.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from pathlib import Path
-from urllib.parse import urlparse
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName, as_column
-from careloom.sources import storage
-from careloom.sources.tables import SCHEMAS, file_stream, load_table
+from careloom.sources.folders import read_folder
+from careloom.sources.tables import load_table
 
 ARTICLES = "knowledge_base"
 TICKETS = "support_tickets"
 INVOICES = "invoice"
 AUDIO = "audio"
 
-_LISTING = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("modified_at", pa.timestamp("us"))])
-
 
 def utf8_text(content: ColumnOrName) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -53,71 +44,6 @@ def under(files: DataFrame, collection: str) -> DataFrame:
     return files.where(is_under(collection))
 
 
-def _as_collection(scanned: DataFrame, root: str, prefix: str) -> DataFrame:
-    base = storage.qualified_path(scanned.sparkSession, root).rstrip("/") + "/"
-    return scanned.select(
-        F.concat(F.lit(prefix), F.substr("path", F.lit(len(base) + 1))).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
-def read_folder(spark: SparkSession, root: str, pattern: str = "*", prefix: str = "") -> DataFrame:
-    """The files of a folder tree whose names match ``pattern``, with paths relative to it after ``prefix``.
-
-    Spark's reader passes over empty files and names that start with ``_`` or ``.``; ``read_whole_folder``
-    does not.
-    """
-    scanned = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_collection(scanned, root, prefix)
-
-
-def stream_folder(spark: SparkSession, root: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
-    """``read_folder`` as a stream of the files that land."""
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    scanned = file_stream(spark, files_per_batch).load(root, "binaryFile", schema, recursiveFileLookup=True)
-    return _as_collection(scanned, root, prefix)
-
-
-def read_whole_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Like ``read_folder``, but with empty and hidden files, and times in UTC.
-
-    Executors list the tree level by level and then read the files. ``root`` is a path or URI that PyArrow opens.
-    """
-    uri = root.rstrip("/") if urlparse(root).scheme else Path(root).absolute().as_uri()
-
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                children = [
-                    {
-                        "path": f"{folder}/{entry.base_name}",
-                        "is_folder": not entry.is_file,
-                        "modified_at": entry.mtime,
-                    }
-                    for entry in file_system.get_file_info(fs.FileSelector(base + folder))
-                    if entry.type == fs.FileType.Directory or (entry.is_file and fnmatchcase(entry.base_name, pattern))
-                ]
-                yield pa.RecordBatch.from_pylist(children, _LISTING)
-
-    def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for index, path in enumerate(batch["path"].to_pylist()):
-                with file_system.open_input_file(f"{base}/{path}") as source:
-                    yield batch.slice(index, 1).append_column("content", pa.array([source.read()], pa.binary()))
-
-    tasks = spark.sparkContext.defaultParallelism
-    listing_schema = "path string, is_folder boolean, modified_at timestamp_ntz"
-    level = listing = spark.createDataFrame([("", True, None)], listing_schema)
-    while not (folders := level.where("is_folder")).isEmpty():
-        level = storage.materialize(folders.repartition(tasks).mapInArrow(list_children, listing_schema))
-        listing = listing.unionByName(level)
-    files = listing.where(~F.col("is_folder")).select(F.substr("path", F.lit(2)).alias("path"), "modified_at")
-    return files.repartition(tasks).mapInArrow(read_contents, SCHEMAS["data_files"])
-
-
 def load_collection(
     spark: SparkSession, data_dir: str, collection: str, folder: str | None = None, spread: bool = True
 ) -> DataFrame:

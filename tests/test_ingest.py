@@ -19,7 +19,7 @@ from careloom.operators.ingest.csv_loads import FILES, AppendedCsvTable
 from careloom.operators.ingest.revisions import ARTICLE_KIND, RevisedTable
 from careloom.operators.ingest.staging import Volume
 from careloom.plans.ingest import jobs
-from careloom.sources import catalog, csv_records, files
+from careloom.sources import catalog, csv_records
 from careloom.sources.sinks import QUARANTINE
 from tests.helpers import assert_same_rows, at, file_row, keyed, rows_of, stopping_before_commit, write_files
 
@@ -172,7 +172,7 @@ def test_manifest_load_infers_types_and_replaces_columns(spark, data, workspace,
         "N_8": ("string", 1, 1),
     }
     assert catalog.scan_table(spark, "spark_catalog.manifest_load", "sales").count() == 2
-    assert rows_of(workspace.read("csv_records", QUARANTINE), "path", "reason") == [("b.csv", "schema_mismatch")]
+    assert keyed(workspace.read("csv_records", QUARANTINE), "path", "reason") == {"csv/sales/b.csv": "schema_mismatch"}
 
 
 def test_a_table_without_records_and_with_an_odd_name_still_loads(spark, data):
@@ -231,13 +231,6 @@ def test_staging_a_real_tree_keeps_every_name_and_byte(spark, data, workspace, t
     assert list(staged(pattern="*.mp3")) == ["audio/2025/a 100%é.mp3"]
 
 
-def test_folders_are_read_with_relative_unescaped_paths(spark, tmp_path):
-    root = write_files(tmp_path / "in 1%", {"a b/ü%20.txt": "x", "c.md": "y"})
-    assert keyed(files.read_folder(spark, root, "*.txt", prefix="top/"), "path", "content") == {
-        "top/a b/ü%20.txt": b"x"
-    }
-
-
 def test_article_folder_is_laid_out_by_type_and_category(spark, data, workspace, tmp_path):
     lines = ["\ufeffID: KB-1", "Type: FAQ", "Category: Billing", "Title: A: b", "Tags: x, ,y,x", "---", "Body", "---"]
     article = "\r\n".join(lines) + "\r\n"
