@@ -46,8 +46,7 @@ def uncovered_good_answers(traces: DataFrame, feedback: DataFrame, records: Data
     newest = latest_per_key(
         liked.withColumn("question_key", fold("question")), ["question_key"], ["ts", "trace_id"], n_traces=F.count("*")
     )
-    covered = with_question(records).groupBy("question_key").agg(F.count("*").alias("n_records"))
-    return newest.join(covered, "question_key", "left").where(F.col("n_records").isNull()).drop("n_records")
+    return newest.join(with_question(records).select("question_key").distinct(), "question_key", "left_anti")
 
 
 def as_records(answers: DataFrame, dataset: str, version: int) -> DataFrame:

@@ -33,8 +33,8 @@ from careloom.sources.storage import materialize
 
 # Up to this many distinct texts on one side, ranking all tokens by rarity costs more than it can save.
 SMALL_SIDE = 100_000
-# A joined candidate costs about as much as 500 pairs in a tile.
-MAX_CANDIDATE_SHARE = 0.002
+# A joined candidate costs about as much as 250 pairs in a tile.
+MAX_CANDIDATE_SHARE = 0.004
 
 
 def similar_texts(

@@ -68,20 +68,11 @@ def unfiled_issues(
         F.min("date_time").alias("first_reported"),
         F.max_by("issue_description", "interaction_id").alias("body"),
     )
-    # Spark drops a ``distinct`` under an anti-join, so this counts instead to keep a hot fault to one row.
-    filed = (
-        tickets.select("customer_id", F.explode(error_codes("description", prefixes)).alias("code"))
-        .groupBy("customer_id", "code")
-        .agg(F.count("*").alias("n_tickets"))
-    )
-    return (
-        faults.join(filed, ["customer_id", "code"], "left")
-        .where(F.col("n_tickets").isNull())
-        .select(
-            F.concat_ws(":", "customer_id", "code").alias("issue_key"),
-            "n_reports",
-            "first_reported",
-            F.format_string("%s reported by customer %s", "code", "customer_id").alias("title"),
-            "body",
-        )
+    filed = tickets.select("customer_id", F.explode(error_codes("description", prefixes)).alias("code")).distinct()
+    return faults.join(filed, ["customer_id", "code"], "left_anti").select(
+        F.concat_ws(":", "customer_id", "code").alias("issue_key"),
+        "n_reports",
+        "first_reported",
+        F.format_string("%s reported by customer %s", "code", "customer_id").alias("title"),
+        "body",
     )

@@ -10,6 +10,7 @@ from careloom.functions.fields import iso_date
 from careloom.operators.core.relational import compute_once, lookup, without_repeats
 from careloom.operators.service.customers import is_return
 from careloom.operators.service.policies import RETURN_POLICY, current_policy_terms, with_policy_in_force
+from careloom.sources.storage import materialize
 
 LOOKBACK_DAYS = 365
 
@@ -35,11 +36,8 @@ def _verdict(days_held: Column) -> Column:
 
 def decide_returns(interactions: DataFrame, policies: DataFrame, policy: str = RETURN_POLICY) -> DataFrame:
     """Decide every return under the policy in force at purchase, with fee and refund where it is eligible."""
-    returns = without_repeats(
-        interactions.where(is_return()),
-        *("interaction_id", "name", "purchased_on", "price", "defective"),
-        day_of("date_time").alias("day"),
-    )
+    dated = interactions.where(is_return()).withColumn("day", day_of("date_time"))
+    returns = materialize(without_repeats(dated, "interaction_id", "name", "day", "purchased_on", "price", "defective"))
     history = (
         returns.dropna(subset=["name", "day"])
         .groupBy("name", "day")

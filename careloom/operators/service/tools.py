@@ -1,7 +1,7 @@
 """The assistant's data tools as SQL table functions, for agents and analysts who speak SQL.
 
 They are written in SQL so that Catalyst inlines them: a ``LATERAL`` call for a whole table of names becomes
-one aggregate and one join. Spark resolves a table function only by its bare name, so they are temporary
+joins and an aggregate. Spark resolves a table function only by its bare name, so they are temporary
 functions, registered once per session.
 """
 
@@ -133,12 +133,6 @@ def list_tools(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "name string, parameters string, returns string, description string")
 
 
-def call_order_history(customers: DataFrame) -> DataFrame:
-    """What the registered ``get_order_history`` gives for each distinct ``name`` of a table."""
-    statement = "SELECT name, history.* FROM {names} JOIN LATERAL get_order_history(name) AS history"
-    return customers.sparkSession.sql(statement, names=customers.select("name").distinct())
-
-
 def call_all_tools(requests: DataFrame) -> DataFrame:
     """Call the four registered tools for every request in one statement, and sum up what they return."""
     return requests.sparkSession.sql(_CALL_ALL_TOOLS, requests=requests)

@@ -45,11 +45,13 @@ def customer_interactions(spark: SparkSession, data_dir: str, user_name: str | N
 
 
 def order_history(spark: SparkSession, data_dir: str, today: date | None = REPORT_DATE) -> DataFrame:
-    """Publish the SQL table function ``get_order_history(user_name)`` and call it for every customer."""
-    namespace = attach_data_dir(spark, data_dir, ["cust_service_data"])
-    tools.register_tools(spark, namespace, ["get_order_history"], today)
-    histories = tools.call_order_history(_queue(spark, data_dir))
-    return histories.select("name", "issue_category", "returns_last_12_months", "todays_date")
+    """Publish the SQL table function ``get_order_history(user_name)``, and give its answer for every customer.
+
+    That answer is one aggregate here. A ``LATERAL`` call for all names gives the same rows, but reads the queue
+    three times.
+    """
+    tools.register_tools(spark, attach_data_dir(spark, data_dir, ["cust_service_data"]), ["get_order_history"], today)
+    return customers.order_histories(_queue(spark, data_dir), today)
 
 
 def returns_trailing(spark: SparkSession, data_dir: str, as_of: date | None = PERIOD_END) -> DataFrame:

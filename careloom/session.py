@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     # A model reply that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every expression makes large plans several times slower to build.
+    # Recording a call site for every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Passes and micro-batches repeat more generated code than the default of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

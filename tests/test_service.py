@@ -108,6 +108,13 @@ def test_sql_tools_give_the_same_rows_as_the_operators(spark, sample_dir):
     assert all(keyed(tools.list_tools(spark), "name", "description")[call.split("(")[0]] for call in from_code)
 
 
+def test_the_order_history_report_is_what_the_published_function_gives_for_each_name(spark, sample_dir):
+    report = jobs.order_history(spark, sample_dir)
+    names = load_table(spark, sample_dir, "cust_service_data").select("name").distinct()
+    called = spark.sql("SELECT * FROM {names} JOIN LATERAL get_order_history(name)", names=names)
+    assert rows_of(called, *report.columns) == rows_of(report)
+
+
 def test_quotes_in_names_are_values(spark, data):
     name, policy = "x' OR name <> '", "Tom's \\ {policy}"
     queue = [{"interaction_id": 1, "name": name}, {"interaction_id": 2, "name": "other"}]
