@@ -70,6 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     known = _parameters(job)
     if unknown := sorted(given.keys() - known.keys()):
         parser.error(f"{arguments.job} does not take {', '.join(unknown)}; it takes: {', '.join(known) or 'nothing'}")
+    if any(text.startswith("@") for text in given.values()):
+        # A module that defines scorers builds columns as it is imported, which takes a session.
+        get_session(arguments.master)
     try:
         options = {name: _value(text, known[name]) for name, text in given.items()}
     except (ValueError, ImportError, AttributeError) as error:

@@ -7,10 +7,11 @@ per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName
@@ -21,6 +22,32 @@ _KEY = "_key"
 _SLICE = "_slice"
 
 
+class _Scan(NamedTuple):
+    """What a row finds in its ``own`` slice, what is ``carried`` into that slice, and how the two combine."""
+
+    own: Column
+    carried: Column
+    combine: Callable[[Column, Column], Column]
+
+
+def _running_sum(value: Column, inside: WindowSpec, across: WindowSpec) -> _Scan:
+    return _Scan(
+        own=F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)),
+        carried=F.sum(F.sum(value)).over(across.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def _next_value(value: Column, inside: WindowSpec, across: WindowSpec, position: Column) -> _Scan:
+    # The struct tells a next row whose value is null from no next row.
+    boxed = F.struct(value.alias("value"))
+    return _Scan(
+        own=F.lead(boxed).over(inside),
+        carried=F.lead(F.min_by(boxed, position)).over(across),
+        combine=lambda own, carried: F.coalesce(own, carried)["value"],
+    )
+
+
 @dataclass(frozen=True)
 class SlicedRows:
     """Rows in a total order within each key, with the slice of each."""
@@ -50,23 +77,14 @@ class SlicedRows:
         """
         inside = Window.partitionBy(_KEY, _SLICE).orderBy(*self.order)
         across = Window.partitionBy(_KEY).orderBy(_SLICE)
-        per_slice, from_other_slices, local, combined = [], [], {}, {}
-        for name, value in (running_sums or {}).items():
-            carried = f"_carried_{name}"
-            per_slice.append(F.sum(value).alias(name))
-            from_other_slices.append(F.sum(name).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(carried))
-            local[name] = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-            combined[name] = F.col(name) + F.coalesce(carried, F.lit(0))
+        scans = {name: _running_sum(value, inside, across) for name, value in (running_sums or {}).items()}
         for name, value in (next_values or {}).items():
-            # The struct tells a next row whose value is null from no next row.
-            carried, boxed = f"_carried_{name}", F.struct(value.alias("value"))
-            per_slice.append(F.min_by(boxed, F.struct(*self.order)).alias(name))
-            from_other_slices.append(F.lead(name).over(across).alias(carried))
-            local[name] = F.lead(boxed).over(inside)
-            combined[name] = F.coalesce(name, carried)["value"]
-
-        borders = self.rows.groupBy(_KEY, _SLICE).agg(*per_slice).select(_KEY, _SLICE, *from_other_slices)
-        joined = self.rows.withColumns(local).join(borders, [_KEY, _SLICE])
+            scans[name] = _next_value(value, inside, across, F.struct(*self.order))
+
+        carried = (scan.carried.alias(f"_carried_{name}") for name, scan in scans.items())
+        borders = self.rows.groupBy(_KEY, _SLICE).agg(*carried)
+        joined = self.rows.withColumns({name: scan.own for name, scan in scans.items()}).join(borders, [_KEY, _SLICE])
+        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         return joined.withColumns(combined).drop(*borders.columns)
 
 
@@ -94,7 +112,9 @@ def preceding_versions(
         versions.withColumns({"_time": F.col(version_time), "_is_version": F.lit(1)}), allowMissingColumns=True
     )
     at_equal_times = F.asc("_is_version") if strictly_before else F.desc("_is_version")
-    sliced = SlicedRows.by_range(time_line, [key], ["_time", at_equal_times, tie_order])
+    # The hash lets slices also cut through a crowd of facts that have the same time.
+    order = ["_time", at_equal_times, tie_order, F.xxhash64(*facts.columns)]
+    sliced = SlicedRows.by_range(time_line, [key], order)
     numbered = sliced.scan(running_sums={"_number": F.col("_is_version")})
 
     available = F.greatest(F.least(F.col("_number"), F.lit(count)), F.lit(1)).cast("int")

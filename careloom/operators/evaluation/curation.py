@@ -38,7 +38,7 @@ def uncovered_good_answers(traces: DataFrame, feedback: DataFrame, records: Data
     """For each question that no record has, its newest well-rated trace and the number of such traces."""
     answered = without_repeats(
         traces.where(F.col("error").isNull() & has_text("question") & has_text("answer")),
-        *("trace_id", "ts", "question"),
+        "trace_id", "ts", "question",
         F.col("answer").alias("expected_answer"),
         F.sort_array(F.array_distinct(F.array_compact("retrieved.doc_id"))).alias("expected_docs"),
     )

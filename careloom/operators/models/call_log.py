@@ -83,3 +83,12 @@ def fallback_outcomes(logs: DataFrame) -> DataFrame:
     )
     errors = F.when(F.col("winner").isNull(), F.array_join(failures, "; "))
     return tried.select("endpoint", "input_sha256", "winner.*", errors.alias("errors"))
+
+
+def live_fallback_outcomes(inputs: DataFrame, endpoint: str, model: Model) -> DataFrame:
+    """The same report for ``model_inputs`` that are sent to a model now, with its backends as the shapes."""
+    outcomes = model.ask(inputs).join(inputs.select("input_sha256").distinct(), "input_sha256")
+    names, attempt = F.lit([backend.name for backend in model.backends]), F.col("attempt")
+    shape = F.when(attempt.isNotNull(), F.element_at(names, attempt))
+    named = outcomes.withColumns({"endpoint": F.lit(endpoint), "shape": shape, "errors": F.col("error")})
+    return named.select("endpoint", "input_sha256", "attempt", "shape", "response", "errors")

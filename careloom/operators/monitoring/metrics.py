@@ -22,7 +22,7 @@ def request_counts() -> list[Column]:
 def request_facts(traces: DataFrame) -> DataFrame:
     """The figures of each trace that has a time, without its texts. Repeats are still in."""
     return traces.where(F.col("ts").isNotNull()).select(
-        *("trace_id", "ts", "app_version", "user_id", "latency_ms", "tokens"),
+        "trace_id", "ts", "app_version", "user_id", "latency_ms", "tokens",
         F.col("error").isNotNull().alias("failed"),
         day_of("ts").alias("trace_date"),
     )

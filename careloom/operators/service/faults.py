@@ -60,7 +60,7 @@ def unfiled_issues(
     """One tracker issue per customer and reported code that none of that customer's tickets describes."""
     reports = without_repeats(
         interactions.where(F.col("customer_id").isNotNull() & fold("issue_category").isin(*categories)),
-        *("interaction_id", "customer_id", "date_time", "issue_description"),
+        "interaction_id", "customer_id", "date_time", "issue_description",
         F.explode(error_codes("issue_description", prefixes)).alias("code"),
     )
     faults = reports.groupBy("customer_id", "code").agg(

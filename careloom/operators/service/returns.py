@@ -54,7 +54,7 @@ def decide_returns(interactions: DataFrame, policies: DataFrame, policy: str = R
         with_policy_in_force(with_history, policies, F.col("purchased_on"), policy)
         .withColumn("reason", F.when(days_held >= 0, _verdict(days_held)).otherwise("invalid_dates"))
         .select(
-            *("interaction_id", "prior_returns", "policy_id", "reason"),
+            "interaction_id", "prior_returns", "policy_id", "reason",
             F.when(is_paid_out, fee).try_cast("decimal(12,2)").alias("fee"),
             F.when(is_paid_out, F.greatest(price - fee, F.lit(0))).try_cast("decimal(12,2)").alias("refund"),
         )
@@ -98,7 +98,7 @@ def review_latest_returns(
         latest.withColumn("terms", current_policy_terms(policies, policy))
         .select("name", "day", "prior_returns", "request.*", "invoice.*", "terms.*")
         .select(
-            *("name", "interaction_id", "prior_returns", "invoice_path", "invoice_date"),
+            "name", "interaction_id", "prior_returns", "invoice_path", "invoice_date",
             days_held.alias("days_since_invoice"),
             "policy_id",
             F.when(days_held.isNull(), "no_invoice").otherwise(_verdict(days_held)).alias("decision"),

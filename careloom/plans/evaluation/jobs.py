@@ -42,7 +42,7 @@ def eval_dataset_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored = datasets.EvalDatasets(Workspace(spark, output_dir))
     stored.save(load_table(spark, data_dir, "eval_records"))
     return stored.load_all().select(
-        *("dataset", "version", "question_key", "record_id", "expectations"),
+        "dataset", "version", "question_key", "record_id", "expectations",
         size_or_zero("guidelines").alias("n_guidelines"),
         size_or_zero("tags").alias("n_tags"),
     )

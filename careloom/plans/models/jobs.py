@@ -1,7 +1,8 @@
 """Jobs around hosted language and speech models: what is sent to them, and what is made of their replies.
 
-A ``backend`` is one ``Backend`` or a list to try in order. Its replies are kept under ``output_dir``, so a run
-with the same folder repeats no call that succeeded.
+A ``backend`` is one ``Backend`` or a list to try in order, such as the request shapes that ``in_audio_shapes`` and
+``in_chat_shapes`` give. Its replies are kept under ``output_dir``, so a run with the same folder repeats no call
+that succeeded.
 """
 
 from __future__ import annotations
@@ -17,8 +18,15 @@ from careloom.functions.text import has_text
 from careloom.operators.core.relational import compute_once, preview, without_repeats
 from careloom.operators.enrichment.priority import assign_priorities, priority_prompt
 from careloom.operators.models import dry_run, language, speech
-from careloom.operators.models.call_log import ASSISTANT, PRIORITY, SPEECH, fallback_outcomes, successful_calls
-from careloom.operators.models.inference import Backends, Model
+from careloom.operators.models.call_log import (
+    ASSISTANT,
+    PRIORITY,
+    SPEECH,
+    fallback_outcomes,
+    live_fallback_outcomes,
+    successful_calls,
+)
+from careloom.operators.models.inference import Backends, Model, model_inputs
 from careloom.plans.inputs import load_replies
 from careloom.sources.catalog import attach_data_dir, scan_table
 from careloom.sources.files import AUDIO, load_collection
@@ -123,12 +131,17 @@ def model_text_rewrite(
     return workspace.publish("rewritten_texts", rewritten.drop("prompt"))
 
 
-def model_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every logged input, the first request shape that worked, or else the errors of all.
+def model_fallback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends | None = None
+) -> DataFrame:
+    """For every input, the first request shape that worked, or else the errors of all.
 
-    ``call_backends`` does the same with live backends.
+    The call log tells. With a list of assistant backends, these are tried on the waiting questions instead.
     """
-    return fallback_outcomes(load_table(spark, data_dir, "endpoint_logs"))
+    if backend is None:
+        return fallback_outcomes(load_table(spark, data_dir, "endpoint_logs"))
+    questions = model_inputs(load_table(spark, data_dir, "support_requests"), F.col("question"))
+    return live_fallback_outcomes(questions, ASSISTANT, Model(backend, Workspace(spark, output_dir)))
 
 
 def audio_payload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

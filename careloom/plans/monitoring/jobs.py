@@ -30,7 +30,7 @@ def trace_archive(
         archive.add(traces.where(F.col("trace_id") <= halfway), unique_name("run"))
     archive.add(traces, unique_name("run"))
     return archive.publish_in(namespace or namespace_for(workspace.root)).select(
-        *("trace_id", "trace_date", "app_version", "question", "prompt", "answer", "error"),
+        "trace_id", "trace_date", "app_version", "question", "prompt", "answer", "error",
         size_or_zero("retrieved").alias("n_retrieved"),
         F.concat_ws(",", "retrieved.doc_id").alias("doc_ids"),
     )

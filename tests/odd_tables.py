@@ -15,23 +15,23 @@ NAMES = ["Quorvane Fleet Desk", "Quorvane Fleet Desk", "Ana O'Neil", "ana o'neil
 CATEGORIES = ["Returns", "Returns", " RETURNS ", "Device Issue", "technical support", "(none)", "Billing", "", None]
 VERSIONS = ["v2", "v2", "v3", "v3", "", None]
 FRAGMENTS = [
-    *("router", "Router", "bill", "refund", "señal", "SEÑAL", "mi", "thanks", "angry", "urgent", "how", "order"),
-    *("ERR-7150", "err7150", "e-123", "BIL-123456", "xE-555", "_E-555_", "éE999é", "TICK-1", "TICK-12", "tick-3"),
-    *("a.b@example.com", "x@example.org+y@example.org", "IMEI 123456789", "imei 1234567890123456", "192.0.2.1"),
-    *("0000-1111 2222-3333", "(555) 555-0100", "é555-555-0101", "cus-12", "SUB-7x", "[MASKED]"),
-    *(".", "!!", " ,,", "?", "...", " ;", "\n", "\t", "  ", "\u00a0", "\u2028", "\r\n", "画面", "🙂", "\uffee"),
-    *("\nDevice: X1 ", "\ndevice:", "\nLOCATION:  Mill Lane", "{{name}}", "%s", "$1", "\\", '"', "KB-1"),
+    "router", "Router", "bill", "refund", "señal", "SEÑAL", "mi", "thanks", "angry", "urgent", "how", "order",
+    "ERR-7150", "err7150", "e-123", "BIL-123456", "xE-555", "_E-555_", "éE999é", "TICK-1", "TICK-12", "tick-3",
+    "a.b@example.com", "x@example.org+y@example.org", "IMEI 123456789", "imei 1234567890123456", "192.0.2.1",
+    "0000-1111 2222-3333", "(555) 555-0100", "é555-555-0101", "cus-12", "SUB-7x", "[MASKED]",
+    ".", "!!", " ,,", "?", "...", " ;", "\n", "\t", "  ", "\u00a0", "\u2028", "\r\n", "画面", "🙂", "\uffee",
+    "\nDevice: X1 ", "\ndevice:", "\nLOCATION:  Mill Lane", "{{name}}", "%s", "$1", "\\", '"', "KB-1",
 ]
 RARE_WORDS = [f"w{number}" for number in range(150)]
 INVOICE_LINES = [
-    *("# Invoice", "## Sold to", "####### deep", "#", "#  wide", "", "  ", "plain text", "\fsecond page", "\t| a |\r"),
-    *("Customer name: Ana O'Neil", "CUSTOMER NAME: Quorvane Fleet Desk ", "Customer name:", "Customer address: 1 Way"),
-    *("Invoice number: INV-1", "invoice number: INV-2", "Invoice date: 2024-06-01", "Invoice date: 2024-02-30"),
-    *("Invoice date: 2025-05-20", "Total amount: $1,010.00", "Total amount: 10.00", "Total amount: -$5.00"),
+    "# Invoice", "## Sold to", "####### deep", "#", "#  wide", "", "  ", "plain text", "\fsecond page", "\t| a |\r",
+    "Customer name: Ana O'Neil", "CUSTOMER NAME: Quorvane Fleet Desk ", "Customer name:", "Customer address: 1 Way",
+    "Invoice number: INV-1", "invoice number: INV-2", "Invoice date: 2024-06-01", "Invoice date: 2024-02-30",
+    "Invoice date: 2025-05-20", "Total amount: $1,010.00", "Total amount: 10.00", "Total amount: -$5.00",
 ]
 ITEM_LINES = [
-    *("| Case | 2 | $5.00 | $10.00 |", "|Phone|x|$1,000.00|$1,000.00", "| Credit | 99999999999 | -$5.00 | -$5.00 |"),
-    *("| Total | | | $10.00 |", "| Total | | | n/a |", "| short | 1 |", "| a | 1 | $1 | $1.0 | extra |", "| | | | |"),
+    "| Case | 2 | $5.00 | $10.00 |", "|Phone|x|$1,000.00|$1,000.00", "| Credit | 99999999999 | -$5.00 | -$5.00 |",
+    "| Total | | | $10.00 |", "| Total | | | n/a |", "| short | 1 |", "| a | 1 | $1 | $1.0 | extra |", "| | | | |",
 ]
 
 

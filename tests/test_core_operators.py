@@ -1,6 +1,7 @@
 """The skew-proof building blocks, against plain Python."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,16 @@ def test_preceding_versions_match_a_search_of_all_pairs(spark, strictly_before):
         assert rows_of(joined, "fact", "recency", "version") == expected
 
 
+def test_facts_that_share_key_and_time_are_still_sliced(spark):
+    facts = spark.range(8000).select(F.lit("hot").alias("key"), F.lit(5).alias("time"), "id")
+    versions = spark.createDataFrame([("hot", 1, "v1")], "key string, since int, version string")
+    spy = patch.object(SlicedRows, "scan", autospec=True, side_effect=SlicedRows.scan)
+    with settings(spark, MANY_SLICES), spy as scan:
+        joined = preceding_versions(facts, versions, "key", "time", "since", "version")
+    assert largest_share(scan.call_args.args[0].rows) < 1 / 4
+    assert rows_of(joined.groupBy("version").count()) == [("v1", 8000)]
+
+
 @pytest.mark.parametrize("final_links", [0, 40, 10_000])
 def test_components_are_exact_for_chains_cycles_and_hubs(spark, final_links):
     names = [f"n{number}" for number in range(900)]

@@ -147,8 +147,8 @@ def test_bad_records_are_quarantined_with_their_reasons(spark, data, workspace):
     plans = jobs.plans_csv_ingest(spark, data.put(data_files=exports), workspace.root)
     assert rows_of(plans) == [("P1", "A", "T", 5, 0, True, False, None, 'two\r\nlines, "quoted"', True, True)]
     assert [reason for *_, reason in rows_of(workspace.read("plans", QUARANTINE))] == [
-        *("no_plan_id", "bad_monthly_price", "bad_data_limit_gb", "bad_unlimited_calls", "field_count"),
-        *("schema_mismatch", "bad_encoding"),
+        "no_plan_id", "bad_monthly_price", "bad_data_limit_gb", "bad_unlimited_calls", "field_count",
+        "schema_mismatch", "bad_encoding",
     ]
     per_file = [reason for *_, reason in rows_of(workspace.read("plans", FILES))]
     assert per_file == [None, "schema_mismatch", "bad_encoding", "empty_file"]

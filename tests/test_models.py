@@ -36,6 +36,19 @@ def test_the_first_backend_that_succeeds_wins_and_all_errors_are_kept(spark, cal
     assert calls.new_calls() == [("one", "a"), ("one", "b"), ("one", "bc"), ("two", "b"), ("two", "bc")]
 
 
+def test_the_fallback_report_can_come_from_live_backends(spark, data, calls):
+    questions = ["a", "a", "b", "bc", None]
+    data.put(support_requests=[{"request_id": number, "question": text} for number, text in enumerate(questions)])
+    backends = [calls.backend("one", refusing("b", "first")), calls.backend("two", refusing("c", "second"))]
+    report = jobs.model_fallback(spark, data.dir, backend=backends)
+    assert report.dtypes == jobs.model_fallback(spark, data.dir).dtypes
+    assert rows_of(report, "attempt", "shape", "response", "errors") == [
+        (None, None, None, "one=refused; two=refused"),
+        (1, "one", "first", None),
+        (2, "two", "second", None),
+    ]
+
+
 def test_unreachable_backends_and_unusable_replies_fail_only_rows(spark):
     backends = [
         Backend("down", lambda: 1 / 0), Backend.of("mute", lambda _: None), Backend.of("odd", lambda _: "\ud800")
