@@ -41,18 +41,26 @@ class Clustering:
     means: np.ndarray
     sizes: np.ndarray
 
-    def assign(self, items: DataFrame) -> DataFrame:
-        """Add each item's cluster as ``list_id``, and its cosine to that cluster's mean as ``centre_score``."""
-        shared = items.sparkSession.sparkContext.broadcast((self.anchors, unit_rows(self.means)))
-
-        def place(vectors: pa.Array) -> pa.Array:
-            units, (anchors, centres) = unit_rows(as_matrix(vectors)), shared.value
+    def lists_per_cluster(self, n_lists: int) -> np.ndarray:
+        """One each, unless the items have too few distinct directions; the spare lists then share out the copies."""
+        spare = n_lists - len(self.sizes)
+        return 1 + spare * self.sizes // max(self.sizes.sum(), 1)
+
+    def assign(self, items: DataFrame, n_lists: int) -> DataFrame:
+        """Add each item's ``list_id``, and its cosine to the mean of its cluster as ``centre_score``."""
+        arrays = (self.anchors, unit_rows(self.means), self.lists_per_cluster(n_lists))
+        shared = items.sparkSession.sparkContext.broadcast(arrays)
+
+        def place(vectors: pa.Array, key_hashes: pa.Array) -> pa.Array:
+            units, (anchors, centres, parts) = unit_rows(as_matrix(vectors)), shared.value
             clusters = _nearest(units, anchors)
+            list_ids = (np.cumsum(parts) - parts)[clusters] + key_hashes.to_numpy() % parts[clusters]
             scores = (units * centres[clusters]).sum(axis=1)
-            return pa.StructArray.from_arrays([clusters.astype(np.int32), scores], ["list_id", "centre_score"])
+            return pa.StructArray.from_arrays([list_ids.astype(np.int32), scores], ["list_id", "centre_score"])
 
-        placed = items.withColumn("_place", F.arrow_udf(place, "list_id int, centre_score double")("embedding"))
-        return placed.select(*items.columns, "_place.*")
+        key_hash = F.xxhash64(*items.drop("embedding").columns)
+        placement = F.arrow_udf(place, "list_id int, centre_score double")("embedding", key_hash)
+        return items.withColumn("_place", placement).select(*items.columns, "_place.*")
 
 
 def cluster(items: DataFrame, k: int, dimensions: int) -> Clustering:

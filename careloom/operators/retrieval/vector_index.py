@@ -57,16 +57,18 @@ class VectorIndex:
         n_lists = math.ceil(min(math.sqrt(n_items), n_items / min_list_size, MAX_CENTRE_VALUES // dimensions))
         clustering = kmeans.cluster(items, n_lists, dimensions)
 
-        used = np.flatnonzero(clustering.sizes).astype(np.int32)
-        centres = {"list_id": used, "n_items": clustering.sizes[used], "centre": as_vectors(clustering.means[used])}
         with folder.replace() as version:
             version.properties["dimensions"] = dimensions
-            version.write("centres", items.sparkSession.createDataFrame(pa.table(centres)).coalesce(1))
-            version.write("vectors", clustering.assign(items), partition_by=["list_id"])
+            stored = version.write("vectors", clustering.assign(items, n_lists), partition_by=["list_id"])
+            extent = F.count("*").alias("n_items"), F.min("centre_score").alias("min_score")
+            lists = stored.groupBy("list_id").agg(*extent).toArrow()
+            means = np.repeat(clustering.means, clustering.lists_per_cluster(n_lists), axis=0)
+            centres = lists.append_column("centre", as_vectors(means[lists["list_id"].to_numpy()]))
+            version.write("centres", items.sparkSession.createDataFrame(centres).coalesce(1))
         return cls(version)
 
     def centres(self) -> DataFrame:
-        """One row per list: ``list_id``, ``n_items`` and ``centre``, the mean of its members' unit vectors."""
+        """One row per list: its size, its lowest ``centre_score`` and the mean of its members' unit vectors."""
         return self.version.read("centres")
 
     def vectors(self) -> DataFrame:
@@ -160,8 +162,7 @@ class VectorIndex:
 
     def _lists_in_reach(self, floor: Column) -> Column:
         """The lists that may hold an item that scores ``floor``; null if they are too many."""
-        farthest = self._vectors.groupBy("list_id").agg(F.min("centre_score").alias("score")).toArrow()
-        list_radii = _angle(farthest.sort_by("list_id")["score"].to_numpy())
+        list_radii = _angle(self._lists["min_score"].to_numpy())
         shared = self.version.spark.sparkContext.broadcast((*self._centres, list_radii))
 
         def in_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:

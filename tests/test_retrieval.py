@@ -208,6 +208,16 @@ def test_the_vector_index_is_settled_repeatable_and_finds_most_neighbours(spark,
     assert thorough == pytest.approx(exact)
 
 
+def test_a_crowd_of_copies_is_shared_out_over_the_spare_lists(spark, workspace):
+    items = np.vstack([np.eye(4), np.ones((396, 4))])
+    index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=4)
+    sizes = keyed(index.centres(), "list_id", "n_items")
+    assert 10 <= len(sizes) and max(sizes) < 20 and max(sizes.values()) < 50
+    assert [score for (score,) in rows_of(index.vectors(), "centre_score")] == pytest.approx([1.0] * 400)
+    found = index.search(vector_table(spark, "query", items[3:5]))
+    assert_same_rows(rows_of(found), best_pairs(units(items[3:5]) @ units(items).T, 5))
+
+
 def test_search_effort_adapts_to_vectors_that_form_no_clusters(spark, workspace):
     queries, items = np.split(np.random.default_rng(3).normal(size=(3500, 32)), [1000])
     index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=32)
