@@ -1,7 +1,8 @@
 """The stored search index: passages with their term frequencies, and statistics of the whole corpus.
 
 A refresh adds to the index instead of rewriting it. It writes the new passages, a note of which documents they
-replace, and the differences that this makes to the statistics, so its cost follows the size of the change.
+replace, and the differences that this makes to the statistics. Other passages are scanned once, to find the
+replaced ones, but not parsed or written again.
 """
 
 from __future__ import annotations

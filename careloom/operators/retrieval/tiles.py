@@ -35,6 +35,7 @@ SCORE_SCALE = 1e6
 
 _LAYOUT = ("_cell", "_blocks", "_shards")
 _MAX_TASKS = 200_000
+_MAX_LISTED_CELLS = 5_000
 
 # Query positions, item positions and scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -107,6 +108,9 @@ class TiledSearch:
             blocks, shards = self._grid(query_values, item_values[number], cores=1)
             layouts.append((number, blocks, shards))
             shuffled_values += query_values * shards + item_values[number] * blocks
+        if len(layouts) <= min(len(item_values) // 2, _MAX_LISTED_CELLS):
+            # As a filter this reaches the scan, so items stored by cell are read only where they are searched.
+            items = items.where(F.col(cell).isin([number for number, *_ in layouts]))
 
         columns = np.array(layouts, dtype=np.int32).reshape(-1, len(_LAYOUT)).T
         layout = F.broadcast(spark.createDataFrame(pa.table(list(columns), list(_LAYOUT))))

@@ -160,8 +160,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows in. A stream passes its ``batch_id``, so that a replayed batch is not applied twice."""
-        applied = self.folder.latest()
-        if batch_id is not None and applied is not None and applied.properties.get("batch_id") == batch_id:
+        if batch_id is not None and self._has_applied(batch_id):
             return
         with self.folder.extend() as version:
             version.write(UPSERTS, self.merge(rows))
@@ -187,6 +186,13 @@ class UpsertTable:
         with self.folder.extend() as version:
             self._merge_folders(version, start=0)
 
+    def _has_applied(self, batch_id: int) -> bool:
+        version = self.folder.latest()
+        last = version.properties.get("batch_id", -1) if version else -1
+        if batch_id < last:
+            raise ValueError(f"{self.folder.root} is ahead of the stream's checkpoint, which must have been replaced.")
+        return batch_id == last
+
     def _first_small_folder(self, version: Version) -> int:
         """The oldest folder that the later ones outweigh. Larger ones are not worth rewriting yet."""
         sizes = version.sizes(UPSERTS)

@@ -1,6 +1,7 @@
 """The search index, the tiled searches and the answers built on them, against brute force."""
 
 import math
+import re
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -208,6 +209,14 @@ def test_the_vector_index_is_settled_repeatable_and_finds_most_neighbours(spark,
     assert thorough == pytest.approx(exact)
 
 
+def test_a_single_query_reads_only_the_lists_that_it_visits(spark, workspace, clustered_vectors):
+    queries, items = clustered_vectors
+    index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=12)
+    found = index.search(vector_table(spark, "query", queries[:1]), n_probe=2)
+    assert re.search(r"PartitionFilters: \[.*list_id#\d+ IN \(\d+,\d+\)", plan_of(found, "formatted"))
+    assert found.count() == 5
+
+
 def test_a_crowd_of_copies_is_shared_out_over_the_spare_lists(spark, workspace):
     items = np.vstack([np.eye(4), np.ones((396, 4))])
     index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=4)

@@ -91,6 +91,8 @@ def test_upserts_survive_replays_and_merging_of_folders(spark, workspace):
     (base,) = table.folder.current().folders[UPSERTS]
     for step in (1, 2, 2, 3, 4):
         table.upsert(rows(step, step), batch_id=step)
+    with pytest.raises(ValueError, match="ahead of the stream's checkpoint"):
+        table.upsert(rows(1, 0), batch_id=0)
 
     folders = table.folder.current().folders[UPSERTS]
     assert len(folders) <= 3 and folders[0] == base
