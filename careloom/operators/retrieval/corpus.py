@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careloom.functions.elements import full_text
 from careloom.functions.expressions import bind
 from careloom.functions.text import words
 
@@ -35,6 +36,12 @@ def support_sources(articles: DataFrame, tickets: DataFrame) -> dict[str, Knowle
     }
 
 
+def parsed_source(documents: DataFrame, id_column: str) -> KnowledgeSource:
+    """Parsed web pages or files, which have ``elements``, as a further knowledge source."""
+    texts = documents.select(id_column, full_text("elements", include_tables=True).alias("text"))
+    return KnowledgeSource(texts, id_column, ["text"])
+
+
 def combine_sources(sources: Mapping[str, KnowledgeSource]) -> DataFrame:
     """``(source, doc_id, text)`` for every document of every source."""
     documents = (

@@ -75,6 +75,16 @@ class KnowledgeIndex:
             _count(version, added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1))))
         return cls(version)
 
+    @classmethod
+    def compact(cls, folder: VersionedFolder) -> KnowledgeIndex:
+        """Rewrite an index that has had many refreshes without its replaced passages. Nothing is parsed again."""
+        current = cls.open(folder)
+        with folder.replace() as version:
+            version.properties.update(current.version.properties)
+            version.write(_CHUNKS, current.chunks().withColumn("added_in", F.lit(version.number)))
+            version.write(_TERMS, current.terms().drop("idf"))
+        return cls(version)
+
     @property
     def n_chunks(self) -> int:
         """The number of passages, those without tokens included."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.text import shared_count
@@ -32,7 +32,7 @@ from careloom.operators.retrieval.word_sets import WORDS_KEY, distinct_queries,
 from careloom.sources.storage import materialize
 
 # Up to this many distinct texts on one side, ranking all tokens by rarity costs more than it can save.
-SMALL_SIDE = 100_000
+SMALL_SIDE = 250_000
 # A joined candidate costs about as much as 250 pairs in a tile.
 MAX_CANDIDATE_SHARE = 0.004
 
@@ -63,21 +63,27 @@ def similar_texts(
     if min(queries.n_rows, items.n_rows) <= small_side:
         return hand_out(worded, tiles.in_all_shards(queries, items))
 
-    pairs, crowded = _candidate_pairs(queries.rows, items.rows, minimum, max_candidate_share * items.n_rows)
+    # A score just below the minimum still counts as equal to it at six places.
+    lowest = max(minimum - 1 / SCORE_SCALE, 0.0)
+    pairs, crowded = _candidate_pairs(queries.rows, items.rows, lowest, max_candidate_share * items.n_rows)
     hits = best_per_query(_scored(pairs, queries.rows, items.rows, minimum), [WORDS_KEY], key, k)
     if crowded.n_rows:
         hits = hits.unionByName(tiles.in_all_shards(crowded, items))
     return hand_out(worded, hits)
 
 
+def _spare_tokens(size: Column, minimum: float) -> Column:
+    """How many of a set's tokens are too few for any other set to reach ``minimum`` by sharing only those."""
+    return F.greatest(F.ceil(minimum**2 * size) - 1, F.lit(0))
+
+
 def _rarest_tokens(side: DataFrame, frequencies: DataFrame, minimum: float) -> DataFrame:
-    """``(key, term)`` for as many of each set's rarest tokens as a similar set cannot all lack."""
-    key, size = side.drop(FEATURES).columns, F.array_size(FEATURES)
-    fewest_shared = F.ceil((minimum - 1 / SCORE_SCALE) ** 2 * size)
-    terms = side.select(*key, (size - fewest_shared + 1).alias("needed"), F.explode(FEATURES).alias("term"))
+    """``(key, size, term)`` for each set's tokens without its commonest ones, as far as those are spare."""
+    key, size = side.drop(FEATURES).columns, F.col("size")
+    terms = side.select(*key, F.array_size(FEATURES).alias("size"), F.explode(FEATURES).alias("term"))
     rarity = F.row_number().over(Window.partitionBy(*key).orderBy("frequency", "term"))
     ranked = lookup(terms, frequencies, "term").withColumn("rarity", rarity)
-    return ranked.where(F.col("rarity") <= F.col("needed")).select(*key, "term")
+    return ranked.where(F.col("rarity") <= size - _spare_tokens(size, minimum)).select(*key, "size", "term")
 
 
 def _candidate_pairs(queries: DataFrame, items: DataFrame, minimum: float, limit: float) -> tuple[DataFrame, Side]:
@@ -89,8 +95,19 @@ def _candidate_pairs(queries: DataFrame, items: DataFrame, minimum: float, limit
     reach = lookup(asked, held.groupBy("term").count(), "term", "inner")
     crowded_keys = reach.groupBy(WORDS_KEY).agg(F.sum("count").alias("reach")).where(F.col("reach") > limit)
     crowded = store_side(queries.join(crowded_keys, WORDS_KEY, "left_semi"))
-    selective = asked.join(crowded.rows, WORDS_KEY, "left_anti")
-    return selective.join(held, "term").drop("term").distinct(), crowded
+    return _promising_pairs(asked.join(crowded.rows, WORDS_KEY, "left_anti"), held, minimum), crowded
+
+
+def _promising_pairs(asked: DataFrame, held: DataFrame, minimum: float) -> DataFrame:
+    """The pairs that share enough of their rarest tokens for it to be worth fetching the rest.
+
+    Whatever else a pair shares lies among the spare tokens of one of its two sets.
+    """
+    matches = asked.withColumnRenamed("size", "asked_size").join(held, "term")
+    counted = matches.groupBy(*matches.drop("term").columns).agg(F.count("*").alias("shared"))
+    at_most = F.col("shared") + _spare_tokens(F.greatest("asked_size", "size"), minimum)
+    needed = minimum * F.sqrt(F.col("asked_size").cast("double") * F.col("size"))
+    return counted.where(at_most >= needed).drop("asked_size", "size", "shared")
 
 
 def _scored(pairs: DataFrame, queries: DataFrame, items: DataFrame, minimum: float) -> DataFrame:

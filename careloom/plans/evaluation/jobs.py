@@ -11,9 +11,12 @@ from careloom.functions import scores
 from careloom.functions.expressions import count_where, size_or_zero
 from careloom.operators.core.relational import compute_once, preview, without_repeats
 from careloom.operators.enrichment.classifier import time_split
-from careloom.operators.evaluation import curation, datasets, feedback, judges, policy_articles, scoring
+from careloom.operators.evaluation import curation, datasets, feedback, judges, policy_articles, retrieval, scoring
 from careloom.operators.models import dry_run
 from careloom.operators.models.inference import Backends, Model
+from careloom.operators.retrieval.corpus import CHUNK_KEY
+from careloom.operators.retrieval.keyword_search import search_keywords
+from careloom.operators.retrieval.vector_search import embed, search_by_embedding
 from careloom.plans.inputs import open_or_build_index
 from careloom.sources.sinks import Workspace
 from careloom.sources.storage import materialize
@@ -110,7 +113,18 @@ def version_compare(spark: SparkSession, data_dir: str, base: str = "v2", candid
 def retrieval_eval(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """How well keyword search finds the documents that each evaluation record expects."""
     index = open_or_build_index(data_dir, Workspace(spark, output_dir))
-    return scoring.evaluate_retrieval(load_table(spark, data_dir, "eval_records"), index, k)
+    cases = materialize(retrieval.search_cases(load_table(spark, data_dir, "eval_records")))
+    return retrieval.score_hits(cases, search_keywords(cases, "question", index, k)).drop("dataset")
+
+
+def retrieval_compare(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Keyword search against vector search over the same passages: mean recall and reciprocal rank per data set."""
+    index = open_or_build_index(data_dir, Workspace(spark, output_dir))
+    cases = materialize(retrieval.search_cases(load_table(spark, data_dir, "eval_records")))
+    vectors = embed(index.chunks(), "text").select(*CHUNK_KEY, "embedding")
+    by_keywords = retrieval.score_hits(cases, search_keywords(cases, "question", index, k))
+    by_vectors = retrieval.score_hits(cases, search_by_embedding(cases, "question", vectors, k))
+    return retrieval.mean_per_dataset(by_keywords, "keyword").union(retrieval.mean_per_dataset(by_vectors, "vector"))
 
 
 def model_judge_scores(

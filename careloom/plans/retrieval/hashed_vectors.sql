@@ -1,6 +1,10 @@
 -- The hashed vector of every passage and question.
--- uses: chunk_documents
-WITH texts AS (SELECT text FROM chunk_documents UNION SELECT question FROM support_requests WHERE question IS NOT NULL),
+-- uses: chunk_documents, valid_records
+WITH texts AS (
+    SELECT text FROM chunk_documents
+    UNION SELECT question FROM support_requests WHERE question IS NOT NULL
+    UNION SELECT question FROM valid_records
+),
 summed AS (
     SELECT text,
            [('0x' || md5(token)[:8])::BIGINT FOR token IN regexp_extract_all(lower(text), '[\p{L}\p{N}]+')] AS hashes

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careloom.operators.documents.parsing import parse_pages
 from careloom.operators.models.backends import Backend
 from careloom.operators.retrieval import vector_search
-from careloom.operators.retrieval.corpus import KnowledgeSource, cut_into_chunks
+from careloom.operators.retrieval.corpus import KnowledgeSource, cut_into_chunks, parsed_source
 from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.operators.retrieval.similar_texts import similar_texts
@@ -99,6 +100,8 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, workspace):
     for _ in range(2):
         assert contents(KnowledgeIndex.refresh(folder, notes(spark, **changes))) == rebuilt
     assert folder.current().read("chunks", start=-1).isEmpty()
+    assert contents(KnowledgeIndex.compact(folder)) == rebuilt
+    assert contents(KnowledgeIndex.refresh(folder, notes(spark, **original, d=None))) == before
     assert contents(KnowledgeIndex.build(folder, notes(spark, **original), size=4, overlap=1)) == before
 
 
@@ -110,6 +113,13 @@ def test_a_later_session_searches_the_stored_index_without_the_sources(spark, da
     assert rows_of(jobs.keyword_search(later, data.dir, workspace.root), "rank", "doc_id") == [(1, "KB-1")]
 
 
+def test_web_pages_can_be_a_knowledge_source(spark, data, workspace):
+    pages = data.table("pages", [{"page_id": 7, "html": "<h1>Caf&eacute;</h1><script>hidden</script><table><td>open"}])
+    sources = {"web": parsed_source(parse_pages(pages), "page_id")}
+    terms = jobs.knowledge_index_build(spark, data.dir, workspace.root, sources)
+    assert rows_of(terms, "term") == [("café",), ("open",)]
+
+
 def test_keyword_search_is_the_same_in_many_small_tiles(spark, sample_dir, workspace):
     questions = load_table(spark, sample_dir, "support_requests").select("request_id", "question")
     hits = search_keywords(questions, "question", open_or_build_index(sample_dir, workspace), tile_values=400)
