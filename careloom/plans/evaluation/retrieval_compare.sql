@@ -1,10 +1,14 @@
 -- uses: valid_records, retrieval_eval, hashed_vectors, embed_chunks
-WITH nearest AS (
-    SELECT record_id, doc_id, round(list_dot_product(asked.vector, chunk.embedding), 6) AS score,
-           row_number() OVER (PARTITION BY record_id ORDER BY score DESC, source, doc_id, chunk_no) AS rank
-    FROM valid_records JOIN hashed_vectors AS asked ON asked.text = question, embed_chunks AS chunk
-    WHERE len(docs) > 0
-    QUALIFY rank <= 5 AND score > 0
+WITH pairs AS (
+    SELECT record_id, source, doc_id, chunk_no, round(list_dot_product(asked.vector, chunk.embedding), 6) AS score
+    FROM (SELECT DISTINCT record_id, vector FROM valid_records JOIN hashed_vectors ON text = question) AS asked,
+         embed_chunks AS chunk
+),
+nearest AS (
+    SELECT record_id, unnest(best) AS doc_id, generate_subscripts(best, 1) AS rank
+    FROM (
+        SELECT record_id, arg_min(doc_id, (-score, source, doc_id, chunk_no), 5) AS best
+        FROM pairs WHERE score > 0 GROUP BY record_id)
 ),
 scored AS (
     SELECT record_id, 'keyword' AS method, recall, reciprocal_rank FROM retrieval_eval

@@ -97,6 +97,14 @@ def test_a_stopped_run_keeps_the_replies_of_its_finished_waves(spark, workspace,
     assert sorted(first_run + calls.new_requests()) == sorted(f"p{number}" for number in range(30))
 
 
+def test_recomputing_a_result_never_calls_the_model_again(spark, workspace, calls):
+    answered = Model(calls.backend("model", refusing("3", "ok")), workspace).infer(spark.range(5), F.hex("id"))
+    assert len(calls.new_calls()) == 5
+    for _ in range(2):
+        assert keyed(answered, "id", "response") == {0: "ok", 1: "ok", 2: "ok", 3: None, 4: "ok"}
+    assert calls.new_calls() == []
+
+
 def test_a_model_can_be_tried_from_sql_on_the_previewed_rows_alone(spark, sample_dir, calls):
     register_model_function(spark, "ask_model", [calls.backend("model", lambda _: "high")])
     preview = jobs.priority_prompt_preview(spark, sample_dir)

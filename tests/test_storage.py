@@ -29,6 +29,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         storage.shared_folder(session)
 
 
+def test_materialized_rows_come_from_the_shared_folder_and_not_from_their_source(data):
+    kept = storage.materialize(data.table("pages", [{"page_id": 1}]))
+    data.put(pages=[{"page_id": 2}])
+    assert rows_of(kept, "page_id") == [(1,)] and not kept.is_cached
+
+
 def test_only_tables_with_few_row_groups_are_spread(spark, tmp_path):
     write_rows(tmp_path / "few/pages.parquet", "pages", [{"page_id": 1}])
     for number in range(MAX_SPREAD):
