@@ -1,67 +1,58 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, 2018).
+"""Connected components by randomised contraction (after Boegeholz, Brand and Todor, 2018).
 
-In each pass every node takes the name of the node with the lowest hash among itself and its neighbours, and
-nodes with one name become one node. That removes a constant share of the nodes whatever the graph's shape, so
-a chain of any length takes a logarithmic number of passes, each smaller than the one before.
+In each pass every node points to its neighbour with the lowest hash and takes the name of that neighbour or of
+the node it points to, whichever is lower. Nodes with one name become one node. That removes a constant share of
+the nodes whatever the graph's shape, and a whole star at once, so a chain of any length takes a logarithmic
+number of passes, each smaller than the one before.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.core.relational import lookup
-from careloom.sources.storage import materialize
+from careloom.operators.core.relational import lookup, measured
+from careloom.sources.storage import stored
 
-# Once no more links than this remain, one task finishes them in less time than a pass takes to schedule.
-FINAL_LINKS = 200_000
+_LINKS_PER_TASK = 250_000
 
 
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``links(a, b)`` joins to another.
 
     Nodes share a component exactly if a path connects them. The component is named after one of its nodes.
     """
-    remaining = _distinct_links(links)
+    remaining = stored(_distinct_links(links))
     renamings = []
-    while remaining.count() > final_links:
-        renaming = materialize(_lowest_neighbours(remaining, seed=len(renamings)))
+    while n_links := remaining.count():
+        tasks = -(-n_links // _LINKS_PER_TASK)
+        renaming = measured(_contraction(remaining, seed=len(renamings)).coalesce(tasks))
         renamings.append(renaming)
-        remaining = _distinct_links(_rename(_rename(remaining, "a", renaming), "b", renaming))
+        renamed = _rename(_rename(remaining, "a", renaming), "b", renaming)
+        remaining = stored(_distinct_links(renamed).coalesce(tasks))
+    if not renamings:
+        return remaining.toDF("node", "component")
 
-    schema = remaining.select(F.col("a").alias("node"), F.col("b").alias("component")).schema
-    components = remaining.groupBy().applyInArrow(_finish, schema)
+    components = renamings.pop()
     for renaming in reversed(renamings):
-        components = materialize(_rename(renaming, "component", components))
-    return components
+        components = _rename(renaming, "component", components)
+    return stored(components)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-    return offers.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
+def _contraction(links: DataFrame, seed: int) -> DataFrame:
+    ranked = {end: F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"}
+    offers = (F.struct(F.col(end).alias("node"), ranked[other].alias("next")) for end, other in ("ab", "ba"))
+    pointers = links.select(F.inline(F.array(*offers))).groupBy("node").agg(F.min("next").alias("next"))
+    onward = pointers.select(F.col("node").alias("via"), F.col("next").alias("after_next"))
+    reached = lookup(pointers.withColumn("via", F.col("next.name")), onward, "via")
+    return reached.select("node", F.least("next", "after_next")["name"].alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     renamed = lookup(rows, renaming.select(F.col("node").alias(column), F.col("component").alias("_new")), column)
     return renamed.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _finish(links: pa.Table) -> pa.Table:
-    """Union-find over a bounded number of links: hook roots onto lower ones, flatten, and repeat."""
-    encoded = pc.dictionary_encode(pa.concat_arrays([*links["a"].chunks, *links["b"].chunks]))
-    ends = encoded.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(encoded.dictionary))
-    while ((roots := root[ends])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": encoded.dictionary, "component": encoded.dictionary.take(root)})

@@ -42,9 +42,8 @@ def measured(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFr
     """
     spark = table.sparkSession
     path = storage.scratch_path(spark)
-    table.write.parquet(path)
-    strategy = "broadcast" if storage.size_in_bytes(spark, path) <= broadcast_bytes else "merge"
-    return spark.read.schema(table.schema).parquet(path).hint(strategy)
+    written = storage.stored(table, path)
+    return written.hint("broadcast" if storage.size_in_bytes(spark, path) <= broadcast_bytes else "merge")
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

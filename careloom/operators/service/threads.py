@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.core.components import FINAL_LINKS, connected_components
+from careloom.operators.core.components import connected_components
 from careloom.operators.core.relational import lookup
 from careloom.sources.storage import materialize
 
 TICKET_MENTION = r"TICK-\d+"
 
 
-def group_into_threads(tickets: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def group_into_threads(tickets: DataFrame) -> DataFrame:
     """Each ticket with its thread's lowest ticket ID, size, unresolved tickets and earliest creation time."""
     mentioned = F.array_distinct(F.regexp_extract_all("description", F.lit(TICKET_MENTION), 0))
     mentions = tickets.select(F.col("ticket_id").alias("a"), F.explode(mentioned).alias("b"))
     links = lookup(mentions, tickets.select(F.col("ticket_id").alias("b")), "b", "left_semi")
-    components = connected_components(links, final_links).withColumnRenamed("node", "ticket_id")
+    components = connected_components(links).withColumnRenamed("node", "ticket_id")
 
     members = materialize(
         tickets.select("ticket_id", "created_at", F.col("resolution").isNull().alias("is_unresolved"))

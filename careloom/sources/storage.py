@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def join_path(root: str, *names: str) -> str:
     """Join names to a path or URI."""
@@ -48,6 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table, by default in the shared folder, and read them from there.
+
+    Like ``materialize``, but compressed and read by column, which suits large results. Spark releases the
+    shuffle files of the write when it ends, so a job of many steps needs scratch space for one at a time.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_path(spark)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -117,15 +117,14 @@ def test_facts_that_share_key_and_time_are_still_sliced(spark):
     assert rows_of(joined.groupBy("version").count()) == [("v1", 8000)]
 
 
-@pytest.mark.parametrize("final_links", [0, 40, 10_000])
-def test_components_are_exact_for_chains_cycles_and_hubs(spark, final_links):
+def test_components_are_exact_for_chains_cycles_and_hubs(spark):
     names = [f"n{number}" for number in range(900)]
     random.Random(3).shuffle(names)
     chain, cycle, star, pair = names[:500], names[500:600], names[600:898], names[898:]
     links = [*zip(chain, chain[1:], strict=False), *zip(cycle, cycle[1:] + cycle[:1], strict=True)]
     links += [(leaf, star[0]) for leaf in star] + [tuple(pair), tuple(reversed(pair)), ("alone", "alone")]
 
-    found = connected_components(spark.createDataFrame(links, "a string, b string"), final_links)
+    found = connected_components(spark.createDataFrame(links, "a string, b string"))
     members = {}
     for node, component in keyed(found, "node", "component").items():
         members.setdefault(component, []).append(node)
