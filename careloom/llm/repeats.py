@@ -48,11 +48,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, collection_segments: i
         raise ValueError("A repeat must have at least one byte.")
     rows = keyed(docs)
     cut = partial(_segments, min_bytes=min_bytes)
-    segments = stored(rows.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, content_hash long"))
-    shared_anchors = segments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    candidates = stored(lookup(segments, shared_anchors, "anchor", "left_semi"))
-    by_content = candidates.groupBy("anchor", "content_hash")
-    variants = stored(by_content.agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")))
+    segments = stored(rows.mapInArrow(cut, f"{_PLACE_SCHEMA}, anchor long, content_hash long, periodic boolean"))
+    candidates = stored(lookup(segments, _recurring_anchors(segments), "anchor", "left_semi"))
+    variants = stored(
+        candidates.groupBy("anchor", "content_hash").agg(
+            F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place"), F.max("periodic").alias("periodic")
+        )
+    )
 
     copied = lookup(candidates, variants.where(F.col("copies") > 1), ["anchor", "content_hash"], "left_semi")
     spans = copied.select(*_PLACE).unionByName(_partial_repeats(rows, variants, min_bytes, collection_segments))
@@ -61,17 +63,22 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, collection_segments: i
     return lookup(rows, stored(per_document), KEY).mapInArrow(_cut_out, schema)
 
 
+def _recurring_anchors(segments: DataFrame) -> DataFrame:
+    """The anchors that occur in several segments or twice in a ``periodic`` one. No other can be in a repeat."""
+    totals = segments.groupBy("anchor").agg(F.count("*").alias("n_segments"), F.max("periodic").alias("periodic"))
+    return totals.where((F.col("n_segments") > 1) | F.col("periodic")).drop("periodic")
+
+
 def _partial_repeats(rows: DataFrame, variants: DataFrame, min_bytes: int, collection_segments: int) -> DataFrame:
-    """The spans that different segments of one anchor have in common."""
-    sizes = variants.groupBy("anchor").agg(F.count("*").alias("n_variants")).where(F.col("n_variants") > 1)
-    rivals = lookup(variants, sizes, "anchor", "inner").select("place.*", "anchor", "n_variants")
-    wanted = rivals.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "anchor", "n_variants")).alias("spans"))
+    """The spans that the distinct segments of an anchor repeat, within one or among them."""
+    rivals = lookup(variants, _recurring_anchors(variants), "anchor", "inner").select("place.*", "anchor", "n_segments")
+    wanted = rivals.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "anchor", "n_segments")).alias("spans"))
     fetched = lookup(rows, wanted, KEY, "inner").mapInArrow(
-        _fetch, f"{_PLACE_SCHEMA}, anchor long, n_variants long, content binary"
+        _fetch, f"{_PLACE_SCHEMA}, anchor long, n_segments long, content binary"
     )
     strings = stored(fetched.distinct())
 
-    crowded = F.col("n_variants") > 4 * collection_segments
+    crowded = F.col("n_segments") > 4 * collection_segments
     n_collections = max(1, math.ceil(strings.where(~crowded).count() / collection_segments))
     collections = strings.where(~crowded).withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(n_collections)))
     folder = qualified_path(rows.sparkSession, scratch_path(rows.sparkSession))
@@ -129,18 +136,20 @@ def _chain_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return chained
 
 
-def _anchor_runs(content: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the anchor changes, and the anchors from there on."""
-    starts, anchors = [], []
+def _anchor_runs(content: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows at which the anchor changes, the anchors from there on, and the windows where it may recur."""
+    starts, anchors, recurrences = [], [], []
     for at in range(0, len(content) - min_bytes + 1, _STRIDE):
         hashes = _sliding(content[at : at + _STRIDE + min_bytes - 1].astype(np.uint64), anchor_bytes, _chain_hashes)
         lowest = _sliding(hashes, min_bytes - anchor_bytes + 1, np.minimum)
-        changes = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
+        stays = lowest[1:] == lowest[:-1]
+        changes = np.flatnonzero(np.append(True, ~stays))
         starts.append(at + changes)
         anchors.append(lowest[changes])
+        recurrences.append(at + np.flatnonzero((hashes[: len(lowest)] == lowest) & np.append(stays, True)))
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
     changed = np.append(True, anchors[1:] != anchors[:-1])
-    return starts[changed], anchors[changed]
+    return starts[changed], anchors[changed], np.concatenate(recurrences)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -151,7 +160,7 @@ def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
         content, offsets = byte_view(block["text"])
         if len(content) < min_bytes:
             continue
-        changes, anchors = _anchor_runs(content, min_bytes, anchor_bytes)
+        changes, anchors, recurrences = _anchor_runs(content, min_bytes, anchor_bytes)
         runs = np.sort(np.concatenate([changes, offsets[offsets < len(content)]]))
         docs = offsets.searchsorted(runs, "right") - 1
         stops = np.minimum(np.append(runs[1:], len(content)), offsets[docs + 1] - min_bytes + 1)
@@ -168,6 +177,7 @@ def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.
                 "end": ends - offsets[docs],
                 "anchor": anchors[changes.searchsorted(starts, "right") - 1].view(np.int64),
                 "content_hash": np.array(hashes, np.uint64).view(np.int64),
+                "periodic": recurrences.searchsorted(starts) < recurrences.searchsorted(ends - min_bytes),
             }
         )
 
