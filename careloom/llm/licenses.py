@@ -66,8 +66,8 @@ def scan_licenses(
         for block in text_blocks(batches):
             words = Words.between_signs(block["text"])
             matches = scanner.matches(words)
-            columns = [block["doc_id"], words.lengths, [*map(scanner.mentions, matches)], [*map(scanner.notices, matches)]]
-            yield pa.record_batch(columns, schema=schema)
+            mentions, notices = list(map(scanner.mentions, matches)), list(map(scanner.notices, matches))
+            yield pa.record_batch([block["doc_id"], words.lengths, mentions, notices], schema=schema)
 
     return docs.select(*id_and_text(docs)).mapInArrow(scan, _SCHEMA)
 

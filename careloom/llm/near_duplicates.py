@@ -60,7 +60,8 @@ def group_near_duplicates(
     sets = stored(shingled.dropDuplicates(["node"]))
 
     neighbours = connected_components(confirmed_pairs(candidate_pairs(placed), sets, percent))
-    grouped = _renamed(nodes.select("node", "digest", "n_shingles", "first", F.col("node").alias("component")), neighbours)
+    alone = nodes.select("node", "digest", "n_shingles", "first", F.col("node").alias("component"))
+    grouped = _renamed(alone, neighbours)
     rest = links_between_components(_unsettled(placed, grouped), sets, percent, block_sets)
     grouped = stored(_renamed(grouped, connected_components(rest)))
 

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import is_true
-from careloom.llm.arrays import binary_array, byte_view, from_varints, list_array, mix, offsets_of, text_blocks, to_varints
+from careloom.llm.arrays import (
+    binary_array,
+    byte_view,
+    from_varints,
+    list_array,
+    mix,
+    offsets_of,
+    text_blocks,
+    to_varints,
+)
 from careloom.llm.documents import id_and_text
 from careloom.llm.words import Words
 from careloom.sources.storage import stored
@@ -28,7 +37,8 @@ TOKENS_PER_SHARD = 1_000_000
 
 # What stands in for the hash of a word before the start and at the end of a text.
 _START, _END = 1, 2
-_BLOCKS = "doc_ids array<long>, training array<boolean>, lengths array<long>, codes binary, hashes binary, n_tokens long"
+_BLOCKS = """
+    doc_ids array<long>, training array<boolean>, lengths array<long>, codes binary, hashes binary, n_tokens long"""
 _ANSWERS = "block long, shard long, counts binary, n_types long, n_tokens long"
 
 

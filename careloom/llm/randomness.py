@@ -40,7 +40,8 @@ def encoding_of(value: Column) -> Column:
 
 def p_values(value: Column, encoding: Column) -> Column:
     """The p-values of the four tests for a string of two or more characters, as an array."""
-    classes = F.create_map(*(F.lit(part) for name, parts in ENCODINGS.items() for part in (name, list(parts))))[encoding]
+    classes_of = F.create_map(*(F.lit(part) for name, parts in ENCODINGS.items() for part in (name, list(parts))))
+    classes = classes_of[encoding]
 
     def battery(alphabet: Column) -> Column:
         n_symbols = F.length(alphabet)

@@ -73,8 +73,8 @@ def links_between_components(members: DataFrame, sets: DataFrame, percent: int,
     def search(sets_of_tile: pa.Table) -> pa.Table:
         return _search_tile(sets_of_tile, percent)
 
-    by_tile = tiles.select("family", "row", "column", "component", "shingles", *sides).groupBy("family", "row", "column")
-    return by_tile.applyInArrow(search, "a long, b long")
+    dealt = tiles.select("family", "row", "column", "component", "shingles", *sides)
+    return dealt.groupBy("family", "row", "column").applyInArrow(search, "a long, b long")
 
 
 def _without_hopeless(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -176,7 +176,8 @@ class _Encoder:
         return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """As ``_encode_each``, at a fraction of the calls."""
@@ -212,8 +213,9 @@ def _drops_white_space(model: dict) -> bool:
     pick = {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True}
     local = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer")
     splitters = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+    first_step = steps(model["pre_tokenizer"], "pretokenizers")[:1]
     return (
         all(step == collapse or step["type"] in local for step in steps(model["normalizer"], "normalizers"))
-        and any(step == pick or step["type"] in splitters for step in steps(model["pre_tokenizer"], "pretokenizers")[:1])
+        and any(step == pick or step["type"] in splitters for step in first_step)
         and all(token["content"].split() == [token["content"]] for token in model["added_tokens"])
     )

@@ -35,7 +35,8 @@ class Words:
         words, offsets = parts.values, parts.offsets.to_numpy().astype(np.int64)
         filled = pc.binary_length(words).to_numpy() > 0
         encoded = pc.dictionary_encode(words.filter(filled))
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets - np.flatnonzero(~filled).searchsorted(offsets))
+        dropped_before = np.flatnonzero(~filled).searchsorted(offsets)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets - dropped_before)
 
     @classmethod
     def between_signs(cls, texts: pa.Array) -> Words:

@@ -44,7 +44,8 @@ def test_base_measurements_are_those_of_plain_python(spark, sample_root, tmp_pat
         windows = list(zip(words, words[1:], words[2:], strict=False))
         counts = Counter(windows)
         repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-        measured = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
+        n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+        measured = len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines))
         expected.append((number, *measured, repeated, len(words) < 50 or 2 * repeated > len(words)))
     rows = rows_of(quality_verdicts(spark, write_corpus(tmp_path, texts)))
     assert [row[:7] for row in rows] == expected

@@ -52,7 +52,8 @@ def test_the_transform_and_prefixes_are_those_of_the_sorted_suffixes(tmp_path_fa
 def test_two_hundred_bytes_are_a_repeat_and_fewer_are_not(spark, sample_root, tmp_path):
     passages = [prose(seed, 60).encode("ascii", "ignore").decode() for seed in range(4)]
     texts = [*ODD_TEXTS, *sample_texts(sample_root), prose(5, 12_000), edited(prose(5, 12_000), 1, 200)]
-    texts += [f"{mark}{passages[0][:200]}{mark}" for mark in "12"] + [f"{mark}{passages[1][:199]}{mark}" for mark in "12"]
+    texts += [f"{mark}{passages[0][:200]}{mark}" for mark in "12"]
+    texts += [f"{mark}{passages[1][:199]}{mark}" for mark in "12"]
     texts += [f"{passages[2]} twice {passages[2]}", passages[3][:150], passages[3][150:], passages[3]]
     expected = [
         (number, length, length - len(kept), len(spans), sha(kept))
