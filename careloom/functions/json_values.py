@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName, bind
 
+# Strict JSON without the limits that the variant parser sets on the length of a string or a number.
+_UNLIMITED = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Make a session's variant parser take the last value of a repeated key, for which it has no per-call option."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is well-formed JSON.
+    """The text as a variant, or null unless all of it is well-formed JSON. Of a repeated key the last value counts.
 
-    Spark's parser stops after the first value and ignores whatever follows. Parsing the text as the first
-    member of a two-member array makes it read to the end.
+    Spark's parser stops after the first value and ignores whatever follows. Parsing the text as the first member
+    of a two-member array makes it read to the end. What it refuses goes to Spark's slower JSON reader.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    allow_repeated_keys(SparkSession.active())
+
+    def members(wrapped: Column) -> Column:
+        return F.coalesce(array_at(F.try_parse_json(wrapped), "$"), F.from_json(wrapped, "array<variant>", _UNLIMITED))
+
     return bind(
-        array_at(wrapped, "$"),
+        bind(F.concat(F.lit("["), text, F.lit(',"end"]')), members),
         lambda pair: F.when((F.array_size(pair) == 2) & (text_at(F.get(pair, 1)) == "end"), pair[0]),
     )
 

@@ -78,7 +78,7 @@ class RevisedTable:
     def __init__(self, kind: DocumentKind, workspace: Workspace, initial_rows: DataFrame) -> None:
         """Open the copy in ``workspace``, starting it from ``initial_rows`` if there is none yet."""
         self.kind = kind
-        self.table = UpsertTable(workspace.folder(kind.table), kind.key, kind.merge)
+        self.table = UpsertTable(workspace.folder(kind.table), kind.merge)
         self.quarantine = AppendOnlyTable(
             workspace.spark, workspace.path(f"{kind.table}_quarantine"), keys=["path", "modified_at"]
         )

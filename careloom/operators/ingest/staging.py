@@ -29,7 +29,7 @@ class Volume:
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(self.folder, "rel_path", _last_delivered)
+        return UpsertTable(self.folder, _last_delivered)
 
     def stage(self, files: DataFrame) -> None:
         """Store files under their paths, creating the collection if need be. Only changed bytes are written."""

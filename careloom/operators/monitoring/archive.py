@@ -10,26 +10,28 @@ from careloom.sources.catalog import attach_table, ensure_namespace, table_locat
 from careloom.sources.sinks import AppendOnlyTable, Workspace
 from careloom.sources.storage import qualified_path
 
+# The archives of the live assistant's traces, and of those that the library's own answers leave.
 ARCHIVE_TABLE = "trace_archive"
+ANSWER_TRACES = "answer_traces"
 
 
 class TraceArchive:
     """Holds every trace exactly once, however late or often it is delivered."""
 
-    def __init__(self, workspace: Workspace) -> None:
-        self.workspace = workspace
-        self.table = AppendOnlyTable(workspace.spark, workspace.path(ARCHIVE_TABLE), ["trace_id"], "trace_date")
+    def __init__(self, workspace: Workspace, name: str = ARCHIVE_TABLE) -> None:
+        self.workspace, self.name = workspace, name
+        self.table = AppendOnlyTable(workspace.spark, workspace.path(name), ["trace_id"], "trace_date")
 
     def add(self, traces: DataFrame, run_id: str) -> None:
         """Store all columns of the traces that are new, with the run that wrote them."""
         self.table.append(traces.withColumns({"run_id": F.lit(run_id), "trace_date": day_of("ts")}))
 
     def publish_in(self, namespace: str) -> DataFrame:
-        """Make the archive and all its days known as ``trace_archive`` in a namespace, and return that table."""
+        """Make the archive and all its days known by its name in a namespace, and return that table."""
         spark, schema = self.workspace.spark, self.table.read().schema.toDDL()
         ensure_namespace(spark, namespace, self.workspace.path("tables"))
-        table = attach_table(spark, namespace, ARCHIVE_TABLE, self.table.path, schema, self.table.day_column)
-        location = table_location(spark, namespace, ARCHIVE_TABLE)
+        table = attach_table(spark, namespace, self.name, self.table.path, schema, self.table.day_column)
+        location = table_location(spark, namespace, self.name)
         if location != qualified_path(spark, self.table.path):
             raise ValueError(f"{namespace} already has another trace archive, at {location}.")
         return table

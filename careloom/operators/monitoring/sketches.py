@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.operators.core.relational import latest_per_key, without_repeats
 from careloom.operators.monitoring.metrics import request_facts
+from careloom.sources.sinks import AppendOnlyTable, UpsertTable, Workspace
 
 # 2 ** 14 HyperLogLog registers count users with a standard error of 0.8%.
 USER_SKETCH_BITS = 14
@@ -15,28 +15,41 @@ LATENCY_SKETCH_SIZE = 1000
 PERCENTILES = (50, 95, 99)
 
 
-def summarize_days(traces: DataFrame) -> DataFrame:
-    """One row per day: its number of requests, and sketches of its users and its latencies."""
-    requests = without_repeats(request_facts(traces), "trace_id", "trace_date", "user_id", "latency_ms")
-    return requests.groupBy("trace_date").agg(
-        F.count("*").alias("n_requests"),
-        F.hll_sketch_agg("user_id", USER_SKETCH_BITS).alias("users"),
-        F.kll_sketch_agg_bigint("latency_ms", LATENCY_SKETCH_SIZE).alias("latencies"),
-    )
+class DailySummaries:
+    """One row per day: its number of requests, and sketches of its users and its latencies.
 
+    A day may arrive in any number of overlapping deliveries. ``counted`` tells which traces are new, and keeps
+    them under the number of their run, so that a run which stopped midway is completed by the next.
+    """
 
-def fullest_summaries(days: DataFrame) -> DataFrame:
-    """Of several summaries of a day, the one that covers most requests."""
-    return latest_per_key(days, ["trace_date"], ["n_requests"])
+    def __init__(self, workspace: Workspace) -> None:
+        self.counted = AppendOnlyTable(workspace.spark, workspace.path("counted_traces"), ["trace_id"], "trace_date")
+        self.table = UpsertTable(workspace.folder("daily_summaries"), lambda days: _merged(days, F.col("trace_date")))
 
+    def add(self, traces: DataFrame) -> None:
+        """Count the traces that no earlier delivery held."""
+        run = self.table.last_batch() + 1
+        requests = request_facts(traces).select("trace_id", "trace_date", "user_id", "latency_ms")
+        self.counted.append(requests.withColumn("run", F.lit(run)))
+        summaries = self.counted.read().where(F.col("run") == run).groupBy("trace_date").agg(
+            F.count("*").alias("n_requests"),
+            F.hll_sketch_agg("user_id", USER_SKETCH_BITS).alias("users"),
+            F.kll_sketch_agg_bigint("latency_ms", LATENCY_SKETCH_SIZE).alias("latencies"),
+        )
+        self.table.upsert(summaries, run)
 
-def merge_summaries(days: DataFrame, period: Column) -> DataFrame:
-    """Requests, estimated users and estimated latency percentiles for each ``period`` of the daily summaries."""
-    merged = days.groupBy(period).agg(
+
+def _merged(days: DataFrame, period: Column) -> DataFrame:
+    return days.groupBy(period).agg(
         F.sum("n_requests").alias("n_requests"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
+        F.hll_union_agg("users").alias("users"),
         F.kll_merge_agg_bigint("latencies", LATENCY_SKETCH_SIZE).alias("latencies"),
     )
+
+
+def merge_summaries(days: DataFrame, period: Column) -> DataFrame:
+    """Requests, estimated users and estimated latency percentiles for each ``period`` of the daily summaries."""
+    merged = _merged(days, period).withColumn("n_users", F.hll_sketch_estimate("users")).drop("users")
     has_latencies = F.kll_sketch_get_n_bigint("latencies") > 0
     estimates = {
         f"p{percent}_ms": F.when(has_latencies, F.kll_sketch_get_quantile_bigint("latencies", F.lit(percent / 100)))

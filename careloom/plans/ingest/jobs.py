@@ -122,7 +122,7 @@ def setup_stage_volumes(
     if folder is None:
         files = load_table(spark, data_dir, "data_files")
     else:
-        files = materialize(read_folder(spark, folder, pattern, hidden=True))
+        files = materialize(read_folder(spark, folder, pattern))
     workspace = Workspace(spark, output_dir)
 
     def stage(name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from careloom.functions.expressions import size_or_zero
 from careloom.operators.monitoring import metrics, sketches
 from careloom.operators.monitoring.archive import TraceArchive
 from careloom.sources.catalog import namespace_for
-from careloom.sources.sinks import UpsertTable, Workspace
+from careloom.sources.sinks import Workspace
 from careloom.sources.storage import unique_name
 from careloom.sources.tables import load_table
 
@@ -44,11 +44,11 @@ def trace_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_metrics_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary per day, and estimate each week's users and response times from those alone.
 
-    The summaries of days that have since left the log stay.
+    Each trace counts once, in whichever runs it is delivered, and stays counted after it has left the log.
     """
-    days = UpsertTable(Workspace(spark, output_dir).folder("daily_summaries"), "trace_date", sketches.fullest_summaries)
-    days.upsert(sketches.summarize_days(load_table(spark, data_dir, "traces")))
-    return sketches.merge_summaries(days.read(), week_start("trace_date").alias("week_start"))
+    days = sketches.DailySummaries(Workspace(spark, output_dir))
+    days.add(load_table(spark, data_dir, "traces"))
+    return sketches.merge_summaries(days.table.read(), week_start("trace_date").alias("week_start"))
 
 
 def frequent_questions(spark: SparkSession, data_dir: str, min_percent: float = 0.5) -> DataFrame:

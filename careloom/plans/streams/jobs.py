@@ -11,10 +11,10 @@ from careloom.operators.evaluation.scoring import Scorers, quality_scorers
 from careloom.operators.models.call_log import PARSER
 from careloom.plans.inputs import load_replies
 from careloom.sources.files import INVOICES, TICKETS, is_under
-from careloom.sources.folders import stream_folder
+from careloom.sources.folders import LandingFolder
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import SCHEMAS, TRACE_FIGURES_SCHEMA, load_table, stream_table, table_path
-from careloom.streaming.monitors import LoadMonitor, QualityMonitor, live_metrics
+from careloom.streaming.monitors import LoadMonitor, QualityMonitor, TimelyTraces, live_metrics
 from careloom.streaming.runner import replay
 from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestInteractions
 
@@ -35,7 +35,9 @@ def _arriving_rows(
 
 def _arriving_files(data_dir: str, collection: str, workspace: Workspace, landing_dir: str | None) -> DataFrame:
     if landing_dir is not None:
-        return stream_folder(workspace.spark, landing_dir, prefix=f"{collection}/")
+        landing = LandingFolder(workspace.spark, landing_dir, workspace.path(f"{collection}_inbox"))
+        landing.collect_arrivals()
+        return landing.stream(prefix=f"{collection}/")
     path, schema = table_path(data_dir, "data_files"), SCHEMAS["data_files"]
     return replay(workspace, f"{collection}_files", path, schema, where=is_under(collection))
 
@@ -103,11 +105,14 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Append each window's figures once and for good, when ``lateness`` has passed, for readers that take no updates.
 
-    Stored rows are replayed as one batch, since a watermark would drop those that are not in time order.
+    Traces that come too late, or have a time in the future or none, go to ``timely_traces_quarantine``. Stored rows
+    are replayed as one batch, since they are not in time order.
     """
     workspace = Workspace(spark, output_dir)
     traces = _arriving_rows(data_dir, "traces", workspace, landing_dir, figures_only=True, batches=1)
-    windows = live_metrics(traces, lateness=lateness)
+    timely = TimelyTraces(workspace, lateness)
+    timely.follow(traces).awaitTermination()
+    windows = live_metrics(timely.stream(), lateness=lateness)
     path, checkpoint = workspace.path("closed_windows"), workspace.path("checkpoints", "closed_windows")
     query = windows.writeStream.trigger(availableNow=True).start(path, "parquet", checkpointLocation=checkpoint)
     query.awaitTermination()

@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     # Split hot join keys even where that costs the next step another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A model reply that repeats a key is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,12 +1,11 @@
 """Real folder trees as DataFrames of ``(path, modified_at, content)``, with relative paths and times in UTC.
 
-Spark's reader passes over empty files and over names that start with ``_`` or ``.``. A failed upload must not go
-unnoticed, so executors also list the tree through PyArrow and add what that reader left out.
+Spark's readers pass over empty files and over names that start with ``_`` or ``.``. No file may go unnoticed, so
+executors list the tree through PyArrow, and a file system that PyArrow cannot open is an error.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from pathlib import Path
@@ -19,51 +18,28 @@ from pyspark.sql import functions as F
 
 from careloom.functions.clock import as_utc_time
 from careloom.sources import storage
-from careloom.sources.tables import SCHEMAS, file_stream
+from careloom.sources.sinks import AppendOnlyTable
+from careloom.sources.tables import SCHEMAS, stream_table
 
 _LISTING = "path string, is_folder boolean, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us")})
 
 
-def read_folder(
-    spark: SparkSession, root: str, pattern: str = "*", prefix: str = "", hidden: bool = False
-) -> DataFrame:
-    """The files at any depth whose names match ``pattern``, with ``prefix`` put before their paths.
-
-    ``hidden`` includes the files and folders whose names start with ``_`` or ``.``.
-    """
-    files = _relative_to(root, spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern))
-    try:
-        uri = root if urlparse(root).scheme else Path(root).absolute().as_uri()
-        file_system, base = fs.FileSystem.from_uri(uri)
-    except (pa.ArrowException, OSError) as error:
-        warnings.warn(f"Empty and hidden files under {root} are left out: {error}", stacklevel=2)
-    else:
-        tree = fs.SubTreeFileSystem(base, file_system)
-        left_out = _list_tree(spark, tree, pattern, hidden).join(files, "path", "left_anti")
-        files = files.unionByName(_with_content(left_out, tree))
-    return files.withColumn("path", F.concat(F.lit(prefix), "path"))
-
-
-def stream_folder(spark: SparkSession, root: str, prefix: str = "", files_per_batch: int = 100_000) -> DataFrame:
-    """The files that land in a folder tree, as a stream. Empty and hidden files are not delivered."""
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    scanned = file_stream(spark, files_per_batch).load(root, "binaryFile", schema, recursiveFileLookup=True)
-    return _relative_to(root, scanned).withColumn("path", F.concat(F.lit(prefix), "path"))
+def read_folder(spark: SparkSession, root: str, pattern: str = "*", prefix: str = "") -> DataFrame:
+    """All files at any depth whose names match ``pattern``, with ``prefix`` put before their paths."""
+    scanned = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    relative = F.substr("path", F.lit(len(storage.qualified_path(spark, root).rstrip("/")) + 2))
+    files = scanned.select(relative.alias("path"), as_utc_time("modificationTime").alias("modified_at"), "content")
+    left_out = _with_content(list_folder(spark, root, pattern).join(files, "path", "left_anti"), root)
+    return files.unionByName(left_out).withColumn("path", F.concat(F.lit(prefix), "path"))
 
 
-def _relative_to(root: str, scanned: DataFrame) -> DataFrame:
-    base = storage.qualified_path(scanned.sparkSession, root).rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(base) + 1))
-    return scanned.select(path.alias("path"), as_utc_time("modificationTime").alias("modified_at"), "content")
-
-
-def _list_tree(spark: SparkSession, tree: fs.FileSystem, pattern: str, hidden: bool) -> DataFrame:
-    """``(path, modified_at)`` of the wanted files. The folders of each level are listed side by side."""
+def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """``(path, modified_at)`` of the files that ``read_folder`` reads. Each level's folders are listed side by side."""
+    tree = _open_tree(root)
 
     def is_wanted(entry: fs.FileInfo) -> bool:
-        matches = entry.type == fs.FileType.Directory or (entry.is_file and fnmatchcase(entry.base_name, pattern))
-        return matches and (hidden or not entry.base_name.startswith(("_", ".")))
+        return entry.type == fs.FileType.Directory or (entry.is_file and fnmatchcase(entry.base_name, pattern))
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +56,35 @@ def _list_tree(spark: SparkSession, tree: fs.FileSystem, pattern: str, hidden: b
     return listing.where(~F.col("is_folder")).drop("is_folder")
 
 
-def _with_content(listed: DataFrame, tree: fs.FileSystem) -> DataFrame:
+class LandingFolder:
+    """A folder tree in which files arrive, and the table at ``inbox`` into which each path is copied once."""
+
+    def __init__(self, spark: SparkSession, root: str, inbox: str) -> None:
+        self.spark, self.root, self.inbox = spark, root, AppendOnlyTable(spark, inbox, ["path"])
+
+    def collect_arrivals(self) -> None:
+        """Copy the files that are new. A stream that keeps running sees files as often as this is called."""
+        unseen = self.inbox.unseen(list_folder(self.spark, self.root))
+        dealt = unseen.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        self.inbox.write(_with_content(dealt, self.root))
+
+    def stream(self, prefix: str = "") -> DataFrame:
+        """The collected files as a stream, with ``prefix`` put before their paths."""
+        files = stream_table(self.spark, self.inbox.path, SCHEMAS["data_files"])
+        return files.withColumn("path", F.concat(F.lit(prefix), "path"))
+
+
+def _open_tree(root: str) -> fs.FileSystem:
+    try:
+        file_system, base = fs.FileSystem.from_uri(root if urlparse(root).scheme else Path(root).absolute().as_uri())
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(f"{root} cannot be listed completely, because PyArrow cannot open it: {error}") from error
+    return fs.SubTreeFileSystem(base, file_system)
+
+
+def _with_content(listed: DataFrame, root: str) -> DataFrame:
+    tree = _open_tree(root)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, path in enumerate(batch["path"].to_pylist()):

@@ -17,9 +17,6 @@ ROWS = "rows"
 QUARANTINE = "quarantine"
 UPSERTS = "upserts"
 
-# Up to this share of an upserted table's size, its changes count as few.
-FEW_CHANGES = 0.1
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -101,6 +98,11 @@ class AppendOnlyTable:
             paths = [storage.join_path(self.path, name) for name in sorted(present)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def days(self) -> list[date]:
+        """The days that have rows, in order."""
+        names = (name.removeprefix(f"{self.day_column}=") for name in storage.list_names(self.spark, self.path))
+        return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
+
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The partitions that a delivery touches. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.day_column).distinct().collect()]
@@ -138,11 +140,10 @@ class UpsertTable:
 
     ``merge`` reduces any number of rows per key to one row with the same columns, and must not depend on their
     order or on how they were grouped before. Readers apply it across the stored folders; once there are more
-    than ``max_folders``, the small recent ones are merged into one.
+    than ``max_folders``, all but the first are merged into one.
     """
 
     folder: VersionedFolder
-    key: str
     merge: Callable[[DataFrame], DataFrame]
     max_folders: int = 12
 
@@ -167,19 +168,18 @@ class UpsertTable:
             if batch_id is not None:
                 version.properties["batch_id"] = batch_id
             if len(version.folders[UPSERTS]) > self.max_folders:
-                self._merge_folders(version, self._first_small_folder(version))
+                self._merge_folders(version, start=1)
 
     def read(self) -> DataFrame:
-        """One row per key. While the changes are few, only the rows that they touch are merged."""
+        """One row per key."""
         version = self.folder.current()
-        if len(version.folders[UPSERTS]) <= 1:
-            return version.read(UPSERTS)
-        base_size, *change_sizes = version.sizes(UPSERTS)
-        if sum(change_sizes) > base_size * FEW_CHANGES:
-            return self.merge(version.read(UPSERTS))
-        base, changes = version.read(UPSERTS, stop=1), version.read(UPSERTS, start=1)
-        untouched, touched = (base.join(changes, self.key, how) for how in ("left_anti", "left_semi"))
-        return untouched.unionByName(self.merge(touched.unionByName(changes))).select(*base.columns)
+        rows = version.read(UPSERTS)
+        return self.merge(rows) if len(version.folders[UPSERTS]) > 1 else rows
+
+    def last_batch(self) -> int:
+        """The ``batch_id`` of the last upsert that had one; -1 before the first."""
+        version = self.folder.latest()
+        return version.properties.get("batch_id", -1) if version else -1
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which reads without a shuffle."""
@@ -187,18 +187,11 @@ class UpsertTable:
             self._merge_folders(version, start=0)
 
     def _has_applied(self, batch_id: int) -> bool:
-        version = self.folder.latest()
-        last = version.properties.get("batch_id", -1) if version else -1
+        last = self.last_batch()
         if batch_id < last:
             raise ValueError(f"{self.folder.root} is ahead of the stream's checkpoint, which must have been replaced.")
         return batch_id == last
 
-    def _first_small_folder(self, version: Version) -> int:
-        """The oldest folder that the later ones outweigh. Larger ones are not worth rewriting yet."""
-        sizes = version.sizes(UPSERTS)
-        small = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
-        return next(small, len(sizes) - 2)
-
     def _merge_folders(self, version: Version, start: int) -> None:
         merged = self.merge(version.read(UPSERTS, start))
         version.folders[UPSERTS] = version.folders[UPSERTS][:start]

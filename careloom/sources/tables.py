@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 
+from careloom.functions.json_values import allow_repeated_keys
 from careloom.sources.storage import count_row_groups, join_path
 
 SCHEMAS = {
@@ -70,7 +71,8 @@ def spread_over_cores(table: DataFrame, path: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table, with ``spread_over_cores`` if asked."""
+    """Read one input table, with ``spread_over_cores`` if asked. Its JSON columns may repeat keys."""
+    allow_repeated_keys(spark)
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     return spread_over_cores(table, path) if spread else table
@@ -81,11 +83,18 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool =
     return [load_table(spark, data_dir, name, spread) for name in names]
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would ignore one whose time is a week behind the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def stream_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Read the Parquet files that land in ``folder`` as a stream, however old their modification times are."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read the Parquet files that land in ``folder`` as a stream."""
-    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
+def listing_digest(listing: DataFrame) -> str:
+    """A digest of a listing of files, whatever its order."""
+    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*listing.columns))).first())
+
+
+def tables_digest(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the names, sizes and times of some tables' files, which tells without reading that they changed."""
+    files = spark.read.load([table_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return listing_digest(files.drop("content"))

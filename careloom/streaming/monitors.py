@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from careloom.functions.clock import day_of
+from careloom.functions.clock import as_utc_time, day_of
 from careloom.operators.evaluation.datasets import newest_expectations, with_record
 from careloom.operators.evaluation.scoring import Scorers, score_columns
 from careloom.operators.monitoring import windows
 from careloom.operators.monitoring.metrics import request_facts
 from careloom.sources.sinks import AppendOnlyTable, UpsertTable, Workspace
 from careloom.sources.storage import materialize
+from careloom.sources.tables import TRACE_FIGURES_SCHEMA, stream_table
 from careloom.streaming import runner
 
 
@@ -52,7 +53,7 @@ class LoadMonitor:
         self.length, self.slide = length, slide
         self.checkpoint = workspace.path("checkpoints", "window_metrics")
         self.requests = AppendOnlyTable(workspace.spark, workspace.path("request_facts"), ["trace_id"], "trace_date")
-        self.sums = UpsertTable(workspace.folder("window_metrics"), "window_start", windows.add_sums)
+        self.sums = UpsertTable(workspace.folder("window_metrics"), windows.add_sums)
 
     def follow(self, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of traces."""
@@ -77,13 +78,48 @@ class LoadMonitor:
         return windows.window_sums(windows.with_instant(requests), self.length, self.slide)
 
 
+class TimelyTraces:
+    """A gate before a watermark, which would drop late traces unseen and be pushed far ahead by one wrong clock.
+
+    Each new trace is either admitted or put into ``quarantine`` as ``no_time``, ``in_future`` or ``too_late``.
+    """
+
+    def __init__(self, workspace: Workspace, lateness: str, clock_skew: str = "10 minutes") -> None:
+        self.lateness, self.clock_skew = lateness, clock_skew
+        self.checkpoint = workspace.path("checkpoints", "timely_traces")
+        self.admitted = AppendOnlyTable(workspace.spark, workspace.path("timely_traces"), ["trace_id"], "trace_date")
+        self.quarantine = AppendOnlyTable(workspace.spark, workspace.path("timely_traces_quarantine"), ["trace_id"])
+
+    def follow(self, traces: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Sort a stream of traces."""
+        dated = traces.withColumn("trace_date", day_of("ts"))
+        self.admitted.declare(dated.schema)
+        return runner.start(dated, self.checkpoint, self._sort, interval)
+
+    def stream(self) -> DataFrame:
+        """The admitted traces. A batch takes all that are waiting, so none falls behind the watermark on the way."""
+        return stream_table(self.admitted.spark, self.admitted.path, TRACE_FIGURES_SCHEMA, files_per_batch=2**31 - 1)
+
+    def _sort(self, batch: DataFrame, _: int) -> None:
+        newest = self.admitted.read(self.admitted.days()[-1:]).agg(F.max("ts")).scalar()
+        lateness, clock_skew = (F.lit(length).cast("interval") for length in (self.lateness, self.clock_skew))
+        reason = (
+            F.when(F.isnull("ts"), "no_time")
+            .when(F.col("ts") > as_utc_time(F.current_timestamp()) + clock_skew, "in_future")
+            .when(F.col("ts") <= newest - lateness, "too_late")
+        )
+        judged = materialize(self.admitted.unseen(batch).withColumn("reason", reason))
+        self.quarantine.append_if_any(judged.dropna(subset="reason"))
+        self.admitted.write(judged.where(F.isnull("reason")).drop("reason"))
+
+
 def live_metrics(
     traces: DataFrame, length: str = "1 hour", slide: str = "30 minutes", lateness: str = "1 day"
 ) -> DataFrame:
     """The figures of ``LoadMonitor`` as a stream for any sink, kept in Spark's state instead of in tables.
 
-    State is bounded by a watermark, so a trace that is more than ``lateness`` behind the newest may be left out.
-    In append mode a window is emitted once, when the watermark has passed its end.
+    State is bounded by a watermark, so a trace that is more than ``lateness`` behind the newest may be left out;
+    ``TimelyTraces`` records those. In append mode a window is emitted once, when the watermark has passed its end.
     """
     requests = windows.with_instant(request_facts(traces)).withWatermark("instant", lateness)
     return windows.figures(windows.window_sums(requests.dropDuplicates(["trace_id", "instant"]), length, slide))

@@ -25,7 +25,7 @@ class LatestInteractions:
 
     def __init__(self, workspace: Workspace) -> None:
         self.checkpoint = workspace.path("checkpoints", "latest_interactions")
-        self.table = UpsertTable(workspace.folder("latest_interactions"), "name", latest_per_customer)
+        self.table = UpsertTable(workspace.folder("latest_interactions"), latest_per_customer)
 
     def follow(self, interactions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of the service queue."""
@@ -50,7 +50,7 @@ class InvoiceRegister:
 
     def __init__(self, workspace: Workspace) -> None:
         self.checkpoint = workspace.path("checkpoints", "invoice_register")
-        self.table = UpsertTable(workspace.folder("invoice_register"), "invoice_number", merge_register)
+        self.table = UpsertTable(workspace.folder("invoice_register"), merge_register)
         self.quarantine = AppendOnlyTable(workspace.spark, workspace.path("invoice_register_quarantine"), ["path"])
 
     def follow(

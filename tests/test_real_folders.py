@@ -10,7 +10,9 @@ import pytest
 
 from careloom.plans.directory import all_jobs
 from careloom.sources.folders import read_folder
-from tests.helpers import assert_same_rows, keyed, rows_of, write_files
+from careloom.sources.sinks import Workspace
+from careloom.streaming.upserts import InvoiceRegister
+from tests.helpers import assert_same_rows, file_row, keyed, rows_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -46,15 +48,29 @@ def test_a_folder_gives_what_the_table_gives(spark, sample_dir, tree, name, para
     assert_same_rows(rows_of(from_folder), rows_of(job(spark, sample_dir)))
 
 
-def test_paths_are_relative_and_unescaped_and_hidden_files_are_optional(spark, tmp_path):
+def test_paths_are_relative_and_unescaped(spark, tmp_path):
     root = write_files(tmp_path / "in 1%", {"a b/ü%20.txt": "x", "c.md": "y", "empty.txt": "", "_tmp/d.txt": "z"})
-    visible = {"top/a b/ü%20.txt": b"x", "top/empty.txt": b""}
-    for hidden, expected in ((False, visible), (True, visible | {"top/_tmp/d.txt": b"z"})):
-        assert keyed(read_folder(spark, f"{root}/", "*.txt", "top/", hidden), "path", "content") == expected
+    expected = {"top/a b/ü%20.txt": b"x", "top/empty.txt": b"", "top/_tmp/d.txt": b"z"}
+    assert keyed(read_folder(spark, f"{root}/", "*.txt", "top/"), "path", "content") == expected
 
 
-def test_a_file_system_that_only_spark_can_open_is_read_with_a_warning(spark, tmp_path):
-    root = write_files(tmp_path, {"a.txt": "x", "empty.txt": ""})
-    with patch("careloom.sources.folders.fs") as arrow, pytest.warns(UserWarning, match="left out"):
+def test_hidden_and_empty_files_give_the_same_rows_and_quarantine_from_any_source(spark, data, tmp_path):
+    files = {name: f"Invoice number: {number}" for number, name in enumerate(["a.md", "_b.md", ".c.md", "_2025/d.md"])}
+    files |= {"empty.md": "", "_dir/.junk.md": "?"}
+    data.put(data_files=[file_row(f"invoice/{name}", text) for name, text in files.items()])
+    root, jobs = write_files(tmp_path / "in", files), all_jobs()
+    from_table, from_folder = (jobs["invoice_details"](spark, data.dir, folder=folder) for folder in (None, root))
+    assert rows_of(from_folder) == rows_of(from_table)
+    for landing_dir in (None, root):
+        workspace = Workspace(spark)
+        register = jobs["stream_invoice_register"](spark, data.dir, workspace.root, landing_dir)
+        assert rows_of(register, "invoice_number") == [("0",), ("1",), ("2",), ("3",)]
+        assert rows_of(InvoiceRegister(workspace).quarantine.read()) == [
+            ("invoice/_dir/.junk.md", "no_invoice_number"), ("invoice/empty.md", "no_invoice_number")
+        ]
+
+
+def test_a_file_system_that_cannot_be_listed_completely_is_an_error(spark, tmp_path):
+    with patch("careloom.sources.folders.fs") as arrow, pytest.raises(OSError, match="cannot be listed completely"):
         arrow.FileSystem.from_uri.side_effect = OSError("unknown scheme")
-        assert rows_of(read_folder(spark, root), "path") == [("a.txt",)]
+        read_folder(spark, write_files(tmp_path, {"a.txt": "x", "empty.txt": ""}))

@@ -92,7 +92,7 @@ def test_upserts_survive_replays_and_merging_of_folders(spark, workspace):
     def rows(count, step):
         return spark.range(0, count, 1, 1).select("id", F.lit(step).alias("step"), F.lit(1).cast("long").alias("total"))
 
-    table = UpsertTable(workspace.folder("counts"), "id", merge, max_folders=3)
+    table = UpsertTable(workspace.folder("counts"), merge, max_folders=3)
     table.create_if_absent(rows(50_000, 0))
     (base,) = table.folder.current().folders[UPSERTS]
     for step in (1, 2, 2, 3, 4):

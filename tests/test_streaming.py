@@ -14,6 +14,7 @@ from careloom.plans.streams import jobs
 from careloom.sources.sinks import UpsertTable
 from careloom.sources.tables import SCHEMAS, load_table, stream_table
 from careloom.streaming import runner
+from careloom.streaming.monitors import TimelyTraces
 from careloom.streaming.upserts import CurrentTickets, InvoiceRegister, LatestInteractions
 from tests.helpers import assert_matches_sql, at, keyed, rows_of, settings, write_files, write_rows
 from tests.odd_tables import OddTables
@@ -153,15 +154,20 @@ def test_a_trace_keeps_the_scores_of_the_run_that_first_saw_it(spark, data, work
 
 def test_closed_windows_take_late_traces_until_the_watermark_passes(spark, data, workspace, tmp_path):
     def deliver(number, *traces):
-        rows = [{"trace_id": trace_id, "ts": at(f"2025-05-{time}")} for trace_id, time in traces]
+        rows = [
+            {"trace_id": trace_id, "ts": time and at(time if len(time) == 10 else f"2025-05-{time}")}
+            for trace_id, time in traces
+        ]
         write_rows(tmp_path / f"landing/{number}.parquet", "traces", rows)
         closed = jobs.stream_closed_windows(spark, data.dir, workspace.root, f"{tmp_path}/landing", lateness="1 day")
         return keyed(closed, "window_start", "n_requests")
 
-    assert deliver(1, (1, "01 10:10"), (2, "02 08:00")) == {}
+    assert deliver(1, (1, "01 10:10"), (2, "02 08:00"), (8, "2252-05-01"), (9, None)) == {}
     closed = deliver(2, (1, "01 10:10"), (3, "01 10:20"), (4, "02 12:00"))
     assert closed == {at("2025-05-01 09:30"): 2, at("2025-05-01 10:00"): 2}
-    assert deliver(3, (5, "01 10:15")) == closed
+    assert deliver(3, (1, "01 10:10"), (5, "01 10:15")) == closed
+    set_aside = TimelyTraces(workspace, "1 day").quarantine.read()
+    assert keyed(set_aside, "trace_id", "reason") == {5: "too_late", 8: "in_future", 9: "no_time"}
 
 
 def test_the_batch_operator_for_latest_rows_also_runs_as_streaming_state(spark, workspace, tmp_path):
