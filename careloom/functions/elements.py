@@ -14,16 +14,20 @@ from careloom.functions.text import squeeze, strip
 # The element types that make up a document's running text.
 TEXT_ELEMENT_TYPES = ("title", "section_header", "text")
 
-_HEADING_MARK = "#{1,6} "
-_MARKDOWN_BLOCK = rf"(?d){_HEADING_MARK}.*|\|.*(?:\n\|.*)*+|.+(?:\n(?!{_HEADING_MARK}|\|).+)*+"
+HEADING_MARK = "#{1,6} "
+MARKDOWN_BLOCK = rf"(?d){HEADING_MARK}.*|\|.*(?:\n\|.*)*+|.+(?:\n(?!{HEADING_MARK}|\|).+)*+"
 
 # What follows a tag's name, up to its closing bracket. A quoted attribute value may hold a bracket.
 _TAG_REST = r"""(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_HTML_INVISIBLE = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_TAG_REST}.*?(?:</\1\s*>|\z))"
+_HTML_INVISIBLE = rf"(?is:<(?:!--.*?(?:-->|\z)|(script|style){_TAG_REST}.*?(?:</\1\s*>|\z)))"
 _HTML_HEAD = rf"(?is)<head{_TAG_REST}.*?(?:</head\s*>|(?=<body[\s/>])|\z)"
-_HTML_BLOCK_TAG = rf"</?(?:h[1-6]|p|li|ul|div|nav|article|footer|table|body){_TAG_REST}"
+_HTML_BLOCK_START = r"(?i:</?(?:h[1-6]|p|li|ul|div|nav|article|footer|table|body)[\s/>])"
 _HTML_SPACING_TAG = rf"(?i)</?(?:br|td|th){_TAG_REST}"
-_HTML_TAG = rf"<[/!?]?[A-Za-z][^\s/>]*+{_TAG_REST}"
+_HTML_TAG_START = "<[/!?]?[A-Za-z]"
+_HTML_TAG = rf"{_HTML_TAG_START}[^\s/>]*+{_TAG_REST}"
+# A page up to the first tag that never closes, and a piece up to the next block tag.
+_HTML_CLOSED_PART = rf"\A(?:[^<]++|{_HTML_INVISIBLE}|{_HTML_TAG}|(?!{_HTML_TAG_START})<)*+"
+_HTML_PIECE = rf"(?:[^<]|{_HTML_TAG}|<)(?:[^<]++|(?!{_HTML_BLOCK_START})(?:{_HTML_TAG}|<))*+"
 
 
 def _element(element_type: Column, content: Column) -> Column:
@@ -34,17 +38,17 @@ def markdown_document(text: ColumnOrName) -> Column:
     """``struct<elements, page_count, parse_error>`` for Markdown or plain text; form feeds end pages."""
 
     def element(block: Column) -> Column:
-        heading = F.regexp_replace(block, rf"\A{_HEADING_MARK}", "")
+        heading = F.regexp_replace(block, rf"\A{HEADING_MARK}", "")
         return (
             F.when(block.startswith("|"), _element(F.lit("table"), block))
             .when(block.startswith("# "), _element(F.lit("title"), heading))
-            .when(block.rlike(rf"\A{_HEADING_MARK}"), _element(F.lit("section_header"), heading))
+            .when(block.rlike(rf"\A{HEADING_MARK}"), _element(F.lit("section_header"), heading))
             .otherwise(_element(F.lit("text"), block))
         )
 
     def parse(pages: Column) -> Column:
         lines = F.transform(F.split(F.array_join(pages, "\n"), "\n"), lambda line: strip(line))
-        blocks = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(_MARKDOWN_BLOCK), 0)
+        blocks = F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(MARKDOWN_BLOCK), 0)
         return F.struct(
             F.transform(blocks, element).alias("elements"),
             F.array_size(pages).alias("page_count"),
@@ -66,7 +70,8 @@ def failed_document(error: Column) -> Column:
 def html_pieces(page: ColumnOrName) -> Column:
     """The visible parts of a page as elements, cut at block tags and still holding HTML entities.
 
-    Every opening or closing block tag cuts, so an element that is never closed ends at the next one.
+    Every opening or closing block tag cuts, so an element that is never closed ends at the next one. From a tag
+    without a closing bracket on, the page is text; escaping it once spares every later ``<`` a scan to the end.
     """
 
     def element(piece: Column) -> Column:
@@ -79,8 +84,12 @@ def html_pieces(page: ColumnOrName) -> Column:
         )
         return _element(element_type, F.regexp_replace(F.regexp_replace(piece, _HTML_SPACING_TAG, " "), _HTML_TAG, ""))
 
-    visible = F.regexp_replace(F.regexp_replace(page, _HTML_INVISIBLE, ""), _HTML_HEAD, "")
-    return F.transform(F.split(visible, f"(?i)(?={_HTML_BLOCK_TAG})"), element)
+    def escape_rest(closed: Column) -> Column:
+        return F.concat(closed, F.regexp_replace(F.substr(page, F.length(closed) + 1), "<(?!!--)", "&lt;"))
+
+    markup = bind(F.regexp_extract(page, _HTML_CLOSED_PART, 0), escape_rest)
+    visible = F.regexp_replace(F.regexp_replace(markup, _HTML_INVISIBLE, ""), _HTML_HEAD, "")
+    return F.transform(F.regexp_extract_all(visible, F.lit(_HTML_PIECE), 0), element)
 
 
 def _unescape(lists: pa.Array) -> pa.Array:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -40,7 +40,7 @@ FILES = "files"
 _RAW_COLUMNS = ["path", "record_no", "record", "reason"]
 
 
-def _write_checked(version: Version, checked: DataFrame, good: list[str]) -> None:
+def _write_checked(version: Version, checked: DataFrame, good: list[str], partition_by: Sequence[str] = ()) -> None:
     """Store the ``good`` columns of records without a ``reason``, and the raw text of the others in quarantine.
 
     Each file's record 0 goes to the table ``files``, which thus also shows rejected files that have no records.
@@ -48,7 +48,7 @@ def _write_checked(version: Version, checked: DataFrame, good: list[str]) -> Non
     tables = {ROWS: good, QUARANTINE: _RAW_COLUMNS, FILES: _RAW_COLUMNS}
     table = F.when(F.col("record_no") == 0, FILES).when(F.col("reason").isNull(), ROWS).otherwise(QUARANTINE)
     rows = checked.withColumn("record", F.when(table != ROWS, F.col("record")))
-    version.write_split(rows.select(*dict.fromkeys(good + _RAW_COLUMNS)), table, tables)
+    version.write_split(rows.select(*dict.fromkeys(good + _RAW_COLUMNS)), table, tables, partition_by)
 
 
 def _check_shapes(described: DataFrame, header_fits: Column) -> DataFrame:
@@ -92,8 +92,10 @@ def load_inferred(files: DataFrame, namespace: str, workspace: Workspace) -> dic
     headers = dict(described.groupBy("table_name").agg(_first_header()).dropna().collect())
     expected = F.create_map(*(F.lit(value) for entry in headers.items() for value in entry))
     header_fits = F.col("header") == expected[F.col("table_name")] if headers else F.lit(False)
+    # Folders are named by a hash, because file systems do not take every table name.
+    checked = _check_shapes(described, header_fits).withColumn("table_hash", F.xxhash64("table_name"))
     with workspace.folder("csv_records").replace() as version:
-        _write_checked(version, _check_shapes(described, header_fits), ["table_name", "fields"])
+        _write_checked(version, checked, ["table_name", "fields", "table_hash"], partition_by=["table_hash"])
     good = version.read(ROWS)
     types = _infer_types(good)
 
@@ -102,7 +104,8 @@ def load_inferred(files: DataFrame, namespace: str, workspace: Workspace) -> dic
             typed_value(F.col("fields")[position], types.get((table, position), StringType())).alias(name)
             for position, name in enumerate(column_names(headers[table]))
         ]
-        rows = good.where(F.col("table_name") == table).select(*columns)
+        in_folder = good.where(F.col("table_hash") == F.xxhash64(F.lit(table)))
+        rows = in_folder.where(F.col("table_name") == table).select(*columns)
         return write_table(rows, namespace, _catalog_name(table), folder=workspace.path("tables"))
 
     return dict(zip(headers, map_concurrently(workspace.spark, overwrite, headers), strict=True))
@@ -168,17 +171,20 @@ class AppendedCsvTable:
         return version.read(ROWS).select(*columns)
 
     def ledger(self) -> DataFrame:
-        """One row per file ever offered, with its status and its numbers of loaded and rejected records."""
+        """One row per file ever offered, with its status and its numbers of loaded and rejected records.
+
+        The status is ``loaded``, ``bad_encoding`` for a file that is not UTF-8, or else ``schema_mismatch``.
+        """
         version = self.folder.current()
-        is_accepted = F.col("reason").isNull().alias("is_accepted")
+        status = F.when(F.col("reason") == "empty_file", "schema_mismatch").otherwise(F.col("reason"))
         entries = (
-            version.read(FILES).select("path", is_accepted),
+            version.read(FILES).select("path", status.alias("status")),
             version.read(ROWS).select("path", F.lit(1).alias("loaded")),
             version.read(QUARANTINE).select("path", F.lit(1).alias("rejected")),
         )
         combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
         return combined.groupBy("path").agg(
-            F.when(F.bool_or("is_accepted"), "loaded").otherwise("schema_mismatch").alias("status"),
+            F.coalesce(F.max("status"), F.lit("loaded")).alias("status"),
             F.count("loaded").alias("n_loaded"),
             F.count("rejected").alias("n_rejected"),
         )

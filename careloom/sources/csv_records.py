@@ -20,8 +20,9 @@ from careloom.sources.files import utf8_text, without_bom
 # The types that a column can be inferred to have, narrowest first. A column that fits none is text.
 INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# Only LF and CRLF end a record; a carriage return on its own is part of its value.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_csv(

@@ -201,6 +201,14 @@ def test_an_append_that_stops_loads_nothing_and_can_be_repeated(data, workspace)
     assert rows_of(table.rejects()) == [("2.csv", 2, "4", "field_count"), ("3.csv", 1, "5,6", "schema_mismatch")]
 
 
+def test_a_lone_carriage_return_cuts_nothing_and_bad_bytes_are_named(data, workspace):
+    table = AppendedCsvTable(workspace.folder("billing"))
+    exports = [file_row("1.csv", "a,b\r\n1,x\ry\r\n\r\n\r2,z\n"), file_row("2.csv", b"a,b\n3,\xff")]
+    table.append(data.table("data_files", exports))
+    assert rows_of(table.read()) == [("\r2", "z"), ("1", "x\ry")]
+    assert rows_of(table.ledger()) == [("1.csv", "loaded", 2, 0), ("2.csv", "bad_encoding", 0, 1)]
+
+
 def test_plain_csv_goes_into_a_table_that_appends_cannot_reshape(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": 'id,note\n1,"a, ""b""\nc"\n'})
     rows = csv_records.read_csv(spark, folder)
