@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName, bind, null_if_empty
+from careloom.functions.fields import field_name
 from careloom.functions.json_values import array_at, int_at, parse_json, string_at, text_at, value_at
 from careloom.functions.text import strip
 
@@ -64,8 +65,22 @@ def chat_content(body: ColumnOrName) -> Column:
 
 
 def valid_label(reply: ColumnOrName, labels: Sequence[str]) -> Column:
-    """The reply in lower case if, white space aside, it is one of ``labels``; else null."""
-    return bind(strip(F.lower(reply)), lambda label: F.when(label.isin(*labels), label))
+    """The one of ``labels`` that the reply equals, case and outer white space aside; else null."""
+
+    def offered(given: Column) -> Column:
+        return F.get(F.filter(F.lit(list(labels)), lambda label: strip(F.lower(label)) == given), 0)
+
+    return bind(strip(F.lower(reply)), offered)
+
+
+def valid_fields(reply: ColumnOrName, labels: Sequence[str]) -> Column:
+    """A struct with the reply's value under the ``field_name`` of each label; null unless it is a JSON object."""
+
+    def read(parsed: Column) -> Column:
+        values = (text_at(parsed, f"$.{name}").alias(name) for name in map(field_name, labels))
+        return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), F.struct(*values))
+
+    return bind(parse_json(reply), read)
 
 
 def parsed_document(body: ColumnOrName) -> Column:

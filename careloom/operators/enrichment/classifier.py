@@ -17,8 +17,9 @@ from careloom.sources.versioned import Version, VersionedFolder
 
 # A term must occur in this many examples to be learned.
 MIN_EXAMPLES = 2
-# How many examples' worth of belief there is that a term says nothing about the label.
-SMOOTHING = 4.0
+# How many examples' worth of belief there is that a term says nothing about the label. Of the powers of two up to
+# 32, this did best on the newest fifth of the training tickets when learned from the older ones.
+SMOOTHING = 16.0
 # Log weights are stored as whole multiples of this unit, so that their sums do not depend on the order.
 WEIGHT_UNIT = 1e-6
 

@@ -23,9 +23,14 @@ def question_key(question: ColumnOrName) -> Column:
     return null_if_empty(fold(question))
 
 
+def question_of(inputs: ColumnOrName) -> Column:
+    """The question in a record's inputs as it was written; null unless it is a string."""
+    return string_at(parse_json(inputs), "$.question")
+
+
 def with_question(records: DataFrame) -> DataFrame:
     """Add each record's ``question_key``; null unless its inputs hold a question that is a non-blank string."""
-    return compute_once(records, question_key=question_key(string_at(parse_json("inputs"), "$.question")))
+    return compute_once(records, question_key=question_key(question_of("inputs")))
 
 
 def with_expectations(records: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def newest_expectations(records: DataFrame) -> DataFrame:
 
 def with_record(traces: DataFrame, expectations: DataFrame, how: str = "left") -> DataFrame:
     """Add to each trace the columns of the ``expectations`` rows that have its question."""
-    return lookup(traces.withColumn("question_key", fold("question")), expectations, "question_key", how)
+    return lookup(traces.withColumn("question_key", fold("question")), expectations, "question_key", how, "trace_id")
 
 
 class EvalDatasets:
@@ -68,12 +73,9 @@ class EvalDatasets:
         self.quarantine.append(checked.where(F.col("question_key").isNull()).withColumn("reason", reason))
         self.saves.append(checked.dropna(subset="question_key"))
 
-    def next_version(self, dataset: str, unsaved: DataFrame) -> int:
-        """The first version number of a data set that neither the store nor the ``unsaved`` records use."""
-        known = unsaved.select("dataset", "version")
-        if self.saves.exists():
-            known = known.unionByName(self.saves.read().select("dataset", "version"))
-        return (known.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0] or 0) + 1
+    def together_with(self, unsaved: DataFrame) -> DataFrame:
+        """The ``unsaved`` records and all that are stored."""
+        return unsaved.unionByName(self.saves.read().select(*unsaved.columns)) if self.saves.exists() else unsaved
 
     def load(self, dataset: str, version: int) -> DataFrame:
         """One version of a data set: for each question, the newest record saved to it or to an earlier one."""
@@ -102,6 +104,11 @@ class EvalDatasets:
         return snapshots.select("dataset", "version", "question_key", "record.*")
 
 
+def next_version(records: DataFrame, dataset: str) -> int:
+    """The version number that follows those of a data set's records."""
+    return (records.where(F.col("dataset") == dataset).agg(F.max("version")).first()[0] or 0) + 1
+
+
 def _numbered_versions(saves: DataFrame) -> DataFrame:
     """Each data set's versions, numbered without gaps as ``step`` from 1 to ``n_steps``."""
     dataset = Window.partitionBy("dataset")
@@ -116,7 +123,7 @@ def _numbered_versions(saves: DataFrame) -> DataFrame:
 def highest_versions(records: DataFrame) -> DataFrame:
     """The records of each data set's highest version, straight from the saves, with their expectations."""
     valid = with_question(records).dropna(subset="question_key")
-    needed = valid.select("dataset", "version", "question_key", *_NEWEST, "expectations", "guidelines")
+    needed = valid.select("dataset", "version", "question_key", *_NEWEST, "inputs", "expectations", "guidelines")
     winners = latest_per_key(needed, ["dataset", "question_key"], _NEWEST).drop("version")
     highest = valid.groupBy("dataset").agg(F.max("version").alias("dataset_version"))
     return with_expectations(lookup(winners, highest, "dataset", "inner")).drop("updated_at", "expectations")

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
+from threading import Thread
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from careloom.functions.prompts import AUDIO_SHAPES, CHAT_SHAPES, audio_request, chat_request
 
 # Takes one request, text or bytes, and returns the reply as text or as anything that JSON can hold.
 Client = Callable[[Any], Any]
 
+OUTCOME_SCHEMA = "attempt int, response string, error string"
+NO_INPUT, NO_BACKEND = "no_input", "no_backend"
+
 
 @dataclass(frozen=True)
 class Backend:
@@ -30,6 +33,9 @@ class Backend:
         parameters: Whatever else changes the replies, such as a temperature.
         request: Builds the request from the input column; by default the input is sent as it is.
         concurrency: Calls in flight per task. Above 1 the client must be thread-safe.
+        timeout_seconds: A call that takes longer is abandoned in its thread, and its row fails with ``timeout``.
+        calls_per_task: How many calls a task makes before their replies are stored, and so the most that its
+            loss can make a run pay for twice.
     """
 
     name: str
@@ -37,6 +43,8 @@ class Backend:
     parameters: Mapping[str, Any] = field(default_factory=dict)
     request: Callable[[Column], Column] | None = None
     concurrency: int = 1
+    timeout_seconds: float = 50.0
+    calls_per_task: int = 2_000
 
     @classmethod
     def of(cls, name: str, function: Callable[..., Any], **parameters: Any) -> Backend:
@@ -59,9 +67,25 @@ def _describe(error: Exception) -> str:
     return (str(error) or type(error).__name__).encode(errors="replace").decode()
 
 
-def _call(client: Client, request: Any) -> tuple[bytes | None, str | None]:
+def _within(seconds: float, function: Callable[..., Any], *arguments: Any) -> Any:
+    """The function's result, or a ``TimeoutError``. A daemon thread cannot keep its worker from ending."""
+    outcome: Future = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(function(*arguments))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=run, daemon=True).start()
+    if wait([outcome], seconds).not_done:
+        raise TimeoutError("timeout")
+    return outcome.result()
+
+
+def _call(client: Client, seconds: float, request: Any) -> tuple[bytes | None, str | None]:
     try:
-        reply = client(request)
+        reply = _within(seconds, client, request)
         if reply is None:
             return None, "empty_reply"
         return (reply if isinstance(reply, str) else json.dumps(reply)).encode(), None
@@ -69,69 +93,71 @@ def _call(client: Client, request: Any) -> tuple[bytes | None, str | None]:
         return None, _describe(error)
 
 
-def _call_all(connect: Callable[[], Client], requests: list, concurrency: int) -> list[tuple[bytes | None, str | None]]:
+def _call_all(backend: Backend, requests: list) -> list[tuple[bytes | None, str | None]]:
     try:
-        call = partial(_call, connect())
+        call = partial(_call, _within(backend.timeout_seconds, backend.connect), backend.timeout_seconds)
     except Exception as error:
         return [(None, _describe(error))] * len(requests)
-    if concurrency == 1:
+    if backend.concurrency == 1:
         return list(map(call, requests))
-    with ThreadPoolExecutor(concurrency) as pool:
+    with ThreadPoolExecutor(backend.concurrency) as pool:
         return list(pool.map(call, requests))
 
 
-class FallbackChain:
-    """Backends as a task uses them: each gets only the rows for which all before it have failed."""
+def _try_in_order(backends: Sequence[Backend], requests: pa.Array) -> pa.Array:
+    has_input = requests.is_valid().to_pylist()
+    attempts, responses = [None] * len(has_input), [None] * len(has_input)
+    errors = [(None if backends else NO_BACKEND) if present else NO_INPUT for present in has_input]
+    open_rows = [row for row, present in enumerate(has_input) if present]
+    for attempt, backend in enumerate(backends, start=1):
+        if not open_rows:
+            break
+        results = _call_all(backend, requests.take(open_rows).to_pylist())
+        for row, (response, error) in zip(open_rows, results, strict=True):
+            if error is None:
+                attempts[row], responses[row], errors[row] = attempt, response, None
+            else:
+                errors[row] = "; ".join(filter(None, [errors[row], _error_prefix(backend, backends) + error]))
+        open_rows = [row for row in open_rows if attempts[row] is None]
+    schema = pa.schema({"attempt": pa.int32(), "response": pa.string(), "error": pa.string()})
+    return pa.record_batch([attempts, responses, errors], schema=schema).to_struct_array()
+
+
+def _error_prefix(backend: Backend, backends: Sequence[Backend]) -> str:
+    return f"{backend.name}=" if len(backends) > 1 else ""
 
-    OUTCOME_SCHEMA = "attempt int, response string, error string"
 
-    def __init__(self, backends: Sequence[Backend]) -> None:
-        self.connections = [(backend.connect, backend.concurrency) for backend in backends]
-        self.prefixes = [f"{backend.name}=" if len(backends) > 1 else "" for backend in backends]
+def sender(backends: Sequence[Backend]) -> Callable[[Column], Column]:
+    """A function that sends each request as it is to the backends in order, giving a struct of ``OUTCOME_SCHEMA``."""
+    unshaped = [replace(backend, request=None) for backend in backends]
 
-    def open(self) -> Callable[[Sequence[pa.Array]], pa.RecordBatch]:
-        """A function from one array of requests per backend to the outcomes. It connects on first use."""
-        return partial(self._try_in_order, [(cache(connect), concurrency) for connect, concurrency in self.connections])
+    def send(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        connected = [replace(backend, connect=cache(backend.connect)) for backend in unshaped]
+        for requests in batches:
+            yield _try_in_order(connected, requests)
 
-    def _try_in_order(self, connections: list, requests: Sequence[pa.Array]) -> pa.RecordBatch:
-        has_input = requests[0].is_valid().to_pylist()
-        attempts, responses = [None] * len(has_input), [None] * len(has_input)
-        errors = [None if present else "no_input" for present in has_input]
-        open_rows = [row for row, present in enumerate(has_input) if present]
-        for position, (connect, concurrency) in enumerate(connections):
-            if not open_rows:
-                break
-            results = _call_all(connect, requests[position].take(open_rows).to_pylist(), concurrency)
-            for row, (response, error) in zip(open_rows, results, strict=True):
-                if error is None:
-                    attempts[row], responses[row], errors[row] = position + 1, response, None
-                else:
-                    errors[row] = "; ".join(filter(None, [errors[row], self.prefixes[position] + error]))
-            open_rows = [row for row in open_rows if attempts[row] is None]
-        schema = pa.schema({"attempt": pa.int32(), "response": pa.string(), "error": pa.string()})
-        return pa.record_batch([attempts, responses, errors], schema=schema)
+    # Marked nondeterministic so that a filter on the result does not call the model a second time.
+    return F.arrow_udf(send, OUTCOME_SCHEMA).asNondeterministic()
 
 
 def call_backends(rows: DataFrame, input_column: str, backends: Sequence[Backend]) -> DataFrame:
     """Replace ``input_column`` by ``attempt``, ``response`` and ``error``, trying the backends in order.
 
     The first success wins, and ``attempt`` is its position from 1. If all fail, ``error`` holds every failure.
-    An exception fails only its row. The result is lazy and calls the backends whenever it is evaluated;
-    ``Model`` evaluates it once and keeps the replies.
+    An exception fails only its row, and a backend's request is built only for the rows that reach it. The result
+    is lazy and calls the backends whenever it is evaluated; ``Model`` evaluates it once and keeps the replies.
     """
-    kept, chain, value = rows.drop(input_column).schema, FallbackChain(backends), F.col(input_column)
-    requests = {
-        f"_request_{position}": backend.request(value) if backend.request else value
-        for position, backend in enumerate(backends)
-    }
-    kept_names, request_names = kept.names, list(requests)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = chain.open()
-        for batch in batches:
-            outcomes = call(batch.select(request_names).columns)
-            columns = batch.select(kept_names).columns + outcomes.columns
-            yield pa.record_batch(columns, kept_names + outcomes.column_names)
-
-    schema = StructType([*kept, *StructType.fromDDL(FallbackChain.OUTCOME_SCHEMA)]).toNullable()
-    return rows.withColumns(requests).drop(input_column).mapInArrow(ask, schema)
+    value, outcome, is_open = F.col(input_column), F.col("_outcome"), F.isnull("attempt")
+    tried = rows.withColumns(dict.fromkeys(("attempt", "response", "error"), F.lit(None)))
+    for attempt, backend in enumerate(backends, start=1):
+        request = F.when(is_open, backend.request(value) if backend.request else value)
+        failure = F.concat(F.lit(_error_prefix(backend, backends)), outcome["error"])
+        tried = tried.withColumn("_outcome", sender([backend])(request)).withColumns(
+            {
+                "attempt": F.coalesce("attempt", F.when(outcome["error"].isNull(), attempt)),
+                "response": F.coalesce("response", outcome["response"]),
+                "error": F.concat_ws("; ", "error", failure),
+            }
+        )
+    error = F.when(value.isNull(), NO_INPUT).when(is_open, F.col("error"))
+    return tried.withColumn("error", error).drop(input_column, "_outcome")

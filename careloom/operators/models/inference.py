@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,34 +13,35 @@ from pyspark.sql.types import StructType
 
 from careloom.functions.text import sha256
 from careloom.operators.core.relational import lookup
-from careloom.operators.models.backends import Backend, FallbackChain, call_backends
+from careloom.operators.models.backends import NO_BACKEND, NO_INPUT, OUTCOME_SCHEMA, Backend, call_backends
 from careloom.sources import storage
 from careloom.sources.sinks import AppendOnlyTable, Workspace
+from careloom.sources.versioned import clustered
 
 Backends = Backend | Sequence[Backend]
 
-CALLS_PER_TASK = 250_000
+_OUTCOME_SCHEMA = f"input_sha256 string, {OUTCOME_SCHEMA}"
 
-_OUTCOME_SCHEMA = f"input_sha256 string, {FallbackChain.OUTCOME_SCHEMA}"
+
+def as_list(backends: Backends | None) -> list[Backend]:
+    """One backend, several or none, as a list."""
+    return [backends] if isinstance(backends, Backend) else list(backends or ())
 
 
 class Model:
     """Backends to try in order, and the table in a workspace that keeps their replies.
 
     Replies are stored by backend names, parameters and the SHA-256 of the input. Failures are not stored, so
-    the next run tries those inputs again.
+    the next run tries those inputs again. Without a backend every input fails with ``no_backend``.
 
-    Calls are made in waves of ``tasks`` tasks, by default one per core, with about ``calls_per_task`` calls each.
+    Calls are made in waves of ``tasks`` tasks, by default one per core, each with the backends' ``calls_per_task``.
     A wave's replies are stored before the next begins. Calls are at-least-once: a lost executor repeats those of
     its running tasks, and a stopped run those of its last wave.
     """
 
-    def __init__(
-        self, backends: Backends, workspace: Workspace, tasks: int | None = None, calls_per_task: int = CALLS_PER_TASK
-    ) -> None:
-        self.backends = [backends] if isinstance(backends, Backend) else list(backends)
+    def __init__(self, backends: Backends | None, workspace: Workspace, tasks: int | None = None) -> None:
+        self.backends = as_list(backends)
         self.tasks = tasks or workspace.spark.sparkContext.defaultParallelism
-        self.calls_per_task = calls_per_task
         identity = json.dumps([[backend.name, dict(backend.parameters)] for backend in self.backends], sort_keys=True)
         path = workspace.path("model_replies", hashlib.sha256(identity.encode()).hexdigest()[:32])
         self.stored = AppendOnlyTable(workspace.spark, path, keys=["input_sha256"])
@@ -55,28 +56,45 @@ class Model:
 
         Returns ``(input_sha256, attempt, response, error)`` for every stored reply and this run's failures.
         """
+        if not self.backends:
+            refused = inputs.select("input_sha256").distinct().withColumn("error", F.lit(NO_BACKEND))
+            return refused.to(StructType.fromDDL(_OUTCOME_SCHEMA))
         spark, failed = inputs.sparkSession, F.col("error").isNotNull()
         failures = AppendOnlyTable(spark, storage.scratch_path(spark), self.stored.keys)
         for table in (self.stored, failures):
             table.declare(StructType.fromDDL(_OUTCOME_SCHEMA))
 
-        pending = storage.materialize(self.stored.unseen(inputs))
-        waves = math.ceil(pending.count() / (self.tasks * self.calls_per_task))
-        for wave in range(waves):
-            due = pending.where(F.pmod(F.xxhash64("input_sha256"), waves) == wave)
-            dealt = due.repartition(self.tasks, "input_sha256")
+        for wave in self._waves(storage.materialize(self.stored.unseen(inputs))):
+            dealt = wave.repartition(self.tasks, "input_sha256")
             outcomes = storage.materialize(call_backends(dealt, "input", self.backends))
             self.stored.write(outcomes.where(~failed))
             failures.write(outcomes.where(failed))
         return self.stored.read().unionByName(failures.read())
 
     def infer(self, rows: DataFrame, value: Column) -> DataFrame:
-        """Add ``input_sha256``, ``response`` and ``error``. A null ``value`` is not sent and gives ``no_input``."""
-        outcomes = self.ask(model_inputs(rows, value))
-        answered = lookup(rows.withColumn("input_sha256", sha256(value)), outcomes, "input_sha256")
-        error = F.when(F.col("input_sha256").isNull(), "no_input").otherwise(F.col("error"))
+        """Add ``input_sha256``, ``response`` and ``error``. A null ``value`` is not sent and gives ``no_input``.
+
+        The first column of ``rows`` should tell them apart, because those without a value are dealt out by it.
+        """
+        answered = rows.withColumn("input_sha256", sha256(value))
+        if self.backends:
+            answered = lookup(answered, self.ask(model_inputs(rows, value)), "input_sha256", row_id=rows.columns[0])
+        else:
+            answered = answered.withColumns({"response": F.lit(None).cast("string"), "error": F.lit(NO_BACKEND)})
+        error = F.when(F.col("input_sha256").isNull(), NO_INPUT).otherwise(F.col("error"))
         return answered.select(*rows.columns, "input_sha256", "response", error.alias("error"))
 
+    def _waves(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """The pending inputs in parts, stored in a folder each so that a wave reads only its own."""
+        spark, path = pending.sparkSession, storage.scratch_path(pending.sparkSession)
+        n_waves = math.ceil(pending.count() / (self.tasks * min(backend.calls_per_task for backend in self.backends)))
+        if n_waves:
+            numbered = pending.withColumn("wave", F.pmod(F.xxhash64("input_sha256"), n_waves))
+            clustered(numbered, ["wave"]).write.parquet(path, partitionBy="wave")
+        for name in storage.list_names(spark, path):
+            if name.startswith("wave="):
+                yield spark.read.schema(pending.schema).parquet(storage.join_path(path, name))
+
 
 def model_inputs(rows: DataFrame, value: Column) -> DataFrame:
     """``(input_sha256, input)`` for the rows that have a ``value``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName
 from careloom.functions.fields import field_name
-from careloom.functions.json_values import parse_json, text_at
 from careloom.functions.prompts import fill_template, prompt
-from careloom.functions.replies import answer_of, valid_label
+from careloom.functions.replies import answer_of, valid_fields, valid_label
 from careloom.operators.models.inference import Model
 
 # What a language model is told for each rewriting task. The text follows the instruction.
@@ -42,22 +42,24 @@ def generate(rows: DataFrame, prompts: Column, model: Model, output: str) -> Dat
 
 
 def choose_label(rows: DataFrame, prompts: Column, labels: Sequence[str], model: Model, output: str) -> DataFrame:
-    """Like ``generate``, but a reply that is none of the lower-case ``labels`` is an ``invalid_reply``."""
-    labelled = generate(rows, prompts, model, output).withColumn(output, valid_label(output, labels))
-    return labelled.withColumn("error", F.coalesce("error", F.when(F.col(output).isNull(), "invalid_reply")))
+    """Like ``generate``, but a reply that is none of the ``labels`` is an ``invalid_reply``."""
+    return _checked(generate(rows, prompts, model, output), output, valid_label(output, labels))
+
+
+def fields_prompt(labels: Sequence[str], text: ColumnOrName) -> Column:
+    """The prompt that asks for a text's value of each label, in the form that ``valid_fields`` reads."""
+    keys = json.dumps([field_name(label) for label in labels], ensure_ascii=False)
+    return prompt(f"Reply with one JSON object, filled from this text or with null, with the keys {keys}\n\n", text)
 
 
 def extract_fields(rows: DataFrame, text: ColumnOrName, labels: Sequence[str], model: Model, output: str) -> DataFrame:
     """Like ``generate``, but ``output`` is a struct with the value that the model finds for each label."""
-    names = [field_name(label) for label in labels]
-    instruction = f"Reply with one JSON object with the keys {', '.join(names)}, filled from this text or null.\n\n"
-    replied = generate(rows, prompt(instruction, text), model, output).withColumn(output, parse_json(output))
-    return replied.withColumns(
-        {
-            output: F.struct(*(text_at(output, f"$.{name}").alias(name) for name in names)),
-            "error": F.coalesce("error", F.when(F.col(output).isNull(), "invalid_reply")),
-        }
-    )
+    return _checked(generate(rows, fields_prompt(labels, text), model, output), output, valid_fields(output, labels))
+
+
+def _checked(replied: DataFrame, output: str, valid: Column) -> DataFrame:
+    error = F.coalesce("error", F.when(F.col(output).isNull(), "invalid_reply"))
+    return replied.withColumn(output, valid).withColumn("error", error)
 
 
 def with_registered_prompt(

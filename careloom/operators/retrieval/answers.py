@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careloom.functions.text import shared_count, tokens
 from careloom.operators.core.relational import compute_once, lookup, measured
 from careloom.operators.models.inference import Model
 from careloom.operators.models.language import generate
+from careloom.operators.monitoring.archive import TraceArchive
 from careloom.operators.retrieval.corpus import CHUNK_KEY
 from careloom.operators.retrieval.keyword_search import bm25_hits
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
-from careloom.operators.retrieval.tiles import FEATURES, Side, store_side
+from careloom.operators.retrieval.ranking import FEATURES
 from careloom.operators.retrieval.word_sets import WORDS_KEY, distinct_queries, with_words
-from careloom.sources.storage import materialize
+from careloom.sources.storage import materialize, unique_name
+from careloom.sources.tables import SCHEMAS
 
 ANSWER_INSTRUCTION = (
     "Answer the customer's question from the passages below and from nothing else. Cite each passage that you "
@@ -51,11 +56,11 @@ def _labelled(passages: Column) -> Column:
     return F.array_join(F.transform(passages, line), "\n")
 
 
-def _quote_passages(queries: Side, index: KnowledgeIndex, k: int) -> DataFrame:
+def _quote_passages(queries: DataFrame, index: KnowledgeIndex, k: int) -> DataFrame:
     """For each query with hits: the ``retrieved`` passages, and the ``answer`` quoted from ``answer_doc_id``."""
     hits = lookup(measured(bm25_hits(queries, index, k)), index.chunks().select(*CHUNK_KEY, "text"), CHUNK_KEY, "inner")
     ranked = F.sort_array(F.collect_list(F.struct("rank", *CHUNK_KEY, "score", "text")))
-    found = hits.groupBy(WORDS_KEY).agg(ranked.alias("retrieved")).join(queries.rows, WORDS_KEY)
+    found = hits.groupBy(WORDS_KEY).agg(ranked.alias("retrieved")).join(queries, WORDS_KEY)
     return compute_once(found, best=_best_sentence(F.col(FEATURES), F.col("retrieved"))).select(
         WORDS_KEY, "retrieved", F.col("best.sentence").alias("answer"), F.col("best.doc_id").alias("answer_doc_id")
     )
@@ -69,9 +74,9 @@ def answer_questions(requests: DataFrame, index: KnowledgeIndex, k: int = 3, mod
     where that fails. A question that finds no passage gets no answer and is never sent.
     """
     worded = with_words(requests, "question")
-    quotations = _quote_passages(store_side(distinct_queries(worded)), index, k)
+    quotations = _quote_passages(materialize(distinct_queries(worded)), index, k)
     passages = _labelled(F.col("retrieved"))
-    quoted = lookup(worded, quotations, WORDS_KEY).select(
+    quoted = lookup(worded, quotations, WORDS_KEY, row_id=requests.columns[0]).select(
         *requests.columns,
         "retrieved",
         F.concat(F.lit(f"{ANSWER_INSTRUCTION}\n\n"), passages, F.lit("\n\nQuestion: "), "question").alias("prompt"),
@@ -83,3 +88,20 @@ def answer_questions(requests: DataFrame, index: KnowledgeIndex, k: int = 3, mod
         return quoted.withColumn("error", F.lit(None).cast("string"))
     written = generate(materialize(quoted), F.col("prompt"), model, output="_worded")
     return written.withColumn("answer", F.coalesce("_worded", "answer")).drop("_worded")
+
+
+def log_answers(answers: DataFrame, archive: TraceArchive, app_version: str) -> tuple[DataFrame, DataFrame]:
+    """Append a trace, in the schema of the request log, for each row of ``answer_questions``.
+
+    Returns the rows with their ``trace_id``, and this run's traces as read back from the archive. The IDs count
+    down from below all stored ones and from below 0, so they never meet those of the live assistant.
+    """
+    run_id, now = unique_name("run"), datetime.now(UTC).replace(tzinfo=None)
+    lowest = archive.table.read().agg(F.min("trace_id")).first()[0] if archive.table.exists() else None
+    trace_id = min(lowest or 0, 0) - 1 - F.monotonically_increasing_id()
+    numbered = materialize(answers.withColumn("trace_id", trace_id))
+
+    stamps = {"ts": F.lit(now.isoformat()).cast("timestamp_ntz"), "app_version": F.lit(app_version)}
+    schema = StructType.fromDDL(SCHEMAS["traces"])
+    archive.add(numbered.withColumns(stamps).withColumn("tokens", F.array_size(tokens("answer"))).to(schema), run_id)
+    return numbered, archive.table.read([now.date()]).where(F.col("run_id") == run_id).select(*schema.names)

@@ -21,17 +21,18 @@ CHUNK_KEY = [*DOCUMENT_KEY, "chunk_no"]
 
 @dataclass(frozen=True)
 class KnowledgeSource:
-    """A table of documents, its ID column, and the text columns that make up a document, in order."""
+    """A table of documents, its ID column, the text columns that make up a document, in order, and its title."""
 
     rows: DataFrame
     id_column: str
     text_columns: Sequence[str]
+    title_column: str | None = None
 
 
 def support_sources(articles: DataFrame, tickets: DataFrame) -> dict[str, KnowledgeSource]:
     """The assistant's two knowledge sources."""
     return {
-        "knowledge_base": KnowledgeSource(articles, "article_id", ["title", "body"]),
+        "knowledge_base": KnowledgeSource(articles, "article_id", ["title", "body"], title_column="title"),
         "support_tickets": KnowledgeSource(tickets, "ticket_id", ["description", "resolution"]),
     }
 
@@ -43,11 +44,12 @@ def parsed_source(documents: DataFrame, id_column: str) -> KnowledgeSource:
 
 
 def combine_sources(sources: Mapping[str, KnowledgeSource]) -> DataFrame:
-    """``(source, doc_id, text)`` for every document of every source."""
+    """``(source, doc_id, title, text)`` for every document of every source."""
     documents = (
         source.rows.select(
             F.lit(name).alias("source"),
             F.col(source.id_column).cast("string").alias("doc_id"),
+            (F.col(source.title_column) if source.title_column else F.lit(None)).cast("string").alias("title"),
             F.concat_ws(" ", *source.text_columns).alias("text"),
         )
         for name, source in sources.items()
@@ -66,7 +68,7 @@ def cut_into_chunks(corpus: DataFrame, size: int = CHUNK_WORDS, overlap: int = C
         starts = F.when(F.array_size(all_words) > 0, F.sequence(F.lit(1), last_start, F.lit(step)))
         return F.transform(starts, lambda start: F.slice(all_words, start, size))
 
-    kept = corpus.drop("text").columns
+    kept = corpus.drop("title", "text").columns
     cut = corpus.select(*kept, F.posexplode(bind(words("text"), windows)).alias("chunk_no", "words"))
     n_words, text = F.array_size("words"), F.array_join("words", " ")
     return cut.select(*kept, "chunk_no", n_words.alias("n_words"), text.alias("text"))

@@ -6,7 +6,6 @@ An index has to come out the same on every run, and needs nearly all vectors to
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,15 +45,19 @@ class Clustering:
         spare = n_lists - len(self.sizes)
         return 1 + spare * self.sizes // max(self.sizes.sum(), 1)
 
-    def assign(self, items: DataFrame, n_lists: int) -> DataFrame:
-        """Add each item's ``list_id``, and its cosine to the mean of its cluster as ``centre_score``."""
-        arrays = (self.anchors, unit_rows(self.means), self.lists_per_cluster(n_lists))
+    def assign(self, items: DataFrame, n_lists: int, names: np.ndarray | None = None) -> DataFrame:
+        """Add each item's ``list_id``, and its cosine to the mean of its cluster as ``centre_score``.
+
+        The lists are numbered from 0 unless they have ``names``.
+        """
+        names = np.arange(n_lists) if names is None else names
+        arrays = (self.anchors, unit_rows(self.means), self.lists_per_cluster(n_lists), names)
         shared = items.sparkSession.sparkContext.broadcast(arrays)
 
         def place(vectors: pa.Array, key_hashes: pa.Array) -> pa.Array:
-            units, (anchors, centres, parts) = unit_rows(as_matrix(vectors)), shared.value
+            units, (anchors, centres, parts, list_names) = unit_rows(as_matrix(vectors)), shared.value
             clusters = _nearest(units, anchors)
-            list_ids = (np.cumsum(parts) - parts)[clusters] + key_hashes.to_numpy() % parts[clusters]
+            list_ids = list_names[(np.cumsum(parts) - parts)[clusters] + key_hashes.to_numpy() % parts[clusters]]
             scores = (units * centres[clusters]).sum(axis=1)
             return pa.StructArray.from_arrays([list_ids.astype(np.int32), scores], ["list_id", "centre_score"])
 
@@ -63,18 +66,22 @@ class Clustering:
         return items.withColumn("_place", placement).select(*items.columns, "_place.*")
 
 
-def cluster(items: DataFrame, k: int, dimensions: int) -> Clustering:
-    """Group stored items with usable embeddings into at most ``k`` clusters by Lloyd's algorithm."""
+def cluster(items: DataFrame, k: int, dimensions: int, settle: bool = True) -> Clustering:
+    """Group stored items with usable embeddings into at most ``k`` clusters by Lloyd's algorithm.
+
+    Clusters that do not settle are an error. Without ``settle``, every vector simply joins its nearest seed.
+    """
     seeds = _seeds(items, k) if k else np.empty((0, dimensions))
     current, _ = _assignment_pass(items, seeds, seeds)
+    if not settle:
+        return current
     for _ in range(MAX_PASSES):
         centres = np.where(current.sizes[:, None] > 0, unit_rows(current.means), current.anchors)
         following, n_moved = _assignment_pass(items, centres, current.anchors)
         if n_moved <= UNSETTLED_SHARE * current.sizes.sum():
             return current
         current = following
-    warnings.warn(f"The clusters did not settle in {MAX_PASSES} passes.", stacklevel=2)
-    return current
+    raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes.")
 
 
 def _seeds(items: DataFrame, k: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The stored search index: passages with their term frequencies, and statistics of the whole corpus.
+"""The stored search index: passages, their postings in term order, and statistics of the whole corpus.
 
 A refresh adds to the index instead of rewriting it. It writes the new passages, a note of which documents they
 replace, and the differences that this makes to the statistics. Other passages are scanned once, to find the
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careloom.concurrency import map_concurrently
 from careloom.functions.frequencies import term_counts
 from careloom.functions.text import tokens
 from careloom.operators.core.relational import measured
@@ -25,11 +26,14 @@ from careloom.operators.retrieval.corpus import (
     combine_sources,
     cut_into_chunks,
 )
+from careloom.operators.retrieval.replacements import REPLACED, without_replaced
 from careloom.sources.storage import materialize
 from careloom.sources.versioned import Version, VersionedFolder
 
-_CHUNKS, _TERMS, _REPLACED = "chunks", "terms", "replaced"
+_CHUNKS, _POSTINGS, _TERMS = "chunks", "postings", "terms"
 _TERM_COUNTS = ("n_chunks", "n_docs", "n_occurrences")
+# Up to this many wanted terms are also named in the scan of the postings. More would touch most of its pages anyway.
+_MAX_LISTED_TERMS = 1_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +54,16 @@ class KnowledgeIndex:
         sources: Mapping[str, KnowledgeSource],
         size: int = CHUNK_WORDS,
         overlap: int = CHUNK_OVERLAP,
+        built_from: str | None = None,
     ) -> KnowledgeIndex:
-        """Index all documents of the sources, in place of any earlier index."""
+        """Index all documents of the sources, in place of any earlier index.
+
+        ``built_from`` names the state of the sources, by which readers can tell a stale index.
+        """
         with folder.replace() as version:
-            version.properties.update(size=size, overlap=overlap, n_chunks=0, n_tokens=0)
-            _count(version, _add_chunks(version, _documents(sources)).withColumn("sign", F.lit(1)))
+            version.properties.update(size=size, overlap=overlap, n_chunks=0, n_tokens=0, built_from=built_from)
+            added = _add_chunks(version, _documents(sources))
+            _invert(version, added, signed=added.withColumn("sign", F.lit(1)))
         return cls(version)
 
     @classmethod
@@ -63,16 +72,30 @@ class KnowledgeIndex:
 
         A document without text is thus removed.
         """
-        offered = materialize(_documents(changes))
-        indexed = cls.open(folder).chunks().drop("text")
-        earlier = materialize(indexed.join(measured(offered.select(*DOCUMENT_KEY)), DOCUMENT_KEY, "left_semi"))
+        offered, current = materialize(_documents(changes)), cls.open(folder)
+        earlier = current.chunks().join(measured(offered.select(*DOCUMENT_KEY)), DOCUMENT_KEY, "left_semi")
+        return cls._replace(folder, materialize(earlier.drop("text")), offered, current.built_from)
+
+    @classmethod
+    def synchronize(
+        cls, folder: VersionedFolder, sources: Mapping[str, KnowledgeSource], built_from: str | None = None
+    ) -> KnowledgeIndex:
+        """Like ``refresh``, but ``sources`` has all documents, so any other is removed."""
+        return cls._replace(folder, cls.open(folder).chunks().drop("text"), _documents(sources), built_from)
+
+    @classmethod
+    def _replace(
+        cls, folder: VersionedFolder, earlier: DataFrame, offered: DataFrame, built_from: str | None
+    ) -> KnowledgeIndex:
         same_text = [*DOCUMENT_KEY, "digest"]
         changed, removed = offered.join(earlier, same_text, "left_anti"), earlier.join(offered, same_text, "left_anti")
         with folder.extend() as version:
+            version.properties["built_from"] = built_from
             replaced = removed.select(*DOCUMENT_KEY, F.lit(version.number).alias("replaced_in"))
-            version.write(_REPLACED, replaced.distinct())
-            added = _add_chunks(version, changed).select(*removed.columns)
-            _count(version, added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1))))
+            version.write(REPLACED, replaced.distinct())
+            added = _add_chunks(version, changed)
+            gained = added.select(*removed.columns).withColumn("sign", F.lit(1))
+            _invert(version, added, signed=gained.unionByName(removed.withColumn("sign", F.lit(-1))))
         return cls(version)
 
     @classmethod
@@ -81,10 +104,16 @@ class KnowledgeIndex:
         current = cls.open(folder)
         with folder.replace() as version:
             version.properties.update(current.version.properties)
-            version.write(_CHUNKS, current.chunks().withColumn("added_in", F.lit(version.number)))
+            chunks = version.write(_CHUNKS, current.chunks().withColumn("added_in", F.lit(version.number)))
+            _add_postings(version, chunks)
             version.write(_TERMS, current.terms().drop("idf"))
         return cls(version)
 
+    @property
+    def built_from(self) -> str | None:
+        """The state of its sources that the index was last brought up to, if that was recorded."""
+        return self.version.properties["built_from"]
+
     @property
     def n_chunks(self) -> int:
         """The number of passages, those without tokens included."""
@@ -97,16 +126,18 @@ class KnowledgeIndex:
 
     def chunks(self) -> DataFrame:
         """The passages with their text, their lengths and ``terms``, an array of ``(term, tf)``."""
-        stored = self.version.read(_CHUNKS)
-        if _REPLACED in self.version.folders:
-            replaced = self.version.read(_REPLACED)
-            same_document = [stored[column] == replaced[column] for column in DOCUMENT_KEY]
-            stored = stored.join(replaced, [*same_document, F.col("added_in") < F.col("replaced_in")], "left_anti")
-        return stored.drop("added_in")
+        return without_replaced(self.version.read(_CHUNKS), self.version)
 
-    def postings(self) -> DataFrame:
-        """One row per passage and term, with ``tf`` and the passage's ``n_tokens``."""
-        return self.chunks().select(*CHUNK_KEY, "n_tokens", F.inline("terms"))
+    def postings(self, terms: DataFrame) -> DataFrame:
+        """One row for each of the distinct ``terms`` and each passage with it, with ``tf`` and ``n_tokens``.
+
+        Postings are stored in term order, so the scan skips the pages that hold none of a few wanted terms.
+        """
+        postings = without_replaced(self.version.read(_POSTINGS), self.version)
+        wanted = measured(terms)
+        if len(listed := wanted.take(_MAX_LISTED_TERMS + 1)) <= _MAX_LISTED_TERMS:
+            postings = postings.where(F.col("term").isin([row["term"] for row in listed]))
+        return postings.join(wanted, "term", "left_semi")
 
     def terms(self) -> DataFrame:
         """One row per term, with its numbers of passages, documents and occurrences, and its ``idf``."""
@@ -145,6 +176,18 @@ def _add_chunks(version: Version, corpus: DataFrame) -> DataFrame:
     return version.write(_CHUNKS, counted)
 
 
+def _invert(version: Version, added: DataFrame, signed: DataFrame) -> None:
+    """Store the postings of the ``added`` passages and, at the same time, count the ``signed`` ones."""
+    steps = (lambda: _add_postings(version, added), lambda: _count(version, signed))
+    map_concurrently(version.spark, lambda step: step(), steps)
+
+
+def _add_postings(version: Version, chunks: DataFrame) -> None:
+    """The passage is part of the order, so that the postings of a frequent term are written by many tasks."""
+    postings = chunks.select(F.inline("terms"), *CHUNK_KEY, "n_tokens", "added_in")
+    version.write(_POSTINGS, postings.orderBy("term", *CHUNK_KEY))
+
+
 def _count(version: Version, chunks: DataFrame) -> None:
     """Add passages with ``sign`` 1 to the statistics, and take those with ``sign`` -1 out of them."""
     sign = F.col("sign")

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from careloom.functions.vectors import as_matrix, unit_rows
-from careloom.operators.retrieval.tiles import Matches, comparable
+from careloom.operators.retrieval.ranking import comparable
+from careloom.operators.retrieval.tiles import Matches
 
 # Covers both the error of single precision and the tolerance within which scores tie.
 SCREENING_SLACK = 1e-4
@@ -28,13 +29,9 @@ class _Postings:
         encoded = terms.dictionary_encode()
         term_ids = encoded.indices.to_numpy()
         self.vocabulary = encoded.dictionary
-        self.order = np.argsort(term_ids, kind="stable")
         self.sizes = np.bincount(term_ids)
-        self.items = self.per_term(np.repeat(np.arange(len(lengths)), lengths))
-
-    def per_term(self, values: np.ndarray) -> list[np.ndarray]:
-        """Values given per occurrence, regrouped by term."""
-        return np.split(values[self.order], np.cumsum(self.sizes)[:-1])
+        holders = np.repeat(np.arange(len(lengths)), lengths)[np.argsort(term_ids, kind="stable")]
+        self.items = np.split(holders, np.cumsum(self.sizes)[:-1])
 
     def term_ids(self, queries: pa.ListArray) -> list[list[int]]:
         """Each query's terms that some item holds."""
@@ -103,27 +100,3 @@ def cosine_of_sets(queries: pa.ListArray, items: pa.ListArray, k: int, minimum:
         columns = _contenders(estimates, k, minimum)
         scores = shared[:, columns] / np.sqrt(np.outer(query_sizes[rows], item_sizes[columns]))
         yield from _best(scores, rows.start, columns, k, minimum)
-
-
-def sum_of_weights(queries: pa.ListArray, items: pa.ListArray, k: int) -> Iterator[Matches]:
-    """A query is a list of terms, an item a list of ``(term, weight)``. Only items that share a term are visited."""
-    entries = items.flatten()
-    postings = _Postings(entries.field("term"), items.value_lengths().to_numpy())
-    weights = postings.per_term(entries.field("weight").to_numpy())
-    askers: dict[tuple[int, ...], list[int]] = {}
-    for row, terms in enumerate(postings.term_ids(queries)):
-        askers.setdefault(tuple(terms), []).append(row)
-    askers.pop((), None)
-
-    totals = np.zeros(len(items))
-    for terms, rows in askers.items():
-        visited = np.concatenate([postings.items[term] for term in terms])
-        np.add.at(totals, visited, np.concatenate([weights[term] for term in terms]))
-        scores = totals[visited]
-        # An item is visited once per term, so this many best visits cover at least ``k`` items.
-        cut = max(len(scores) - k * len(terms), 0)
-        contenders = np.unique(visited[scores >= np.partition(scores, cut)[cut] - SCREENING_SLACK])
-        best = contenders[np.argsort(-comparable(totals[contenders]), kind="stable")[:k]]
-        for row in rows:
-            yield np.full(len(best), row), best, totals[best]
-        totals[visited] = 0

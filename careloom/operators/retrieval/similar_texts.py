@@ -3,7 +3,7 @@
 Two sets can reach a minimum cosine only if they share one of their rarest tokens (the prefix filter; Bayardo, Ma
 and Srikant, 2007). An equi-join on those tokens finds all candidates, and counting first tells how many each text
 would get. Texts that get few are joined. Texts made of stock phrases would get a large part of the other table;
-for them the shared tokens are counted inside tiles, which make no row per pair.
+they are compared with all of it inside tiles, which make no row per pair.
 """
 
 from __future__ import annotations
@@ -15,24 +15,12 @@ from pyspark.sql import functions as F
 
 from careloom.functions.text import shared_count
 from careloom.operators.core.relational import compute_once, lookup, top_per_key
+from careloom.operators.retrieval.ranking import FEATURES, SCORE_SCALE, best_per_query, comparable, comparable_score
 from careloom.operators.retrieval.scorers import cosine_of_sets
-from careloom.operators.retrieval.tiles import (
-    FEATURES,
-    SCORE_SCALE,
-    TILE_VALUES,
-    Side,
-    TiledSearch,
-    best_per_query,
-    comparable,
-    comparable_score,
-    store_side,
-    store_sides,
-)
+from careloom.operators.retrieval.tiles import TILE_VALUES, Side, TiledSearch, store_side, store_sides
 from careloom.operators.retrieval.word_sets import WORDS_KEY, distinct_queries, hand_out, with_words
 from careloom.sources.storage import materialize
 
-# Up to this many distinct texts on one side, ranking all tokens by rarity costs more than it can save.
-SMALL_SIDE = 250_000
 # A joined candidate costs about as much as 250 pairs in a tile.
 MAX_CANDIDATE_SHARE = 0.004
 
@@ -43,7 +31,6 @@ def similar_texts(
     text: str,
     k: int,
     minimum: float,
-    small_side: int = SMALL_SIDE,
     max_candidate_share: float = MAX_CANDIDATE_SHARE,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
@@ -60,9 +47,6 @@ def similar_texts(
     queries, items = store_sides(distinct_queries(worded), eligible)
 
     tiles = TiledSearch(partial(cosine_of_sets, minimum=minimum), k, tile_values)
-    if min(queries.n_rows, items.n_rows) <= small_side:
-        return hand_out(worded, tiles.in_all_shards(queries, items))
-
     # A score just below the minimum still counts as equal to it at six places.
     lowest = max(minimum - 1 / SCORE_SCALE, 0.0)
     pairs, crowded = _candidate_pairs(queries.rows, items.rows, lowest, max_candidate_share * items.n_rows)

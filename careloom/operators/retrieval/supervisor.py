@@ -13,6 +13,8 @@ from careloom.operators.enrichment.rules import with_specialists
 from careloom.operators.models.inference import Model
 from careloom.operators.retrieval.answers import answer_questions
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
+from careloom.operators.service.customers import with_name
+from careloom.operators.service.mentions import find_mentions
 from careloom.sources.storage import materialize
 
 DOCUMENTS, LOOKUP = "documents", "lookup"
@@ -40,23 +42,31 @@ def document_specialist(index: KnowledgeIndex, model: Model | None = None) -> Sp
     return answer
 
 
-def history_specialist(interactions: DataFrame) -> Specialist:
-    """Looks up how often the asking customer has been in touch, and about what."""
+def history_specialist(interactions: DataFrame, names_in_questions: bool = False) -> Specialist:
+    """Looks up how often the asking customer has been in touch, and about what.
+
+    With ``names_in_questions``, a question that names known customers is about those instead. That suits
+    questions from staff; a customer could use it to see another's history.
+    """
 
     def look_up(requests: DataFrame) -> DataFrame:
-        per_category = (
-            interactions.groupBy("name", F.coalesce("issue_category", F.lit("(none)")).alias("category"))
-            .count()
-            .join(requests.select("name").distinct(), "name")
-        )
+        category = F.coalesce("issue_category", F.lit("(none)")).alias("category")
+        counts = with_name(interactions).groupBy("name", category).count()
+        subjects = with_name(requests).select("request_id", "name")
+        if names_in_questions:
+            counts = materialize(counts)
+            named = materialize(find_mentions(requests, "request_id", "question", counts.select("name").distinct()))
+            subjects = named.unionByName(subjects.join(named, "request_id", "left_anti"))
+        by_request = lookup(subjects, counts, "name", "inner").repartition("request_id")
+        per_category = by_request.groupBy("request_id", "category").agg(F.sum("count").alias("count"))
         entries = F.transform(
             F.sort_array(F.collect_list(F.struct("category", "count"))),
             lambda entry: F.concat_ws("=", entry["category"], entry["count"]),
         )
-        histories = per_category.groupBy("name").agg(
+        histories = per_category.groupBy("request_id").agg(
             F.sum("count").alias("n_interactions"), F.array_join(entries, "; ").alias("history")
         )
-        found = lookup(requests, histories, "name").fillna({"n_interactions": 0, "history": ""})
+        found = requests.join(histories, "request_id", "left").fillna({"n_interactions": 0, "history": ""})
         listed = F.format_string(HISTORY, "n_interactions", "history")
         reply = F.when(F.col("n_interactions") > 0, listed).otherwise(NO_HISTORY)
         return found.select("request_id", "n_interactions", "history", reply.alias("reply"))

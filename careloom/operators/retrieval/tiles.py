@@ -24,14 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careloom.concurrency import map_concurrently
-from careloom.operators.core.relational import top_per_key
+from careloom.operators.retrieval.ranking import FEATURES, best_per_query
 from careloom.sources.storage import materialize
 
-FEATURES = "features"
 # The number of array elements that each side of a tile holds, give or take the luck of the hash.
 TILE_VALUES = 2_000_000
-# Scores are compared at six decimal places, so that the order of a sum cannot decide a rank.
-SCORE_SCALE = 1e6
 
 _LAYOUT = ("_cell", "_blocks", "_shards")
 _MAX_TASKS = 200_000
@@ -43,23 +40,6 @@ Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 Scorer = Callable[[pa.ListArray, pa.ListArray, int], Iterator[Matches]]
 
 
-def comparable(scores: np.ndarray | float) -> np.ndarray:
-    """Scores as the whole numbers by which they are ranked."""
-    return np.floor(scores * SCORE_SCALE + 0.5)
-
-
-def comparable_score() -> Column:
-    """``comparable`` for the ``score`` column."""
-    return F.floor(F.col("score") * SCORE_SCALE + 0.5)
-
-
-def best_per_query(scored: DataFrame, query_key: list[str], item_key: list[str], k: int) -> DataFrame:
-    """Query key, ``rank``, item key and ``score`` of the ``k`` best scored pairs of each query."""
-    pairs = scored.select(*query_key, *item_key, "score")
-    best = top_per_key(pairs, query_key, [comparable_score().desc(), *item_key], k)
-    return best.select(*query_key, "rank", *item_key, "score")
-
-
 class Side(NamedTuple):
     """The stored queries or items of a search, with their numbers of rows and of feature values."""
 
@@ -88,7 +68,7 @@ class TiledSearch:
     tile_values: int = TILE_VALUES
 
     def in_all_shards(self, queries: Side, items: Side) -> DataFrame:
-        """Search every shard for every query."""
+        """Search every shard for every query. This scores all pairs, in blocks."""
         cores = queries.rows.sparkSession.sparkContext.defaultParallelism
         blocks, shards = self._grid(queries.n_values, items.n_values, cores)
         layout = dict(zip(_LAYOUT, map(F.lit, (0, blocks, shards)), strict=True))

@@ -2,14 +2,15 @@
 
 The vectors are clustered into lists. A query is compared with the lists' centres, and then with the members of
 only some lists: the nearest few for an approximate search, and all that could hold a better match for an exact one.
+A refresh leaves the centres where they are and writes only the new vectors and the keys of those they replace.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,23 @@ from pyspark.sql import functions as F
 from careloom.functions.vectors import as_matrix, as_vectors, unit_rows
 from careloom.operators.core.relational import top_per_key
 from careloom.operators.retrieval import kmeans
+from careloom.operators.retrieval.ranking import FEATURES
+from careloom.operators.retrieval.replacements import REPLACED, without_replaced
 from careloom.operators.retrieval.scorers import SCREENING_SLACK, cosine_of_vectors
-from careloom.operators.retrieval.tiles import FEATURES, TILE_VALUES, TiledSearch, store_sides
+from careloom.operators.retrieval.tiles import TILE_VALUES, TiledSearch
 from careloom.sources.storage import materialize
 from careloom.sources.versioned import Version, VersionedFolder
 
-# The centres go to every task, so together they never hold more values than this (64 MB). Beyond the number
-# of vectors at which that is reached, the lists get longer instead of more.
+# The centres go to every task, so together they may not hold more values than this (64 MB).
 MAX_CENTRE_VALUES = 8_000_000
-# A query is copied once per list that it visits. Above this share of the lists, whole shards cost less.
-MAX_PROBED_SHARE = 0.25
-# The share of the true neighbours that a search aims to find, and the number of queries that it is measured on.
+# Unless it is tuned, a search visits this many times the square root of the number of lists.
+PROBES_PER_ROOT = 3
+# The share of the true neighbours that tuning aims for, and the number of queries that it measures this on.
 TARGET_RECALL = 0.98
 RECALL_SAMPLE = 400
 
+_NO_LISTS = "array<int>"
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -43,46 +47,113 @@ class VectorIndex:
 
     @classmethod
     def open(cls, folder: VersionedFolder) -> VectorIndex:
-        """The index as it was last built."""
+        """The index as it was last built or refreshed."""
         return cls(folder.current())
 
     @classmethod
-    def build(cls, folder: VersionedFolder, items: DataFrame, dimensions: int, min_list_size: int = 1) -> VectorIndex:
+    def build(
+        cls,
+        folder: VersionedFolder,
+        items: DataFrame,
+        dimensions: int,
+        min_list_size: int = 1,
+        settle: bool = True,
+        built_from: str | None = None,
+    ) -> VectorIndex:
         """Cluster items that have a key and a usable ``embedding``, and store them list by list.
 
         There are as many lists as the square root of the number of items, or fewer to reach ``min_list_size``.
+        A ``digest`` column tells when an item has changed; by default that is when its embedding has.
+        ``built_from`` names the state of the items' source, by which readers can tell a stale index.
         """
-        items = materialize(items)
+        items = materialize(_with_digest(items))
         n_items = items.count()
-        n_lists = math.ceil(min(math.sqrt(n_items), n_items / min_list_size, MAX_CENTRE_VALUES // dimensions))
-        clustering = kmeans.cluster(items, n_lists, dimensions)
+        n_lists = math.ceil(min(math.sqrt(n_items), n_items / min_list_size))
+        if n_lists * dimensions > MAX_CENTRE_VALUES:
+            raise ValueError(f"The centres of {n_lists} lists are too many to broadcast; raise the lists' size.")
+        clustering = kmeans.cluster(items, n_lists, dimensions, settle)
 
         with folder.replace() as version:
-            version.properties["dimensions"] = dimensions
-            stored = version.write("vectors", clustering.assign(items, n_lists), partition_by=["list_id"])
-            extent = F.count("*").alias("n_items"), F.min("centre_score").alias("min_score")
-            lists = stored.groupBy("list_id").agg(*extent).toArrow()
+            n_probe = math.ceil(PROBES_PER_ROOT * math.sqrt(n_lists))
+            version.properties.update(dimensions=dimensions, n_probe=n_probe, built_from=built_from)
+            lists = _extents(_add_vectors(version, clustering.assign(items, n_lists))).toArrow()
             means = np.repeat(clustering.means, clustering.lists_per_cluster(n_lists), axis=0)
             centres = lists.append_column("centre", as_vectors(means[lists["list_id"].to_numpy()]))
             version.write("centres", items.sparkSession.createDataFrame(centres).coalesce(1))
         return cls(version)
 
+    @classmethod
+    def refresh(
+        cls,
+        folder: VersionedFolder,
+        items: DataFrame,
+        scope: DataFrame | None = None,
+        embed: Callable[[DataFrame], DataFrame] | None = None,
+        built_from: str | None = None,
+    ) -> VectorIndex:
+        """Make ``items`` the whole index, or that part of it whose key has the values of a row of ``scope``.
+
+        Items that are indexed with the same ``digest`` keep their place. The others go through ``embed``, if they
+        have no ``embedding`` yet, and join the list with the nearest centre. An empty index is built anew.
+        """
+        before, offered = cls.open(folder), materialize(_with_digest(items))
+        built_from = built_from or before.built_from
+        columns = before.vectors().drop("list_id", "centre_score").columns
+        indexed = before.vectors().select(*columns).drop("embedding")
+        earlier = materialize(indexed if scope is None else indexed.join(scope, scope.columns, "left_semi"))
+        changed = offered.join(earlier, earlier.columns, "left_anti")
+        added = (embed(changed) if embed else changed).select(*columns)
+        if not len(before._lists):
+            return cls.build(folder, added, before.version.properties["dimensions"], built_from=built_from)
+
+        list_ids, centres = before._centres
+        fixed = kmeans.Clustering(centres, centres, np.ones(len(centres), np.int64))
+        with folder.extend() as version:
+            version.properties["built_from"] = built_from
+            removed = earlier.join(offered, earlier.columns, "left_anti").drop("digest")
+            version.write(REPLACED, removed.withColumn("replaced_in", F.lit(version.number)))
+            _add_vectors(version, fixed.assign(materialize(added), len(centres), list_ids))
+            lists = _extents(cls(version).vectors()).join(before.centres().select("list_id", "centre"), "list_id")
+            version.folders["centres"] = []
+            version.write("centres", lists.coalesce(1))
+        return cls(version)
+
+    @classmethod
+    def tune(
+        cls, folder: VersionedFolder, queries: DataFrame, k: int = 5, recall: float = TARGET_RECALL
+    ) -> VectorIndex:
+        """Store as the index's ``n_probe`` what ``probes_for_recall`` measures for typical queries."""
+        n_probe = cls.open(folder).probes_for_recall(queries, k, recall)
+        with folder.extend() as version:
+            version.properties["n_probe"] = n_probe
+        return cls(version)
+
+    @property
+    def built_from(self) -> str | None:
+        """The state of its source that the index was last brought up to, if that was recorded."""
+        return self.version.properties["built_from"]
+
+    @property
+    def n_probe(self) -> int:
+        """The stored search effort: how many lists a query visits unless its search says otherwise."""
+        return self.version.properties["n_probe"]
+
     def centres(self) -> DataFrame:
         """One row per list: its size, its lowest ``centre_score`` and the mean of its members' unit vectors."""
         return self.version.read("centres")
 
     def vectors(self) -> DataFrame:
-        """The items with their ``list_id`` and ``centre_score``. A filter on ``list_id`` reads only that list."""
+        """The items with ``digest``, ``list_id`` and ``centre_score``. A filter on ``list_id`` reads only that list."""
         return self._vectors
 
     def search(self, queries: DataFrame, k: int = 5, n_probe: int | None = None) -> DataFrame:
         """The ``k`` most similar members of each query's ``n_probe`` nearest lists.
 
-        More lists find more of the true neighbours. By default ``probes_for_recall`` decides how many.
+        More lists find more of the true neighbours. By default the index's stored ``n_probe`` applies.
         """
-        probes = F.array().cast("array<int>")
+        probes = F.array().cast(_NO_LISTS)
         if n_lists := len(self._lists):
-            probes = self._nearest_lists(min(n_probe or self.probes_for_recall(queries, k), n_lists))
+            probes = self._nearest_lists(min(n_probe or self.n_probe, n_lists))
         probing = materialize(queries.withColumn("list_id", probes))
         return self._search_lists(TiledSearch(cosine_of_vectors, k, self.tile_values), probing)
 
@@ -94,7 +165,7 @@ class VectorIndex:
         """
         key = queries.drop("embedding").columns
         sample = queries.orderBy(F.xxhash64(*key)).limit(RECALL_SAMPLE).toArrow()["embedding"].combine_chunks()
-        if not len(sample):
+        if not len(sample) or not len(self._lists):
             return 1
 
         def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,27 +185,24 @@ class VectorIndex:
         return int(np.quantile(visits_needed, recall, method="higher"))
 
     def search_exactly(self, queries: DataFrame, k: int = 5, minimum: float = -1.0) -> DataFrame:
-        """Each query's ``k`` most similar items of all that score at least ``minimum``. The index must not be empty.
+        """Each query's ``k`` most similar items of all that score at least ``minimum``.
 
         A look at the nearest lists gives a score that the ``k``-th best reaches at least. By the triangle
         inequality on angles, a list can beat it only if the query is near enough to its centre.
         """
+        if not len(self._lists):
+            return self.search(queries, k)
         key = queries.drop("embedding").columns
-        floors = self.search(queries, k, n_probe=2).where(F.col("rank") == k).select(*key, "score")
+        floors = self.search(queries, k, n_probe=1).where(F.col("rank") == k).select(*key, "score")
         reachable = self._lists_in_reach(F.greatest("score", F.lit(minimum)))
         probing = materialize(queries.join(floors, key, "left").select(*queries.columns, reachable.alias("list_id")))
-
         search = TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, self.tile_values)
-        found = self._search_lists(search, probing)
-        unpruned = probing.where(F.col("list_id").isNull())
-        if unpruned.isEmpty():
-            return found
-        sides = (_as_side(side).drop("list_id") for side in (unpruned, self._vectors))
-        return found.unionByName(search.in_all_shards(*store_sides(*sides)))
+        return self._search_lists(search, probing)
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return self.version.read("vectors")
+        parts = (self.version.read("vectors", part, part + 1) for part in range(len(self.version.folders["vectors"])))
+        return without_replaced(reduce(DataFrame.unionByName, parts), self.version)
 
     @cached_property
     def _lists(self) -> pa.Table:
@@ -161,7 +229,7 @@ class VectorIndex:
         return F.arrow_udf(nearest, "array<int>")("embedding")
 
     def _lists_in_reach(self, floor: Column) -> Column:
-        """The lists that may hold an item that scores ``floor``; null if they are too many."""
+        """The lists that may hold an item that scores ``floor``."""
         list_radii = _angle(self._lists["min_score"].to_numpy())
         shared = self.version.spark.sparkContext.broadcast((*self._centres, list_radii))
 
@@ -170,15 +238,27 @@ class VectorIndex:
             reaches, chosen = _angle(floors.to_numpy() - SCREENING_SLACK), []
             for rows, strip in kmeans.similarities(unit_rows(as_matrix(vectors)), centres):
                 reached = _angle(strip) <= radii + reaches[rows, None]
-                chosen += [list_ids[row] if row.mean() <= MAX_PROBED_SHARE else None for row in reached]
+                chosen += [list_ids[row] for row in reached]
             return pa.array(chosen, pa.list_(pa.int32()))
 
         return F.arrow_udf(in_reach, "array<int>")("embedding", floor)
 
 
+def _with_digest(items: DataFrame) -> DataFrame:
+    return items if "digest" in items.columns else items.withColumn("digest", F.xxhash64("embedding"))
+
+
+def _add_vectors(version: Version, placed: DataFrame) -> DataFrame:
+    return version.write("vectors", placed.withColumn("added_in", F.lit(version.number)), partition_by=["list_id"])
+
+
+def _extents(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("list_id").agg(F.count("*").alias("n_items"), F.min("centre_score").alias("min_score"))
+
+
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))
 
 
 def _as_side(rows: DataFrame) -> DataFrame:
-    return rows.drop("centre_score").withColumnRenamed("embedding", FEATURES)
+    return rows.drop("centre_score", "digest").withColumnRenamed("embedding", FEATURES)

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careloom.functions.text import sha256, tokens
 from careloom.functions.vectors import hashed_embedding, is_usable, squared_length
-from careloom.operators.core.relational import compute_once, lookup
+from careloom.operators.core.relational import compute_once, lookup, top_per_key
 from careloom.operators.models.inference import Model
-from careloom.operators.retrieval.scorers import cosine_of_vectors
-from careloom.operators.retrieval.tiles import FEATURES, SCORE_SCALE, TILE_VALUES, TiledSearch, store_sides
+from careloom.operators.retrieval.ranking import SCORE_SCALE
+from careloom.operators.retrieval.tiles import TILE_VALUES
 from careloom.operators.retrieval.vector_index import VectorIndex
 from careloom.sources.sinks import Workspace
+from careloom.sources.storage import materialize
 
 HASHED_DIMENSIONS = 64
-# Up to this many rows on one side, clustering the items costs more than it saves.
-SMALL_SIDE = 500_000
-
-_FEWEST_LISTS = 250
+# A query is copied to each cluster that it visits, which pays only for clusters of about this size or more.
+CLUSTER_ITEMS = 2_000
 
 
 def embed(rows: DataFrame, text: str, model: Model | None = None, dimensions: int = HASHED_DIMENSIONS) -> DataFrame:
@@ -46,24 +44,26 @@ def usable_vectors(rows: DataFrame, key: str, dimensions: int) -> DataFrame:
 def nearest(
     queries: DataFrame,
     items: DataFrame,
+    dimensions: int,
     k: int = 5,
     minimum: float = -1.0,
-    small_side: int = SMALL_SIDE,
+    cluster_items: int = CLUSTER_ITEMS,
     tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """Exactly each query's ``k`` most similar items that score at least ``minimum``.
 
-    Both tables have a usable ``embedding``, and their other columns are their keys. If either has at most
-    ``small_side`` rows it is copied to every part of the other, so the work is linear in the larger one. Otherwise
-    the items are clustered first, and a query skips the clusters that provably hold nothing for it.
+    Both tables have a usable ``embedding``, and their other columns are their keys. Equal queries are searched
+    once, and of equal items only the first ``k`` can place. The items are roughly clustered, and a query skips the
+    clusters that provably hold nothing for it. Vectors that form no clusters thus still cost all pairs.
     """
-    asked, offered = store_sides(*(side.withColumnRenamed("embedding", FEATURES) for side in (queries, items)))
-    if min(asked.n_rows, offered.n_rows) <= small_side:
-        return TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, tile_values).in_all_shards(asked, offered)
-    queries, items = (side.rows.withColumnRenamed(FEATURES, "embedding") for side in (asked, offered))
-    folder, dimensions = Workspace(items.sparkSession).folder("vector_index"), offered.n_values // offered.n_rows
-    index = VectorIndex.build(folder, items, dimensions, min_list_size=max(1, small_side // _FEWEST_LISTS))
-    return replace(index, tile_values=tile_values).search_exactly(queries, k, minimum)
+    eligible = top_per_key(items, ["embedding"], items.drop("embedding").columns, k).drop("rank")
+    folder = Workspace(items.sparkSession).folder("vector_index")
+    index = VectorIndex.build(folder, eligible, dimensions, min_list_size=cluster_items, settle=False)
+
+    keyed = materialize(queries.withColumn("vector_key", F.unhex(sha256(F.to_json("embedding")))))
+    distinct = keyed.select("vector_key", "embedding").distinct()
+    hits = replace(index, tile_values=tile_values).search_exactly(distinct, k, minimum)
+    return lookup(keyed.drop("embedding"), hits, "vector_key", "inner").drop("vector_key")
 
 
 def search_by_embedding(
@@ -81,5 +81,5 @@ def search_by_embedding(
     keyed = rows.where(F.col(text).isNotNull()).withColumn("text_key", sha256(text))
     embedded = embed(keyed.select("text_key", text).distinct(), text, model, dimensions)
     queries = embedded.select("text_key", "embedding")
-    hits = nearest(*(side.dropna(subset="embedding") for side in (queries, items)), k, minimum=1 / SCORE_SCALE)
+    hits = nearest(*(side.dropna(subset="embedding") for side in (queries, items)), dimensions, k, 1 / SCORE_SCALE)
     return lookup(keyed, hits, "text_key", "inner").drop("text_key")

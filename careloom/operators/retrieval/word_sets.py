@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careloom.functions.text import terms_key, token_set
 from careloom.operators.core.relational import compute_once, lookup
-from careloom.operators.retrieval.tiles import FEATURES
+from careloom.operators.retrieval.ranking import FEATURES
 
 WORDS_KEY = "words_key"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careloom.operators.core.relational import latest_per_key
+from careloom.operators.core.relational import latest_per_key, measured
 
 # The name that all versions of the policy on returned devices share.
 RETURN_POLICY = "Device Return and Exchange Policy"
@@ -48,4 +48,4 @@ def with_policy_in_force(facts: DataFrame, policies: DataFrame, day: Column, pol
     periods = validity_periods(policies.where(F.col("policy") == policy))
     by_year = periods.withColumn("_year", F.explode(F.sequence(bucket(valid_from), bucket(valid_to))))
     in_force = (bucket(day) == F.col("_year")) & (day >= valid_from) & (valid_to.isNull() | (day < valid_to))
-    return facts.join(by_year, in_force, "left").drop("_year")
+    return facts.join(measured(by_year), in_force, "left").drop("_year")

@@ -44,7 +44,7 @@ def decide_returns(interactions: DataFrame, policies: DataFrame, policy: str = R
         .agg(F.count("*").alias("n_returns"))
         .select("name", "day", _prior_returns().alias("prior_returns"))
     )
-    with_history = lookup(returns, history, ["name", "day"]).fillna(0, ["prior_returns"])
+    with_history = lookup(returns, history, ["name", "day"], row_id="interaction_id").fillna(0, ["prior_returns"])
 
     price, days_held = F.col("price"), F.date_diff("day", "purchased_on")
     charged = F.round(F.zeroifnull("fee_flat") + F.zeroifnull("fee_pct") * price / 100, 2)

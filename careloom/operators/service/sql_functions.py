@@ -6,17 +6,52 @@ The text functions are SQL functions that Catalyst inlines, and give what their
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from careloom.functions.elements import HEADING_MARK, MARKDOWN_BLOCK
 from careloom.functions.masking import ENTITY_PATTERNS, MASK
-from careloom.functions.text import TIDY_RULES, TOKEN
-from careloom.operators.models.backends import Backend, FallbackChain
+from careloom.functions.text import ASCII_WHITE_SPACE, SENTENCE_BREAK, TIDY_RULES, TOKEN
+from careloom.operators.models.backends import sender
+from careloom.operators.models.inference import Backends, as_list
 from careloom.sources.catalog import qualified_name, quote_text
 
+# The tables that the functions read.
+TABLES = ("term_rules", "prompt_templates")
+
+_TOKEN = quote_text(TOKEN)
+_PLACEHOLDER = quote_text(r"\{\{(\w+)\}\}")
+
+_PREPARE_TEXTS = """
+    WITH texts AS (
+        SELECT 'support_tickets' AS source, ticket_id AS row_id, description AS text, string(NULL) AS generated,
+               text_similarity(description, resolution) AS similarity,
+               array_join(parse_document(resolution).element_type, ',') AS element_types
+        FROM {tickets}
+        UNION ALL
+        SELECT 'cust_service_data', string(interaction_id), issue_description,
+               fill_template(
+                   (SELECT prompt_template('reply_draft')),
+                   map('name', name, 'issue_category', issue_category, 'issue_description', issue_description)),
+               NULL, NULL
+        FROM {messages}
+    )
+    SELECT source, row_id, classify(text, 'category') AS category, analyze_sentiment(text) AS sentiment,
+           mask_entities(text) AS masked, fix_grammar(text) AS fixed_text, translate_text(text) AS translated,
+           summarize(text) AS summary,
+           fields['Device'] AS device, fields['Location'] AS location, fields['Callback'] AS callback,
+           generated, similarity, element_types
+    FROM (SELECT *, extract_fields(text, array('Device', 'Location', 'Callback')) AS fields FROM texts)
+"""
+
+
+def _let(body: str, **values: str) -> str:
+    """``body`` with each value evaluated once under its name; a value may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
 
 def _replacing(text: str, rules: Sequence[tuple[str, str]]) -> str:
     for pattern, replacement in rules:
@@ -24,27 +59,88 @@ def _replacing(text: str, rules: Sequence[tuple[str, str]]) -> str:
     return text
 
 
-def _token_set(text: str) -> str:
-    return f"array_distinct(regexp_extract_all(lower({text}), {quote_text(TOKEN)}, 0))"
-
-
-def _definitions(term_rules: str) -> dict[str, str]:
-    first, second = _token_set("first_text"), _token_set("second_text")
-    matched_rules = f"explode({_token_set('text')}) JOIN {term_rules} ON col = lower(term)"
+def _tokens(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {_TOKEN}, 0)"
+
+
+def _for_each_run(sorted_values: str, body: str) -> str:
+    """``body`` for each run of equal values, which has ``n`` of them from position ``head`` on."""
+    for_one = _let(body, head="borders[run]", n="stop - head")
+    return _let(
+        f"transform(slice(borders, 2, size(borders)), (stop, run) -> {for_one})",
+        items=sorted_values,
+        borders="filter(sequence(0, size(items)), place -> NOT get(items, place - 1) <=> get(items, place))",
+    )
+
+
+def _summary() -> str:
+    mean = "aggregate(slice(by_sentence, head + 1, n).frequency, 0D, (total, part) -> total + part) / n"
+    return _let(
+        "get(pieces, int(array_position(scores, array_max(scores))) - 1)",
+        pieces=f"""transform(
+            filter(split(text, {quote_text(SENTENCE_BREAK)}), piece -> piece RLIKE {_TOKEN}), piece -> trim(piece))""",
+        by_token=f"""sort_array(flatten(transform(pieces, (piece, sentence) ->
+            transform({_tokens("piece")}, token -> named_struct('token', token, 'sentence', sentence)))))""",
+        frequencies=f"flatten({_for_each_run('by_token.token', 'array_repeat(n, n)')})",
+        by_sentence="""sort_array(zip_with(by_token.sentence, frequencies,
+            (sentence, frequency) -> named_struct('sentence', sentence, 'frequency', frequency)))""",
+        scores=_for_each_run("by_sentence.sentence", mean),
+    )
+
+
+def _elements() -> str:
+    heading = quote_text(rf"\A{HEADING_MARK}")
+    lines = rf"transform(split(text, '[\\n\\f]'), line -> btrim(line, {quote_text(ASCII_WHITE_SPACE)}))"
+    return rf"""
+        transform(
+            regexp_extract_all(array_join({lines}, '\n'), {quote_text(MARKDOWN_BLOCK)}, 0),
+            block -> named_struct(
+                'element_type', CASE WHEN startswith(block, '|') THEN 'table' WHEN startswith(block, '# ') THEN 'title'
+                                     WHEN block RLIKE {heading} THEN 'section_header' ELSE 'text' END,
+                'content', regexp_replace(block, {heading}, '')))"""
+
+
+def _translation(term_rules: str) -> str:
+    return f"""
+        coalesce((
+            SELECT if(
+                2 * count(label) >= greatest(count(word), 1),
+                array_join(sort_array(collect_list(
+                    named_struct('place', place, 'piece', concat_ws('', gap, coalesce(label, word))))).piece, ''),
+                NULL)
+            FROM (
+                SELECT pos AS place, col.gap, col.word
+                FROM posexplode(zip_with(split(text, {_TOKEN}), regexp_extract_all(text, {_TOKEN}, 0),
+                                         (gap, word) -> named_struct('gap', gap, 'word', word))))
+            LEFT JOIN (
+                SELECT lower(term) AS term, max_by(label, struct(weight, -rule_id)) AS label
+                FROM {term_rules} WHERE rule_set = 'glossary' GROUP BY lower(term)
+            ) ON lower(word) = term), text)"""
+
+
+def _definitions(term_rules: str, templates: str) -> dict[str, str]:
+    first, second, words = (f"array_distinct({_tokens(text)})" for text in ("first_text", "second_text", "text"))
+    matched_rules = f"explode({words}) JOIN {term_rules} ON col = lower(term)"
+    field = r"get(array_remove(array(trim(regexp_extract(text, '(?dimu)^\\Q' || label || '\\E:(.*)', 1))), ''), 0)"
     return {
         "mask_entities(text STRING) RETURNS STRING": _replacing(
             "text", [(pattern, MASK) for pattern in ENTITY_PATTERNS.values()]
         ),
-        "fix_grammar(text STRING) RETURNS STRING": f"""
-            transform(
-                array({_replacing("text", TIDY_RULES)}),
-                fixed -> if(left(fixed, 1) BETWEEN 'a' AND 'z', upper(left(fixed, 1)) || substr(fixed, 2), fixed)
-            )[0]""",
-        "text_similarity(first_text STRING, second_text STRING) RETURNS DOUBLE": f"""
-            array_size(array_intersect({first}, {second}))
-            / sqrt(greatest(double(array_size({first})) * array_size({second}), 1))""",
-        "extract_field(text STRING, label STRING) RETURNS STRING": r"""
-            nullif(trim(regexp_extract(text, '(?dimu)^\\Q' || label || '\\E:(.*)', 1)), '')""",
+        "fix_grammar(text STRING) RETURNS STRING": _let(
+            "if(left(fixed, 1) BETWEEN 'a' AND 'z', upper(left(fixed, 1)) || substr(fixed, 2), fixed)",
+            fixed=_replacing("text", TIDY_RULES),
+        ),
+        "text_similarity(first_text STRING, second_text STRING) RETURNS DOUBLE": _let(
+            "array_size(array_intersect(one, other)) / sqrt(greatest(double(array_size(one)) * array_size(other), 1))",
+            one=first,
+            other=second,
+        ),
+        "extract_field(text STRING, label STRING) RETURNS STRING": field,
+        "extract_fields(text STRING, labels ARRAY<STRING>) RETURNS MAP<STRING, STRING>": f"""
+            map_from_entries(transform(array_distinct(labels), label -> struct(label, {field})))""",
+        "summarize(text STRING) RETURNS STRING": _summary(),
+        "parse_document(text STRING) RETURNS ARRAY<STRUCT<element_type: STRING, content: STRING>>": _elements(),
+        "translate_text(text STRING) RETURNS STRING": _translation(term_rules),
         "classify(text STRING, rules STRING) RETURNS STRING": f"""
             SELECT min_by(label, struct(-score, label))
             FROM (SELECT label, sum(weight) AS score FROM {matched_rules} WHERE rule_set = rules GROUP BY label)""",
@@ -53,30 +149,40 @@ def _definitions(term_rules: str) -> dict[str, str]:
                 SELECT if(min(label) <> max(label), 'mixed', min(label))
                 FROM {matched_rules}
                 WHERE rule_set = 'sentiment' AND label IN ('positive', 'negative')), 'neutral'))""",
+        "prompt_template(wanted STRING) RETURNS STRING": f"""
+            SELECT max_by(template, struct(version, template_id)) FROM {templates} WHERE prompt_name = wanted""",
+        "fill_template(template STRING, fillers MAP<STRING, STRING>) RETURNS STRING": f"""
+            array_join(zip_with(
+                split(template, {_PLACEHOLDER}), regexp_extract_all(template, {_PLACEHOLDER}, 1),
+                (gap, slot) -> concat_ws('', gap,
+                    if(array_contains(map_keys(fillers), slot), fillers[slot], '{{{{' || slot || '}}}}'))), '')""",
     }
 
 
-def register_text_functions(spark: SparkSession, namespace: str) -> list[str]:
-    """Create or replace the text functions, with the ``term_rules`` of ``namespace``, and list their signatures."""
-    definitions = _definitions(qualified_name(namespace, "term_rules"))
+def register_text_functions(spark: SparkSession, namespace: str, backend: Backends | None = None) -> list[str]:
+    """Create or replace the text functions over the ``TABLES`` of ``namespace``, and list their signatures.
+
+    ``query_model`` is registered too, as by ``register_model_function``.
+    """
+    definitions = _definitions(*(qualified_name(namespace, table) for table in TABLES))
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    register_model_function(spark, "query_model", backend)
     return list(definitions)
 
 
-def register_model_function(spark: SparkSession, name: str, backends: Sequence[Backend]) -> None:
+def register_model_function(spark: SparkSession, name: str, backend: Backends | None) -> None:
     """Make ``name(request)`` send its argument as it is, and give ``struct<attempt, response, error>``.
 
     This is for trying prompts out: it calls once per row and stores nothing. Use ``Model`` for whole tables.
+    Without a backend every request fails with ``no_backend``.
     """
-    if any(backend.request for backend in backends):
+    backends = as_list(backend)
+    if any(member.request for member in backends):
         raise ValueError("In SQL the caller builds the request, so the backends must not have their own.")
-    chain = FallbackChain(backends)
+    spark.udf.register(name, sender(backends))
 
-    def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        call = chain.open()
-        for requests in batches:
-            yield call([requests] * len(chain.connections)).to_struct_array()
 
-    # Marked nondeterministic so that a filter on the result does not call the model a second time.
-    spark.udf.register(name, F.arrow_udf(ask, FallbackChain.OUTCOME_SCHEMA).asNondeterministic())
+def prepare_texts(tickets: DataFrame, messages: DataFrame) -> DataFrame:
+    """Apply the registered text functions to every ticket and every customer message in one statement."""
+    return tickets.sparkSession.sql(_PREPARE_TEXTS, tickets=tickets, messages=messages)

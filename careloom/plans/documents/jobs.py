@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from careloom.functions.elements import contents_of, full_text
 from careloom.functions.replies import parsed_document
 from careloom.operators.documents import invoices, parsing
-from careloom.operators.models import dry_run
 from careloom.operators.models.call_log import PARSER, successful_calls
 from careloom.operators.models.inference import Backends, Model
 from careloom.plans.inputs import load_invoices, load_parsed_invoices
@@ -45,9 +44,9 @@ def decode_scanned_documents(
     data_dir: str,
     output_dir: str | None = None,
     folder: str | None = None,
-    decoder: Backends = dry_run.DOCUMENT,
+    decoder: Backends | None = None,
 ) -> DataFrame:
-    """Read all PDF, image and office files with a document model, keeping each reply; a dry run without one."""
+    """Read all PDF, image and office files with a document model, keeping each reply. Without one each fails."""
     workspace = Workspace(spark, output_dir)
     files = load_table(spark, data_dir, "data_files") if folder is None else read_folder(spark, folder)
     documents = parsing.decode_scans(files, Model(decoder, workspace)).select(

@@ -16,7 +16,11 @@ from careloom.operators.core.relational import compute_once, without_repeats
 from careloom.operators.enrichment import rules
 from careloom.operators.enrichment.classifier import TextClassifier, accuracy_per_label, time_split
 from careloom.operators.enrichment.priority import PRIORITIES
+from careloom.operators.models.inference import Backends
+from careloom.operators.service import sql_functions
+from careloom.sources.catalog import attach_data_dir
 from careloom.sources.sinks import Workspace
+from careloom.sources.storage import materialize
 from careloom.sources.tables import load_table
 
 TICKET_LABELS = ("Device", "Location", "Callback")
@@ -84,6 +88,14 @@ def text_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("ticket_id", "result.*")
 
 
+def sql_text_functions(spark: SparkSession, data_dir: str, backend: Backends | None = None) -> DataFrame:
+    """Register the text functions for SQL users, and prepare all tickets and messages with them in one statement."""
+    sql_functions.register_text_functions(spark, attach_data_dir(spark, data_dir, sql_functions.TABLES), backend)
+    queue = load_table(spark, data_dir, "cust_service_data")
+    messages = materialize(without_repeats(queue, "interaction_id", "name", "issue_category", _MESSAGE))
+    return sql_functions.prepare_texts(_tickets(spark, data_dir), messages)
+
+
 def _learn(tickets: DataFrame, column: str, labels: Sequence[str], test_from: date, workspace: Workspace) -> DataFrame:
     """Train on the older tickets, label all with the saved model, and store how well it did on the newer ones."""
     examples = tickets.withColumn("actual", F.when(fold(column).isin(*labels), fold(column))).select(

@@ -12,13 +12,15 @@ from careloom.functions.expressions import count_where, size_or_zero
 from careloom.operators.core.relational import compute_once, preview, without_repeats
 from careloom.operators.enrichment.classifier import time_split
 from careloom.operators.evaluation import curation, datasets, feedback, judges, policy_articles, retrieval, scoring
-from careloom.operators.models import dry_run
 from careloom.operators.models.inference import Backends, Model
+from careloom.operators.monitoring.archive import ANSWER_TRACES, TraceArchive
+from careloom.operators.retrieval import reranking
+from careloom.operators.retrieval.answers import answer_questions, log_answers
 from careloom.operators.retrieval.corpus import CHUNK_KEY
 from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.vector_search import embed, search_by_embedding
-from careloom.plans.inputs import open_or_build_index
-from careloom.sources.sinks import Workspace
+from careloom.plans.inputs import current_index
+from careloom.sources.sinks import AppendOnlyTable, Workspace
 from careloom.sources.storage import materialize
 from careloom.sources.tables import load_table, load_tables
 
@@ -30,6 +32,10 @@ def _traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "traces", spread=True)
 
 
+def _logged_or_archived(data_dir: str, workspace: Workspace, archive: str | None) -> DataFrame:
+    return _traces(workspace.spark, data_dir) if archive is None else TraceArchive(workspace, archive).table.read()
+
+
 def _traces_with_record(spark: SparkSession, data_dir: str) -> DataFrame:
     expectations = datasets.newest_expectations(load_table(spark, data_dir, "eval_records"))
     return datasets.with_record(_traces(spark, data_dir), expectations)
@@ -92,11 +98,16 @@ def eval_custom_scorers(spark: SparkSession, data_dir: str, scorers: scoring.Sco
     return scoring.one_row_per_metric(scored, list(metrics))
 
 
-def eval_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate every app version against each data set's highest version. Pairs go to ``eval_pair_scores``."""
+def eval_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """Evaluate every app version against each data set's highest version. Pairs go to ``eval_pair_scores``.
+
+    Traces come from the request log, or from the named ``archive`` in ``output_dir``, such as ``answer_traces``.
+    """
     workspace = Workspace(spark, output_dir)
     records = datasets.highest_versions(load_table(spark, data_dir, "eval_records"))
-    pairs = datasets.with_record(_traces(spark, data_dir), records, how="inner")
+    pairs = datasets.with_record(_logged_or_archived(data_dir, workspace, archive), records, how="inner")
     scorers = {name.removeprefix("fact_"): scorer for name, scorer in scoring.quality_scorers().items()}
     groups = ["dataset", "dataset_version", "app_version"]
     scored = workspace.publish("eval_pair_scores", scoring.score_traces(pairs, scorers, keep=[*groups, "record_id"]))
@@ -104,22 +115,60 @@ def eval_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return workspace.publish("eval_summary", summary).drop("dataset_version")
 
 
-def version_compare(spark: SparkSession, data_dir: str, base: str = "v2", candidate: str = "v3") -> DataFrame:
-    """Compare two app versions on the questions that both answered: means, change, wins, ties and losses."""
-    scorers = _quality_scorers("groundedness", "relevance")
-    return scoring.compare_versions(_traces(spark, data_dir), scorers, base, candidate)
+def answer_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    app_version: str = "candidate",
+    backend: Backends | None = None,
+) -> DataFrame:
+    """Answer the questions of each data set's highest version, archive the traces, and score them as archived.
+
+    Every run adds its traces to ``answer_traces`` and its scores to ``answer_scores``.
+    """
+    workspace = Workspace(spark, output_dir)
+    records = materialize(datasets.highest_versions(load_table(spark, data_dir, "eval_records")))
+    questions = records.select("record_id", datasets.question_of("inputs").alias("question"))
+    answers = answer_questions(questions, current_index(data_dir, workspace), model=Model.if_given(backend, workspace))
+    answered, traces = log_answers(answers, TraceArchive(workspace, ANSWER_TRACES), app_version)
+
+    pairs = traces.join(answered.select("trace_id", "record_id", "citations"), "trace_id").join(records, "record_id")
+    scored = materialize(
+        pairs.withColumnRenamed("dataset_version", "version").select(
+            "dataset", "question_key", "version", "record_id", "app_version", "trace_id", "answer", "citations",
+            *scoring.score_columns(scoring.quality_scorers()),
+        )
+    )
+    AppendOnlyTable(spark, workspace.path("answer_scores"), ["trace_id"]).write(scored)
+    return scored
+
+
+def version_compare(
+    spark: SparkSession,
+    data_dir: str,
+    base: str = "v2",
+    candidate: str = "v3",
+    output_dir: str | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """Compare two app versions on the questions that both answered: means, change, wins, ties and losses.
+
+    ``archive`` is that of ``eval_run``.
+    """
+    traces = _logged_or_archived(data_dir, Workspace(spark, output_dir), archive)
+    return scoring.compare_versions(traces, _quality_scorers("groundedness", "relevance"), base, candidate)
 
 
 def retrieval_eval(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """How well keyword search finds the documents that each evaluation record expects."""
-    index = open_or_build_index(data_dir, Workspace(spark, output_dir))
+    index = current_index(data_dir, Workspace(spark, output_dir))
     cases = materialize(retrieval.search_cases(load_table(spark, data_dir, "eval_records")))
     return retrieval.score_hits(cases, search_keywords(cases, "question", index, k)).drop("dataset")
 
 
 def retrieval_compare(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Keyword search against vector search over the same passages: mean recall and reciprocal rank per data set."""
-    index = open_or_build_index(data_dir, Workspace(spark, output_dir))
+    index = current_index(data_dir, Workspace(spark, output_dir))
     cases = materialize(retrieval.search_cases(load_table(spark, data_dir, "eval_records")))
     vectors = embed(index.chunks(), "text").select(*CHUNK_KEY, "embedding")
     by_keywords = retrieval.score_hits(cases, search_keywords(cases, "question", index, k))
@@ -128,9 +177,9 @@ def retrieval_compare(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def model_judge_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends = dry_run.JUDGE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends | None = None
 ) -> DataFrame:
-    """Have a model rate each answer against free-text guidelines, with a rationale; a dry run without one."""
+    """Have a model rate each answer against free-text guidelines, with a rationale. Without one each fails."""
     workspace = Workspace(spark, output_dir)
     verdicts = judges.judge_with_model(_traces_with_record(spark, data_dir), Model(backend, workspace))
     return workspace.publish("judge_scores", verdicts)
@@ -176,6 +225,18 @@ def learned_answer_judge(
     return judged
 
 
+def learned_passage_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from the expected documents to reorder every trace's passages. Test quality goes to ``ranker_quality``."""
+    workspace = Workspace(spark, output_dir)
+    passages = materialize(reranking.describe_passages(_traces_with_record(spark, data_dir)))
+    folder, training = workspace.folder("passage_ranker"), passages.where(F.col("split") == "train")
+    judges.LearnedJudge.fit(training, reranking.FEATURES, is_good=F.col("relevant")).save(folder)
+
+    ranked = reranking.with_new_rank(passages, judges.LearnedJudge.load(folder).p_good())
+    workspace.publish("ranker_quality", reranking.ranking_quality(ranked.where(F.col("split") == "test")))
+    return ranked.select("trace_id", "position", "doc_id", "split", "relevant", "new_rank")
+
+
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which articles the assistant relies on, which it never finds, and which lead to badly rated answers."""
     return feedback.article_usage(*load_tables(spark, data_dir, "knowledge_base", "traces", "trace_feedback"))
@@ -202,8 +263,9 @@ def traces_to_eval(
 ) -> DataFrame:
     """Save well-rated answers to questions that no data set covers as the next version of ``dataset``."""
     traces, votes, records = load_tables(spark, data_dir, "traces", "trace_feedback", "eval_records")
-    answers = materialize(curation.uncovered_good_answers(traces, votes, records))
     stored = datasets.EvalDatasets(Workspace(spark, output_dir))
-    stored.save(curation.as_records(answers, dataset, stored.next_version(dataset, unsaved=records)))
+    known = stored.together_with(records)
+    answers = materialize(curation.uncovered_good_answers(traces, votes, known))
+    stored.save(curation.as_records(answers, dataset, datasets.next_version(known, dataset)))
     expected_docs = F.concat_ws(",", "expected_docs").alias("expected_docs")
     return answers.select("question_key", "trace_id", "question", "expected_answer", expected_docs, "n_traces")

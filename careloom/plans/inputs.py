@@ -12,9 +12,10 @@ from careloom.operators.retrieval.corpus import KnowledgeSource, support_sources
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.sources.files import INVOICES, load_collection
 from careloom.sources.sinks import Workspace
-from careloom.sources.tables import load_table, load_tables
+from careloom.sources.tables import load_table, load_tables, tables_digest
 
 KNOWLEDGE_INDEX = "knowledge_index"
+KNOWLEDGE_TABLES = ("knowledge_base", "support_tickets")
 
 
 def load_replies(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
@@ -37,12 +38,18 @@ def load_invoices(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def load_knowledge(spark: SparkSession, data_dir: str) -> dict[str, KnowledgeSource]:
     """The help articles and the tickets as knowledge sources."""
-    return support_sources(*load_tables(spark, data_dir, "knowledge_base", "support_tickets", spread=True))
+    return support_sources(*load_tables(spark, data_dir, *KNOWLEDGE_TABLES, spread=True))
 
 
-def open_or_build_index(data_dir: str, workspace: Workspace) -> KnowledgeIndex:
-    """The workspace's knowledge index, built from the data folder if there is none yet."""
-    folder = workspace.folder(KNOWLEDGE_INDEX)
+def current_index(data_dir: str, workspace: Workspace) -> KnowledgeIndex:
+    """The workspace's knowledge index: built if there is none, and brought up to date if its tables have changed.
+
+    An index of the caller's own sources records no tables, and is theirs to refresh.
+    """
+    spark, folder = workspace.spark, workspace.folder(KNOWLEDGE_INDEX)
+    digest = tables_digest(spark, data_dir, *KNOWLEDGE_TABLES)
     if folder.latest() is None:
-        return KnowledgeIndex.build(folder, load_knowledge(workspace.spark, data_dir))
+        return KnowledgeIndex.build(folder, load_knowledge(spark, data_dir), built_from=digest)
+    if KnowledgeIndex.open(folder).built_from not in (None, digest):
+        return KnowledgeIndex.synchronize(folder, load_knowledge(spark, data_dir), digest)
     return KnowledgeIndex.open(folder)

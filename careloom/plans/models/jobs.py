@@ -2,7 +2,7 @@
 
 A ``backend`` is one ``Backend`` or a list to try in order, such as the request shapes that ``in_audio_shapes`` and
 ``in_chat_shapes`` give. Its replies are kept under ``output_dir``, so a run with the same folder repeats no call
-that succeeded.
+that succeeded. Work that needs a model and has none gives rows with the error ``no_backend``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from careloom.functions.replies import answer_of, transcript_of
 from careloom.functions.text import has_text
 from careloom.operators.core.relational import compute_once, preview, without_repeats
 from careloom.operators.enrichment.priority import assign_priorities, priority_prompt
-from careloom.operators.models import dry_run, language, speech
+from careloom.operators.models import language, speech, stand_ins
+from careloom.operators.models.annotation import annotate
 from careloom.operators.models.call_log import (
     ASSISTANT,
     PRIORITY,
@@ -48,6 +49,11 @@ def _transcripts(spark: SparkSession, data_dir: str, folder: str | None, model:
     return speech.transcribe(files, load_replies(spark, data_dir, SPEECH), model)
 
 
+def _catalog_or_folder(spark: SparkSession, data_dir: str, namespace: str | None, table: str) -> DataFrame:
+    rows = scan_table(spark, namespace or attach_data_dir(spark, data_dir, [table]), table)
+    return rows if namespace else spread_over_cores(rows, table_path(data_dir, table))
+
+
 def priority_prompt_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The priority prompts of a few tickets, to try a model cheaply before a full run."""
     tickets = preview(load_table(spark, data_dir, "support_tickets"), n, order_by=["ticket_id"])
@@ -66,15 +72,33 @@ def ticket_priority(
 
     Tickets are read from ``namespace.table``, or from the data folder if there is no namespace.
     """
-    workspace = Workspace(spark, output_dir)
-    tickets = scan_table(spark, namespace or attach_data_dir(spark, data_dir, [table]), table)
-    if namespace is None:
-        tickets = spread_over_cores(tickets, table_path(data_dir, table))
+    workspace, tickets = Workspace(spark, output_dir), _catalog_or_folder(spark, data_dir, namespace, table)
     logged, term_rules = load_replies(spark, data_dir, PRIORITY), load_table(spark, data_dir, "term_rules")
     priorities = assign_priorities(tickets, logged, term_rules, Model.if_given(backend, workspace))
     return workspace.publish("ticket_priorities", priorities)
 
 
+def model_ticket_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    table: str = "support_tickets",
+    key: str = "ticket_id",
+    text: str = "description",
+    labels: Sequence[str] = ("Network", "Device", "Billing"),
+    fields: Sequence[str] = ("Device", "Location", "Callback"),
+    backend: Backends | None = None,
+) -> DataFrame:
+    """Store a model's category, sentiment and named fields for every ticket, with each reply validated.
+
+    Tickets are read from ``namespace.table``, or from the data folder if there is no namespace.
+    """
+    workspace, tickets = Workspace(spark, output_dir), _catalog_or_folder(spark, data_dir, namespace, table)
+    annotated = annotate(tickets, key, text, labels, fields, Model(backend, workspace))
+    return workspace.publish("enriched_tickets", annotated)
+
+
 def template_generate(
     spark: SparkSession, data_dir: str, prompt_name: str = REPLY_TEMPLATE, version: int | None = None
 ) -> DataFrame:
@@ -89,13 +113,14 @@ def batch_inference(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    backend: Backends = dry_run.ECHO,
+    backend: Backends = stand_ins.ECHO,
     instruction: str = "Summarize: ",
     runs: int = 2,
 ) -> DataFrame:
     """Send a prompt per customer message to a model, paying once per distinct prompt and keeping failures as rows.
 
-    Each of the ``runs`` after the first sends only the prompts that have failed so far.
+    Each of the ``runs`` after the first sends only the prompts that have failed so far. The default backend only
+    echoes, and the job publishes no table of results.
     """
     messages = load_table(spark, data_dir, "cust_service_data").select("interaction_id", "issue_description")
     model, prompts = Model(backend, Workspace(spark, output_dir)), prompt(instruction, "issue_description")
@@ -109,11 +134,11 @@ def model_text_rewrite(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    backend: Backends = dry_run.CHAT,
+    backend: Backends | None = None,
     tasks: Sequence[str] = ("summarize", "translate", "fix_grammar", "draft_reply"),
     to_language: str = "English",
 ) -> DataFrame:
-    """Have a language model summarise resolutions and translate, correct or answer messages; a dry run without one."""
+    """Have a language model summarise resolutions and translate, correct or answer messages."""
     workspace = Workspace(spark, output_dir)
     tickets, queue, templates = load_tables(spark, data_dir, "support_tickets", "cust_service_data", "prompt_templates")
     messages = without_repeats(queue, "interaction_id", *TEMPLATE_COLUMNS)
@@ -177,9 +202,9 @@ def recognize_speech(
     data_dir: str,
     output_dir: str | None = None,
     folder: str | None = None,
-    backend: Backends = dry_run.SPEECH,
+    backend: Backends | None = None,
 ) -> DataFrame:
-    """Transcribe every recording with a speech model, ignoring the call log; a dry run without one."""
+    """Transcribe every recording with a speech model, ignoring the call log."""
     workspace = Workspace(spark, output_dir)
     files = load_collection(spark, data_dir, AUDIO, folder, spread=False)
     return workspace.publish("recognized_speech", speech.recognize(files, Model(backend, workspace)))

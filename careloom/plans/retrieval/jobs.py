@@ -1,11 +1,13 @@
 """Jobs that index articles and tickets, search them, and answer the waiting requests from them.
 
-A job that searches an index uses the one in ``output_dir``, and builds it first if there is none.
+A job that searches an index uses the one in ``output_dir``. It builds the index if there is none, and brings it
+up to date if the tables that it was built from have changed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,12 @@ from pyspark.sql import functions as F
 from careloom.concurrency import map_concurrently
 from careloom.operators.enrichment.rules import with_specialists
 from careloom.operators.ingest.revisions import ARTICLE_KIND, TICKET_KIND, DocumentKind
-from careloom.operators.models import dry_run
-from careloom.operators.models.call_log import SPEECH
+from careloom.operators.models.call_log import PARSER, SPEECH
 from careloom.operators.models.inference import Backends, Model
 from careloom.operators.models.speech import transcribe
-from careloom.operators.retrieval import supervisor
-from careloom.operators.retrieval.answers import answer_questions
+from careloom.operators.monitoring.archive import ANSWER_TRACES, TraceArchive
+from careloom.operators.retrieval import passage_vectors, supervisor
+from careloom.operators.retrieval.answers import answer_questions, log_answers
 from careloom.operators.retrieval.corpus import (
     CHUNK_KEY,
     CHUNK_OVERLAP,
@@ -28,6 +30,7 @@ from careloom.operators.retrieval.corpus import (
     cut_into_chunks,
     support_sources,
 )
+from careloom.operators.retrieval.file_corpus import file_sources, file_texts
 from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.operators.retrieval.similar_texts import similar_texts
@@ -39,15 +42,16 @@ from careloom.operators.retrieval.vector_search import (
     search_by_embedding,
     usable_vectors,
 )
-from careloom.plans.inputs import KNOWLEDGE_INDEX, load_knowledge, load_replies, open_or_build_index
-from careloom.sources.files import AUDIO, load_collection
+from careloom.plans.inputs import KNOWLEDGE_INDEX, KNOWLEDGE_TABLES, current_index, load_knowledge, load_replies
+from careloom.sources.files import ARTICLES, AUDIO, INVOICES, TICKETS, load_collection
+from careloom.sources.folders import list_folder
 from careloom.sources.sinks import Workspace
 from careloom.sources.storage import materialize
-from careloom.sources.tables import load_table, load_tables
+from careloom.sources.tables import listing_digest, load_table, load_tables, tables_digest
 
 # The length of the embeddings that are stored with articles and requests.
 STORED_DIMENSIONS = 32
-VECTOR_INDEX = "vector_index"
+VECTOR_INDEX, PASSAGE_VECTOR_INDEX, FILE_INDEX = "vector_index", "passage_vector_index", "file_index"
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +66,16 @@ def _request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(load_table(spark, data_dir, "support_requests"), "request_id", STORED_DIMENSIONS)
 
 
+def _revised_documents(spark: SparkSession, data_dir: str) -> dict[str, KnowledgeSource]:
+    def changed(kind: DocumentKind) -> DataFrame:
+        return kind.changes(load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table))
+
+    return support_sources(*map_concurrently(spark, changed, (ARTICLE_KIND, TICKET_KIND)))
+
+
 def knowledge_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and tickets as one corpus of whole documents."""
-    return combine_sources(support_sources(*load_tables(spark, data_dir, "knowledge_base", "support_tickets")))
+    return combine_sources(support_sources(*load_tables(spark, data_dir, *KNOWLEDGE_TABLES)))
 
 
 def chunk_documents(
@@ -82,24 +93,20 @@ def knowledge_index_build(
 ) -> DataFrame:
     """Build the search index anew from named sources, by default articles and tickets, and list its terms."""
     folder = Workspace(spark, output_dir).folder(KNOWLEDGE_INDEX)
-    return KnowledgeIndex.build(folder, sources or load_knowledge(spark, data_dir)).terms()
+    digest = None if sources else tables_digest(spark, data_dir, *KNOWLEDGE_TABLES)
+    return KnowledgeIndex.build(folder, sources or load_knowledge(spark, data_dir), built_from=digest).terms()
 
 
 def knowledge_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index the documents that article and ticket files add or revise, and list the terms that this changes."""
     workspace = Workspace(spark, output_dir)
-    before = open_or_build_index(data_dir, workspace)
-
-    def changed(kind: DocumentKind) -> DataFrame:
-        return kind.changes(load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table))
-
-    changes = map_concurrently(spark, changed, (ARTICLE_KIND, TICKET_KIND))
-    return KnowledgeIndex.refresh(workspace.folder(KNOWLEDGE_INDEX), support_sources(*changes)).changes_since(before)
+    before, changes = current_index(data_dir, workspace), _revised_documents(spark, data_dir)
+    return KnowledgeIndex.refresh(workspace.folder(KNOWLEDGE_INDEX), changes).changes_since(before)
 
 
 def keyword_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """The best passages for every question by BM25."""
-    index = open_or_build_index(data_dir, Workspace(spark, output_dir))
+    index = current_index(data_dir, Workspace(spark, output_dir))
     return search_keywords(_questions(spark, data_dir), "question", index, k).drop("question")
 
 
@@ -132,13 +139,13 @@ def chunk_vector_search(
 
 def vector_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The nearest articles for every request, by the exact cosine similarity of their stored embeddings."""
-    return nearest(_request_vectors(spark, data_dir), _article_vectors(spark, data_dir), k)
+    return nearest(_request_vectors(spark, data_dir), _article_vectors(spark, data_dir), STORED_DIMENSIONS, k)
 
 
 def vector_index_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the vector index anew by clustering the articles' embeddings, and list each article's place in it."""
-    folder = Workspace(spark, output_dir).folder(VECTOR_INDEX)
-    index = VectorIndex.build(folder, _article_vectors(spark, data_dir), STORED_DIMENSIONS)
+    folder, digest = Workspace(spark, output_dir).folder(VECTOR_INDEX), tables_digest(spark, data_dir, "knowledge_base")
+    index = VectorIndex.build(folder, _article_vectors(spark, data_dir), STORED_DIMENSIONS, built_from=digest)
     return index.vectors().select("article_id", "list_id", "centre_score")
 
 
@@ -146,12 +153,22 @@ def vector_index_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, n_probe: int | None = None
 ) -> DataFrame:
     """Near articles for every request through the vector index. ``n_probe`` trades time for recall."""
-    folder = Workspace(spark, output_dir).folder(VECTOR_INDEX)
+    folder, digest = Workspace(spark, output_dir).folder(VECTOR_INDEX), tables_digest(spark, data_dir, "knowledge_base")
     if folder.latest() is None:
-        VectorIndex.build(folder, _article_vectors(spark, data_dir), STORED_DIMENSIONS)
+        VectorIndex.build(folder, _article_vectors(spark, data_dir), STORED_DIMENSIONS, built_from=digest)
+    elif VectorIndex.open(folder).built_from != digest:
+        VectorIndex.refresh(folder, _article_vectors(spark, data_dir), built_from=digest)
     return VectorIndex.open(folder).search(_request_vectors(spark, data_dir), k, n_probe)
 
 
+def vector_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Embed the passages that article and ticket files add or revise, and list what becomes of every passage."""
+    folder = Workspace(spark, output_dir).folder(PASSAGE_VECTOR_INDEX)
+    digest = tables_digest(spark, data_dir, *KNOWLEDGE_TABLES)
+    before = passage_vectors.up_to_date(folder, load_knowledge(spark, data_dir), digest)
+    return passage_vectors.outcomes(before, passage_vectors.revise(folder, _revised_documents(spark, data_dir)))
+
+
 def similar_resolved_tickets(spark: SparkSession, data_dir: str, k: int = 3, minimum: float = 0.5) -> DataFrame:
     """For every unresolved ticket, the resolved tickets whose descriptions are most like its own."""
     tickets = load_table(spark, data_dir, "support_tickets", spread=True)
@@ -162,37 +179,82 @@ def similar_resolved_tickets(spark: SparkSession, data_dir: str, k: int = 3, min
     return matches.select("ticket_id", "rank", "match_ticket_id", F.col("score").alias("similarity"))
 
 
-def _traced_answers(spark: SparkSession, data_dir: str, output_dir: str | None, backend: Backends | None) -> DataFrame:
-    workspace = Workspace(spark, output_dir)
-    index, model = open_or_build_index(data_dir, workspace), Model.if_given(backend, workspace)
-    return workspace.publish("answer_traces", answer_questions(_questions(spark, data_dir), index, model=model))
+def _traced_answers(data_dir: str, workspace: Workspace, model: Model | None, app_version: str) -> DataFrame:
+    answers = answer_questions(_questions(workspace.spark, data_dir), current_index(data_dir, workspace), model=model)
+    return log_answers(answers, TraceArchive(workspace, ANSWER_TRACES), app_version)[0]
 
 
 def cited_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backend: Backends | None = None,
+    app_version: str = "cited",
 ) -> DataFrame:
-    """Answer every question with a cited sentence, or in a backend's words. Traces go to ``answer_traces``."""
-    traces = _traced_answers(spark, data_dir, output_dir, backend)
-    return traces.select("request_id", "answer", "answer_doc_id", "citations")
+    """Answer every question with a cited sentence, or in a backend's words, and add traces to ``answer_traces``."""
+    workspace = Workspace(spark, output_dir)
+    answers = _traced_answers(data_dir, workspace, Model.if_given(backend, workspace), app_version)
+    return answers.select("request_id", "answer", "answer_doc_id", "citations")
 
 
 def generated_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, backend: Backends = dry_run.CHAT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    backend: Backends | None = None,
+    app_version: str = "generated",
+) -> DataFrame:
+    """Have a language model write a cited answer with next steps for every question.
+
+    Where the model fails, or there is none, the row has that ``error`` and quotes a passage instead.
+    """
+    workspace = Workspace(spark, output_dir)
+    answers = _traced_answers(data_dir, workspace, Model(backend, workspace), app_version)
+    return answers.select("request_id", "question", "answer", "citations", "error")
+
+
+def answers_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folders: Mapping[str, str] | None = None,
+    decoder: Backends | None = None,
 ) -> DataFrame:
-    """Have a language model write a cited answer with next steps for every question; a dry run without one."""
-    traces = _traced_answers(spark, data_dir, output_dir, backend)
-    return traces.select("request_id", "question", "answer", "citations", "error")
+    """Answer every question from raw files, scans included, citing the files. Others go to ``unindexed_files``.
+
+    ``folders`` maps source names to real folders; by default they are the articles, tickets and invoices of
+    ``data_files``. Files are parsed again only if they or the call log changed, or there is a ``decoder`` to try.
+    """
+    workspace, named = Workspace(spark, output_dir), folders or dict.fromkeys((ARTICLES, TICKETS, INVOICES))
+    listings = (f"{name}={listing_digest(list_folder(spark, root))}" for name, root in named.items() if root)
+    tables = ["endpoint_logs"] if folders else ["endpoint_logs", "data_files"]
+    digest = " ".join([tables_digest(spark, data_dir, *tables), *listings])
+    folder = workspace.folder(FILE_INDEX)
+    if folder.latest() is None or KnowledgeIndex.open(folder).built_from != digest or decoder:
+        files = reduce(DataFrame.unionByName, (load_collection(spark, data_dir, *entry) for entry in named.items()))
+        logged, model = load_replies(spark, data_dir, PARSER), Model.if_given(decoder, workspace)
+        texts = materialize(file_texts(files, logged, model))
+        workspace.publish("unindexed_files", texts.select("path", "reason").dropna())
+        update = KnowledgeIndex.build if folder.latest() is None else KnowledgeIndex.synchronize
+        update(folder, file_sources(texts, named), built_from=digest)
+    answers = answer_questions(_questions(spark, data_dir), KnowledgeIndex.open(folder))
+    return answers.select("request_id", "answer", F.col("answer_doc_id").alias("answer_path"), "citations")
 
 
 def call_cited_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    speech_backend: Backends | None = None,
 ) -> DataFrame:
-    """Answer every transcribed call with a cited sentence from the knowledge index, without a hosted assistant."""
-    clips = load_collection(spark, data_dir, AUDIO, folder, spread=False)
-    transcripts = transcribe(clips, load_replies(spark, data_dir, SPEECH))
-    questions = materialize(transcripts.select("path", F.col("transcript").alias("question")))
-    answers = answer_questions(questions, open_or_build_index(data_dir, Workspace(spark, output_dir)))
-    return answers.select("path", F.col("question").alias("transcript"), "answer", "answer_doc_id", "citations")
+    """Answer every call with a cited sentence from the knowledge index; ``error`` says why one has no transcript."""
+    workspace, clips = Workspace(spark, output_dir), load_collection(spark, data_dir, AUDIO, folder, spread=False)
+    transcripts = transcribe(clips, load_replies(spark, data_dir, SPEECH), Model.if_given(speech_backend, workspace))
+    questions = materialize(transcripts.select("path", "transcript", "error").toDF("path", "question", "speech_error"))
+    answers = answer_questions(questions, current_index(data_dir, workspace))
+    reported = answers.select("path", "question", "answer", "answer_doc_id", "citations", "speech_error")
+    return reported.withColumnsRenamed({"question": "transcript", "speech_error": "error"})
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,13 +269,15 @@ def supervisor_response(
     data_dir: str,
     output_dir: str | None = None,
     specialists: Mapping[str, supervisor.Specialist] | None = None,
+    names_in_questions: bool = False,
 ) -> DataFrame:
     """Route each request to named specialists, by default documents and history lookup, and join their replies."""
     if specialists is None:
-        index = open_or_build_index(data_dir, Workspace(spark, output_dir))
+        index = current_index(data_dir, Workspace(spark, output_dir))
+        queue = load_table(spark, data_dir, "cust_service_data")
         specialists = {
             supervisor.DOCUMENTS: supervisor.document_specialist(index),
-            supervisor.LOOKUP: supervisor.history_specialist(load_table(spark, data_dir, "cust_service_data")),
+            supervisor.LOOKUP: supervisor.history_specialist(queue, names_in_questions),
         }
     requests = load_table(spark, data_dir, "support_requests").select("request_id", "name", "question")
     return supervisor.respond(requests, load_table(spark, data_dir, "term_rules"), specialists)

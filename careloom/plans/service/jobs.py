@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from careloom.functions.clock import day_of
 from careloom.operators.core.relational import without_repeats
-from careloom.operators.service import customers, faults, returns, threads, tools
+from careloom.operators.service import customers, faults, mentions, returns, threads, tools
 from careloom.operators.service.policies import RETURN_POLICY, with_policy_in_force
 from careloom.plans.inputs import load_invoices
 from careloom.sources.catalog import attach_data_dir
 from careloom.sources.sinks import AppendOnlyTable, Workspace
 from careloom.sources.tables import load_table, load_tables
 
-# The reporting dates and the customer that the jobs use unless they are given others. ``None`` means today.
-REPORT_DATE = date(2025, 6, 1)
-PERIOD_END = date(2025, 4, 30)
-KEY_ACCOUNT = "Quorvane Fleet Desk"
-
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "cust_service_data")
@@ -32,19 +27,19 @@ def latest_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM get_latest_return()")
 
 
-def latest_customer_history(spark: SparkSession, data_dir: str, today: date | None = REPORT_DATE) -> DataFrame:
+def latest_customer_history(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Who got in touch last, and how often they have done so about each kind of issue."""
     interactions = customers.with_name(_queue(spark, data_dir))
     latest_name = customers.latest_interactions(interactions).select("name").scalar()
     return customers.order_histories(interactions.where(F.col("name") == latest_name), today)
 
 
-def customer_interactions(spark: SparkSession, data_dir: str, user_name: str | None = KEY_ACCOUNT) -> DataFrame:
-    """One customer's interactions as agents see them."""
+def customer_interactions(spark: SparkSession, data_dir: str, user_name: str | None = None) -> DataFrame:
+    """One customer's interactions as agents see them; none without a name."""
     return customers.agent_view(customers.for_customer(_queue(spark, data_dir), user_name))
 
 
-def order_history(spark: SparkSession, data_dir: str, today: date | None = REPORT_DATE) -> DataFrame:
+def order_history(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Publish the SQL table function ``get_order_history(user_name)``, and give its answer for every customer.
 
     That answer is one aggregate here. A ``LATERAL`` call for all names gives the same rows, but reads the queue
@@ -54,8 +49,14 @@ def order_history(spark: SparkSession, data_dir: str, today: date | None = REPOR
     return customers.order_histories(_queue(spark, data_dir), today)
 
 
-def returns_trailing(spark: SparkSession, data_dir: str, as_of: date | None = PERIOD_END) -> DataFrame:
-    """Each customer's interactions and real returns over the twelve months up to a date."""
+def named_customer_lookup(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """The order history of each customer whom a ``question`` names, for ``requests`` or else the waiting ones."""
+    messages = load_table(spark, data_dir, "support_requests") if requests is None else requests
+    return mentions.mentioned_histories(messages, "request_id", "question", _queue(spark, data_dir))
+
+
+def returns_trailing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Each customer's interactions and real returns over the twelve months up to a date, by default today."""
     return customers.trailing_returns(_queue(spark, data_dir), as_of)
 
 

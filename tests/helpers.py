@@ -5,8 +5,8 @@ import io
 import json
 import math
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime
-from functools import cache
+from datetime import date, datetime
+from functools import cache, partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,9 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from careloom.plans.directory import equivalent_sql
+from careloom.operators.models import stand_ins
+from careloom.plans.directory import all_jobs, equivalent_sql
 from careloom.sources.tables import SCHEMAS, load_table
 
+KEY_ACCOUNT = "Quorvane Fleet Desk"
+# The parameters for which the jobs' SQL states their results.
+STATED_PARAMETERS = {
+    "latest_customer_history": {"today": date(2025, 6, 1)},
+    "order_history": {"today": date(2025, 6, 1)},
+    "returns_trailing": {"as_of": date(2025, 4, 30)},
+    "customer_interactions": {"user_name": KEY_ACCOUNT},
+    "model_ticket_enrichment": {"backend": stand_ins.ANNOTATOR},
+}
+JOBS = {name: partial(job, **STATED_PARAMETERS.get(name, {})) for name, job in all_jobs().items()}
+
 
 def at(text):
     return datetime.fromisoformat(text)
@@ -168,3 +180,19 @@ def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def plans_of_stored_steps(spark):
+    """Collect the plan of everything that the block writes or checkpoints."""
+    frame_type, plans = type(spark.range(0)), []
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return frame
+
+    with patch.multiple(
+        frame_type, write=property(lambda frame: write(noted(frame))), checkpoint=lambda frame: checkpoint(noted(frame))
+    ):
+        yield plans

@@ -24,7 +24,7 @@ def test_run_reads_parameters_by_their_types(spark, data, workspace, tmp_path):
 
     assert rows_of(run("order_history", "--set", "today=2025-01-02"), "todays_date") == [(date(2025, 1, 2),)]
     assert run("customer_interactions", "--set", "user_name=7").count() == 1
-    backend = "backend=@careloom.operators.models.dry_run:ECHO"
+    backend = "backend=@careloom.operators.models.stand_ins:ECHO"
     inferred = run("batch_inference", "--set", backend, "--set", "runs=1", "--output-dir", workspace.root)
     assert rows_of(inferred, "response") == [("Summarize: x",)]
 

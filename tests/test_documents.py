@@ -1,12 +1,12 @@
 """Web pages, scans and invoices. Pages, files and model replies are made up for the tests."""
 
 import re
+import time
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 
 from careloom.operators.documents.invoices import describe_invoices
-from careloom.operators.models import dry_run
 from careloom.plans.documents import jobs
 from careloom.plans.inputs import load_parsed_invoices
 from tests.fake_models import refusing
@@ -128,6 +128,29 @@ def test_scans_anywhere_are_decoded_once(spark, data, workspace, calls):
         assert calls.new_requests() == sent
 
 
-def test_a_dry_run_marks_every_decoded_scan(spark, sample_dir):
+def test_no_scan_is_decoded_without_a_model(spark, sample_dir):
     decoded = rows_of(jobs.decode_scanned_documents(spark, sample_dir), "full_text", "parse_error")
-    assert decoded and all(error or text.startswith(dry_run.MARK) for text, error in decoded)
+    assert set(decoded) == {("", "no_backend")}
+
+
+def test_huge_strings_and_repeated_keys_are_json_in_any_session(spark, data):
+    huge = logged_call(
+        1, "parser", "a", "binary", {"document": {"elements": [{"type": "table", "content": "x" * 21_000_000}]}}
+    )
+    repeated = logged_call(2, "parser", "b", "binary", {}) | {"body": '{"error_status": "a", "error_status": "b"}'}
+    plain_session = spark.newSession()
+    assert rows_of(jobs.document_status(plain_session, data.put(endpoint_logs=[huge, repeated]))) == [
+        (1, True, None, None, 1, 1),
+        (2, True, None, "b", None, None),
+    ]
+
+
+def test_a_megabyte_of_tags_that_never_close_is_parsed_whole_and_quickly(spark, data):
+    unclosed = "if a<b then " * 90_000
+    pages = [f"<h1>Code</h1>{unclosed}", f"<p>kept{'<p ' * 300_000}>too", f'{unclosed} x=">"']
+    data.put(pages=[{"page_id": number, "html": page} for number, page in enumerate(pages)])
+    started = time.monotonic()
+    assert rows_of(jobs.parse_html_pages(spark, data.dir), "page_id", "element_no", "content") == [
+        (0, 1, "Code"), (0, 2, unclosed.strip()), (1, 1, "kept"), (1, 2, "too"), (2, 1, f'{unclosed}x=">"'),
+    ]
+    assert time.monotonic() - started < 30

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from careloom.operators.evaluation.datasets import EvalDatasets
 from careloom.operators.monitoring.archive import TraceArchive
 from careloom.plans.evaluation import jobs
 from careloom.plans.monitoring import jobs as monitoring
+from careloom.sources.sinks import UpsertTable
 from careloom.sources.tables import load_table
 from tests.helpers import at, keyed, plan_of, rows_of, settings
 
@@ -150,3 +152,74 @@ def test_daily_summaries_outlive_the_log(spark, data, workspace):
     assert rows_of(first) == [(date(2025, 5, 12), 1, 1, None, None, None)]
     second = monitoring.trace_metrics_approx(spark, data.put(traces=[sunday | {"latency_ms": 7}]), workspace.root)
     assert rows_of(second) == [(date(2025, 5, 12), 2, 1, 7.0, 7.0, 7.0)]
+
+
+def test_a_day_that_arrives_in_several_runs_counts_every_trace_once(spark, data, workspace):
+    def run(*trace_ids):
+        traces = [{"trace_id": number, "ts": at("2025-05-12"), "user_id": number} for number in trace_ids]
+        return rows_of(
+            monitoring.trace_metrics_approx(spark, data.put(traces=traces), workspace.root), "n_requests", "n_users"
+        )
+
+    assert run(1, 2, 3) == [(3, 3)]
+    with patch.object(UpsertTable, "upsert", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run(4)
+    assert run(3, 5) == [(5, 5)]
+
+
+def test_a_second_curation_run_saves_nothing(spark, sample_dir, workspace):
+    n_saved = jobs.traces_to_eval(spark, sample_dir, workspace.root).count()
+    assert jobs.traces_to_eval(spark, sample_dir, workspace.root).isEmpty()
+    assert EvalDatasets(workspace).saves.read().count() == n_saved > 0
+
+
+def test_the_librarys_own_answers_are_archived_scored_and_compared(spark, data, workspace):
+    def record(record_id, dataset, question, **expectations):
+        saved = {"record_id": record_id, "dataset": dataset, "version": record_id}
+        return saved | {"inputs": json.dumps({"question": question}), "expectations": json.dumps(expectations)}
+
+    fillers = [{"article_id": f"KB-9{number}", "body": "the filler"} for number in range(20)]
+    data.put(
+        knowledge_base=[{"article_id": "KB-1", "body": "Intro. Restart the router twice."}, *fillers],
+        eval_records=[
+            record(1, "a", "Router down?", expected_facts=["restart twice"], expected_docs=["KB-1"]),
+            record(2, "a", "zzz"),
+            record(3, "b", " ROUTER down?", expected_docs=["KB-2"]),
+        ],
+    )
+    for app_version in ("old", "new"):
+        scores = jobs.answer_and_evaluate(spark, data.dir, workspace.root, app_version)
+        assert rows_of(scores.drop("trace_id")) == [
+            ("a", "router down?", 2, 1, app_version, "Restart the router twice.", "KB-1#0", 0.5, 1.0, 0.5, 1.0),
+            ("a", "zzz", 2, 2, app_version, None, "", None, None, None, None),
+            ("b", "router down?", 3, 3, app_version, "Restart the router twice.", "KB-1#0", None, 1.0, 0.5, 0.0),
+        ]
+    archived = TraceArchive(workspace, "answer_traces").table.read().drop("run_id", "trace_date")
+    assert archived.dtypes == load_table(spark, data.dir, "traces").dtypes
+    assert archived.dropna(subset="ts").select("trace_id").distinct().count() == 6
+
+    from_archive = {"output_dir": workspace.root, "archive": "answer_traces"}
+    pairs = set(rows_of(jobs.eval_run(spark, data.dir, **from_archive), "dataset", "app_version", "n_pairs"))
+    assert pairs == {("a", "old", 3), ("a", "new", 3), ("b", "old", 2), ("b", "new", 2)}
+    assert rows_of(jobs.version_compare(spark, data.dir, "old", "new", **from_archive), "n_ties") == [(1,), (1,)]
+
+
+def test_the_passage_ranker_beats_the_search_order_on_unseen_questions(spark, sample_root, workspace):
+    ranked = jobs.learned_passage_ranker(spark, f"{sample_root}/sf0.1", workspace.root)
+    assert rows_of(ranked, "trace_id", "new_rank") == rows_of(ranked, "trace_id", "position")
+    n_records, before, after = workspace.read("ranker_quality").first()
+    assert n_records >= 80 and after > before + 0.02
+
+
+def test_without_training_rows_passages_keep_their_order(spark, data):
+    record = {"record_id": 5, "dataset": "a", "version": 1, "inputs": '{"question": "q"}'}
+    retrieved = [{"doc_id": "A"}, None, {"doc_id": "B", "text": "q"}]
+    traces = [{"trace_id": 1, "question": "q", "retrieved": retrieved}] * 2
+    traces += [{"trace_id": 2, "retrieved": retrieved[:1]}]
+    data.put(traces=traces, eval_records=[record | {"expectations": '{"expected_docs": ["B"]}'}])
+    assert rows_of(jobs.learned_passage_ranker(spark, data.dir)) == [
+        (1, 1, "A", "test", False, 1),
+        (1, 2, None, "test", False, 2),
+        (1, 3, "B", "test", True, 3),
+        (2, 1, "A", "unlabelled", None, 1),
+    ]

@@ -2,18 +2,19 @@
 
 import json
 import os
+import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from careloom.operators.models import dry_run
 from careloom.operators.models.backends import Backend, call_backends
 from careloom.operators.models.inference import Model
 from careloom.operators.service.sql_functions import register_model_function
 from careloom.plans.models import jobs
 from careloom.sources.catalog import write_table
 from tests.fake_models import refusing
-from tests.helpers import file_row, keyed, logged_call, reply_template, rows_of, write_files
+from tests.helpers import JOBS, file_row, keyed, logged_call, reply_template, rows_of, write_files
 
 
 def messages(*texts):
@@ -84,7 +85,7 @@ def test_each_prompt_is_paid_for_once_per_model_and_parameters(spark, data, work
 
 
 def test_a_stopped_run_keeps_the_replies_of_its_finished_waves(spark, workspace, calls, monkeypatch):
-    model = Model(calls.backend("model", str.upper), workspace, tasks=2, calls_per_task=5)
+    model = Model(replace(calls.backend("model", str.upper), calls_per_task=5), workspace, tasks=2)
     rows, value = spark.range(30), F.concat(F.lit("p"), F.col("id"))
     waves = iter([call_backends])
     with monkeypatch.context() as stopping, pytest.raises(StopIteration):
@@ -200,11 +201,52 @@ def test_recognition_sends_equal_clips_once_and_invents_nothing(spark, data, wor
     assert calls.new_requests() == ["?", "bad", "hello"]
 
 
-def test_a_dry_run_marks_every_transcript(spark, sample_dir):
-    rows = rows_of(jobs.recognize_speech(spark, sample_dir), "transcript", "error")
-    assert len(rows) == jobs.transcribe_audio(spark, sample_dir).count()
-    refused = "; ".join(f"{backend.name}=empty_audio" for backend in dry_run.SPEECH)
-    assert all(error == refused or transcript.startswith(dry_run.MARK) for transcript, error in rows)
+@pytest.mark.parametrize(
+    ("name", "output"),
+    [("recognize_speech", "transcript"), ("model_text_rewrite", "text"), ("model_judge_scores", "score")],
+)
+def test_nothing_is_made_up_without_a_model(spark, sample_dir, name, output):
+    assert set(rows_of(JOBS[name](spark, sample_dir), output, "error")) - {(None, "no_input")} == {(None, "no_backend")}
+
+
+def test_a_call_that_hangs_fails_its_row_and_the_task_goes_on(spark):
+    backend = replace(Backend.of("slow", lambda seconds: time.sleep(int(seconds)) or "done"), timeout_seconds=1)
+    rows = spark.createDataFrame([(1, "600"), (2, "0")], "id int, text string").coalesce(1)
+    assert rows_of(call_backends(rows, "text", [backend])) == [(1, None, None, "timeout"), (2, 1, "done", None)]
+
+
+def test_a_later_request_shape_is_built_only_for_rows_that_need_it(spark):
+    unbuildable = replace(Backend.of("second", str), request=lambda value: F.raise_error(value).cast("string"))
+    rows = spark.createDataFrame([("a",)], "text string")
+    assert rows_of(call_backends(rows, "text", [Backend.of("first", str), unbuildable])) == [(1, "a", None)]
+
+
+def test_annotations_are_validated_one_by_one_and_paid_for_once(spark, data, workspace, calls):
+    def reply(prompt):
+        replies = {
+            "category": {"a": " wi-FI\n", "b": "Other"},
+            "sentiment": {"a": "MIXED"},
+            "JSON": {"a": {"serial_no": 7}, "b": [1]},
+        }
+        return next(by_text for task, by_text in replies.items() if task in prompt)[prompt[-1]]
+
+    data.put(
+        support_tickets=[{"ticket_id": str(at), "resolution": text} for at, text in enumerate(["a", "a", "b", None])]
+    )
+    options = {"text": "resolution", "labels": ["Wi-Fi", "TV"], "fields": ["Serial no"]}
+    for n_calls in (6, 1):
+        result = jobs.model_ticket_enrichment(
+            spark, data.dir, workspace.root, backend=calls.backend("m", reply), **options
+        )
+        assert rows_of(result) == [
+            *((ticket_id, "Wi-Fi", "mixed", "7", None, None, None) for ticket_id in "01"),
+            ("2", None, None, None, "invalid_reply", "'b'", "invalid_reply"),
+            ("3", None, None, None, "no_input", "no_input", "no_input"),
+        ]
+        assert len(calls.new_calls()) == n_calls
+    assert set(rows_of(jobs.model_ticket_enrichment(spark, data.dir, **options), "fields_error")) == {
+        ("no_backend",), ("no_input",)
+    }
 
 
 def test_drafts_are_masked_and_made_once_per_recording(spark, data, workspace):

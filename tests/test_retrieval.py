@@ -1,4 +1,4 @@
-"""The search index, the tiled searches and the answers built on them, against brute force."""
+"""The search index, the searches and the answers built on them, against brute force."""
 
 import math
 import re
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from careloom.operators.documents.parsing import parse_pages
 from careloom.operators.models.backends import Backend
-from careloom.operators.retrieval import vector_search
+from careloom.operators.monitoring.archive import ANSWER_TRACES, TraceArchive
+from careloom.operators.retrieval import kmeans, vector_index, vector_search
 from careloom.operators.retrieval.corpus import KnowledgeSource, cut_into_chunks, parsed_source
 from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.knowledge_index import KnowledgeIndex
 from careloom.operators.retrieval.similar_texts import similar_texts
 from careloom.operators.retrieval.tiles import TiledSearch, store_sides
 from careloom.operators.retrieval.vector_index import VectorIndex
-from careloom.plans.inputs import KNOWLEDGE_INDEX, open_or_build_index
+from careloom.plans.inputs import KNOWLEDGE_INDEX, current_index
 from careloom.plans.retrieval import jobs
 from careloom.sources.sinks import Workspace
 from careloom.sources.tables import load_table
@@ -26,11 +27,15 @@ from tests.fake_models import refusing
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    file_row,
     keyed,
+    logged_call,
     plan_of,
+    plans_of_stored_steps,
     rows_of,
     settings,
     stopping_before_commit,
+    write_files,
 )
 
 # Enough other articles for a word of the first two to count as rare.
@@ -87,7 +92,8 @@ def test_chunks_cover_every_word_and_each_adds_some(spark, size, overlap):
 
 def test_a_refreshed_index_equals_a_rebuilt_one(spark, workspace):
     def contents(index):
-        return rows_of(index.chunks()), rows_of(index.terms()), index.n_chunks, index.mean_tokens
+        postings = index.postings(index.version.read("terms").select("term").distinct())
+        return rows_of(index.chunks()), rows_of(postings), rows_of(index.terms()), index.n_chunks, index.mean_tokens
 
     folder, original = workspace.folder("index"), {"a": "old one one two three one", "b": "kept one", "c": "gone"}
     before = contents(KnowledgeIndex.build(folder, notes(spark, **original), size=4, overlap=1))
@@ -105,12 +111,15 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, workspace):
     assert contents(KnowledgeIndex.build(folder, notes(spark, **original), size=4, overlap=1)) == before
 
 
-def test_a_later_session_searches_the_stored_index_without_the_sources(spark, data, workspace):
-    jobs.knowledge_index_build(spark, data.put(knowledge_base=ARTICLES), workspace.root)
-    data.put(knowledge_base=[], support_requests=[{"request_id": 1, "question": "the ROUTER"}])
+def test_a_later_session_searches_the_stored_index_until_its_tables_change(spark, data, workspace):
+    data.put(knowledge_base=ARTICLES, support_requests=[{"request_id": 1, "question": "the ROUTER"}])
+    jobs.knowledge_index_build(spark, data.dir, workspace.root)
     later = spark.newSession()
-    assert KnowledgeIndex.open(Workspace(later, workspace.root).folder(KNOWLEDGE_INDEX)).n_chunks == len(ARTICLES)
     assert rows_of(jobs.keyword_search(later, data.dir, workspace.root), "rank", "doc_id") == [(1, "KB-1")]
+    assert Workspace(later, workspace.root).folder(KNOWLEDGE_INDEX).current().number == 1
+
+    data.put(knowledge_base=[{"article_id": "KB-3", "body": "A new router."}, *ARTICLES[1:]])
+    assert rows_of(jobs.keyword_search(later, data.dir, workspace.root), "rank", "doc_id") == [(1, "KB-3")]
 
 
 def test_web_pages_can_be_a_knowledge_source(spark, data, workspace):
@@ -120,15 +129,26 @@ def test_web_pages_can_be_a_knowledge_source(spark, data, workspace):
     assert rows_of(terms, "term") == [("café",), ("open",)]
 
 
-def test_keyword_search_is_the_same_in_many_small_tiles(spark, sample_dir, workspace):
-    questions = load_table(spark, sample_dir, "support_requests").select("request_id", "question")
-    hits = search_keywords(questions, "question", open_or_build_index(sample_dir, workspace), tile_values=400)
-    assert_matches_sql(hits.drop("question"), "keyword_search", sample_dir)
+def test_a_question_is_a_join_on_the_postings_of_its_own_rare_terms(spark, data, workspace):
+    index = current_index(data.put(knowledge_base=ARTICLES), workspace)
+    with plans_of_stored_steps(spark) as plans:
+        hits = search_keywords(spark.range(1).withColumn("question", F.lit("the router")), "question", index)
+    assert rows_of(hits, "doc_id") == [("KB-1",)]
+    assert "EqualTo(term,router)" in plan_of(hits, "formatted")
+    assert not re.search("CoGroup|Python|Arrow", "".join(plans) + plan_of(hits))
+    terms = [row.term for row in index.version.read("postings").collect()]
+    assert terms == sorted(terms)
+
+
+def test_keyword_search_is_the_same_when_nothing_can_be_broadcast(spark, sample_dir):
+    too_large = patch("careloom.sources.storage.size_in_bytes", return_value=2**40)
+    with too_large, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(jobs.keyword_search(spark, sample_dir), "keyword_search", sample_dir)
 
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"tile_values": 400}, *({"small_side": 0, "max_candidate_share": share} for share in (1, 99))],
+    [{}, {"tile_values": 400}, {"max_candidate_share": 1}, {"max_candidate_share": 99}],
     ids=["large tiles", "small tiles", "joins and tiles", "joins"],
 )
 def test_similar_texts_miss_no_pair(spark, options):
@@ -151,7 +171,7 @@ def test_texts_with_words_of_their_own_meet_only_their_candidates(spark):
         text = F.format_string(f"the a%d b%d c%d {extra}", "id", "id", "id")
         return spark.range(2000).select(F.col("id").alias(key), text.alias("text"))
 
-    found = similar_texts(texts("id", ""), texts("other", "again"), "text", k=3, minimum=0.6, small_side=0)
+    found = similar_texts(texts("id", ""), texts("other", "again"), "text", k=3, minimum=0.6)
     assert "CoGroups" not in plan_of(found)
     assert rows_of(found, "id", "other") == [(number, number) for number in range(2000)]
 
@@ -169,21 +189,20 @@ def test_no_tile_outgrows_its_bound_even_if_all_rows_are_copies(spark):
 
 
 @pytest.mark.parametrize("minimum", [-1.0, 0.9])
-@pytest.mark.parametrize("small_side", [1000, 100])
-def test_exact_vector_search_with_and_without_clustering(spark, clustered_vectors, small_side, minimum):
+@pytest.mark.parametrize("cluster_items", [1000, 1])
+def test_vector_search_is_exact_with_clusters_of_any_size(spark, clustered_vectors, cluster_items, minimum):
     queries, items = clustered_vectors
     tables = vector_table(spark, "query", queries), vector_table(spark, "item", items)
-    found = vector_search.nearest(*tables, k=5, minimum=minimum, small_side=small_side, tile_values=1000)
+    found = vector_search.nearest(*tables, 12, k=5, minimum=minimum, cluster_items=cluster_items, tile_values=1000)
     assert_same_rows(rows_of(found), best_pairs(units(queries) @ units(items).T, 5, minimum))
 
 
-def test_clustering_spares_most_queries_a_search_of_all_shards(spark, workspace, clustered_vectors):
+def test_clustering_spares_queries_most_lists(spark, workspace, clustered_vectors):
     queries, items = clustered_vectors
     index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items[:, :3]), dimensions=3)
-    spy = patch.object(TiledSearch, "in_all_shards", autospec=True, side_effect=TiledSearch.in_all_shards)
-    with spy as full_search:
+    with patch.object(TiledSearch, "within_cells", autospec=True, side_effect=TiledSearch.within_cells) as search:
         found = replace(index, tile_values=100).search_exactly(vector_table(spark, "query", queries[:, :3]))
-    assert sum(call.args[1].n_rows for call in full_search.call_args_list) < len(queries) / 10
+    assert search.call_args.args[1].agg(F.avg(F.size("list_id"))).first()[0] < index.centres().count() / 4
     assert_same_rows(rows_of(found), best_pairs(units(queries[:, :3]) @ units(items[:, :3]).T, 5))
 
 
@@ -237,9 +256,11 @@ def test_a_crowd_of_copies_is_shared_out_over_the_spare_lists(spark, workspace):
     assert_same_rows(rows_of(found), best_pairs(units(items[3:5]) @ units(items).T, 5))
 
 
-def test_search_effort_adapts_to_vectors_that_form_no_clusters(spark, workspace):
+def test_search_effort_can_be_tuned_for_vectors_that_form_no_clusters(spark, workspace):
     queries, items = np.split(np.random.default_rng(3).normal(size=(3500, 32)), [1000])
-    index = VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=32)
+    VectorIndex.build(workspace.folder("index"), vector_table(spark, "item", items), dimensions=32)
+    VectorIndex.tune(workspace.folder("index"), vector_table(spark, "query", queries))
+    index = VectorIndex.open(workspace.folder("index"))
     exact = {(query, item) for query, _, item, _ in best_pairs(units(queries) @ units(items).T, 5)}
     default, hasty = (
         set(rows_of(index.search(vector_table(spark, "query", queries), n_probe=n_probe), "query", "item"))
@@ -269,7 +290,8 @@ def test_a_model_words_answers_from_the_retrieved_passages(spark, data, workspac
         "bill?": ("Pay the bill online.", "KB-2#0", "refused"),
         "zzz": (None, "", "no_input"),
     }
-    prompt, (passage,) = keyed(workspace.read("answer_traces"), "question", "prompt", "retrieved")["router?"]
+    traces = TraceArchive(workspace, ANSWER_TRACES).table.read()
+    prompt, (passage,) = keyed(traces, "question", "prompt", "retrieved")["router?"]
     assert prompt.endswith(f"[KB-1#0] {passage.text}\n\nQuestion: router?")
     assert len(sent := calls.new_requests()) == 2 and prompt in sent
 
@@ -288,3 +310,118 @@ def test_a_specialist_gets_only_the_requests_routed_to_it(spark, data):
     )
     assert received == [(1,)]
     assert responses["billing"] == "On its way." and "pass it on" in responses["documents"]
+
+
+def test_the_limits_of_a_vector_index_are_errors(spark, workspace, monkeypatch):
+    items = vector_table(spark, "item", np.random.default_rng(4).normal(size=(200, 8)))
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        VectorIndex.build(workspace.folder("index"), items, 8)
+    monkeypatch.setattr(vector_index, "MAX_CENTRE_VALUES", 100)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        VectorIndex.build(workspace.folder("index"), items, 8)
+    assert workspace.folder("index").latest() is None
+
+
+def test_a_vector_search_brings_a_stale_index_up_to_date(spark, data, workspace):
+    def articles(**axes):
+        return [{"article_id": name, "embedding": np.eye(32)[axis].tolist()} for name, axis in axes.items()]
+
+    def search():
+        return rows_of(jobs.vector_index_search(spark, data.dir, workspace.root), "rank", "article_id")
+
+    data.put(
+        knowledge_base=articles(A=0, B=1, C=2), support_requests=[{"request_id": 1, "embedding": [1.0] + [0.0] * 31}]
+    )
+    assert search() == [(1, "A"), (2, "B"), (3, "C")]
+    data.put(knowledge_base=articles(B=1, C=3, D=0))
+    with stopping_before_commit():
+        search()
+    assert rows_of(VectorIndex.open(workspace.folder(jobs.VECTOR_INDEX)).vectors(), "article_id") == [
+        ("A",), ("B",), ("C",)
+    ]
+    assert search() == [(1, "D"), (2, "B"), (3, "C")]
+
+
+def test_a_refresh_moves_no_centre_and_holds_the_vectors_of_the_merged_tables(spark, data, workspace):
+    opening = " ".join(f"w{number}" for number in range(200))
+    bodies = {"long": f"{opening} old end", "short": f"{opening} more", **{f"K{n}": f"text {n}" for n in range(7)}}
+    revised = {"long": f"{opening} new end", "short": "less", "new": "text 3"}
+    files = [
+        file_row(f"knowledge_base/{name}.txt", f"ID: {name}\nLast Updated: 2025-01-01 00:00:00\n---\n{body}")
+        for name, body in revised.items()
+    ]
+    data.put(knowledge_base=[{"article_id": name, "body": body} for name, body in bodies.items()], data_files=files)
+    rows = rows_of(jobs.vector_index_refresh(spark, data.dir, workspace.root).drop("source"))
+    assert {row[:3] for row in rows if row[2] != "kept"} == {
+        ("long", 1, "updated"), ("short", 0, "updated"), ("short", 1, "deleted"), ("new", 0, "inserted")
+    }
+    centres = keyed(VectorIndex.open(workspace.folder(jobs.PASSAGE_VECTOR_INDEX)).centres(), "list_id", "centre")
+    for _, _, outcome, before, after, embedding in rows:
+        if outcome in ("inserted", "updated"):
+            assert after == list(centres)[np.argmax(units(np.array(list(centres.values()))) @ embedding)]
+        else:
+            assert after == (before if outcome == "kept" else None)
+
+    again = jobs.vector_index_refresh(spark, data.dir, workspace.root)
+    assert rows_of(again.drop("source")) == [
+        (*row[:2], "kept", row[4], *row[4:]) for row in rows if row[2] != "deleted"
+    ]
+    indexed = rows_of(again, "doc_id", "chunk_no", "embedding")
+    data.put(knowledge_base=[{"article_id": name, "body": body} for name, body in (bodies | revised).items()])
+    assert indexed == rows_of(jobs.embed_chunks(spark, data.dir), "doc_id", "chunk_no", "embedding")
+    assert set(rows_of(jobs.vector_index_refresh(spark, data.put(knowledge_base=[])), "outcome")) == {("inserted",)}
+
+
+def test_questions_are_answered_from_text_files_and_scans(spark, data, workspace, calls, tmp_path):
+    def scan(text):
+        return {"document": {"elements": [{"type": "figure", "content": text}, {"type": "text"}]}}
+
+    files = {"_a.md": "\ufeff# Setup\nRestart the router.", "b.pdf": "logged", "c.pdf": "unsent", "empty.txt": ""}
+    files |= {"bad.txt": b"\xff", **{f"filler/{number}.txt": "the filler" for number in range(20)}}
+    questions = [
+        {"request_id": number, "question": text} for number, text in enumerate(["router", "bill", "fax", None])
+    ]
+    data.put(
+        support_requests=questions, endpoint_logs=[logged_call(1, "parser", "logged", "binary", scan("Pay the bill."))]
+    )
+    options = {"output_dir": workspace.root, "folders": {"docs": write_files(tmp_path / "in", files)}}
+    for _ in range(2):
+        assert rows_of(jobs.answers_from_files(spark, data.dir, **options)) == [
+            (0, "Setup Restart the router.", "docs/_a.md", "docs/_a.md#0"),
+            (1, "Pay the bill.", "docs/b.pdf", "docs/b.pdf#0"),
+            (2, None, None, ""),
+            (3, None, None, ""),
+        ]
+    assert workspace.folder(jobs.FILE_INDEX).current().number == 1
+    assert rows_of(workspace.read("unindexed_files")) == [
+        ("docs/bad.txt", "bad_encoding"), ("docs/c.pdf", "no_reply"), ("docs/empty.txt", "no_words")
+    ]
+    decoder = calls.backend("decoder", refusing(b"bad", scan("Send a fax.")))
+    with_decoder = jobs.answers_from_files(spark, data.dir, decoder=decoder, **options)
+    assert keyed(with_decoder, "request_id", "answer")[2] == "Send a fax."
+    assert calls.new_requests() == ["unsent"]
+
+
+def test_every_run_adds_its_traces_and_a_missing_model_writes_nothing(spark, data, workspace):
+    data.put(knowledge_base=ARTICLES, support_requests=[{"request_id": 1, "question": "bill"}])
+    jobs.cited_answers(spark, data.dir, workspace.root)
+    assert rows_of(jobs.generated_answers(spark, data.dir, workspace.root), "error") == [("no_backend",)]
+    assert rows_of(TraceArchive(workspace, ANSWER_TRACES).table.read(), "app_version", "answer") == [
+        ("cited", "Pay the bill online."), ("generated", "Pay the bill online.")
+    ]
+
+
+def test_the_lookup_can_be_about_the_customer_whom_the_question_names(spark, data):
+    data.put(
+        term_rules=[{"rule_id": 1, "rule_set": "route", "term": "history", "label": "lookup", "weight": 1}],
+        cust_service_data=[
+            {"interaction_id": number, "name": name} for number, name in enumerate(["Kim", "Lee", "Lee"])
+        ],
+        support_requests=[
+            {"request_id": number, "name": "Kim", "question": text}
+            for number, text in enumerate(["Lee's history", "history"])
+        ],
+    )
+    responses = jobs.supervisor_response(spark, data.dir, names_in_questions=True)
+    assert keyed(responses, "request_id", "history") == {0: "(none)=2", 1: "(none)=1"}

@@ -3,17 +3,13 @@
 from datetime import date
 from decimal import Decimal
 
-from careloom.functions import fields, masking, text
-from careloom.operators.enrichment import rules
 from careloom.operators.service import customers, tools
 from careloom.operators.service.policies import RETURN_POLICY, current_policy
-from careloom.operators.service.sql_functions import register_text_functions
 from careloom.plans.inputs import load_invoices
 from careloom.plans.service import jobs
 from careloom.sources.catalog import attach_data_dir
 from careloom.sources.tables import load_table
-from tests.helpers import assert_same_rows, at, keyed, plan_of, rows_of
-from tests.odd_tables import OddTables
+from tests.helpers import KEY_ACCOUNT, at, keyed, plan_of, rows_of
 
 POLICY = {
     "policy_id": 1,
@@ -98,8 +94,8 @@ def test_sql_tools_give_the_same_rows_as_the_operators(spark, sample_dir):
         "get_latest_return()": customers.agent_view(customers.latest_interactions(queue)),
         "get_return_policy()": current_policy(policies),
         "get_invoice_details()": load_invoices(spark, sample_dir),
-        f"get_order_history('{jobs.KEY_ACCOUNT}')": customers.order_histories(
-            customers.for_customer(queue, jobs.KEY_ACCOUNT)
+        f"get_order_history('{KEY_ACCOUNT}')": customers.order_histories(
+            customers.for_customer(queue, KEY_ACCOUNT)
         ),
     }
     for call, expected in from_code.items():
@@ -124,29 +120,28 @@ def test_quotes_in_names_are_values(spark, data):
     assert rows_of(jobs.return_policy_lookup(spark, data.dir, policy), "policy_id") == [(2,)]
 
 
-def test_sql_text_functions_give_the_same_values_as_the_operators(spark, data):
-    data.put(**OddTables(seed=4).tables())
-    register_text_functions(spark, attach_data_dir(spark, data.dir, ["term_rules"]))
-    term_rules = load_table(spark, data.dir, "term_rules")
-    tickets = load_table(spark, data.dir, "support_tickets").select("ticket_id", "description", "resolution")
-
-    from_sql = tickets.selectExpr(
-        "ticket_id",
-        "mask_entities(description)",
-        "fix_grammar(description)",
-        "text_similarity(description, resolution)",
-        "extract_field(resolution, 'Device')",
-        "classify(resolution, 'category')",
-        "analyze_sentiment(resolution)",
-    )
-    labelled = rules.with_label(tickets, "resolution", term_rules)
-    from_code = rules.with_sentiment(labelled, "resolution", term_rules).select(
-        "ticket_id",
-        masking.mask("description"),
-        text.tidy("description"),
-        text.similarity("description", "resolution")["similarity"],
-        fields.labelled_value("resolution", "Device"),
-        "label",
-        "sentiment",
+def test_the_run_date_defaults_to_today(spark, data):
+    report = jobs.order_history(spark, data.put(cust_service_data=[{"interaction_id": 1, "name": "Kim"}]))
+    for result in (report, spark.sql("SELECT * FROM get_order_history('Kim')")):
+        assert result.where("todays_date = current_date()").count() == 1
+
+
+def test_customers_are_found_by_their_exact_names_anywhere_in_a_question(spark, data):
+    names = ["Ana", "Ana Lee", "Ana Lee", "Lee Jr", "Zoë O'Neil", " Padded", "Two  Spaces", "", None]
+    questions = {
+        "Ana Lee": ["Ana Lee"],
+        "¿Ana? And (Ana Lee), Ana Lee!": ["Ana", "Ana Lee"],
+        "for Ana Lee Jr and Zoë O'Neil's order": ["Ana Lee", "Lee Jr", "Zoë O'Neil"],
+        "Ana  Lee, Two  Spaces": ["Ana", "Two  Spaces"],
+        "ana, Anas, éAna, Ana2, Zoe O'Neil, a Padded": [None],
+        None: [None],
+    }
+    data.put(
+        cust_service_data=[{"interaction_id": number, "name": name} for number, name in enumerate(names)],
+        support_requests=[{"request_id": number, "question": text} for number, text in enumerate(questions)],
     )
-    assert_same_rows(rows_of(from_sql), rows_of(from_code))
+    assert rows_of(jobs.named_customer_lookup(spark, data.dir)) == [
+        (number, name, None, names.count(name) if name else 0)
+        for number, found in enumerate(questions.values())
+        for name in found
+    ]
