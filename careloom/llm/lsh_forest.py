@@ -19,7 +19,9 @@ from careloom.sources.storage import stored
 
 # Below ``min_depth`` a label goes on for this many digits of one byte, which fill a long.
 _DEEP_DIGITS = 8
-# A region is sorted in random lanes of about this many sets, so that no task gets all of a large one.
+# A region is followed one digit deeper for each doubling of its size beyond this.
+_LEAF_SETS = 64
+# Near copies may share their whole label, so a leaf is also cut into random lanes of at most about this many sets.
 _LANE_SETS = 2_000
 # Signatures are computed for this many shingles at a time, which keeps the arrays in the processor's cache.
 _STRIDE = 100_000
@@ -55,20 +57,24 @@ class LshForest:
 def place(nodes: DataFrame) -> DataFrame:
     """Sort ``nodes(node, regions, tails)`` into the trees: a row for each node and region that it shares.
 
-    ``before`` and ``after`` are the node's neighbours in the tree's order, with the ``depth`` to which their labels
-    agree below the region. The region's ``hub`` is the member that meets most others over all trees.
+    Each region is split into leaves at a depth that adapts to its size: a sparse region is one leaf, and a dense
+    one is followed as far down as the labels go. ``before`` and ``after`` are the node's neighbours in its leaf's
+    order, with the ``depth`` to which their labels agree below the region. The region's ``hub`` is the member that
+    meets most others over all trees.
     """
     entries = nodes.select("node", F.inline(F.arrays_zip("regions", "tails")).alias("region", "tail"))
     sizes = entries.groupBy("region").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    leaf_depth = F.least(F.ceil(F.log2(F.col("size") / _LEAF_SETS)), F.lit(_DEEP_DIGITS))
+    leaf = F.substring(F.lpad(F.hex("tail"), 2 * _DEEP_DIGITS, "0"), 1, (2 * leaf_depth).cast("int"))
     lane = F.pmod(F.xxhash64("node", "region"), F.ceil(F.col("size") / _LANE_SETS))
-    in_tree = Window.partitionBy("region", "lane").orderBy("tail", "node")
+    in_tree = Window.partitionBy("region", "leaf", "lane").orderBy("tail", "node")
 
     def neighbour(offset: int) -> Column:
         differing = F.col("tail").bitwiseXOR(F.lag("tail", offset).over(in_tree))
         depth = sum((F.shiftrightunsigned(differing, 8 * digit) == 0).cast("int") for digit in range(_DEEP_DIGITS))
         return F.struct(depth.alias("depth"), F.lag("node", offset).over(in_tree).alias("node"))
 
-    shared = lookup(entries, sizes, "region", "inner").withColumn("lane", lane)
+    shared = lookup(entries, sizes, "region", "inner").withColumns({"leaf": leaf, "lane": lane})
     ordered = shared.select("node", "region", "size", neighbour(1).alias("before"), neighbour(-1).alias("after"))
     members = stored(ordered.withColumn("n_met", F.sum("size").over(Window.partitionBy("node"))))
     hubs = members.groupBy("region").agg(F.max(F.struct("n_met", "node")).alias("hub"))
@@ -78,9 +84,8 @@ def place(nodes: DataFrame) -> DataFrame:
 def candidate_pairs(placed: DataFrame) -> DataFrame:
     """Distinct pairs ``(a, b)`` of each node with its longest-common-prefix neighbour on either side.
 
-    The depth thus adapts: in a dense region candidates agree on most of a label, in a sparse one on as little as
-    ``min_depth`` digits. Edited copies are often nearer to their source than to each other, so each node is also
-    paired with its best hub.
+    Of all trees, that with the deepest agreement gives the neighbour. Edited copies are often nearer to their
+    source than to each other, so each node is also paired with its best hub.
     """
     best = (F.max(partner)["node"] for partner in ("before", "after", "hub"))
     partners = placed.groupBy("node").agg(F.array(*best).alias("partners"))
