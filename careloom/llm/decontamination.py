@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import odd_factors, ranges, row_sums, offsets_of, text_blocks
+from careloom.llm.arrays import odd_factors, offsets_of, ranges, row_sums, text_blocks
 from careloom.llm.documents import KEY, keyed, without_keys
 from careloom.llm.words import Words
 
@@ -34,6 +34,8 @@ MISS_RATE = 1e-6
 # What the signature of an item takes, counted as text.
 _SIGNATURE_BYTES = 200
 _FILTER_BITS = 22
+# The signs and spaces of Latin-1, general punctuation, and the ideographic space and stops.
+_TYPOGRAPHIC_SIGNS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
 
 class _Partition(NamedTuple):
@@ -78,8 +80,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
 
 def _words(texts: pa.Array) -> Words:
     """Typographic quotes, dashes and spaces separate words just as their ASCII forms do."""
-    plain = pc.replace_substring_regex(texts, "[ -¿ -⁯　-〃]", " ")
-    return Words.between_signs(pc.utf8_lower(plain))
+    return Words.between_signs(pc.utf8_lower(pc.replace_substring_regex(texts, _TYPOGRAPHIC_SIGNS, " ")))
 
 
 def _partitions(sets: np.ndarray, offsets: np.ndarray, widths: np.ndarray, threshold: float) -> Iterator[_Partition]:

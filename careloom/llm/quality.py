@@ -189,7 +189,7 @@ def _measure_words(words: Words) -> dict[str, np.ndarray]:
         "word_chars": pc.utf8_length(distinct),
         "n_symbols": pc.count_substring_regex(distinct, "[#*$%&|<>]"),
         "n_digits": pc.count_substring_regex(distinct, "[0-9]"),
-        "n_replacements": pc.count_substring(distinct, "�"),
+        "n_replacements": pc.count_substring(distinct, "\N{REPLACEMENT CHARACTER}"),
         "n_letterless_words": pc.invert(pc.match_substring_regex(distinct, r"\pL")),
         "n_upper_words": pc.utf8_is_upper(distinct),
     }

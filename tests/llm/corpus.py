@@ -39,7 +39,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two\x1cwords  joined \x00 ",
-    "ÉCOLE İstanbul ΣΟΦΟΣ straße é ́x",
+    "ÉCOLE İstanbul ΣΟΦΟΣ straße é \u0301x",
     "日本語の文章。 emoji 👩‍👩‍👧 𝔘𝔫𝔦 <|endoftext|> it's",
     "same line\nsame line\n\n \nsame line\r\n",
     "a" * 3_000,

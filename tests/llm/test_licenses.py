@@ -26,8 +26,12 @@ def test_the_automaton_finds_every_maximal_match(sequences, stream):
     matches = []
     for source, sequence in enumerate(sequences):
         for shift in range(-len(stream), len(sequence)):
-            equal = (0 <= at + shift < len(sequence) and sequence[at + shift] == token for at, token in enumerate(stream))
-            matches += [(source, run.end(), run.end() + shift, len(run[0])) for run in re.finditer(b"\1+", bytes(equal))]
+            equal = (
+                0 <= at + shift < len(sequence) and sequence[at + shift] == token for at, token in enumerate(stream)
+            )
+            matches += [
+                (source, run.end(), run.end() + shift, len(run[0])) for run in re.finditer(b"\1+", bytes(equal))
+            ]
     longest = [
         max((at - end + length for _, end, _, length in matches if end - length < at <= end), default=0)
         for at in range(1, len(stream) + 1)

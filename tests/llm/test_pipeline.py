@@ -18,7 +18,9 @@ TEXTS = [CLEAN.upper(), CLEAN, edited(CLEAN, 1, 1), f"{prose(5, 90)} {ITEM}", WI
 def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, TEXTS, [ITEM]))
     decoded = ByteBpe(spark, vocabulary_path(BYTE_VOCABULARY)).decode("ids").cast("string")
-    assert rows_of(encoded, "doc_id", decoded) == [(1, CLEAN), (4, WITH_SECRET.replace("hunter22", "[SECRET]")), (5, LONG)]
+    assert rows_of(encoded, "doc_id", decoded) == [
+        (1, CLEAN), (4, WITH_SECRET.replace("hunter22", "[SECRET]")), (5, LONG)
+    ]
 
 
 def test_each_stage_keeps_its_columns_and_takes_odd_rows(spark, tmp_path):

@@ -19,7 +19,7 @@ FAILURES = {
     f"{CLEAN} {CLEAN}".replace("\n", " "): ["repeated_phrases"],
     CLEAN.replace(" ", "# "): ["symbols"],
     CLEAN.replace(" ", "123 "): ["digits"],
-    CLEAN.replace("a", "�"): ["broken_encoding"],
+    CLEAN.replace("a", "\ufffd"): ["broken_encoding"],
     CLEAN.upper(): ["shouting"],
     CLEAN.replace(" ", " buy "): ["keyword_stuffing"],
     CLEAN.replace(" ", " - "): ["letterless_words", "keyword_stuffing"],

@@ -54,7 +54,7 @@ def test_two_hundred_bytes_are_a_repeat_and_fewer_are_not(spark, sample_root, tm
     texts = [*ODD_TEXTS, *sample_texts(sample_root), prose(5, 12_000), edited(prose(5, 12_000), 1, 200)]
     texts += [f"{mark}{passages[0][:200]}{mark}" for mark in "12"]
     texts += [f"{mark}{passages[1][:199]}{mark}" for mark in "12"]
-    texts += [f"{passages[2]} twice {passages[2]}", passages[3][:150], passages[3][150:], passages[3]]
+    texts += [f"{passages[2]} twice {passages[2]}", passages[3][:150], passages[3][150:300], passages[3]]
     expected = [
         (number, length, length - len(kept), len(spans), sha(kept))
         for number, (length, spans, kept) in enumerate(by_counting(texts, 200))

@@ -32,7 +32,9 @@ def random_key(seed, encoding, length):
 
 
 def test_known_shapes_are_found_at_their_code_points(spark, sample_root, tmp_path):
-    parts = ["token", "API_key", "Passwd", "toKen", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "Q7" * 8, "0f" * 6, "abc", "."]
+    parts = [
+        "token", "API_key", "Passwd", "toKen", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "Q7" * 8, "0f" * 6, "abc", "."
+    ]
     texts = [*ODD_TEXTS, *sample_texts(sample_root), "token=token = abcdefg", f"secret={'ab' * 12}"]
     texts += ["".join(Random(seed).choices(parts, k=400)) for seed in range(100)]
     expected = []
@@ -47,7 +49,9 @@ def test_known_shapes_are_found_at_their_code_points(spark, sample_root, tmp_pat
         expected.append((number, *(sum(span[1] == place for span in spans) for place in range(3)), sha(listed), listed))
 
     report = secret_report(spark, write_corpus(tmp_path, texts))
-    known = [(*row[:5], ",".join(span for span in row[5].split(",") if "random" not in span)) for row in rows_of(report)]
+    known = [
+        (*row[:5], ",".join(span for span in row[5].split(",") if "random" not in span)) for row in rows_of(report)
+    ]
     assert known == expected
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
 
