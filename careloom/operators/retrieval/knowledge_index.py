@@ -149,16 +149,17 @@ class KnowledgeIndex:
         return counts.withColumn("idf", F.log(1 + (self.n_chunks - holding + 0.5) / (holding + 0.5)))
 
     def changes_since(self, earlier: KnowledgeIndex) -> DataFrame:
-        """The terms whose numbers of passages or occurrences differ from those in an earlier version."""
-        before = earlier.terms().withColumn("side", F.lit("before"))
-        both = before.unionByName(self.terms().withColumn("side", F.lit("after")))
+        """The terms whose numbers of passages or occurrences the refreshes since an earlier version have changed."""
+        names = ("n_chunks", "n_occurrences")
+        stored = self.version.read(_TERMS, start=len(earlier.version.folders[_TERMS]))
+        differences = stored.groupBy("term").agg(*(F.sum(name).alias(f"{name}_added") for name in names))
+        changed = differences.where("n_chunks_added != 0 OR n_occurrences_added != 0")
         counts = (
-            F.sum(F.when(F.col("side") == side, F.col(name)).otherwise(0)).alias(f"{name}_{side}")
-            for name in ("n_chunks", "n_occurrences")
-            for side in ("before", "after")
+            (F.zeroifnull(name) + added).alias(f"{name}_{side}")
+            for name in names
+            for side, added in (("before", 0), ("after", F.col(f"{name}_added")))
         )
-        changed = "n_chunks_before != n_chunks_after OR n_occurrences_before != n_occurrences_after"
-        return both.groupBy("term").agg(*counts).where(changed)
+        return changed.join(earlier.terms(), "term", "left").select("term", *counts)
 
 
 def _documents(sources: Mapping[str, KnowledgeSource]) -> DataFrame:

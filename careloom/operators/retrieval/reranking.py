@@ -1,4 +1,4 @@
-"""Reordering the passages that were retrieved for a question, by what reviewers expected for other questions."""
+"""Reordering the passages that were retrieved for a question, by the documents expected for other questions."""
 
 from __future__ import annotations
 

@@ -1,11 +1,12 @@
 """Text functions and model calls by name, for use in SQL.
 
 The text functions are SQL functions that Catalyst inlines, and give what their counterparts in
-``careloom.functions`` and the keyword rules give.
+``careloom.functions`` and the keyword rules give. They work within the row, without joins.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from careloom.functions.masking import ENTITY_PATTERNS, MASK
 from careloom.functions.text import ASCII_WHITE_SPACE, SENTENCE_BREAK, TIDY_RULES, TOKEN
 from careloom.operators.models.backends import sender
 from careloom.operators.models.inference import Backends, as_list
-from careloom.sources.catalog import qualified_name, quote_text
+from careloom.sources.catalog import qualified_name, quote_text, scan_table
 
 # The tables that the functions read.
 TABLES = ("term_rules", "prompt_templates")
+# The keyword rules become part of the functions. Longer lists need the operators, which can join them.
+MAX_RULES = 20_000
 
 _TOKEN = quote_text(TOKEN)
 _PLACEHOLDER = quote_text(r"\{\{(\w+)\}\}")
@@ -32,7 +35,7 @@ _PREPARE_TEXTS = """
         UNION ALL
         SELECT 'cust_service_data', string(interaction_id), issue_description,
                fill_template(
-                   (SELECT prompt_template('reply_draft')),
+                   prompt_template('reply_draft'),
                    map('name', name, 'issue_category', issue_category, 'issue_description', issue_description)),
                NULL, NULL
         FROM {messages}
@@ -100,27 +103,52 @@ def _elements() -> str:
                 'content', regexp_replace(block, {heading}, '')))"""
 
 
-def _translation(term_rules: str) -> str:
-    return f"""
-        coalesce((
-            SELECT if(
-                2 * count(label) >= greatest(count(word), 1),
-                array_join(sort_array(collect_list(
-                    named_struct('place', place, 'piece', concat_ws('', gap, coalesce(label, word))))).piece, ''),
-                NULL)
-            FROM (
-                SELECT pos AS place, col.gap, col.word
-                FROM posexplode(zip_with(split(text, {_TOKEN}), regexp_extract_all(text, {_TOKEN}, 0),
-                                         (gap, word) -> named_struct('gap', gap, 'word', word))))
-            LEFT JOIN (
-                SELECT lower(term) AS term, max_by(label, struct(weight, -rule_id)) AS label
-                FROM {term_rules} WHERE rule_set = 'glossary' GROUP BY lower(term)
-            ) ON lower(word) = term), text)"""
-
-
-def _definitions(term_rules: str, templates: str) -> dict[str, str]:
-    first, second, words = (f"array_distinct({_tokens(text)})" for text in ("first_text", "second_text", "text"))
-    matched_rules = f"explode({words}) JOIN {term_rules} ON col = lower(term)"
+def _rules_of_word(term_rules: DataFrame) -> str:
+    """The rules whose term is ``word``; null if there are none."""
+    rules = term_rules.selectExpr("lower(term)", "rule_set", "label", "weight", "rule_id").take(MAX_RULES + 1)
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"The SQL functions can hold {MAX_RULES} keyword rules.")
+    by_term: dict[str, list[dict]] = {}
+    for term, rule_set, label, weight, rule_id in rules:
+        by_term.setdefault(term, []).append({"weight": weight, "age": -rule_id, "label": label, "rule_set": rule_set})
+    schema = "map<string, array<struct<weight: bigint, age: bigint, label: string, rule_set: string>>>"
+    # Spark would take a dollar sign for the start of a variable.
+    table = quote_text(json.dumps(by_term).replace("$", r"\u0024"))
+    terms = ", ".join(map(quote_text, ["", *by_term]))
+    return f"if(word IN ({terms}), from_json({table}, '{schema}')[word], NULL)"
+
+
+def _rule_functions(rules_of_word: str) -> dict[str, str]:
+    def matched(rule_set: str) -> str:
+        found = f"flatten(array_compact(transform(array_distinct({_tokens('text')}), word -> {rules_of_word})))"
+        return f"filter({found}, rule -> rule.rule_set = {rule_set})"
+
+    gloss = _let(f"array_max(filter({rules_of_word}, rule -> rule.rule_set = 'glossary')).label", word="lower(written)")
+    return {
+        "classify(text STRING, rules STRING) RETURNS STRING": _let(
+            """array_min(transform(array_distinct(hits.label), label -> named_struct(
+                'deficit', aggregate(hits, 0L, (total, hit) -> total - if(hit.label = label, hit.weight, 0)),
+                'label', label))).label""",
+            hits=matched("rules"),
+        ),
+        "analyze_sentiment(text STRING) RETURNS STRING": _let(
+            "CASE array_size(moods) WHEN 0 THEN 'neutral' WHEN 1 THEN moods[0] WHEN 2 THEN 'mixed' END",
+            moods=f"""array_intersect({matched("'sentiment'")}.label, array('positive', 'negative'))""",
+        ),
+        "translate_text(text STRING) RETURNS STRING": _let(
+            f"""if(
+                2 * array_size(array_compact(glosses)) >= array_size(words),
+                array_join(transform(split(text, {_TOKEN}), (gap, place) ->
+                    concat_ws('', gap, coalesce(get(glosses, place), get(words, place)))), ''),
+                text)""",
+            words=f"regexp_extract_all(text, {_TOKEN}, 0)",
+            glosses=f"transform(words, written -> {gloss})",
+        ),
+    }
+
+
+def _definitions(templates: str) -> dict[str, str]:
+    first, second = (f"array_distinct({_tokens(text)})" for text in ("first_text", "second_text"))
     field = r"get(array_remove(array(trim(regexp_extract(text, '(?dimu)^\\Q' || label || '\\E:(.*)', 1))), ''), 0)"
     return {
         "mask_entities(text STRING) RETURNS STRING": _replacing(
@@ -140,17 +168,10 @@ def _definitions(term_rules: str, templates: str) -> dict[str, str]:
             map_from_entries(transform(array_distinct(labels), label -> struct(label, {field})))""",
         "summarize(text STRING) RETURNS STRING": _summary(),
         "parse_document(text STRING) RETURNS ARRAY<STRUCT<element_type: STRING, content: STRING>>": _elements(),
-        "translate_text(text STRING) RETURNS STRING": _translation(term_rules),
-        "classify(text STRING, rules STRING) RETURNS STRING": f"""
-            SELECT min_by(label, struct(-score, label))
-            FROM (SELECT label, sum(weight) AS score FROM {matched_rules} WHERE rule_set = rules GROUP BY label)""",
-        "analyze_sentiment(text STRING) RETURNS STRING": f"""
-            if(text IS NULL, NULL, coalesce((
-                SELECT if(min(label) <> max(label), 'mixed', min(label))
-                FROM {matched_rules}
-                WHERE rule_set = 'sentiment' AND label IN ('positive', 'negative')), 'neutral'))""",
         "prompt_template(wanted STRING) RETURNS STRING": f"""
-            SELECT max_by(template, struct(version, template_id)) FROM {templates} WHERE prompt_name = wanted""",
+            (SELECT map_from_entries(collect_list(struct(prompt_name, newest)))
+             FROM (SELECT prompt_name, max_by(template, struct(version, template_id)) AS newest
+                   FROM {templates} GROUP BY prompt_name))[wanted]""",
         "fill_template(template STRING, fillers MAP<STRING, STRING>) RETURNS STRING": f"""
             array_join(zip_with(
                 split(template, {_PLACEHOLDER}), regexp_extract_all(template, {_PLACEHOLDER}, 1),
@@ -162,9 +183,10 @@ def _definitions(term_rules: str, templates: str) -> dict[str, str]:
 def register_text_functions(spark: SparkSession, namespace: str, backend: Backends | None = None) -> list[str]:
     """Create or replace the text functions over the ``TABLES`` of ``namespace``, and list their signatures.
 
-    ``query_model`` is registered too, as by ``register_model_function``.
+    They apply the keyword rules as these are now. ``query_model`` is added as by ``register_model_function``.
     """
-    definitions = _definitions(*(qualified_name(namespace, table) for table in TABLES))
+    definitions = _definitions(qualified_name(namespace, "prompt_templates"))
+    definitions |= _rule_functions(_rules_of_word(scan_table(spark, namespace, "term_rules")))
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     register_model_function(spark, "query_model", backend)

@@ -20,7 +20,6 @@ from careloom.operators.models.inference import Backends
 from careloom.operators.service import sql_functions
 from careloom.sources.catalog import attach_data_dir
 from careloom.sources.sinks import Workspace
-from careloom.sources.storage import materialize
 from careloom.sources.tables import load_table
 
 TICKET_LABELS = ("Device", "Location", "Callback")
@@ -91,8 +90,10 @@ def text_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_text_functions(spark: SparkSession, data_dir: str, backend: Backends | None = None) -> DataFrame:
     """Register the text functions for SQL users, and prepare all tickets and messages with them in one statement."""
     sql_functions.register_text_functions(spark, attach_data_dir(spark, data_dir, sql_functions.TABLES), backend)
-    queue = load_table(spark, data_dir, "cust_service_data")
-    messages = materialize(without_repeats(queue, "interaction_id", "name", "issue_category", _MESSAGE))
+    # The work comes after repeats are removed, so that shuffle's tasks must not be merged by their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    queue = load_table(spark, data_dir, "cust_service_data").repartition(tasks, "interaction_id")
+    messages = without_repeats(queue, "interaction_id", "name", "issue_category", _MESSAGE)
     return sql_functions.prepare_texts(_tickets(spark, data_dir), messages)
 
 
