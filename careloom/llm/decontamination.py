@@ -58,11 +58,11 @@ def find_contamination(
 
     Containment is the share of the item's distinct shingles that occur anywhere in the document, and must reach
     ``threshold``. An item shorter than a shingle must occur as a whole phrase. Items and documents without words
-    match nothing. Repeated rows on either side repeat their matches, and null IDs are passed on.
+    match nothing. A repeated document repeats its matches, a repeated item counts once, and null IDs are passed on.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = items.select(items["item_id"].cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = items.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     weight = texts.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
     n_blocks = math.ceil(weight / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
@@ -112,54 +112,50 @@ def _search(rows: DataFrame, items: pa.Table, threshold: float, shingle_words: i
         for block in text_blocks(batches):
             words = _words(block["text"])
             shingled = {width: words.shingles(width) for width in {part[0] for part in parts}}
+            verified = []
             for partition in map(_Partition._make, parts):
-                in_docs = shingled[partition.shingle_words]
-                doc, item = _candidates(*in_docs, partition)
-                share = _containment(doc, item, *in_docs, item_sets, item_offsets)
-                held = share >= threshold
-                found = block.select([*KEY, "doc_id"]).take(doc[held])
-                yield found.append_column("item_id", item_ids.take(item[held])).append_column(
-                    "containment", pa.array(share[held])
-                )
+                shingles, starts = shingled[partition.shingle_words]
+                for doc, candidates in _candidates(shingles, starts, partition):
+                    shares = _containment(shingles[starts[doc] : starts[doc + 1]], candidates, item_sets, item_offsets)
+                    held = shares >= threshold
+                    verified.append((np.full(held.sum(), doc), candidates[held], shares[held]))
+            if verified:
+                docs, found, shares = map(np.concatenate, zip(*verified, strict=True))
+                columns = {name: block[name].take(docs) for name in (*KEY, "doc_id")}
+                yield pa.record_batch(columns | {"item_id": item_ids.take(found), "containment": shares})
 
     return rows.mapInArrow(search, "key_id long, key_hash long, doc_id long, item_id long, containment double")
 
 
-def _candidates(shingles: np.ndarray, offsets: np.ndarray, partition: _Partition) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a document and an item that share a minimum with one of its windows, ordered by document."""
+def _candidates(shingles: np.ndarray, offsets: np.ndarray, partition: _Partition) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document with the items that share a minimum with one of its windows.
+
+    Items made from one template may all share a minimum, so they are listed for one document at a time.
+    """
     n_windows = -(-np.diff(offsets) // partition.window)
     doc_of = np.repeat(np.arange(len(n_windows)), n_windows)
     starts = offsets[doc_of] + ranges(0, n_windows) * partition.window
     low_bits = 2**_FILTER_BITS - 1
     occupied = np.zeros(low_bits + 1, bool)
-    pairs = np.empty(0, np.int64)
-    for factor, minima, owners in zip(odd_factors(len(partition.minima)), partition.minima, partition.owners):
-        lowest = np.minimum.reduceat(shingles * factor, starts)
+    hits = []
+    for row, factor in enumerate(odd_factors(len(partition.minima))):
+        minima, lowest = partition.minima[row], np.minimum.reduceat(shingles * factor, starts)
         # A table of the minima's low bits spares most windows the binary search.
         occupied[minima & low_bits] = True
         windows = np.flatnonzero(occupied[lowest & low_bits])
         occupied[minima & low_bits] = False
         first = minima.searchsorted(lowest[windows])
         counts = minima.searchsorted(lowest[windows], "right") - first
-        pairs = np.union1d(pairs, np.repeat(doc_of[windows], counts) << 32 | owners[ranges(first, counts)])
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _containment(
-    doc: np.ndarray,
-    item: np.ndarray,
-    shingles: np.ndarray,
-    offsets: np.ndarray,
-    item_sets: np.ndarray,
-    item_offsets: np.ndarray,
-) -> np.ndarray:
-    """The share of each pair's item shingles that its whole document has."""
-    sizes = item_offsets[item + 1] - item_offsets[item]
-    shared = np.zeros(len(doc), np.int64)
-    for own, first, count in zip(*np.unique(doc, return_index=True, return_counts=True), strict=True):
-        pairs = slice(first, first + count)
-        wanted = item_sets[ranges(item_offsets[item[pairs]], sizes[pairs])]
-        present = np.sort(shingles[offsets[own] : offsets[own + 1]])
-        found = present.take(present.searchsorted(wanted), mode="clip") == wanted
-        shared[pairs] = row_sums(found, offsets_of(sizes[pairs]))
-    return shared / sizes
+        hits.append(np.column_stack([doc_of[windows], row * len(minima) + first, counts])[counts > 0])
+
+    docs, places, counts = np.unique(np.concatenate(hits), axis=0).T
+    for doc in np.unique(docs):
+        own = slice(*docs.searchsorted([doc, doc + 1]))
+        yield doc, np.unique(partition.owners.ravel()[ranges(places[own], counts[own])])
+
+
+def _containment(shingles: np.ndarray, items: np.ndarray, sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The share of the set of each of the ``items`` that is among a whole document's ``shingles``."""
+    sizes, present = offsets[items + 1] - offsets[items], np.sort(shingles)
+    wanted = sets[ranges(offsets[items], sizes)]
+    return row_sums(present.take(present.searchsorted(wanted), mode="clip") == wanted, offsets_of(sizes)) / sizes
