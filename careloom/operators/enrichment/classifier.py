@@ -17,9 +17,8 @@ from careloom.sources.versioned import Version, VersionedFolder
 
 # A term must occur in this many examples to be learned.
 MIN_EXAMPLES = 2
-# How many examples' worth of belief there is that a term says nothing about the label. Of the powers of two up to
-# 32, this did best on the newest fifth of the training tickets when learned from the older ones.
-SMOOTHING = 16.0
+# How many examples' worth of belief there is that a term says nothing about the label.
+SMOOTHING = 4.0
 # Log weights are stored as whole multiples of this unit, so that their sums do not depend on the order.
 WEIGHT_UNIT = 1e-6
 
@@ -36,14 +35,21 @@ class TextClassifier:
     version: Version
 
     @staticmethod
-    def train(examples: DataFrame, text: str, label: str, labels: Sequence[str], folder: VersionedFolder) -> None:
+    def train(
+        examples: DataFrame,
+        text: str,
+        label: str,
+        labels: Sequence[str],
+        folder: VersionedFolder,
+        smoothing: float = SMOOTHING,
+    ) -> None:
         """Learn from the examples that have one of ``labels``, and save the model in place of an earlier one."""
         known = examples.where(F.col(label).isin(*labels))
         sizes = dict(sorted(known.groupBy(label).count().collect())) or dict.fromkeys(labels, 1)
         priors = {name: size / sum(sizes.values()) for name, size in sizes.items()}
 
         def log_likelihood(name: str) -> Column:
-            share = (F.count_if(F.col(label) == name) + SMOOTHING * priors[name]) / sizes[name]
+            share = (F.count_if(F.col(label) == name) + smoothing * priors[name]) / sizes[name]
             return (F.log(share) / WEIGHT_UNIT).cast("bigint")
 
         weights = (

@@ -26,6 +26,8 @@ TICKET_LABELS = ("Device", "Location", "Callback")
 TICKET_CATEGORIES = ("technical", "billing", "account", "services")
 # Tickets created before this date train the classifiers, and later ones test them.
 TEST_FROM = date(2025, 3, 1)
+# Of the powers of two up to 32, these did best on the newest fifth of the training tickets, learned from the rest.
+SMOOTHING = {"category": 4.0, "priority": 16.0}
 
 _MESSAGE = "issue_description"
 
@@ -103,7 +105,8 @@ def _learn(tickets: DataFrame, column: str, labels: Sequence[str], test_from: da
         "ticket_id", time_split("actual", "created_at", test_from).alias("split"), "actual", "description"
     )
     folder = workspace.folder(f"{column}_model")
-    TextClassifier.train(examples.where(F.col("split") == "train"), "description", "actual", labels, folder)
+    training = examples.where(F.col("split") == "train")
+    TextClassifier.train(training, "description", "actual", labels, folder, SMOOTHING[column])
     classifier = TextClassifier.load(folder)
     predictions = workspace.publish(f"{column}_predictions", classifier.predict(examples, "description"))
     workspace.publish(f"{column}_accuracy", accuracy_per_label(predictions))
