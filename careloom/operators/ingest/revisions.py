@@ -53,9 +53,14 @@ class DocumentKind:
         order = [self.time, F.col("source_path").isNull(), "modified_at", "source_path"]
         return latest_per_key(candidates, [self.key], order, was_in_table=F.bool_or("was_in_table"))
 
-    def changes(self, rows: DataFrame, files: DataFrame) -> DataFrame:
-        """The documents that merging ``files`` into ``rows`` would insert or update, in their new form."""
-        revised = self.from_files(materialize(self.parse(files)))
+    def changes(self, rows: DataFrame, files: DataFrame, workspace: Workspace) -> DataFrame:
+        """The documents that merging ``files`` into ``rows`` would insert or update, in their new form.
+
+        The workspace keeps each delivery of a file as it was parsed, so a later call parses only new ones.
+        """
+        parsed = AppendOnlyTable(workspace.spark, workspace.path(f"{self.table}_revisions"), ["path", "modified_at"])
+        parsed.write(self.parse(parsed.unseen(files, are_distinct=True)))
+        revised = self.from_files(parsed.read())
         # Only the winners among the files are wanted, so the table takes part with its key and time alone.
         contested = rows.select(self.key, self.time).join(revised.select(self.key).distinct(), self.key)
         winners = self.merge(revised.unionByName(self.from_table(contested), allowMissingColumns=True))

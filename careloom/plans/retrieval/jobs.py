@@ -66,9 +66,12 @@ def _request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(load_table(spark, data_dir, "support_requests"), "request_id", STORED_DIMENSIONS)
 
 
-def _revised_documents(spark: SparkSession, data_dir: str) -> dict[str, KnowledgeSource]:
+def _revised_documents(data_dir: str, workspace: Workspace) -> dict[str, KnowledgeSource]:
+    spark = workspace.spark
+
     def changed(kind: DocumentKind) -> DataFrame:
-        return kind.changes(load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table))
+        rows, files = load_table(spark, data_dir, kind.table), load_collection(spark, data_dir, kind.table)
+        return kind.changes(rows, files, workspace)
 
     return support_sources(*map_concurrently(spark, changed, (ARTICLE_KIND, TICKET_KIND)))
 
@@ -100,7 +103,7 @@ def knowledge_index_build(
 def knowledge_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Index the documents that article and ticket files add or revise, and list the terms that this changes."""
     workspace = Workspace(spark, output_dir)
-    before, changes = current_index(data_dir, workspace), _revised_documents(spark, data_dir)
+    before, changes = current_index(data_dir, workspace), _revised_documents(data_dir, workspace)
     return KnowledgeIndex.refresh(workspace.folder(KNOWLEDGE_INDEX), changes).changes_since(before)
 
 
@@ -163,10 +166,10 @@ def vector_index_search(
 
 def vector_index_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Embed the passages that article and ticket files add or revise, and list what becomes of every passage."""
-    folder = Workspace(spark, output_dir).folder(PASSAGE_VECTOR_INDEX)
-    digest = tables_digest(spark, data_dir, *KNOWLEDGE_TABLES)
+    workspace = Workspace(spark, output_dir)
+    folder, digest = workspace.folder(PASSAGE_VECTOR_INDEX), tables_digest(spark, data_dir, *KNOWLEDGE_TABLES)
     before = passage_vectors.up_to_date(folder, load_knowledge(spark, data_dir), digest)
-    return passage_vectors.outcomes(before, passage_vectors.revise(folder, _revised_documents(spark, data_dir)))
+    return passage_vectors.outcomes(before, passage_vectors.revise(folder, _revised_documents(data_dir, workspace)))
 
 
 def similar_resolved_tickets(spark: SparkSession, data_dir: str, k: int = 3, minimum: float = 0.5) -> DataFrame:

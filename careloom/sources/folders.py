@@ -64,7 +64,7 @@ class LandingFolder:
 
     def collect_arrivals(self) -> None:
         """Copy the files that are new. A stream that keeps running sees files as often as this is called."""
-        unseen = self.inbox.unseen(list_folder(self.spark, self.root))
+        unseen = self.inbox.unseen(list_folder(self.spark, self.root), are_distinct=True)
         dealt = unseen.repartition(self.spark.sparkContext.defaultParallelism, "path")
         self.inbox.write(_with_content(dealt, self.root))
 

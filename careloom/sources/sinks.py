@@ -107,9 +107,9 @@ class AppendOnlyTable:
         """The partitions that a delivery touches. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.day_column).distinct().collect()]
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One row for each key of the delivery that is not stored yet."""
-        distinct = rows.dropDuplicates(list(self.keys))
+    def unseen(self, rows: DataFrame, are_distinct: bool = False) -> DataFrame:
+        """One row for each key of the delivery that is not stored yet. Keys that ``are_distinct`` save a shuffle."""
+        distinct = rows if are_distinct else rows.dropDuplicates(list(self.keys))
         if not self.exists():
             return distinct
         stored = self.read(self.days_of(rows) if self.day_column else None)

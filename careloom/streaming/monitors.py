@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careloom.functions.clock import as_utc_time, day_of
+from careloom.functions.text import fold
+from careloom.operators.core.relational import measured
 from careloom.operators.evaluation.datasets import newest_expectations, with_record
 from careloom.operators.evaluation.scoring import Scorers, score_columns
 from careloom.operators.monitoring import windows
@@ -36,13 +38,12 @@ class QualityMonitor:
         dated = traces.withColumn("trace_date", day_of("ts"))
         columns = ["trace_id", "ts", "app_version", *score_columns(scorers), "trace_date"]
 
-        def scored(rows: DataFrame) -> DataFrame:
-            return with_record(rows, expectations).select(*columns)
-
         def store_scores(batch: DataFrame, _: int) -> None:
-            self.table.write(scored(self.table.unseen(batch)))
+            asked = measured(batch.select(fold("question").alias("question_key")).distinct())
+            needed = expectations.join(asked, "question_key", "left_semi")
+            self.table.write(with_record(self.table.unseen(batch), needed).select(*columns))
 
-        self.table.declare(scored(dated).schema)
+        self.table.declare(with_record(dated, expectations).select(*columns).schema)
         return runner.start(dated, self.checkpoint, store_scores, interval)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from careloom.functions.text import sha256
+from careloom.operators.core.relational import measured
 from careloom.operators.documents.invoices import describe_invoices, merge_register, register_entries
 from careloom.operators.documents.parsing import parse_files
 from careloom.operators.ingest.revisions import TICKET_KIND, RevisedTable
@@ -61,7 +63,9 @@ class InvoiceRegister:
         self.table.declare(register_entries(describe_invoices(parse_files(files, replies))).schema)
 
         def register(batch: DataFrame, batch_id: int) -> None:
-            described = describe_invoices(parse_files(batch, replies, decoder))
+            arrived = measured(batch.select(sha256("content").alias("input_sha256")))
+            needed = replies.join(arrived, "input_sha256", "left_semi")
+            described = describe_invoices(parse_files(batch, needed, decoder))
             invoices = materialize(described.drop("customer_address", "summary", "full_text", "tables"))
             unnumbered = F.col("invoice_number").isNull()
             reason = F.coalesce("parse_error", F.lit("no_invoice_number"))
