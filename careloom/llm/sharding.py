@@ -23,6 +23,8 @@ RECORD_BYTES = 16
 
 # Running sums are taken in slices by this many leading bits of a hash, so no task sorts a whole shard.
 _SLICE_BITS = 12
+# Documents above this share of a shard are placed before the others, which then even out what they left.
+_LARGE_SHARE = 0.04
 
 
 def shard_documents(
@@ -31,7 +33,7 @@ def shard_documents(
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and a gapless ``slot`` in that shard for every row.
 
     ``links(a, b)`` joins documents by ID; by default equal texts are linked. Size is the text's UTF-8 bytes, none
-    for null, plus ``RECORD_BYTES``. Every shard ends within one largest document of the mean size, so a group too
+    for null, plus ``RECORD_BYTES``. No shard ends more than one document above the mean size, so a group too
     large for a shard is split. Rows that share an ID share its links, and a row without an ID has none. While
     they move, linked documents may exceed their even share of a shard by ``slack``.
     """
@@ -57,7 +59,7 @@ def shard_documents(
     linked_mean = (labels.agg(F.sum("size")).first()[0] or 0) / n_shards
 
     labels = _propagate(labels, edges, max(mean, linked_mean * (1 + slack)), passes)
-    placed = stored(_level(rows.drop("digest"), labels, n_shards, mean))
+    placed = _level(rows.drop("digest"), labels, n_shards, mean)
     slotted = _running_sum(placed, ["shard"], F.lit(1)).withColumn("slot", F.col("running") - 1)
     return slotted.select("doc_id", "size", "text_crc32", "shard", "slot")
 
@@ -130,13 +132,22 @@ def _level(rows: DataFrame, labels: DataFrame, n_shards: int, mean: float) -> Da
     labelled = lookup(rows, labels.select("doc_id", "shard"), "doc_id", row_id="lot")
     stays = F.when(F.col("running") <= mean, F.col("shard"))
     settled = stored(_running_sum(labelled, ["shard"], F.col("size")).withColumn("shard", stays).drop("running"))
-    anchored, loose = settled.where(F.isnotnull("shard")), settled.where(F.isnull("shard"))
-
-    loads = dict(anchored.groupBy("shard").agg(F.sum("size")).collect())
-    borders = list(accumulate(mean - loads.get(shard, 0) for shard in range(n_shards - 1)))
+    placed, loose = settled.where(F.isnotnull("shard")), settled.where(F.isnull("shard"))
+    is_large = F.col("size") > _LARGE_SHARE * mean
+    if not loose.where(is_large).isEmpty():
+        placed = _pour(placed, loose.where(is_large), n_shards)
+    return _pour(placed, loose.where(~is_large), n_shards)
+
+
+def _pour(placed: DataFrame, loose: DataFrame, n_shards: int) -> DataFrame:
+    """All rows, with the ``loose`` ones filling the emptiest shards up to one level."""
+    sizes = dict(placed.unionByName(loose).groupBy("shard").agg(F.sum("size")).collect())
+    loads = [sizes.get(shard, 0) for shard in range(n_shards)]
+    level = min((sizes.get(None, 0) + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    borders = list(accumulate(max(level - load, 0.0) for load in loads[:-1]))
     middle = F.col("running") - F.col("size") / 2
     poured = _running_sum(loose, ["shard"], F.col("size")).withColumn("shard", _rank_among(borders, middle))
-    return anchored.unionByName(poured.drop("running"))
+    return stored(placed.unionByName(poured.drop("running")))
 
 
 def _running_sum(rows: DataFrame, keys: Sequence[str], value: Column, *first_by: Column) -> DataFrame:

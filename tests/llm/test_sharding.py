@@ -34,6 +34,12 @@ def test_equal_texts_share_one_of_forty_even_shards(spark, tmp_path):
     assert len({(contents[row[0]], row[4]) for row in rows}) == len(set(contents))
 
 
+def test_small_documents_even_out_what_large_ones_leave(spark):
+    texts = [f"{number:04}" + "x" * (3_000 if number < 7 else 20) for number in range(1_000)]
+    loads = [load for _, load in rows_of(shard_documents(documents(spark, texts), 10).groupBy("shard").sum("size"))]
+    assert len(loads) == 10 and max(loads) - min(loads) <= 80
+
+
 def test_a_group_larger_than_a_shard_is_split_the_same_way_in_any_layout(spark):
     texts = ["the hot text"] * 400 + [f"text {number:07}" for number in range(800)]
     one, other = (shard_documents(documents(spark, texts, partitions), 8, passes=1) for partitions in (1, 5))
