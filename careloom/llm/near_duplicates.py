@@ -35,7 +35,7 @@ _SKETCHES = """
 
 def group_near_duplicates(
     docs: DataFrame,
-    percent: int = 85,
+    percent: int = 80,
     shingle_words: int = 5,
     forest: LshForest = LshForest(),
     block_sets: int = BLOCK_SETS,
@@ -73,7 +73,7 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row, with all its columns, of each group of near duplicates. Of a repeated row one copy stays."""
     by_key = group_near_duplicates(docs, percent).groupBy(*KEY, "kept").count()
     affected = stored(by_key.where(~F.col("kept") | (F.col("count") > 1)))

@@ -8,11 +8,13 @@ from careloom.llm.queries import BYTE_VOCABULARY
 from careloom.llm.vocabularies import vocabulary_path
 from careloom.sources.storage import stored
 from tests.helpers import rows_of
-from tests.llm.corpus import documents, edited, prose, write_corpus
+from tests.llm.corpus import documents, prose, write_corpus
 
 CLEAN, ITEM, LONG = prose(1, 200), prose(2, 30), prose(3, 12_000)
 WITH_SECRET = f"{prose(4, 80)} password = hunter22 ok."
-TEXTS = [CLEAN.upper(), CLEAN, edited(CLEAN, 1, 1), f"{prose(5, 90)} {ITEM}", WITH_SECRET, LONG, None, "too short"]
+TEXTS = [
+    CLEAN.upper(), CLEAN, " ".join(CLEAN.split()[:161]), f"{prose(5, 90)} {ITEM}", WITH_SECRET, LONG, None, "too short"
+]
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
