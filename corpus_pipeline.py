@@ -28,7 +28,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ID of each group of near duplicates, and one copy of a repeated row."""
+    """Keep the smallest ID of each group linked by 80% of five-word shingles, and one copy of a repeated row.
+
+    Texts without words are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
