@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from careloom.llm.arrays import mix, row_of_each, row_sums
 from careloom.llm.ngram_counts import NgramCounts, TokenBlock
+from careloom.sources.storage import stored
 
 # Held-out tokens are pooled into cells with one axis per order, and up to this order the cells stay few.
 MAX_ORDER = 3
@@ -46,7 +47,8 @@ class InterpolatedModel:
         parts = [f"part_{length}" for length in range(order + 1)]
         pool = partial(_held_out_cells, n_tokens=counts.n_tokens, n_types=counts.n_types)
         cells = counts.map_blocks(pool, ", ".join(["cell long", *(f"{part} double" for part in parts)]))
-        pooled = cells.groupBy("cell").agg(*(F.sum(part).alias(part) for part in parts)).toArrow().sort_by("cell")
+        sums = stored(cells.groupBy("cell").agg(*(F.sum(part).alias(part) for part in parts)))
+        pooled = sums.toArrow().sort_by("cell")
         buckets = pooled["cell"].to_numpy() // _CELLS_PER_AXIS**order
         return cls(counts, _learn_weights(buckets, np.column_stack([pooled[part].to_numpy() for part in parts])))
 
