@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careloom.functions.expressions import ColumnOrName
-from careloom.llm.arrays import binary_array, byte_view, list_array, list_view, offsets_of, text_blocks
+from careloom.llm.arrays import binary_array, byte_view, list_array, list_view, offsets_of, row_slices, text_blocks
 from careloom.llm.documents import KEY, keyed
 from careloom.llm.vocabularies import SharedTokenizer
 
@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The pattern engine inside tiktoken runs out of stack on a pre-token of about a million characters.
 _MAX_SCANNED_CHARS = 2**18
+# Decoding takes several times the memory of its IDs, so it goes through about this many at a time.
+_DECODED_IDS = 2**18
 
 
 class _Ranks:
@@ -39,7 +41,7 @@ class _Ranks:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._encodings: dict[str, tiktoken.Encoding] = {}
         tokens = {rank: token for token, rank in self._ranks.items()}
-        self.token_bytes = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+        self._token_bytes = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
     def encode(self, piece: str) -> np.ndarray:
         if len(piece) <= _MAX_SCANNED_CHARS:
@@ -49,6 +51,14 @@ class _Ranks:
             ids += self._merge(pre_token[0], "(?s).+").tobytes()
         return np.frombuffer(ids, np.uint32)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids, offsets = list_view(lists)
+        tokens = self._token_bytes.take(ids)
+        if tokens.null_count:
+            raise ValueError("An ID has no rank in the vocabulary.")
+        content, token_offsets = byte_view(tokens)
+        return binary_array(content, token_offsets[offsets])
+
     def _merge(self, text: str, pattern: str) -> np.ndarray:
         if pattern not in self._encodings:
             encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
@@ -86,12 +96,8 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            flat, offsets = list_view(lists)
-            tokens = ranks.get().token_bytes.take(flat)
-            if tokens.null_count:
-                raise ValueError("An ID has no rank in the vocabulary.")
-            content, token_offsets = byte_view(tokens)
-            return binary_array(content, token_offsets[offsets])
+            some_rows = row_slices(list_view(lists)[1], _DECODED_IDS)
+            return pa.concat_arrays([ranks.get().decode(lists[rows]) for rows in some_rows])
 
         return decoded(ids)
 
