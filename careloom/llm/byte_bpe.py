@@ -69,7 +69,7 @@ class _Ranks:
 class ByteBpe:
     """Encodes and decodes with the ranks in a ``.tiktoken`` file, without special tokens."""
 
-    def __init__(self, spark: SparkSession, ranks_path: str, chunk_chars: int = 32_768, overlap_chars: int = 512):
+    def __init__(self, spark: SparkSession, ranks_path: str, chunk_chars: int = 16_384, overlap_chars: int = 512):
         if not 0 < overlap_chars <= chunk_chars:
             raise ValueError("The overlap must be positive and no longer than a chunk.")
         self._ranks = SharedTokenizer(spark, ranks_path, _Ranks)
