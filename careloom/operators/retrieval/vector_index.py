@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from careloom.functions.vectors import as_matrix, as_vectors, unit_rows
 from careloom.operators.core.relational import top_per_key
 from careloom.operators.retrieval import kmeans
-from careloom.operators.retrieval.ranking import FEATURES
+from careloom.operators.retrieval.ranking import FEATURES, best_per_query
 from careloom.operators.retrieval.replacements import REPLACED, without_replaced
 from careloom.operators.retrieval.scorers import SCREENING_SLACK, cosine_of_vectors
 from careloom.operators.retrieval.tiles import TILE_VALUES, TiledSearch
@@ -187,17 +187,23 @@ class VectorIndex:
     def search_exactly(self, queries: DataFrame, k: int = 5, minimum: float = -1.0) -> DataFrame:
         """Each query's ``k`` most similar items of all that score at least ``minimum``.
 
-        A look at the nearest lists gives a score that the ``k``-th best reaches at least. By the triangle
-        inequality on angles, a list can beat it only if the query is near enough to its centre.
+        The nearest list gives a score that the ``k``-th best reaches at least. By the triangle
+        inequality on angles, another can beat it only if the query is near enough to its centre.
         """
         if not len(self._lists):
             return self.search(queries, k)
         key = queries.drop("embedding").columns
-        floors = self.search(queries, k, n_probe=1).where(F.col("rank") == k).select(*key, "score")
-        reachable = self._lists_in_reach(F.greatest("score", F.lit(minimum)))
-        probing = materialize(queries.join(floors, key, "left").select(*queries.columns, reachable.alias("list_id")))
         search = TiledSearch(partial(cosine_of_vectors, minimum=minimum), k, self.tile_values)
-        return self._search_lists(search, probing)
+        nearest = materialize(queries.withColumn("list_id", self._nearest_lists(1)))
+        found = materialize(self._search_lists(search, nearest))
+
+        floors = found.where(F.col("rank") == k).select(*key, "score")
+        others = F.array_except(self._lists_in_reach(F.greatest("score", F.lit(minimum))), "list_id")
+        further = materialize(nearest.join(floors, key, "left").select(*queries.columns, others.alias("list_id")))
+        if further.where(F.size("list_id") > 0).isEmpty():
+            return found
+        item_key = found.drop(*key, "rank", "score").columns
+        return best_per_query(found.unionByName(self._search_lists(search, further)), key, item_key, k)
 
     @cached_property
     def _vectors(self) -> DataFrame:
