@@ -117,8 +117,8 @@ def packed_tokens(
     folder = output_dir or scratch_path(spark)
     tokenizer = vocabulary_path(WORD_VOCABULARY, tokenizer_dir)
     write_token_files(read_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", _count("ids").alias("n_tokens"), F.crc32(_little_endian("ids")).alias("ids_crc32")
+    return read_token_files(spark, folder, as_bytes=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import list_array, list_view, offsets_of, row_slices, text_blocks
+from careloom.llm.arrays import binary_array, list_array, list_view, offsets_of, row_slices, text_blocks
 from careloom.llm.documents import id_and_text
 from careloom.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
 from careloom.llm.task_files import locate
@@ -75,8 +75,12 @@ def write_token_files(
     return storage.stored(files.withColumn("start", start), _manifest_path(folder))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` in the whole stream and ``ids`` of every document in a folder of token files."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` in the whole stream and ``ids`` of every document in a folder of token files.
+
+    The IDs are an array, or with ``as_bytes`` a buffer of little-endian unsigned 32-bit integers.
+    """
+    as_column, ids_type = (binary_array, "binary") if as_bytes else (list_array, "array<int>")
     root = storage.qualified_path(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +90,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 file = TokenFile(source)
                 for docs in row_slices(file.doc_offsets, _READ_TOKENS):
                     offsets = file.doc_offsets[docs.start : docs.stop + 1]
-                    ids = list_array(file.read(offsets[0], offsets[-1]).view(np.int32), offsets - offsets[0])
+                    ids = as_column(file.read(offsets[0], offsets[-1]).astype("<i4"), offsets - offsets[0])
                     starts = entry["start"] + offsets[:-1]
                     yield pa.record_batch({"doc_id": file.doc_ids[docs], "start": starts, "ids": ids})
 
     manifest = spark.read.parquet(_manifest_path(folder))
     one_file_each = manifest.repartition(max(manifest.count(), 1))
-    return one_file_each.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return one_file_each.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 class TokenFile:
