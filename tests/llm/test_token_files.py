@@ -45,6 +45,7 @@ def test_a_block_is_laid_out_as_documented():
 
 def test_the_files_hold_the_librarys_ids_in_order(spark, sample_root, tmp_path):
     parts = [" ", "\n", " ", "\x85", "\u0301", "e", "Σ", "İ", "'s", "'", "12", ".", "<|endoftext|>", "😀", "word"]
+    parts += ["<|EndOfText|>", "Word", "'LL", ",", "#"]
     texts = [
         *ODD_TEXTS, *sample_texts(sample_root), *("".join(Random(seed).choices(parts, k=60)) for seed in range(200))
     ]
