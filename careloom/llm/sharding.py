@@ -25,6 +25,8 @@ RECORD_BYTES = 16
 _SLICE_BITS = 12
 # Documents above this share of a shard are placed before the others, which then even out what they left.
 _LARGE_SHARE = 0.04
+# Links are often few compared with documents, so the passes are sized by their own data.
+_EDGES_PER_TASK = 250_000
 
 
 def shard_documents(
@@ -73,15 +75,16 @@ def _equal_text_links(rows: DataFrame) -> DataFrame:
 
 def _propagate(labels: DataFrame, edges: DataFrame, capacity: float, passes: int) -> DataFrame:
     """Stops early once no link is cut, or a pass in each direction has not brought the cut down."""
-    cuts = []
+    cuts, tasks = [], 1 + edges.count() // _EDGES_PER_TASK
+    edges, labels = edges.coalesce(tasks), labels.coalesce(tasks)
     for number in range(passes):
-        wishes = stored(_wishes(labels, edges, follow_lower=number % 2 == 0))
+        wishes = stored(_wishes(labels, edges, follow_lower=number % 2 == 0).coalesce(tasks))
         cuts.append(wishes.agg(F.sum("n_cut")).first()[0])
         if not cuts[-1] or (number >= 2 and cuts[-1] >= cuts[-3]):
             break
         granted = _grant(wishes, capacity).select("doc_id", F.col("target").alias("granted"))
         moved = wishes.join(granted, "doc_id", "left")
-        labels = stored(moved.select("doc_id", "size", F.coalesce("granted", "shard").alias("shard")))
+        labels = stored(moved.select("doc_id", "size", F.coalesce("granted", "shard").alias("shard")).coalesce(tasks))
     return labels
 
 
