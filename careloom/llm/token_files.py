@@ -8,44 +8,32 @@ It is committed last, so files that a lost task left behind are never read.
 
 from __future__ import annotations
 
-import json
-import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, count
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import binary_array, byte_view, list_array, list_view, offsets_of, row_slices, text_blocks
+from careloom.llm.arrays import binary_array, list_array, offsets_of, row_slices, text_blocks
 from careloom.llm.documents import id_and_text
 from careloom.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
 from careloom.llm.task_files import locate
 from careloom.llm.vocabularies import SharedTokenizer
-from careloom.llm.words import Words
+from careloom.llm.word_encoder import WordEncoder
 from careloom.sources import storage
 
 # A file is closed at the first border between batches of documents after this many tokens.
 FILE_TOKENS = 2**27
-# A worker remembers the IDs of this many words.
-REMEMBERED_WORDS = 2_000_000
 
 # The numbers of blocks and documents, and the name of the format.
 _FOOTER = "<qq8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MAGIC = b"PFORTOK1"
 _READ_TOKENS = 2**20
-_IDS = pa.list_(pa.uint32())
-# The pattern by which CLIP's vocabulary picks its pre-tokens; no match holds white space.
-_CLIP_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Signs that often follow a word, and before which that pattern always cuts.
-_CLOSING_SIGNS = b".,;:!?)*#$%&"
 
 
 def write_token_files(
@@ -62,7 +50,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files.")
     storage.make_folder(spark, folder)
     root = storage.qualified_path(spark, folder)
-    shared = SharedTokenizer(spark, tokenizer_path, _Encoder)
+    shared = SharedTokenizer(spark, tokenizer_path, WordEncoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -161,114 +149,3 @@ def _write_file(path: str, batches: Iterable[tuple[pa.Array, np.ndarray, np.ndar
         sink.write(np.asarray(ids.is_null()).view(np.uint8))
         sink.write(struct.pack(_FOOTER, len(sizes), len(ids), _MAGIC))
     return len(ids), n_tokens
-
-
-class _Encoder:
-    """A ``tokenizers`` model that encodes each distinct word once, where it is known to treat words separately."""
-
-    def __init__(self, content: str) -> None:
-        self._tokenizer = tokenizers.Tokenizer.from_str(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        model = json.loads(content)
-        self._by_word, self._by_stem = _drops_white_space(model), _ignores_case_and_signs(model)
-        suffix, vocabulary = model["model"].get("end_of_word_suffix"), self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The IDs of all texts, each followed by ``end_id``, and how many each text has."""
-        if not self._by_word:
-            lists = self._encode_each(texts)
-        else:
-            lists = _word_by_word(texts, self._look_up_stems if self._by_stem else self._look_up)
-        ids, offsets = list_view(lists)
-        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """As ``_encode_each``, at a fraction of the calls."""
-        ids, lengths = [], []
-        for start in range(0, len(words), 256):
-            some_ids, some_lengths = self._encode_together(words[start : start + 256].to_pylist())
-            ids += some_ids
-            lengths += some_lengths.tolist()
-        return list_array(np.array(ids, np.uint32), offsets_of(lengths))
-
-    def _encode_together(self, words: list[str]) -> tuple[list[int], np.ndarray]:
-        """All IDs and how many each word has. It is faster if the IDs themselves tell where each word ends."""
-        if self._by_stem and "".join(words).isalpha():
-            ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
-            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
-                return ids, np.diff(ends, prepend=-1)
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-
-    def _look_up_stems(self, words: pa.Array) -> pa.Array:
-        """The IDs of distinct words, where "Word", "word" and "word," share the work on their letters."""
-
-        def in_lower_case(parts: pa.Array) -> pa.Array:
-            folded = pc.dictionary_encode(pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts))
-            return self._look_up(folded.dictionary).take(folded.indices)
-
-        content, offsets = byte_view(words)
-        signs = np.flatnonzero(np.isin(content, list(_CLOSING_SIGNS)))
-        cuts = signs[np.isin(content[signs - 1], list(ascii_letters.encode()))]
-        parted = binary_array(np.insert(content, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
-        return _word_by_word(parted.view(pa.string()), in_lower_case)
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The IDs of distinct words. Frequent words turn up early, so a full memory keeps what it has."""
-        place_in_block = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[place_in_block.drop_null().to_numpy()] = np.flatnonzero(place_in_block.is_valid())
-        unknown = np.flatnonzero(places < 0)
-        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(words.take(unknown))).to_numpy()]
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown).cast(pa.string())
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        if len(ids) <= REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
-
-
-def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """The IDs of each text, put together from those of its words."""
-    words = Words.between_spaces(texts)
-    ids, word_offsets = list_view(encode_distinct(words.vocabulary).take(words.codes))
-    return list_array(ids, word_offsets[words.offsets])
-
-
-def _steps(model: dict, part: str, members: str) -> list[dict]:
-    return [] if model[part] is None else model[part].get(members, [model[part]])
-
-
-def _picks_like_clip(model: dict) -> bool:
-    pick = {"type": "Split", "pattern": {"Regex": _CLIP_PATTERN}, "behavior": "Removed", "invert": True}
-    return _steps(model, "pre_tokenizer", "pretokenizers")[:1] == [pick]
-
-
-def _drops_white_space(model: dict) -> bool:
-    """Whether a tokenizer's first step cuts at white space and discards it, with nothing matching across."""
-    collapse = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    local = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer")
-    splitters = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
-    first_step = _steps(model, "pre_tokenizer", "pretokenizers")[:1]
-    return (
-        all(step == collapse or step["type"] in local for step in _steps(model, "normalizer", "normalizers"))
-        and (_picks_like_clip(model) or any(step["type"] in splitters for step in first_step))
-        and all(token["content"].split() == [token["content"]] for token in model["added_tokens"])
-    )
-
-
-def _ignores_case_and_signs(model: dict) -> bool:
-    """Whether a run of letters has the same IDs in any case and before any of the ``_CLOSING_SIGNS``."""
-    return (
-        _picks_like_clip(model)
-        and {"type": "Lowercase"} in _steps(model, "normalizer", "normalizers")
-        and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in model["added_tokens"])
-    )
