@@ -92,13 +92,13 @@ def _partial_repeats(rows: DataFrame, variants: DataFrame, min_bytes: int, colle
 
 def _search_collection(collection: pa.Table, min_bytes: int, folder: str) -> pa.Table:
     """All windows of a segment overlap, so its first and last repeated one give its only span."""
-    content, offsets = byte_view(collection["content"])
+    lengths = np.diff(byte_view(collection["content"])[1])
+    content, offsets = byte_view(_abridged(collection, min_bytes))
+    n_windows, window_bytes = lengths - min_bytes + 1, min_bytes - lengths + np.diff(offsets)
     with work_folder(folder) as files:
-        bwt = CollectionBwt.build(content, offsets, min_bytes, files)
-    like_previous = bwt.prefixes >= min_bytes
-    n_windows = np.diff(offsets) - min_bytes + 1
+        bwt = CollectionBwt.build(content, offsets, int(window_bytes.max()), files)
     width = n_windows.max()
-    repeated = (like_previous | np.roll(like_previous, -1))[bwt.suffix_ranks(width)]
+    repeated = np.maximum(bwt.prefixes, np.roll(bwt.prefixes, -1))[bwt.suffix_ranks(width)] >= window_bytes[:, None]
     repeated &= np.arange(width) < n_windows[:, None]
 
     start = collection["start"].to_numpy()
@@ -107,6 +107,26 @@ def _search_collection(collection: pa.Table, min_bytes: int, folder: str) -> pa.
     return pa.table(spans).filter(repeated.any(axis=1))
 
 
+def _abridged(collection: pa.Table, min_bytes: int) -> pa.Array:
+    """The segments with a short mark in place of their anchor's bytes, which spares the construction those columns.
+
+    A mark stands for exactly those bytes and is no valid UTF-8, so windows are equal just if they were before. An
+    anchor stays as it is if it recurs in some segment, whose windows then do not all hold the same occurrence.
+    """
+    content, offsets = byte_view(collection["content"])
+    anchor_bytes, anchors = _anchor_bytes(min_bytes), collection["anchor"].to_numpy()
+    hashes = _sliding(content.astype(np.uint64), anchor_bytes, _chain_hashes)
+    places = hashes[offsets[:-1, None] + np.arange(min_bytes - anchor_bytes + 1)].argmin(axis=1)
+    recurs = np.isin(anchors, anchors[places < np.diff(offsets) - min_bytes])
+
+    segments, marks = collection["content"].to_pylist(), {}
+    for row in np.flatnonzero(~recurs):
+        segment, start, end = segments[row], places[row], places[row] + anchor_bytes
+        mark = marks.setdefault(segment[start:end], b"\xff%x\xfe" % len(marks))
+        segments[row] = segment[:start] + mark + segment[end:]
+    return pa.array(segments, pa.binary())
+
+
 def _search_windows(strings: DataFrame, min_bytes: int) -> DataFrame:
     """An anchor with too many segments for a task is split into single windows, and equal ones are counted."""
     each = strings.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - min_bytes)))
@@ -120,6 +140,10 @@ def _search_windows(strings: DataFrame, min_bytes: int) -> DataFrame:
     ).drop("origin")
 
 
+def _anchor_bytes(min_bytes: int) -> int:
+    return (min_bytes + 1) // 2
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Reduce every run of ``width`` values by doubling, where the two halves of the last step may overlap."""
     done = 1
@@ -153,7 +177,7 @@ def _anchor_runs(content: np.ndarray, min_bytes: int, anchor_bytes: int) -> tupl
 
 
 def _segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    anchor_bytes = (min_bytes + 1) // 2
+    anchor_bytes = _anchor_bytes(min_bytes)
     # Only periodic text keeps one anchor for more windows than this; its runs are cut up.
     max_windows = min_bytes - anchor_bytes + 1
     for block in text_blocks(batches):
