@@ -47,6 +47,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in order, and the place of each hash among them.
+
+    Sorting values is faster than sorting positions, so each hash carries its position in its low bits. The few
+    that this leaves out of order are put right by a sort that is linear on nearly sorted values.
+    """
+    bits = len(hashes).bit_length()
+    order = (np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)) & 2**bits - 1).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ascending[1:] != ascending[:-1]
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ascending[is_first], places
+
+
 def odd_factors(count: int) -> np.ndarray:
     """Fixed odd 64-bit numbers. Multiplying hashes by one of them permutes the hashes."""
     return mix(np.arange(1, count + 1)) | 1

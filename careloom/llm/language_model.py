@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import mix, row_of_each, row_sums
+from careloom.llm.arrays import mix, ranked, row_of_each, row_sums
 from careloom.llm.ngram_counts import NgramCounts, TokenBlock
 from careloom.sources.storage import stored
 
@@ -85,8 +85,8 @@ def _held_out_cells(block: TokenBlock, counts: np.ndarray, n_tokens: int, n_type
     """The training tokens' estimates without their own document, scaled to sum to 1 and added up by cell."""
     document = mix(row_of_each(block.offsets))
     for length in range(1, len(counts) + 1):
-        _, rank, own = np.unique(block.ngrams(length) + document, return_inverse=True, return_counts=True)
-        counts[length - 1] -= own[rank]
+        _, rank = ranked(block.ngrams(length) + document)
+        counts[length - 1] -= np.bincount(rank)[rank]
     cells, estimates = _estimates(block, counts, n_tokens - block.per_token(np.diff(block.offsets)), n_types)
     training = block.per_token(block.training)
     cells, estimates = cells[training], estimates[:, training]

@@ -26,6 +26,7 @@ from careloom.llm.arrays import (
     list_array,
     mix,
     offsets_of,
+    ranked,
     text_blocks,
     to_varints,
 )
@@ -114,7 +115,7 @@ class NgramCounts:
             counts = np.empty((order, len(block.tokens)), np.int64)
             for length in range(1, order + 1):
                 own = answers.filter(pc.equal(answers["order"], length)).sort_by("shard")
-                _, rank = np.unique(block.ngrams(length), return_inverse=True)
+                _, rank = ranked(block.ngrams(length))
                 counts[length - 1] = from_varints(byte_view(own["counts"])[0])[rank]
             return function(block, counts)
 
@@ -143,7 +144,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterat
     for batch in batches:
         for at, block_id in enumerate(batch["block"].to_pylist()):
             block = TokenBlock.from_row(batch, at)
-            keys, rank = np.unique(block.ngrams(order), return_inverse=True)
+            keys, rank = ranked(block.ngrams(order))
             counts, count_offsets = to_varints(np.bincount(rank[block.per_token(block.training)], minlength=len(keys)))
             shard_of = ((keys >> 32) * n_shards >> 32).astype(np.int64)
             cuts = np.flatnonzero(np.diff(shard_of, prepend=-1, append=n_shards))
@@ -160,7 +161,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterat
 def _answer(questions: pa.Table) -> pa.Table:
     """The total count of every n-gram asked for. The first row also has the shard's numbers of types and tokens."""
     content, offsets = byte_view(questions["keys"])
-    _, rank = np.unique(content.view(np.uint64), return_inverse=True)
+    _, rank = ranked(content.view(np.uint64))
     totals = np.bincount(rank, from_varints(byte_view(questions["counts"])[0])).astype(np.int64)
     counts, count_offsets = to_varints(totals[rank])
     first_row = np.arange(len(questions)) == 0

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careloom.llm.arrays import ranked
 from careloom.llm.language_model import InterpolatedModel
 from careloom.llm.queries import language_model_scores
 from tests.helpers import assert_same_rows, keyed, rows_of
@@ -115,3 +116,8 @@ def test_held_out_text_scores_far_above_the_unigram_model_and_above_its_shuffle(
 def test_without_training_rows_every_score_is_zero(spark):
     untrained = InterpolatedModel.fit(documents(spark, ["a b", None]), F.lit(None).cast("boolean"), order=1)
     assert rows_of(untrained.scores().drop("perplexity")) == [(0, True, 3, 0, 0.0, 0.0), (1, True, 1, 0, 0.0, 0.0)]
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
+    distinct, places = ranked(np.array([2**63 + 1, 2, 2**63, 1, 2, 2**63 + 1], np.uint64))
+    assert (distinct.tolist(), places.tolist()) == ([1, 2, 2**63, 2**63 + 1], [3, 1, 2, 0, 1, 3])
