@@ -129,7 +129,7 @@ class KnowledgeIndex:
         return without_replaced(self.version.read(_CHUNKS), self.version)
 
     def postings(self, terms: DataFrame) -> DataFrame:
-        """One row for each of the distinct ``terms`` and each passage with it, with ``tf`` and ``n_tokens``.
+        """Each row of ``terms`` once for every passage with its ``term``, with ``tf`` and ``n_tokens``.
 
         Postings are stored in term order, so the scan skips the pages that hold none of a few wanted terms.
         """
@@ -137,7 +137,7 @@ class KnowledgeIndex:
         wanted = measured(terms)
         if len(listed := wanted.take(_MAX_LISTED_TERMS + 1)) <= _MAX_LISTED_TERMS:
             postings = postings.where(F.col("term").isin([row["term"] for row in listed]))
-        return postings.join(wanted, "term", "left_semi")
+        return postings.join(wanted, "term")
 
     def terms(self) -> DataFrame:
         """One row per term, with its numbers of passages, documents and occurrences, and its ``idf``."""

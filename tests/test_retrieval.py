@@ -134,7 +134,7 @@ def test_a_question_is_a_join_on_the_postings_of_its_own_rare_terms(spark, data,
     with plans_of_stored_steps(spark) as plans:
         hits = search_keywords(spark.range(1).withColumn("question", F.lit("the router")), "question", index)
     assert rows_of(hits, "doc_id") == [("KB-1",)]
-    assert "EqualTo(term,router)" in plan_of(hits, "formatted")
+    assert "EqualTo(term,router)" in "".join(plans)
     assert not re.search("CoGroup|Python|Arrow", "".join(plans) + plan_of(hits))
     terms = [row.term for row in index.version.read("postings").collect()]
     assert terms == sorted(terms)
