@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+import pytest
+
 from careloom.llm.lsh_forest import candidate_pairs, place
 from careloom.llm.near_duplicates import group_near_duplicates
 from careloom.llm.queries import near_duplicate_groups
@@ -9,13 +11,13 @@ from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, sample_texts, words_of, write_corpus
 
 
-def by_all_pairs(texts):
+def by_all_pairs(texts, percent):
     word_lists = [words_of(ascii_lower(text)) for text in texts]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in word_lists]
     component = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
         shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= 85 * (len(sets[one]) + len(sets[other]) - shared):
+        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted((component[one], component[other]))
             component = [low if name == high else name for name in component]
     return [(number, len(sets[number]), name, name == number) for number, name in enumerate(component)]
@@ -25,19 +27,20 @@ def test_copies_chains_and_the_exact_threshold(spark, sample_root, tmp_path):
     words, sliding = prose(1, 104).split(), prose(2, 400).split()
     texts = [" ".join(words), " ".join(words[:89]), " ".join(words[16:]), "ONE", "a b", "A\tB", "a b c", "É", "é"]
     texts += [*ODD_TEXTS, *sample_texts(sample_root), *(" ".join(sliding[at : at + 150]) for at in range(0, 250, 10))]
-    expected = by_all_pairs(texts)
+    expected = by_all_pairs(texts, 85)
     assert [row[2] for row in expected[:9]] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
     assert len({row[2] for row in expected[-25:]}) == 1
     assert rows_of(near_duplicate_groups(spark, write_corpus(tmp_path, texts))) == expected
 
 
-def test_no_link_is_lost_in_crowds_around_the_threshold(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_no_link_is_lost_in_crowds_around_the_threshold(spark, percent):
     source, lost_source, passage = prose(1, 200), prose(2, 150), prose(3, 90)
     texts = [source, *(edited(source, seed, 1 + seed % 5) for seed in range(200))]
     texts += [edited(lost_source, seed, 2) for seed in range(200, 400)]
     texts += [f"{passage} {prose(seed, 5 + seed % 40)}" for seed in range(400, 550)]
-    groups = group_near_duplicates(documents(spark, texts), block_sets=40)
-    assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(texts)
+    groups = group_near_duplicates(documents(spark, texts), percent, block_sets=40)
+    assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(texts, percent)
 
 
 def test_candidates_are_the_neighbours_with_the_longest_common_prefix_and_the_hub(spark):
