@@ -78,10 +78,11 @@ def links_between_components(members: DataFrame, sets: DataFrame, percent: int,
 
 
 def _without_hopeless(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop members of large families that cannot be linked to another component.
+    """Drop from large families the members that cannot be linked to another component there.
 
     A link needs ``percent`` of a set's shingles to occur in other components. Sets that only share a passage, and
-    two large groups of different texts, fail that in linear time.
+    two large groups of different texts, fail that in linear time. Only the sets of large families are counted,
+    which says nothing about a member's links in its small families, so those stay whole.
     """
 
     @F.arrow_udf("array<long>")
@@ -90,14 +91,15 @@ def _without_hopeless(members: DataFrame, sets: DataFrame, percent: int) -> Data
         return list_array(content.view(np.int64), offsets // 8)
 
     large = members.groupBy("family").agg(F.sum("weight").alias("total")).where(F.col("total") > 1)
-    crowd = stored(lookup(members, large, "family", "left_semi").select("node", "component", "n_shingles").distinct())
+    in_large = lookup(members, large, "family", "left_semi")
+    crowd = stored(in_large.select("node", "component", "n_shingles").distinct())
     if crowd.isEmpty():
         return members
     postings = crowd.join(sets, "node").select("node", "component", F.explode(as_longs("shingles")).alias("shingle"))
     spread = postings.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("bridges"))
     reach = lookup(postings, spread.where("bridges"), "shingle", "left_semi").groupBy("node").count()
     hopeless = crowd.join(reach, "node", "left").where(100 * F.zeroifnull("count") < percent * F.col("n_shingles"))
-    return members.join(hopeless, "node", "left_anti")
+    return lookup(members, large, "family", "left_anti").unionByName(in_large.join(hopeless, "node", "left_anti"))
 
 
 def _search_tile(tile: pa.Table, percent: int) -> pa.Table:

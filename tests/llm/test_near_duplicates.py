@@ -2,11 +2,13 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from careloom.llm.lsh_forest import candidate_pairs, place
 from careloom.llm.near_duplicates import group_near_duplicates
 from careloom.llm.queries import near_duplicate_groups
+from careloom.llm.set_links import links_between_components
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, sample_texts, words_of, write_corpus
 
@@ -43,6 +45,31 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark, percent):
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(texts, percent)
 
 
+@pytest.mark.parametrize(("percent", "most_edits"), [(80, 6), (85, 4)])
+def test_edited_copies_stay_together_when_only_some_fall_into_a_crowd(spark, percent, most_edits):
+    passage = prose(0, 100)
+    texts = [f"{passage} {prose(seed, 30)}" for seed in range(1, 81)]
+    for group in range(1_000, 1_500, 10):
+        source = f"{passage} {prose(group, 200)}"
+        texts += [edited(source, seed, 1 + seed % most_edits) for seed in range(group, group + 10)]
+    groups = group_near_duplicates(documents(spark, texts), percent, block_sets=40)
+    assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == by_all_pairs(texts, percent)
+
+
+def test_a_set_without_links_in_a_large_family_keeps_its_link_in_a_small_one(spark):
+    shingles = {node: [*range(50), *range(100 * node, 100 * node + 50)] for node in range(1, 11)}
+    shingles[11] = shingles[1][5:]
+    families = [*((1, node) for node in range(1, 11)), (2, 1), (2, 11)]
+    members = spark.createDataFrame(
+        [(family, node, node, len(shingles[node])) for family, node in families],
+        "family long, node long, component long, n_shingles long",
+    )
+    sets = spark.createDataFrame(
+        [(node, np.array(own, np.uint64).tobytes()) for node, own in shingles.items()], "node long, shingles binary"
+    )
+    assert rows_of(links_between_components(members, sets, 85, block_sets=5)) == [(11, 1)]
+
+
 def test_candidates_are_the_neighbours_with_the_longest_common_prefix_and_the_hub(spark):
     top = 2**56
     tails = {1: [top, 4 * top], 2: [top + 1, 2 * top], 3: [2 * top, top], 4: [2 * top + 1, 3 * top]}
