@@ -5,6 +5,7 @@ wholly inside the other. So items are partitioned by size, and for each partitio
 of its upper size. An item of ``m`` shingles, a share ``t`` of which lies anywhere in a document, then has the same
 minimum as one of the document's windows of ``u`` shingles with a chance of at least ``t * m / (m + u)``. Each
 partition takes as many hash functions as make a miss negligible, and every candidate is verified exactly.
+Items and windows meet in an equi-join on their minima, so a benchmark of any size takes two passes over the corpus.
 
 Words are runs of letters and digits in lower case, so changes of case, punctuation and spacing hide nothing.
 """
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,29 +24,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import odd_factors, offsets_of, ranges, row_sums, text_blocks
-from careloom.llm.documents import KEY, keyed, without_keys
+from careloom.llm.arrays import binary_array, byte_view, odd_factors, offsets_of, ranges, row_sums, text_blocks
+from careloom.llm.documents import KEY, keyed, with_keys, without_keys
 from careloom.llm.words import Words
+from careloom.operators.core.relational import lookup
+from careloom.sources.storage import stored
 
-# The benchmark is indexed and broadcast in blocks of about this much text, with one pass over the corpus for each.
+# A document is verified against all its candidates, in blocks of at most about this many bytes of their shingles.
 ITEM_BLOCK_BYTES = 16 * 2**20
 # The chance of missing an item whose containment is exactly at the threshold.
 MISS_RATE = 1e-6
 
-# What the signature of an item takes, counted as text.
-_SIGNATURE_BYTES = 200
-_FILTER_BITS = 22
+# A bitmap of the low bits of the items' minima keeps windows that match nothing out of the join.
+_FILTER_BITS = 26
+_FILTER_MASK = 2**_FILTER_BITS - 1
 # The signs and spaces of Latin-1, general punctuation, and the ideographic space and stops.
 _TYPOGRAPHIC_SIGNS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
+_ITEM_SETS = "item_id long, width long, window long, size long, shingles binary"
+_MATCHES = "key_id long, key_hash long, doc_id long, item_id long, containment double"
+
 
 class _Partition(NamedTuple):
-    """Items of one size class. Row ``h`` has their minima under hash function ``h``, ascending, and their owners."""
+    """A size class of items, and the number of hash functions that its smallest item needs."""
 
     shingle_words: int
     window: int
-    minima: np.ndarray
-    owners: np.ndarray
+    n_hashes: int
 
 
 def find_contamination(
@@ -63,14 +69,19 @@ def find_contamination(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = items.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    weight = texts.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(weight / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    rows = keyed(docs)
-    searches = (
-        _search(rows, texts.where(block_of == block).toArrow(), threshold, shingle_words) for block in range(n_blocks)
-    )
-    return reduce(DataFrame.unionByName, searches)
+    shingled = texts.mapInArrow(partial(_item_sets, shingle_words=shingle_words), _ITEM_SETS)
+    sets = stored(shingled.where(F.col("size") > 0).withColumn("item", F.monotonically_increasing_id()))
+    classes = sets.groupBy("width", "window").agg(F.min("size").alias("least"), F.sum("size").alias("total")).collect()
+    partitions = [_partition(own.width, own.window, own.least, threshold) for own in classes]
+    candidates = stored(_candidates(keyed(docs), sets, partitions))
+
+    n_blocks = max(1, math.ceil(8 * sum(own.total for own in classes) / block_bytes))
+    wanted = lookup(candidates, sets, "item", "inner").withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+    blocks = wanted.groupBy(*KEY, "block").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    suspects = keyed(with_keys(docs, candidates.select(*KEY).distinct()))
+    loaded = suspects.join(blocks.hint("merge"), KEY)
+    widths = {partition.shingle_words for partition in partitions}
+    return loaded.mapInArrow(partial(_verify, widths=widths, threshold=threshold), _MATCHES)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -83,79 +94,94 @@ def _words(texts: pa.Array) -> Words:
     return Words.between_signs(pc.utf8_lower(pc.replace_substring_regex(texts, _TYPOGRAPHIC_SIGNS, " ")))
 
 
-def _partitions(sets: np.ndarray, offsets: np.ndarray, widths: np.ndarray, threshold: float) -> Iterator[_Partition]:
-    sizes = np.diff(offsets)
-    windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    for width, window in sorted(set(zip(widths[sizes > 0].tolist(), windows[sizes > 0].tolist(), strict=True))):
-        members = np.flatnonzero((widths == width) & (windows == window))
-        smallest = sizes[members].min()
-        n_hashes = math.ceil(math.log(MISS_RATE) / math.log1p(-threshold * smallest / (smallest + window)))
-        own, starts = sets[ranges(offsets[members], sizes[members])], offsets_of(sizes[members])[:-1]
-        minima = np.array([np.minimum.reduceat(own * factor, starts) for factor in odd_factors(n_hashes)])
-        yield _Partition(width, window, np.sort(minima), members[np.argsort(minima)].astype(np.int32))
-
-
-def _search(rows: DataFrame, items: pa.Table, threshold: float, shingle_words: int) -> DataFrame:
-    item_words = _words(items["text"].combine_chunks())
-    # Items are hashed as wide as they are long, up to a whole shingle.
-    widths = np.minimum(item_words.lengths, shingle_words)
-    sets, offsets = item_words.shingle_sets(shingle_words)
-    for width in range(1, shingle_words):
-        if len(short := np.flatnonzero(widths == width)):
-            phrases, phrase_offsets = item_words.shingles(width)
-            sets[offsets[short]] = phrases[phrase_offsets[short]]
-    partitions = [tuple(partition) for partition in _partitions(sets, offsets, widths, threshold)]
-    index = rows.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), sets, offsets, partitions))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, item_sets, item_offsets, parts = index.value
+def _partition(width: int, window: int, smallest: int, threshold: float) -> _Partition:
+    n_hashes = math.ceil(math.log(MISS_RATE) / math.log1p(-threshold * smallest / (smallest + window)))
+    return _Partition(width, window, n_hashes)
+
+
+def _item_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = _words(block["text"])
+        # Items are hashed as wide as they are long, up to a whole shingle.
+        widths = np.minimum(words.lengths, shingle_words)
+        sets, offsets = words.shingle_sets(shingle_words)
+        for width in range(1, shingle_words):
+            if len(short := np.flatnonzero(widths == width)):
+                phrases, phrase_offsets = words.shingles(width)
+                sets[offsets[short]] = phrases[phrase_offsets[short]]
+        sizes = np.diff(offsets)
+        windows = 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)
+        columns = {"item_id": block["item_id"], "width": widths, "window": windows, "size": sizes}
+        yield pa.record_batch(columns | {"shingles": binary_array(sets, offsets)})
+
+
+def _candidates(rows: DataFrame, sets: DataFrame, partitions: list[_Partition]) -> DataFrame:
+    """``KEY`` and ``item`` wherever an item shares a minimum with one of a document's windows."""
+    minima = stored(sets.mapInArrow(partial(_item_minima, partitions=partitions), "item long, window long, low long"))
+    slots = minima.select(F.col("low").bitwiseAND(_FILTER_MASK).cast("int").alias("slot"))
+    filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot & 63))")).toArrow()
+    bitmap = np.zeros(2**_FILTER_BITS // 64, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    occupied = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = _words(block["text"])
-            shingled = {width: words.shingles(width) for width in {part[0] for part in parts}}
-            verified = []
-            for partition in map(_Partition._make, parts):
-                shingles, starts = shingled[partition.shingle_words]
-                for doc, candidates in _candidates(shingles, starts, partition):
-                    shares = _containment(shingles[starts[doc] : starts[doc + 1]], candidates, item_sets, item_offsets)
-                    held = shares >= threshold
-                    verified.append((np.full(held.sum(), doc), candidates[held], shares[held]))
-            if verified:
-                docs, found, shares = map(np.concatenate, zip(*verified, strict=True))
-                columns = {name: block[name].take(docs) for name in (*KEY, "doc_id")}
-                yield pa.record_batch(columns | {"item_id": item_ids.take(found), "containment": shares})
-
-    return rows.mapInArrow(search, "key_id long, key_hash long, doc_id long, item_id long, containment double")
-
-
-def _candidates(shingles: np.ndarray, offsets: np.ndarray, partition: _Partition) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document with the items that share a minimum with one of its windows.
-
-    Items made from one template may all share a minimum, so they are listed for one document at a time.
-    """
-    n_windows = -(-np.diff(offsets) // partition.window)
-    doc_of = np.repeat(np.arange(len(n_windows)), n_windows)
-    starts = offsets[doc_of] + ranges(0, n_windows) * partition.window
-    low_bits = 2**_FILTER_BITS - 1
-    occupied = np.zeros(low_bits + 1, bool)
-    hits = []
-    for row, factor in enumerate(odd_factors(len(partition.minima))):
-        minima, lowest = partition.minima[row], np.minimum.reduceat(shingles * factor, starts)
-        # A table of the minima's low bits spares most windows the binary search.
-        occupied[minima & low_bits] = True
-        windows = np.flatnonzero(occupied[lowest & low_bits])
-        occupied[minima & low_bits] = False
-        first = minima.searchsorted(lowest[windows])
-        counts = minima.searchsorted(lowest[windows], "right") - first
-        hits.append(np.column_stack([doc_of[windows], row * len(minima) + first, counts])[counts > 0])
-
-    docs, places, counts = np.unique(np.concatenate(hits), axis=0).T
-    for doc in np.unique(docs):
-        own = slice(*docs.searchsorted([doc, doc + 1]))
-        yield doc, np.unique(partition.owners.ravel()[ranges(places[own], counts[own])])
-
-
-def _containment(shingles: np.ndarray, items: np.ndarray, sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The share of the set of each of the ``items`` that is among a whole document's ``shingles``."""
-    sizes, present = offsets[items + 1] - offsets[items], np.sort(shingles)
-    wanted = sets[ranges(offsets[items], sizes)]
-    return row_sums(present.take(present.searchsorted(wanted), mode="clip") == wanted, offsets_of(sizes)) / sizes
+            yield from _window_minima(block, partitions, occupied.value)
+
+    probes = rows.mapInArrow(probe, "key_id long, key_hash long, window long, low long")
+    return lookup(probes, minima, ["low", "window"], "inner").select(*KEY, "item").distinct()
+
+
+def _minima(shingles: np.ndarray, starts: np.ndarray, n_hashes: int) -> Iterator[np.ndarray]:
+    return (np.minimum.reduceat(shingles * factor, starts).view(np.int64) for factor in odd_factors(n_hashes))
+
+
+def _item_minima(batches: Iterator[pa.RecordBatch], partitions: list[_Partition]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = byte_view(batch["shingles"])[0].view(np.uint64)
+        items, widths, windows, sizes = (batch[name].to_numpy() for name in ("item", "width", "window", "size"))
+        for width, window, n_hashes in partitions:
+            if len(members := np.flatnonzero((widths == width) & (windows == window))):
+                own = sets[ranges(offsets_of(sizes)[members], sizes[members])]
+                for low in _minima(own, offsets_of(sizes[members])[:-1], n_hashes):
+                    yield pa.record_batch({"item": items[members], "window": np.full(len(low), window), "low": low})
+
+
+def _window_minima(block: pa.RecordBatch, partitions: list[_Partition], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct minima, without those that by the ``bitmap`` no item has."""
+    words = _words(block["text"])
+    shingled = {width: words.shingles(width) for width in {partition.shingle_words for partition in partitions}}
+    for width, window, n_hashes in partitions:
+        shingles, offsets = shingled[width]
+        n_windows = -(-np.diff(offsets) // window)
+        doc_of = np.repeat(np.arange(len(n_windows)), n_windows)
+        hits = []
+        for low in _minima(shingles, offsets[doc_of] + ranges(0, n_windows) * window, n_hashes):
+            known = np.flatnonzero(bitmap[(low & _FILTER_MASK) >> 6] >> (low & 63) & 1)
+            hits.append(np.column_stack([doc_of[known], low[known]]))
+        docs, low = np.unique(np.concatenate(hits), axis=0).T
+        keys = {name: block[name].take(docs) for name in KEY}
+        yield pa.record_batch(keys | {"window": np.full(len(low), window), "low": low})
+
+
+def _verify(batches: Iterator[pa.RecordBatch], widths: set[int], threshold: float) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words, items = _words(block["text"]), block["items"].flatten()
+        shingled = [words.shingles(width) for width in widths]
+        content, offsets = byte_view(items.field("shingles"))
+        counts = block["items"].value_lengths().to_numpy()
+        shares = np.empty(len(items))
+        for doc, (first, last) in enumerate(pairwise(offsets_of(counts))):
+            present = np.concatenate([shingles[starts[doc] : starts[doc + 1]] for shingles, starts in shingled])
+            shares[first:last] = _containment(present, content.view(np.uint64), offsets[first : last + 1] // 8)
+        held = np.flatnonzero(shares >= threshold)
+        docs = np.repeat(np.arange(len(block)), counts)[held]
+        columns = {name: block[name].take(docs) for name in (*KEY, "doc_id")}
+        yield pa.record_batch(columns | {"item_id": items.field("item_id").take(held), "containment": shares[held]})
+
+
+def _containment(shingles: np.ndarray, sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The share of each set between the ``offsets`` that is among a whole document's ``shingles``."""
+    wanted, present = sets[offsets[0] : offsets[-1]], np.sort(shingles)
+    found = present.take(present.searchsorted(wanted), mode="clip") == wanted
+    return row_sums(found, offsets - offsets[0]) / np.diff(offsets)

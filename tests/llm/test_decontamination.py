@@ -56,3 +56,19 @@ def test_containment_at_the_threshold_counts_and_an_empty_benchmark_drops_nothin
     docs = documents(spark, [" ".join(item[:12]), " ".join(item[:11])])
     assert rows_of(drop_contaminated(docs, item_table(spark, [" ".join(item)])), "doc_id") == [(1,)]
     assert drop_contaminated(docs, item_table(spark, [])).count() == 2
+
+
+def test_a_benchmark_of_many_blocks_takes_two_passes_over_the_corpus(spark):
+    items = [prose(seed, 30) for seed in range(20)]
+    texts = [" ".join(items), items[3], prose(99, 50)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    found = find_contamination(docs, item_table(spark, items), block_bytes=2_000)
+    assert_same_rows(rows_of(found, "doc_id", "item_id", "containment"), list(all_pairs(texts, items, 0.8)))
+    assert n_read.value <= 2 * len(texts)
