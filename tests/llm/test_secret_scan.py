@@ -40,7 +40,7 @@ def test_known_shapes_are_found_at_their_code_points(spark, sample_root, tmp_pat
     expected = []
     for number, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), place, match.end(group), kind)
+            (match.start(), place, match.end(), kind)
             for place, (kind, pattern, group, least) in enumerate(KNOWN_SHAPES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -92,3 +92,9 @@ def test_redaction_replaces_each_run_of_overlapping_secrets(spark):
         None: None,
     }
     assert rows_of(redact_secrets(documents(spark, list(cases)))) == list(enumerate(cases.values()))
+
+
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark):
+    docs = documents(spark, ['é token = "hunter22"'])
+    assert keyed(find_secrets(docs), "doc_id", "spans") == {0: [("assign", 2, 19)]}
+    assert rows_of(redact_secrets(docs)) == [(0, 'é token = "[SECRET]"')]
