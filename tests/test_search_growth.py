@@ -18,6 +18,29 @@ from tests.test_keyword_pruning import score_everything, search
 from tests.test_retrieval import best_pairs, units, vector_table
 
 
+def test_a_query_has_no_row_of_hits_for_each_shard(spark):
+    chance, cores = np.random.default_rng(3), spark.sparkContext.defaultParallelism
+    queries, items = chance.normal(size=(30, 4)), chance.normal(size=(20 * 5 * cores, 4))
+    items[::7] = queries[0]
+    tables = vector_table(spark, "query", queries), vector_table(spark, "item", items)
+    sides = store_sides(*(table.withColumnRenamed("embedding", "features") for table in tables))
+    with patch.object(tiles, "best_per_query", side_effect=best_per_query) as merge:
+        found = TiledSearch(scorers.cosine_of_vectors, k=3, tile_values=80).in_all_shards(*sides)
+    assert merge.call_args.args[0].count() <= 3 * len(queries) * cores
+    assert_same_rows(rows_of(found), best_pairs(units(queries) @ units(items).T, 3))
+
+
+def test_queries_among_unclustered_vectors_are_not_copied_to_every_list(spark):
+    chance = np.random.default_rng(4)
+    queries, items = chance.normal(size=(20, 32)), chance.normal(size=(600, 32))
+    tables = vector_table(spark, "query", queries), vector_table(spark, "item", items)
+    with patch.object(TiledSearch, "within_cells", autospec=True, side_effect=TiledSearch.within_cells) as visit:
+        found = vector_search.nearest(*tables, 32, cluster_items=1)
+    visits = [len(lists) for call in visit.call_args_list for (lists,) in rows_of(call.args[1], "list_id")]
+    assert max(visits) <= 16
+    assert_same_rows(rows_of(found), best_pairs(units(queries) @ units(items).T, 5))
+
+
 def test_long_questions_make_no_row_for_each_passage(spark, workspace):
     chance, words = random.Random(5), [f"w{n}" for n in range(60)]
     texts = [" ".join(chance.choices(words, k=chance.choice([8, 12]))) for _ in range(500)]
