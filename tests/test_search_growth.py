@@ -56,3 +56,14 @@ def test_a_shared_term_is_a_hit_however_small_its_impact():
     items = pa.array([[{"term": "a", "impact": 2.0}], [{"term": "b", "impact": 1e-9}]])
     matches = scorers.sum_of_impacts(pa.array([["b"], ["a"], ["c"]]), items, 2)
     assert [hit for found in matches for hit in zip(*found, strict=True)] == [(0, 1, 1e-9), (1, 0, 2.0)]
+
+
+def test_more_postings_are_gathered_by_more_tasks(spark, workspace, monkeypatch):
+    monkeypatch.setattr(keyword_search, "TASK_POSTINGS", 100)
+    texts = [" ".join(f"w{(n + step * step) % 200}" for step in range(4)) for n in range(600)]
+    questions = [f"w{n}" for n in range(200)]
+    with patch.object(keyword_search, "describe_postings", side_effect=describe_postings) as gather:
+        found = search(spark, workspace, texts, questions, 3)
+    per_task = describe_postings(*gather.call_args.args).groupBy(F.spark_partition_id()).agg(F.count("peak"))
+    assert max(n_postings for _, n_postings in per_task.collect()) <= 200
+    assert_same_rows(found, list(score_everything(texts, questions, 3)))
