@@ -67,3 +67,18 @@ def test_more_postings_are_gathered_by_more_tasks(spark, workspace, monkeypatch)
     per_task = describe_postings(*gather.call_args.args).groupBy(F.spark_partition_id()).agg(F.count("peak"))
     assert max(n_postings for _, n_postings in per_task.collect()) <= 200
     assert_same_rows(found, list(score_everything(texts, questions, 3)))
+
+
+def peak_megabytes(matches):
+    tracemalloc.start()
+    try:
+        next(matches)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_full_tile_of_word_sets_is_scored_in_little_memory():
+    rows = np.arange(tiles.TILE_VALUES // 50)[:, None]
+    sets = as_vectors((rows * 7 + np.arange(50)) % 400).cast(pa.list_(pa.string()))
+    assert peak_megabytes(scorers.cosine_of_sets(sets, sets, 3, minimum=0.5)) < 64
