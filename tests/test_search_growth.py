@@ -82,3 +82,8 @@ def test_a_full_tile_of_word_sets_is_scored_in_little_memory():
     rows = np.arange(tiles.TILE_VALUES // 50)[:, None]
     sets = as_vectors((rows * 7 + np.arange(50)) % 400).cast(pa.list_(pa.string()))
     assert peak_megabytes(scorers.cosine_of_sets(sets, sets, 3, minimum=0.5)) < 64
+
+
+def test_a_full_tile_of_vectors_is_scored_in_little_memory():
+    vectors = as_vectors(np.random.default_rng(6).normal(size=(tiles.TILE_VALUES // 64, 64)))
+    assert peak_megabytes(scorers.cosine_of_vectors(vectors, vectors, 5)) < 22
