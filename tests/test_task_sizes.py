@@ -1,12 +1,15 @@
 """More passages or answers make more tasks, not larger ones. All articles and questions are made up."""
 
 import json
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from careloom.operators.retrieval import answers
-from tests.helpers import JOBS, keyed
+from careloom.operators.retrieval import answers, knowledge_index
+from careloom.plans.inputs import current_index
+from tests.helpers import JOBS, assert_matches_sql, keyed, plans_of_stored_steps
 
 N_ARTICLES, N_WORDS, N_QUESTIONS = 200, 10, 120
 
@@ -43,3 +46,26 @@ def test_the_traces_of_one_run_are_archived_by_many_tasks(spark, support_dir, tm
     answered = JOBS["generated_answers"](spark, support_dir, str(tmp_path))
     assert keyed(answered, "request_id", "citations") == {n: f"KB-{n}#0" for n in range(N_QUESTIONS)}
     assert_written_in_parts(tmp_path, "answer_traces/*", N_QUESTIONS)
+
+
+@pytest.mark.parametrize("name", ["keyword_search"])
+def test_postings_are_sorted_by_many_tasks(spark, support_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
+    assert_matches_sql(JOBS[name](spark, support_dir, str(tmp_path)), name, support_dir)
+    assert_written_in_parts(tmp_path, "knowledge_index/*-postings-*", N_ARTICLES * N_WORDS)
+
+
+def test_terms_of_long_documents_are_counted_by_many_tasks(spark, data, workspace, monkeypatch):
+    monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
+    texts = [[f"w{(n + place) % 150}" for place in range(length)] for n, length in enumerate([3, 200, 201, 500] * 4)]
+    articles = [{"article_id": f"KB-{n}", "body": " ".join(text)} for n, text in enumerate(texts)]
+    with plans_of_stored_steps(spark) as plans:
+        index = current_index(data.put(knowledge_base=articles), workspace)
+
+    passages = [text[start : start + 200] for text in texts for start in range(0, max(len(text) - 40, 1), 160)]
+    holders = map(set, passages), map(set, texts), passages
+    counts = [Counter(term for terms in own for term in terms) for own in holders]
+    expected = {term: tuple(count[term] for count in counts) for term in counts[0]}
+    assert keyed(index.terms(), "term", "n_chunks", "n_docs", "n_occurrences") == expected
+    tasks = re.findall(r"hashpartitioning\(source#\d+, doc_id#\d+, (\d+)\)", "".join(plans))
+    assert max(map(int, tasks), default=1) >= 20
