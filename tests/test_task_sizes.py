@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from careloom.operators.retrieval import answers, knowledge_index
+from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.plans.inputs import current_index
 from tests.helpers import JOBS, assert_matches_sql, keyed, plans_of_stored_steps
 
@@ -48,6 +49,13 @@ def test_the_traces_of_one_run_are_archived_by_many_tasks(spark, support_dir, tm
     assert_written_in_parts(tmp_path, "answer_traces/*", N_QUESTIONS)
 
 
+def test_evaluated_answers_are_read_back_from_all_tasks(spark, support_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(answers, "TASK_TEXT_BYTES", 3_000)
+    scored = JOBS["answer_and_evaluate"](spark, support_dir, str(tmp_path))
+    assert keyed(scored, "record_id", "citations") == {n: f"KB-{n}#0" for n in range(N_QUESTIONS)}
+    assert_written_in_parts(tmp_path, "answer_traces/*", N_QUESTIONS)
+
+
 @pytest.mark.parametrize("name", ["keyword_search"])
 def test_postings_are_sorted_by_many_tasks(spark, support_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
@@ -69,3 +77,11 @@ def test_terms_of_long_documents_are_counted_by_many_tasks(spark, data, workspac
     assert keyed(index.terms(), "term", "n_chunks", "n_docs", "n_occurrences") == expected
     tasks = re.findall(r"hashpartitioning\(source#\d+, doc_id#\d+, (\d+)\)", "".join(plans))
     assert max(map(int, tasks), default=1) >= 20
+
+
+def test_the_vocabulary_is_not_sent_to_every_task(spark, support_dir, workspace):
+    index, questions = current_index(support_dir, workspace), spark.createDataFrame([("w7x0",)], "question string")
+    with plans_of_stored_steps(spark) as plans:
+        hits = search_keywords(questions, "question", index)
+    assert keyed(hits, "question", "doc_id") == {"w7x0": "KB-7"}
+    assert re.findall(r"Join \[term#\d+, _key_hash#\w+\].*(Build\w+)", "".join(plans)) == ["BuildLeft"]
