@@ -56,7 +56,7 @@ def test_evaluated_answers_are_read_back_from_all_tasks(spark, support_dir, tmp_
     assert_written_in_parts(tmp_path, "answer_traces/*", N_QUESTIONS)
 
 
-@pytest.mark.parametrize("name", ["keyword_search"])
+@pytest.mark.parametrize("name", ["keyword_search", "retrieval_eval"])
 def test_postings_are_sorted_by_many_tasks(spark, support_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
     assert_matches_sql(JOBS[name](spark, support_dir, str(tmp_path)), name, support_dir)
