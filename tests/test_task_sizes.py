@@ -63,6 +63,13 @@ def test_postings_are_sorted_by_many_tasks(spark, support_dir, tmp_path, monkeyp
     assert_written_in_parts(tmp_path, "knowledge_index/*-postings-*", N_ARTICLES * N_WORDS)
 
 
+def test_routed_requests_are_answered_from_postings_of_many_tasks(spark, support_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
+    responses = JOBS["supervisor_response"](spark, support_dir, str(tmp_path))
+    assert keyed(responses, "request_id", "citations") == {n: f"KB-{n}#0" for n in range(N_QUESTIONS)}
+    assert_written_in_parts(tmp_path, "knowledge_index/*-postings-*", N_ARTICLES * N_WORDS)
+
+
 def test_terms_of_long_documents_are_counted_by_many_tasks(spark, data, workspace, monkeypatch):
     monkeypatch.setattr(knowledge_index, "TASK_POSTINGS", 200)
     texts = [[f"w{(n + place) % 150}" for place in range(length)] for n, length in enumerate([3, 200, 201, 500] * 4)]
