@@ -3,14 +3,17 @@
 import json
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from careloom.operators.retrieval import answers, knowledge_index
+from careloom.operators.retrieval import answers, keyword_search, knowledge_index, tiles
 from careloom.operators.retrieval.keyword_search import search_keywords
+from careloom.operators.retrieval.ranking import best_per_query
 from careloom.plans.inputs import current_index
-from tests.helpers import JOBS, assert_matches_sql, keyed, plans_of_stored_steps
+from tests.helpers import JOBS, assert_matches_sql, keyed, plan_of, plans_of_stored_steps
 
 N_ARTICLES, N_WORDS, N_QUESTIONS = 200, 10, 120
 
@@ -92,3 +95,17 @@ def test_the_vocabulary_is_not_sent_to_every_task(spark, support_dir, workspace)
         hits = search_keywords(questions, "question", index)
     assert keyed(hits, "question", "doc_id") == {"w7x0": "KB-7"}
     assert re.findall(r"Join \[term#\d+, _key_hash#\w+\].*(Build\w+)", "".join(plans)) == ["BuildLeft"]
+
+
+def test_the_hits_of_tiles_are_ranked_by_many_tasks(spark, support_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyword_search, "MAX_JOINED_POSTINGS", 0)
+    monkeypatch.setattr(tiles, "TASK_HITS", 50)
+    with patch.object(tiles, "best_per_query", side_effect=best_per_query) as merge:
+        assert_matches_sql(JOBS["retrieval_eval"](spark, support_dir, str(tmp_path)), "retrieval_eval", support_dir)
+
+    ranked = best_per_query(*merge.call_args.args)
+    searching_task = plan_of(ranked).partition("MapInArrow search_tiles")[0].rpartition("Exchange")[2]
+    assert "Sort" not in searching_task
+    shares = Counter(row[0] for row in ranked.select(F.spark_partition_id()).collect())
+    assert shares.total() == N_QUESTIONS
+    assert max(shares.values()) <= N_QUESTIONS / 5
