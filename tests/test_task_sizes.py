@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from careloom.operators.retrieval import answers, keyword_search, knowledge_index, tiles
+from careloom.operators.core.relational import lookup
+from careloom.operators.retrieval import answers, keyword_search, knowledge_index, supervisor, tiles
 from careloom.operators.retrieval.keyword_search import search_keywords
 from careloom.operators.retrieval.ranking import best_per_query
 from careloom.plans.inputs import current_index
@@ -109,3 +110,26 @@ def test_the_hits_of_tiles_are_ranked_by_many_tasks(spark, support_dir, tmp_path
     shares = Counter(row[0] for row in ranked.select(F.spark_partition_id()).collect())
     assert shares.total() == N_QUESTIONS
     assert max(shares.values()) <= N_QUESTIONS / 5
+
+
+def test_the_terms_of_many_questions_are_not_sent_to_every_task(spark, support_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyword_search, "MAX_BROADCAST_TERMS", N_QUESTIONS - 1)
+    with plans_of_stored_steps(spark) as plans:
+        responses = JOBS["supervisor_response"](spark, support_dir, str(tmp_path))
+    assert keyed(responses, "request_id", "citations") == {n: f"KB-{n}#0" for n in range(N_QUESTIONS)}
+    assert re.findall(r"(\w+)Join \[term#\d+, _key_hash#\w+\]", "".join(plans)) == ["SortMerge"]
+
+
+@pytest.mark.parametrize(("names_in_questions", "subject", "n_rows"), [(False, "Ada N3", 3), (True, "Ada N7", 7)])
+def test_only_the_customers_asked_about_are_counted(spark, names_in_questions, subject, n_rows):
+    rows = [(f"Ada N{n}", category) for n in range(20) for category in ["Billing", None] * n]
+    interactions = spark.createDataFrame([*rows, (None, "Billing")], "name string, issue_category string")
+    requests = spark.createDataFrame(
+        [(1, "Ada N3", "What about Ada N7?"), (2, "Nobody", "And me?"), (3, None, None)],
+        "request_id bigint, name string, question string",
+    )
+    with patch.object(supervisor, "lookup", side_effect=lookup) as join:
+        found = supervisor.history_specialist(interactions, names_in_questions)(requests)
+    history = (2 * n_rows, f"(none)={n_rows}; Billing={n_rows}")
+    assert keyed(found, "request_id", "n_interactions", "history") == {1: history, 2: (0, ""), 3: (0, "")}
+    assert {row["name"] for row in join.call_args.args[1].collect()} == {subject}
