sql_text_functions: spare each text the steps it does not need

Symptom: Preparing tickets and messages from SQL took 3471 CPU seconds a GB, nearly all in one projection.
Evidence: That stage used 125 JVM CPU seconds for 848,000 rows. Every text, however short, paid for two struct sorts in summarize, six masking passes, patterns compiled per row, and rule lookups across all rule sets.
Fix: Cheap tests come first. A lone sentence is its own summary and short texts count tokens without sorting; masking and field patterns run only where they can match; only a function's own terms are looked up; templates are cut by one precompiled pattern.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1538 -> 764 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6450 -> 3610 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 62 -> 47 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1313 -> 835 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,6 +26,8 @@ ENTITY_PATTERNS = {
     "ip": rf"(?=\d){_START}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_END}",
     "account": rf"(?i)(?=[CS]){_START}(?:CUS|SUB)-\d+{_END}",
 }
+# Every identifier above holds an at sign, a digit after a dot or hyphen, or four digits in a row.
+ENTITY_HINT = r"[@\d](?:(?<=@|[.-]\d)|\d{3})"
 # Text without this character cannot hold that kind, which is much quicker to check than the pattern.
 _TELLTALES = {"email": "@", "phone": "-", "account": "-"}
 

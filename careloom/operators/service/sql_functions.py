@@ -9,10 +9,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from careloom.functions.elements import HEADING_MARK, MARKDOWN_BLOCK
-from careloom.functions.masking import ENTITY_PATTERNS, MASK
+from careloom.functions.masking import ENTITY_HINT, ENTITY_PATTERNS, MASK
 from careloom.functions.text import ASCII_WHITE_SPACE, SENTENCE_BREAK, TIDY_RULES, TOKEN
 from careloom.operators.models.backends import sender
 from careloom.operators.models.inference import Backends, as_list
@@ -22,9 +22,12 @@ from careloom.sources.catalog import qualified_name, quote_text, scan_table
 TABLES = ("term_rules", "prompt_templates")
 # The keyword rules become part of the functions. Longer lists need the operators, which can join them.
 MAX_RULES = 20_000
+# Up to this many tokens, comparing each with all others is cheaper than sorting them to count them.
+SHORT_TEXT_TOKENS = 100
 
 _TOKEN = quote_text(TOKEN)
-_PLACEHOLDER = quote_text(r"\{\{(\w+)\}\}")
+# A placeholder, or some of the text between two.
+_TEMPLATE_PIECE = quote_text(r"[^{]+|\{\{\w+\}\}|\{")
 
 _PREPARE_TEXTS = """
     WITH texts AS (
@@ -76,18 +79,35 @@ def _for_each_run(sorted_values: str, body: str) -> str:
     )
 
 
-def _summary() -> str:
+def _scores_by_comparing() -> str:
+    """For each of ``sentences``, the mean frequency of its tokens among all ``tokens``."""
+    frequency = "size(tokens) - size(array_remove(tokens, token))"
+    return f"transform(sentences, own -> aggregate(own, 0, (total, token) -> total + {frequency}) / size(own))"
+
+
+def _scores_by_sorting() -> str:
+    """What ``_scores_by_comparing`` gives, in ``n log n`` steps."""
     mean = "aggregate(slice(by_sentence, head + 1, n).frequency, 0D, (total, part) -> total + part) / n"
     return _let(
-        "get(pieces, int(array_position(scores, array_max(scores))) - 1)",
-        pieces=f"""transform(
-            filter(split(text, {quote_text(SENTENCE_BREAK)}), piece -> piece RLIKE {_TOKEN}), piece -> trim(piece))""",
-        by_token=f"""sort_array(flatten(transform(pieces, (piece, sentence) ->
-            transform({_tokens("piece")}, token -> named_struct('token', token, 'sentence', sentence)))))""",
+        _for_each_run("by_sentence.sentence", mean),
+        by_token="""sort_array(flatten(transform(sentences, (own, sentence) ->
+            transform(own, token -> named_struct('token', token, 'sentence', sentence)))))""",
         frequencies=f"flatten({_for_each_run('by_token.token', 'array_repeat(n, n)')})",
         by_sentence="""sort_array(zip_with(by_token.sentence, frequencies,
             (sentence, frequency) -> named_struct('sentence', sentence, 'frequency', frequency)))""",
-        scores=_for_each_run("by_sentence.sentence", mean),
+    )
+
+
+def _summary() -> str:
+    best = _let(
+        "int(array_position(scores, array_max(scores))) - 1",
+        sentences=f"transform(pieces, piece -> {_tokens('piece')})",
+        tokens="flatten(sentences)",
+        scores=f"if(size(tokens) <= {SHORT_TEXT_TOKENS}, {_scores_by_comparing()}, {_scores_by_sorting()})",
+    )
+    return _let(
+        f"trim(get(pieces, if(size(pieces) > 1, {best}, 0)))",
+        pieces=f"filter(split(text, {quote_text(SENTENCE_BREAK)}), piece -> piece RLIKE {_TOKEN})",
     )
 
 
@@ -103,37 +123,55 @@ def _elements() -> str:
                 'content', regexp_replace(block, {heading}, '')))"""
 
 
-def _rules_of_word(term_rules: DataFrame) -> str:
-    """The rules whose term is ``word``; null if there are none."""
-    rules = term_rules.selectExpr("lower(term)", "rule_set", "label", "weight", "rule_id").take(MAX_RULES + 1)
+def _read_rules(term_rules: DataFrame) -> list[Row]:
+    rules = term_rules.selectExpr("lower(term) AS term", "rule_set", "label", "weight", "rule_id").take(MAX_RULES + 1)
     if len(rules) > MAX_RULES:
         raise ValueError(f"The SQL functions can hold {MAX_RULES} keyword rules.")
+    return rules
+
+
+def _is_term(word: str, rules: Sequence[Row]) -> str:
+    """Whether any of the rules has ``word`` as its term. This probes a hash set."""
+    terms = dict.fromkeys(["", *(rule.term for rule in rules)])
+    return f"{word} IN ({', '.join(map(quote_text, terms))})"
+
+
+def _rules_of(word: str, rules: Sequence[Row]) -> str:
+    """The rules whose term is ``word``. This searches a map from its start, so ``_is_term`` should come first."""
     by_term: dict[str, list[dict]] = {}
     for term, rule_set, label, weight, rule_id in rules:
         by_term.setdefault(term, []).append({"weight": weight, "age": -rule_id, "label": label, "rule_set": rule_set})
     schema = "map<string, array<struct<weight: bigint, age: bigint, label: string, rule_set: string>>>"
     # Spark would take a dollar sign for the start of a variable.
     table = quote_text(json.dumps(by_term).replace("$", r"\u0024"))
-    terms = ", ".join(map(quote_text, ["", *by_term]))
-    return f"if(word IN ({terms}), from_json({table}, '{schema}')[word], NULL)"
+    return f"from_json({table}, '{schema}')[{word}]"
+
 
+def _matched(rules: Sequence[Row]) -> str:
+    """The rules whose terms occur in ``text``, each once."""
+    terms = f"array_distinct(filter({_tokens('text')}, word -> {_is_term('word', rules)}))"
+    return f"flatten(transform({terms}, word -> {_rules_of('word', rules)}))"
 
-def _rule_functions(rules_of_word: str) -> dict[str, str]:
-    def matched(rule_set: str) -> str:
-        found = f"flatten(array_compact(transform(array_distinct({_tokens('text')}), word -> {rules_of_word})))"
-        return f"filter({found}, rule -> rule.rule_set = {rule_set})"
 
-    gloss = _let(f"array_max(filter({rules_of_word}, rule -> rule.rule_set = 'glossary')).label", word="lower(written)")
+def _rule_functions(rules: Sequence[Row]) -> dict[str, str]:
+    sentiment, glossary = ([rule for rule in rules if rule.rule_set == name] for name in ("sentiment", "glossary"))
+    word = "lower(written)"
+    gloss = f"if({_is_term(word, glossary)}, array_max({_rules_of(word, glossary)}).label, NULL)"
     return {
         "classify(text STRING, rules STRING) RETURNS STRING": _let(
-            """array_min(transform(array_distinct(hits.label), label -> named_struct(
-                'deficit', aggregate(hits, 0L, (total, hit) -> total - if(hit.label = label, hit.weight, 0)),
-                'label', label))).label""",
-            hits=matched("rules"),
+            """if(size(hits) > 1,
+                array_min(transform(array_distinct(hits.label), label -> named_struct(
+                    'deficit', aggregate(hits, 0L, (total, hit) -> total - if(hit.label = label, hit.weight, 0)),
+                    'label', label))).label,
+                get(hits, 0).label)""",
+            hits=f"filter({_matched(rules)}, rule -> rule.rule_set = rules)",
         ),
         "analyze_sentiment(text STRING) RETURNS STRING": _let(
-            "CASE array_size(moods) WHEN 0 THEN 'neutral' WHEN 1 THEN moods[0] WHEN 2 THEN 'mixed' END",
-            moods=f"""array_intersect({matched("'sentiment'")}.label, array('positive', 'negative'))""",
+            """CASE WHEN array_contains(moods, 'positive')
+                         THEN if(array_contains(moods, 'negative'), 'mixed', 'positive')
+                    WHEN array_contains(moods, 'negative') THEN 'negative'
+                    WHEN moods IS NOT NULL THEN 'neutral' END""",
+            moods=f"{_matched(sentiment)}.label",
         ),
         "translate_text(text STRING) RETURNS STRING": _let(
             f"""if(
@@ -149,11 +187,15 @@ def _rule_functions(rules_of_word: str) -> dict[str, str]:
 
 def _definitions(templates: str) -> dict[str, str]:
     first, second = (f"array_distinct({_tokens(text)})" for text in ("first_text", "second_text"))
-    field = r"get(array_remove(array(trim(regexp_extract(text, '(?dimu)^\\Q' || label || '\\E:(.*)', 1))), ''), 0)"
+    value = r"get(array_remove(array(trim(regexp_extract(text, '(?dimu)^\\Q' || label || '\\E:(.*)', 1))), ''), 0)"
+    # Spark compiles the pattern anew whenever the label changes, which a text without a colon is spared.
+    field = f"if(contains(text, ':'), {value}, NULL)"
+    masked = _replacing("text", [(pattern, MASK) for pattern in ENTITY_PATTERNS.values()])
+    slot = "substr(piece, 3, length(piece) - 4)"
     return {
-        "mask_entities(text STRING) RETURNS STRING": _replacing(
-            "text", [(pattern, MASK) for pattern in ENTITY_PATTERNS.values()]
-        ),
+        # Replacing also mends broken UTF-8, so such a text is never passed over.
+        "mask_entities(text STRING) RETURNS STRING": f"""
+            if(text RLIKE {quote_text(ENTITY_HINT)} OR NOT is_valid_utf8(text), {masked}, text)""",
         "fix_grammar(text STRING) RETURNS STRING": _let(
             "if(left(fixed, 1) BETWEEN 'a' AND 'z', upper(left(fixed, 1)) || substr(fixed, 2), fixed)",
             fixed=_replacing("text", TIDY_RULES),
@@ -173,10 +215,8 @@ def _definitions(templates: str) -> dict[str, str]:
              FROM (SELECT prompt_name, max_by(template, struct(version, template_id)) AS newest
                    FROM {templates} GROUP BY prompt_name))[wanted]""",
         "fill_template(template STRING, fillers MAP<STRING, STRING>) RETURNS STRING": f"""
-            array_join(zip_with(
-                split(template, {_PLACEHOLDER}), regexp_extract_all(template, {_PLACEHOLDER}, 1),
-                (gap, slot) -> concat_ws('', gap,
-                    if(array_contains(map_keys(fillers), slot), fillers[slot], '{{{{' || slot || '}}}}'))), '')""",
+            array_join(transform(regexp_extract_all(template, {_TEMPLATE_PIECE}, 0), piece ->
+                if(startswith(piece, '{{{{') AND map_contains_key(fillers, {slot}), fillers[{slot}], piece)), '')""",
     }
 
 
@@ -186,7 +226,7 @@ def register_text_functions(spark: SparkSession, namespace: str, backend: Backen
     They apply the keyword rules as these are now. ``query_model`` is added as by ``register_model_function``.
     """
     definitions = _definitions(qualified_name(namespace, "prompt_templates"))
-    definitions |= _rule_functions(_rules_of_word(scan_table(spark, namespace, "term_rules")))
+    definitions |= _rule_functions(_read_rules(scan_table(spark, namespace, "term_rules")))
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     register_model_function(spark, "query_model", backend)

@@ -11,7 +11,7 @@ from careloom.operators.models.backends import Backend
 from careloom.plans.enrichment.jobs import TICKET_LABELS, sql_text_functions
 from careloom.plans.models.jobs import template_generate
 from careloom.sources.tables import load_tables
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, evaluate, plan_of, rows_of
 from tests.odd_tables import OddTables
 
 
@@ -47,3 +47,79 @@ def test_the_model_query_answers_only_with_a_backend(spark, data):
     for backend, outcome in ((None, (None, None, "no_backend")), (Backend.of("loud", str.upper), (1, "HI", None))):
         sql_text_functions(spark, data.dir, backend)
         assert rows_of(spark.sql("SELECT query_model('hi')")) == [(outcome,)]
+
+
+def rule(rule_id, rule_set, term, label, weight=1):
+    return {"rule_id": rule_id, "rule_set": rule_set, "term": term, "label": label, "weight": weight}
+
+
+@pytest.fixture
+def call(spark, data):
+    """Gives what a SQL expression makes of each ``value``, with the functions registered over a few rules."""
+    term_rules = [
+        rule(1, "category", "Invoice", "billing"),
+        rule(2, "category", "router", "technical", 2),
+        rule(3, "sentiment", "great", "positive"),
+        rule(4, "sentiment", "awful", "negative"),
+        rule(5, "sentiment", "meh", None),
+        rule(6, "glossary", "hola", "hi"),
+        rule(7, "glossary", "hola", "hello", 2),
+    ]
+    sql_text_functions(spark, data.put(term_rules=term_rules))
+    return lambda expression, values, *schema: evaluate(spark, lambda _: F.expr(expression), values, *schema)
+
+
+def test_costly_steps_stand_behind_cheap_checks(spark, call):
+    def plan(expression):
+        return plan_of(spark.range(1).selectExpr("string(id) AS value").selectExpr(expression))
+
+    assert "invoice" not in plan("analyze_sentiment(value)") + plan("translate_text(value)")
+    assert "RLIKE" in plan("mask_entities(value)").partition("regexp_replace")[0]
+    assert "Contains" in plan("extract_fields(value, array('A', 'B'))").partition("regexp_extract")[0]
+    assert "if (" in plan("summarize(value)").partition("sort_array")[0]
+
+
+def test_rules_apply_to_null_empty_and_repetitive_texts(call):
+    expected = {
+        None: (None, None, None),
+        "": (None, "neutral", ""),
+        "meh": (None, "neutral", "meh"),
+        "HOLA, invoice": ("billing", "neutral", "hello, invoice"),
+        "invoice invoice invoice router awful": ("technical", "negative", "invoice invoice invoice router awful"),
+        "meh great": (None, "positive", "meh great"),
+        "hola Great awful": (None, "mixed", "hola Great awful"),
+    }
+    together = "struct(classify(value, 'category'), analyze_sentiment(value), translate_text(value))"
+    assert call(together, list(expected)) == list(expected.values())
+
+
+def test_short_and_long_texts_are_summarised_alike(spark, call):
+    texts = [None, "", " ?! ", " Alone. ", "a b. b a.", "One two. Two TWO\n... three"]
+    texts += [" ".join(f"w{n * n % 17}{'.' * (n % 7 == 3)}" for n in range(length)) for length in range(90, 112)]
+    assert call("summarize(value)", texts) == evaluate(spark, lambda value: summarize(value)["summary"], texts)
+
+
+def test_every_kind_of_identifier_is_masked_when_it_stands_alone(call):
+    # These identifiers and the broken UTF-8 are made up for the test.
+    shortest = {
+        "email": "a@b.cd",
+        "imei": "imei 123456789",
+        "card": "1234 5678 9012 3456",
+        "phone": "(555) 555-0100",
+        "ip": "1.2.3.4",
+        "account": "sub-1",
+    }
+    assert shortest.keys() == masking.ENTITY_PATTERNS.keys()
+    assert all(masked.endswith(masking.MASK) for masked in call("mask_entities(value)", list(shortest.values())))
+    assert call("mask_entities(value)", [None, "", "12 of 345"]) == [None, "", "12 of 345"]
+    assert call("hex(mask_entities(string(value)))", [b"a\xff"], "value binary") == ["61EFBFBD"]
+
+
+def test_templates_keep_stray_braces_and_unknown_placeholders(call):
+    expected = {
+        None: None,
+        "": "",
+        "{{a}}{{none}}{{other}}": "{{none}}{{other}}",
+        "{{{a}}} {a} {{ a }}\n{{a} {{": "{{{none}}} {a} {{ a }}\n{{a} {{",
+    }
+    assert call("fill_template(value, map('a', '{{none}}', 'none', NULL))", list(expected)) == list(expected.values())
