@@ -3,6 +3,10 @@
 No task and no broadcast ever holds the model. Each block sends its distinct n-grams, already counted, to the
 shards that own them, so a frequent n-gram arrives once per block. A shard adds up and answers in the order in
 which it was asked, so only counts travel back. N-grams are known by 64-bit hashes.
+
+The orders are counted from short to long, as in Apriori (Agrawal and Srikant, 1994). A shard answers 0 for an n-gram
+that only one block holds, or no training text. The block's own count is then the total, also for every longer n-gram
+that contains it, so those are never sent. Blocks and answers are bucketed alike, and meet without being shuffled again.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,33 +36,44 @@ from careloom.llm.arrays import (
 )
 from careloom.llm.documents import id_and_text
 from careloom.llm.words import Words
-from careloom.sources.storage import stored
+from careloom.operators.core.relational import tasks_for
+from careloom.sources.catalog import bucketed_table
+from careloom.sources.storage import stored_briefly
 
 TOKENS_PER_SHARD = 1_000_000
+TOKENS_PER_BUCKET = 2_000_000
 
 # What stands in for the hash of a word before the start and at the end of a text.
 _START, _END = 1, 2
+_EVERYWHERE = slice(None)
 _BLOCKS = """
     doc_ids array<long>, training array<boolean>, lengths array<long>, codes binary, hashes binary, n_tokens long"""
+_QUESTIONS = "block long, shard long, keys binary, counts binary"
 _ANSWERS = "block long, shard long, counts binary, n_types long, n_tokens long"
 
 
 @dataclass(frozen=True)
 class TokenBlock:
-    """Some documents as a ragged array of token hashes. The last token of each is the end of the text."""
+    """Some documents as a ragged array of token hashes. The last token of each is the end of the text.
+
+    ``unigrams`` is ``ranked(tokens)``, for which only the block's vocabulary has to be sorted.
+    """
 
     doc_ids: pa.Array
     training: np.ndarray
     offsets: np.ndarray
     tokens: np.ndarray
+    unigrams: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def from_row(cls, rows: pa.Table | pa.RecordBatch, at: int) -> TokenBlock:
         """The block in one stored row."""
         codes = from_varints(np.frombuffer(rows["codes"][at].as_buffer(), np.uint8))
-        tokens = np.frombuffer(rows["hashes"][at].as_py(), np.uint64)[codes]
+        hashes = np.frombuffer(rows["hashes"][at].as_py(), np.uint64)
+        words, rank = ranked(hashes)
         offsets = offsets_of(rows["lengths"][at].values.to_numpy())
-        return cls(rows["doc_ids"][at].values, np.asarray(rows["training"][at].values), offsets, tokens)
+        training = np.asarray(rows["training"][at].values)
+        return cls(rows["doc_ids"][at].values, training, offsets, hashes[codes], (words, rank[codes]))
 
     def per_token(self, per_document: np.ndarray) -> np.ndarray:
         """A value of each document, repeated for each of its tokens."""
@@ -77,6 +92,10 @@ class TokenBlock:
             keys = mix(self.preceding(keys, _START)) + self.tokens
         return keys
 
+    def ranked_ngrams(self, order: int, at: np.ndarray | slice = _EVERYWHERE) -> tuple[np.ndarray, np.ndarray]:
+        """``ranked`` for the n-grams that end at the given positions."""
+        return self.unigrams if order == 1 and at is _EVERYWHERE else ranked(self.ngrams(order)[at])
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -91,20 +110,26 @@ class NgramCounts:
     @classmethod
     def gather(cls, docs: DataFrame, training: Column, order: int) -> NgramCounts:
         """Count the n-grams up to ``order`` in the rows for which ``training`` is true."""
-        rows = docs.select(*id_and_text(docs), is_true(training).alias("training"))
-        blocks = stored(rows.mapInArrow(_tokenise, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-        all_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-        n_shards = max(math.ceil(all_tokens / TOKENS_PER_SHARD), docs.sparkSession.sparkContext.defaultParallelism)
-
-        answers = []
-        for length in range(1, order + 1):
-            ask = partial(_ask, order=length, n_shards=n_shards)
-            questions = blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
-            answered = stored(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS))
-            answers.append(answered.withColumn("order", F.lit(length)))
-        n_tokens, n_types = answers[0].agg(F.sum("n_tokens"), F.sum("n_types")).first()
-        all_answers = reduce(DataFrame.unionByName, answers).select("block", "order", "shard", "counts")
-        return cls(blocks, all_answers, order, n_tokens or 0, n_types or 0)
+        spark, rows = docs.sparkSession, docs.select(*id_and_text(docs), is_true(training).alias("training"))
+        tokenised = rows.mapInArrow(_tokenise, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        # A task that is run again may cut other blocks, so they are stored before they are dealt out by number.
+        with stored_briefly(tokenised) as numbered:
+            all_tokens = numbered.agg(F.sum("n_tokens")).first()[0] or 0
+            n_buckets = tasks_for(spark, all_tokens, TOKENS_PER_BUCKET)
+            with bucketed_table(spark, "block", n_buckets) as add_blocks:
+                blocks = add_blocks(numbered)
+        n_shards = max(math.ceil(all_tokens / TOKENS_PER_SHARD), spark.sparkContext.defaultParallelism)
+
+        questions = blocks.mapInArrow(partial(_ask_for_words, n_shards=n_shards), _QUESTIONS)
+        with bucketed_table(spark, "block", n_buckets) as add_answers:
+            for length in range(1, order + 1):
+                answered = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+                answers = add_answers(answered.withColumn("order", F.lit(length)))
+                if length < order:
+                    ask = partial(_ask, order=length + 1, n_shards=n_shards)
+                    questions = _with_answers(blocks, answers, ask, _QUESTIONS)
+        n_tokens, n_types = answers.where(F.col("order") == 1).agg(F.sum("n_tokens"), F.sum("n_types")).first()
+        return cls(blocks, answers, order, n_tokens or 0, n_types or 0)
 
     def map_blocks(self, function: Callable[[TokenBlock, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to each block and its counts: row ``n - 1`` has those of ``block.ngrams(n)``."""
@@ -112,14 +137,17 @@ class NgramCounts:
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = TokenBlock.from_row(row, 0)
-            counts = np.empty((order, len(block.tokens)), np.int64)
-            for length in range(1, order + 1):
-                own = answers.filter(pc.equal(answers["order"], length)).sort_by("shard")
-                _, rank = ranked(block.ngrams(length))
-                counts[length - 1] = from_varints(byte_view(own["counts"])[0])[rank]
-            return function(block, counts)
+            return function(block, _counts(block, answers, order))
 
-        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
+        return _with_answers(self.blocks, self.answers, apply, schema)
+
+
+def _with_answers(
+    blocks: DataFrame, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``function`` to the row of each block and the answers that it has got so far."""
+    by_block = answers.select("block", "order", "shard", "counts").groupBy("block")
+    return blocks.groupBy("block").cogroup(by_block).applyInArrow(lambda row, own: function(row, own), schema)
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,31 +167,74 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their training counts. A shard owns a range of hashes."""
+def _totals(answers: pa.Table, order: int) -> np.ndarray:
+    """One block's answers for one order, by ascending hash of the n-grams that it asked for."""
+    return from_varints(byte_view(answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"])[0])
+
+
+def _to_ask_next(block: TokenBlock, is_shared: np.ndarray) -> np.ndarray:
+    """The positions whose next longer n-gram is made of two that were both answered with more than 0."""
+    return np.flatnonzero(is_shared & block.preceding(is_shared, True))
+
+
+def _asked_for(block: TokenBlock, answers: pa.Table | None, order: int) -> np.ndarray | slice:
+    """The positions whose n-gram of this order the block cannot count by itself."""
+    asked = _EVERYWHERE
+    for length in range(1, order):
+        _, rank = block.ranked_ngrams(length, asked)
+        is_shared = np.zeros(len(block.tokens), bool)
+        is_shared[asked] = (_totals(answers, length) > 0)[rank]
+        asked = _to_ask_next(block, is_shared)
+    return asked
+
+
+def _counts(block: TokenBlock, answers: pa.Table, order: int) -> np.ndarray:
+    """Each token's training counts by order: the shards' totals where there are any, and else the block's own."""
+    counts = np.empty((order, len(block.tokens)), np.int64)
+    training, asked = block.per_token(block.training), _EVERYWHERE
+    for length in range(1, order + 1):
+        keys, rank = block.ranked_ngrams(length)
+        was_sent, totals = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        was_sent[rank[asked]] = True
+        totals[was_sent] = _totals(answers, length)
+        counts[length - 1] = np.maximum(totals, np.bincount(rank[training], minlength=len(keys)))[rank]
+        asked = _to_ask_next(block, (totals > 0)[rank])
+    return counts
+
+
+def _ask_for_words(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, block_id in enumerate(batch["block"].to_pylist()):
-            block = TokenBlock.from_row(batch, at)
-            keys, rank = ranked(block.ngrams(order))
-            counts, count_offsets = to_varints(np.bincount(rank[block.per_token(block.training)], minlength=len(keys)))
-            shard_of = ((keys >> 32) * n_shards >> 32).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(shard_of, prepend=-1, append=n_shards))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(cuts) - 1, block_id),
-                    "shard": shard_of[cuts[:-1]],
-                    "keys": binary_array(keys, cuts),
-                    "counts": binary_array(counts, count_offsets[cuts]),
-                }
-            )
+        for at in range(len(batch)):
+            yield from _ask(batch.slice(at, 1), None, 1, n_shards).to_batches()
+
+
+def _ask(row: pa.Table | pa.RecordBatch, answers: pa.Table | None, order: int, n_shards: int) -> pa.Table:
+    """The distinct n-grams that a block must ask for, and its training counts. A shard owns a range of hashes."""
+    block = TokenBlock.from_row(row, 0)
+    asked = _asked_for(block, answers, order)
+    keys, rank = block.ranked_ngrams(order, asked)
+    counts, count_offsets = to_varints(np.bincount(rank[block.per_token(block.training)[asked]], minlength=len(keys)))
+    shard_of = ((keys >> 32) * n_shards >> 32).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(shard_of, prepend=-1, append=n_shards))
+    return pa.table(
+        {
+            "block": np.full(len(cuts) - 1, row["block"][0].as_py()),
+            "shard": shard_of[cuts[:-1]],
+            "keys": binary_array(keys, cuts),
+            "counts": binary_array(counts, count_offsets[cuts]),
+        }
+    )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """The total count of every n-gram asked for. The first row also has the shard's numbers of types and tokens."""
+    """The total count of every n-gram that several blocks ask for, and 0 for the others.
+
+    The first row also has the shard's numbers of types and tokens.
+    """
     content, offsets = byte_view(questions["keys"])
     _, rank = ranked(content.view(np.uint64))
     totals = np.bincount(rank, from_varints(byte_view(questions["counts"])[0])).astype(np.int64)
-    counts, count_offsets = to_varints(totals[rank])
+    counts, count_offsets = to_varints((totals * (np.bincount(rank) > 1))[rank])
     first_row = np.arange(len(questions)) == 0
     return pa.table(
         {

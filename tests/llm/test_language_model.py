@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import ranked
+from careloom.llm.arrays import byte_view, from_varints, ranked
 from careloom.llm.language_model import InterpolatedModel
 from careloom.llm.queries import language_model_scores
-from tests.helpers import assert_same_rows, keyed, rows_of
+from careloom.sources.catalog import namespace_for
+from careloom.sources.storage import qualified_path, shared_folder
+from tests.helpers import assert_same_rows, keyed, plan_of, rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, sample_texts, words_of, write_corpus
 
 
@@ -118,6 +120,38 @@ def test_without_training_rows_every_score_is_zero(spark):
     assert rows_of(untrained.scores().drop("perplexity")) == [(0, True, 3, 0, 0.0, 0.0), (1, True, 1, 0, 0.0, 0.0)]
 
 
+def test_blocks_meet_their_counts_without_a_shuffle(model):
+    assert "Exchange" not in plan_of(model.scores())
+
+
+def test_fitting_leaves_no_table_in_the_catalog(spark, model):
+    assert spark.catalog.listTables(namespace_for(qualified_path(spark, shared_folder(spark)))) == []
+
+
+def fit_with_a_block_per_row(spark, rows, training):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        return InterpolatedModel.fit(spark.createDataFrame(rows, "doc_id long, text string"), training)
+
+
+def test_ngrams_with_a_part_that_no_other_block_holds_are_not_sent(spark):
+    fitted = fit_with_a_block_per_row(spark, [(0, "a b x c"), (1, "a b y c")], F.lit(True))
+    by_order = (fitted.counts.answers.where(F.col("order") == order).toArrow() for order in (1, 2, 3))
+    assert [len(from_varints(byte_view(answers["counts"])[0])) for answers in by_order] == [10, 6, 4]
+
+
+def test_counts_are_whole_with_null_ids_repeated_rows_and_blocks_that_ask_nothing(spark):
+    rows = [(1, "a b c a b c"), (1, "a b c a b c"), (2, "u v w u v w"), (3, None), (4, ""), (5, "b c d")]
+    rows += [(None, "a b c d"), (-1, "new words here"), (-2, "new words here"), (-3, "c a b alone")]
+    fitted = fit_with_a_block_per_row(spark, rows, F.col("doc_id") > 0)
+    grams, contexts = count([text or "" for doc_id, text in rows if (doc_id or 0) > 0])
+
+    def score(text):
+        parts = (estimates(gram, grams, contexts, fitted.counts.n_types) for gram in trigrams(text or ""))
+        return sum(math.log10(fitted.weights[bucket] @ shares) for bucket, shares in parts)
+
+    assert_same_rows(rows_of(fitted.scores(), "doc_id", "score"), [(doc_id, score(text)) for doc_id, text in rows])
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
     distinct, places = ranked(np.array([2**63 + 1, 2, 2**63, 1, 2, 2**63 + 1], np.uint64))
     assert (distinct.tolist(), places.tolist()) == ([1, 2, 2**63, 2**63 + 1], [3, 1, 2, 0, 1, 3])
