@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careloom.llm.arrays import mix, ranked, row_of_each, row_sums
+from careloom.llm.arrays import mix, ranked, row_sums
 from careloom.llm.ngram_counts import NgramCounts, TokenBlock
 from careloom.sources.storage import stored
 
@@ -83,16 +83,21 @@ def _estimates(
 
 def _held_out_cells(block: TokenBlock, counts: np.ndarray, n_tokens: int, n_types: int) -> pa.Table:
     """The training tokens' estimates without their own document, scaled to sum to 1 and added up by cell."""
-    document = mix(row_of_each(block.offsets))
+    training, document = block.per_token(block.training), block.per_token(mix(np.arange(len(block.training))))
+    # An n-gram can recur within a document only where its shorter ending does.
+    recurring = np.flatnonzero(training)
+    counts -= training
     for length in range(1, len(counts) + 1):
-        _, rank = ranked(block.ngrams(length) + document)
-        counts[length - 1] -= np.bincount(rank)[rank]
+        _, rank = ranked((block.ngrams(length) + document)[recurring])
+        repeats = np.bincount(rank)[rank] - 1
+        counts[length - 1, recurring] -= repeats
+        recurring = recurring[repeats > 0]
     cells, estimates = _estimates(block, counts, n_tokens - block.per_token(np.diff(block.offsets)), n_types)
-    training = block.per_token(block.training)
-    cells, estimates = cells[training], estimates[:, training]
+    cells, estimates = cells[training], estimates.compress(training, axis=1)
     for row in estimates[1:]:
         cells = cells * _CELLS_PER_AXIS + np.where(row > 0, (1 - np.frexp(row)[1]) // 2, _CELLS_PER_AXIS - 1)
-    distinct, rank = np.unique(cells, return_inverse=True)
+    encoded = pa.array(cells).dictionary_encode()
+    distinct, rank = encoded.dictionary, encoded.indices.to_numpy()
     sums = (np.bincount(rank, share).astype(np.float64) for share in estimates / estimates.sum(axis=0))
     return pa.table({"cell": distinct} | {f"part_{length}": column for length, column in enumerate(sums)})
 

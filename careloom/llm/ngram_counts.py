@@ -198,7 +198,8 @@ def _counts(block: TokenBlock, answers: pa.Table, order: int) -> np.ndarray:
         was_sent[rank[asked]] = True
         totals[was_sent] = _totals(answers, length)
         counts[length - 1] = np.maximum(totals, np.bincount(rank[training], minlength=len(keys)))[rank]
-        asked = _to_ask_next(block, (totals > 0)[rank])
+        if length < order:
+            asked = _to_ask_next(block, (totals > 0)[rank])
     return counts
 
 

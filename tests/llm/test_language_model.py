@@ -4,13 +4,16 @@ import math
 import zlib
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from careloom.llm import language_model
 from careloom.llm.arrays import byte_view, from_varints, ranked
 from careloom.llm.language_model import InterpolatedModel
+from careloom.llm.ngram_counts import TokenBlock
 from careloom.llm.queries import language_model_scores
 from careloom.sources.catalog import namespace_for
 from careloom.sources.storage import qualified_path, shared_folder
@@ -152,6 +155,14 @@ def test_counts_are_whole_with_null_ids_repeated_rows_and_blocks_that_ask_nothin
     assert_same_rows(rows_of(fitted.scores(), "doc_id", "score"), [(doc_id, score(text)) for doc_id, text in rows])
 
 
+def test_only_ngrams_that_can_recur_in_a_training_text_are_counted_again(spark):
+    docs = spark.createDataFrame([(0, "a b a c"), (1, "held out text")], "doc_id long, text string").coalesce(1)
+    block = TokenBlock.from_row(InterpolatedModel.fit(docs, F.col("doc_id") == 0, order=1).counts.blocks.toArrow(), 0)
+    with patch.object(language_model, "ranked", side_effect=ranked) as counting:
+        language_model._held_out_cells(block, np.full((3, len(block.tokens)), 5), n_tokens=100, n_types=10)
+    assert [len(call.args[0]) for call in counting.call_args_list] == [5, 2, 0]
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
     distinct, places = ranked(np.array([2**63 + 1, 2, 2**63, 1, 2, 2**63 + 1], np.uint64))
     assert (distinct.tolist(), places.tolist()) == ([1, 2, 2**63, 2**63 + 1], [3, 1, 2, 0, 1, 3])
