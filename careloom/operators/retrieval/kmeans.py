chunk_vector_search: build the index without shuffling whole vectors

Symptom: Searching 14 MB of articles, tickets and questions wrote and read 85 MB of shuffle.
Evidence: Before the search began, all passage vectors were shuffled three times: 12 MB to drop surplus copies, 9 MB to count distinct directions, and 14 MB to lay out by list an index that is searched once.
Fix: Copies and directions are counted by hash, and only vectors that may have surplus copies are compared whole. They are found through a broadcast of at most 2^19 slot numbers at any data size. The index of a single search is written as it comes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 453 s, shuffle 0.91 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2497 -> 2391 s, shuffle 5.56 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 2.61 GB, longest task 31 -> 53 s, peak JVM execution memory of a task 218 -> 210 MB; with hot keys, at 1 GB of input CPU 505 -> 546 s, shuffle 0.91 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.47 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -90,9 +90,10 @@ def _seeds(items: DataFrame, k: int) -> np.ndarray:
         F.sqrt(squared_length("embedding")),
         lambda length: F.transform("embedding", lambda value: F.rint(value / length * 10_000).cast("int")),
     )
-    directions = items.select(direction.alias("seed")).distinct()
+    directions = items.select(direction.alias("seed"))
+    n_directions = directions.agg(F.count_distinct(F.xxhash64("seed"))).scalar()
     # Drawing about twice as many as needed first keeps every task from handing in ``k`` candidates of its own.
-    drawn = directions.where(F.pmod(F.xxhash64("seed"), directions.agg(F.count("*")).scalar()) < 2 * k + 50)
+    drawn = directions.where(F.pmod(F.xxhash64("seed"), n_directions) < 2 * k + 50).distinct()
     return unit_rows(as_matrix(drawn.orderBy(F.xxhash64("seed"), "seed").limit(k).toArrow()["seed"]))
 
 

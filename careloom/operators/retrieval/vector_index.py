@@ -61,12 +61,14 @@ class VectorIndex:
         min_list_size: int = 1,
         settle: bool = True,
         built_from: str | None = None,
+        by_list: bool = True,
     ) -> VectorIndex:
         """Cluster items that have a key and a usable ``embedding``, and store them list by list.
 
         There are as many lists as the square root of the number of items, or fewer to reach ``min_list_size``.
         A ``digest`` column tells when an item has changed; by default that is when its embedding has.
         ``built_from`` names the state of the items' source, by which readers can tell a stale index.
+        Without ``by_list`` the items are stored as they come. That saves a shuffle, but every search reads them all.
         """
         items = materialize(_with_digest(items))
         n_items = items.count()
@@ -78,7 +80,7 @@ class VectorIndex:
         with folder.replace() as version:
             n_probe = math.ceil(PROBES_PER_ROOT * math.sqrt(n_lists))
             version.properties.update(dimensions=dimensions, n_probe=n_probe, built_from=built_from)
-            lists = _extents(_add_vectors(version, clustering.assign(items, n_lists))).toArrow()
+            lists = _extents(_add_vectors(version, clustering.assign(items, n_lists), by_list)).toArrow()
             means = np.repeat(clustering.means, clustering.lists_per_cluster(n_lists), axis=0)
             centres = lists.append_column("centre", as_vectors(means[lists["list_id"].to_numpy()]))
             version.write("centres", items.sparkSession.createDataFrame(centres).coalesce(1))
@@ -145,7 +147,10 @@ class VectorIndex:
         return self.version.read("centres")
 
     def vectors(self) -> DataFrame:
-        """The items with ``digest``, ``list_id`` and ``centre_score``. A filter on ``list_id`` reads only that list."""
+        """The items with ``digest``, ``list_id`` and ``centre_score``.
+
+        If they are stored by list, a filter on ``list_id`` reads only that list.
+        """
         return self._vectors
 
     def search(self, queries: DataFrame, k: int = 5, n_probe: int | None = None) -> DataFrame:
@@ -268,8 +273,9 @@ def _with_digest(items: DataFrame) -> DataFrame:
     return items if "digest" in items.columns else items.withColumn("digest", F.xxhash64("embedding"))
 
 
-def _add_vectors(version: Version, placed: DataFrame) -> DataFrame:
-    return version.write("vectors", placed.withColumn("added_in", F.lit(version.number)), partition_by=["list_id"])
+def _add_vectors(version: Version, placed: DataFrame, by_list: bool = True) -> DataFrame:
+    added = placed.withColumn("added_in", F.lit(version.number))
+    return version.write("vectors", added, partition_by=["list_id"] if by_list else [])
 
 
 def _extents(vectors: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from careloom.operators.retrieval.ranking import SCORE_SCALE
 from careloom.operators.retrieval.tiles import TILE_VALUES
 from careloom.operators.retrieval.vector_index import VectorIndex
 from careloom.sources.sinks import Workspace
-from careloom.sources.storage import materialize
+from careloom.sources.storage import materialize, stored
 
 HASHED_DIMENSIONS = 64
 # A query is copied to each cluster that it visits, which pays only for clusters of about this size or more.
 CLUSTER_ITEMS = 2_000
+# Much-copied vectors are marked in this many slots, which bounds what is broadcast however many there are.
+COPY_SLOTS = 2**19
 
 
 def embed(rows: DataFrame, text: str, model: Model | None = None, dimensions: int = HASHED_DIMENSIONS) -> DataFrame:
@@ -56,9 +58,9 @@ def nearest(
     once, and of equal items only the first ``k`` can place. The items are roughly clustered, and a query skips the
     clusters that provably hold nothing for it. Vectors that form no clusters thus still cost all pairs.
     """
-    eligible = top_per_key(items, ["embedding"], items.drop("embedding").columns, k).drop("rank")
+    eligible = _first_copies(items, k)
     folder = Workspace(items.sparkSession).folder("vector_index")
-    index = VectorIndex.build(folder, eligible, dimensions, min_list_size=cluster_items, settle=False)
+    index = VectorIndex.build(folder, eligible, dimensions, min_list_size=cluster_items, settle=False, by_list=False)
 
     keyed = materialize(queries.withColumn("vector_key", F.unhex(sha256(F.to_json("embedding")))))
     distinct = keyed.select("vector_key", "embedding").distinct()
@@ -66,6 +68,20 @@ def nearest(
     return lookup(keyed.drop("embedding"), hits, "vector_key", "inner").drop("vector_key")
 
 
+def _first_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of items with equal embeddings, the first ``k`` by key.
+
+    Copies are counted by hash. Only vectors in the slot of a hash that occurs over ``k`` times are shuffled and
+    compared whole, so sharing a slot costs work but never a row.
+    """
+    items, digest = stored(items), F.xxhash64("embedding")
+    surplus = items.groupBy(digest.alias("digest")).count().where(F.col("count") > k)
+    slots = F.broadcast(materialize(surplus.select(F.pmod("digest", COPY_SLOTS).alias("_slot")).distinct()))
+    in_slot = F.pmod(digest, COPY_SLOTS) == F.col("_slot")
+    first = top_per_key(items.join(slots, in_slot, "left_semi"), ["embedding"], items.drop("embedding").columns, k)
+    return items.join(slots, in_slot, "left_anti").unionByName(first.drop("rank"))
+
+
 def search_by_embedding(
     rows: DataFrame,
     text: str,

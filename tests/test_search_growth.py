@@ -6,13 +6,17 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from careloom.functions.vectors import as_vectors
+from careloom.operators.core.relational import top_per_key
 from careloom.operators.retrieval import keyword_search, scorers, tiles, vector_search
 from careloom.operators.retrieval.ranking import best_per_query
 from careloom.operators.retrieval.score_bounds import describe_postings, promising_pairs
 from careloom.operators.retrieval.tiles import TiledSearch, store_sides
+from careloom.operators.retrieval.vector_index import VectorIndex
+from careloom.sources.storage import unique_name
 from tests.helpers import assert_same_rows, rows_of
 from tests.test_keyword_pruning import score_everything, search
 from tests.test_retrieval import best_pairs, units, vector_table
@@ -41,6 +45,41 @@ def test_queries_among_unclustered_vectors_are_not_copied_to_every_list(spark):
     assert_same_rows(rows_of(found), best_pairs(units(queries) @ units(items).T, 5))
 
 
+def bytes_shuffled_by(spark, work):
+    context, group = spark.sparkContext, unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def test_items_are_prepared_for_one_search_without_shuffling_their_vectors(spark):
+    vectors = np.random.default_rng(6).normal(size=(4000, 64))
+    queries, items = vector_table(spark, "query", vectors[:3]), vector_table(spark, "item", vectors)
+
+    def prepare():
+        with patch.object(VectorIndex, "search_exactly", side_effect=InterruptedError), pytest.raises(InterruptedError):
+            vector_search.nearest(queries, items, 64)
+
+    assert 0 < bytes_shuffled_by(spark, prepare) < vectors.nbytes / 10
+
+
+@pytest.mark.parametrize("slots", [1, 3, vector_search.COPY_SLOTS])
+def test_only_surplus_copies_are_dropped_whatever_shares_their_slot(spark, slots):
+    rows = [(key, [1.0, 0.0]) for key in (None, 1, 1, 2, 3)] + [(0, [1.0, -0.0]), (4, None), (5, [])]
+    rows += [(key, [float(key), 1.0]) for key in range(6, 20)] * 2
+    items = spark.createDataFrame(rows, "item int, embedding array<double>")
+    with patch.object(vector_search, "COPY_SLOTS", slots):
+        for table in (items, items.limit(0)):
+            expected = top_per_key(table, ["embedding"], ["item"], 3).drop("rank")
+            assert rows_of(vector_search._first_copies(table, 3)) == rows_of(expected)
+
+
 def test_long_questions_make_no_row_for_each_passage(spark, workspace):
     chance, words = random.Random(5), [f"w{n}" for n in range(60)]
     texts = [" ".join(chance.choices(words, k=chance.choice([8, 12]))) for _ in range(500)]
